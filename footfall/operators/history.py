@@ -1,0 +1,37 @@
+"""Dashboard views of the history of the window metrics."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.operators.ranking import leaderboard, number_rows
+from footfall.operators.windows import length_label
+
+
+def latest_page_views(page_views: DataFrame, limit: int = 20) -> DataFrame:
+    """The newest rows. Where windows of two sizes end together, the longer comes first."""
+    return leaderboard(page_views, [F.desc("window_end"), "window_start", "cms_type", "cms_id"], limit)
+
+
+def ranking_history(rankings: DataFrame, max_rank: int = 10, limit: int | None = None) -> DataFrame:
+    """Past rankings numbered by ``place``: newest window first, then by rank. All of them, or the first few."""
+    kept = rankings.filter(F.col("rank_num") <= max_rank)
+    order = [F.desc("window_end"), "rank_num"]
+    if limit is not None:
+        return leaderboard(kept, order, limit).withColumn("place", F.col("place").cast("long"))
+    return number_rows(kept, order)
+
+
+def online_trend(online: DataFrame, limit: int = 60) -> DataFrame:
+    """The last points of the curve of visitors online, newest first."""
+    return leaderboard(online.select("window_end", "online_count"), [F.desc("window_end")], limit)
+
+
+def stack_histories(page_views: DataFrame, rankings: DataFrame, online: DataFrame) -> DataFrame:
+    """All three histories as one table, named in ``metric``. Measures that a metric lacks are null."""
+    views = page_views.withColumn("metric", F.concat(F.lit("pv_uv_"), length_label()))
+    views = views.withColumnsRenamed({"pv": "hits", "uv": "visitors"})
+    hot = rankings.withColumn("metric", F.lit("hot")).withColumnRenamed("access_count", "hits")
+    site_wide = {"metric": F.lit("online"), "cms_type": F.lit(""), "cms_id": F.lit(0)}
+    audience = online.withColumns(site_wide).withColumnRenamed("online_count", "visitors")
+    stacked = views.unionByName(hot, allowMissingColumns=True).unionByName(audience, allowMissingColumns=True)
+    return stacked.select("metric", "window_start", "window_end", "cms_type", "cms_id", "hits", "visitors", "rank_num")

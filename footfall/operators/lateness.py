@@ -1,0 +1,85 @@
+"""Measuring how far out of order a topic's visits arrive, and what that costs the live counts.
+
+A visit's watermark is the latest event time before it in its topic partition, less the allowed disorder. That
+depends on offsets alone, so unlike the watermark of a running query it is the same in every replay.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from footfall.functions.times import MINUTE_MS
+from footfall.operators.quality import has_time, is_content
+from footfall.operators.windows import minute_windows, window_bounds, with_event_time
+
+OFFSETS_PER_BLOCK = 1 << 20
+
+
+def latest_times(visits: DataFrame) -> DataFrame:
+    """The greatest ``time_ms`` of each topic partition."""
+    return visits.groupBy("partition_no").agg(F.max("time_ms").alias("time_ms"))
+
+
+def with_watermark_ms(
+    visits: DataFrame,
+    disorder_ms: int,
+    earlier: DataFrame | None = None,
+    offsets_per_block: int = OFFSETS_PER_BLOCK,
+) -> DataFrame:
+    """Add each visit's ``watermark_ms``, null for the first of a partition.
+
+    A topic has few partitions, so a running maximum over each would use as few tasks. Instead the offsets are
+    cut into blocks: the maximum runs within every block in parallel, and over one row per block between them.
+
+    Args:
+        earlier: :func:`latest_times` of the visits at smaller offsets, if there are any.
+    """
+    block = ["partition_no", "_block"]
+    blocked = visits.withColumn("_block", F.col("offset_no") - F.pmod("offset_no", F.lit(offsets_per_block)))
+    carried = (
+        blocked.groupBy(*block)
+        .agg(F.max("time_ms").alias("time_ms"))
+        .select(*block, _latest_before(["partition_no"], "_block").alias("_carried"))
+    )
+    if earlier is not None:
+        carried = carried.join(earlier, "partition_no", "left")
+        carried = carried.select(*block, F.greatest("_carried", "time_ms").alias("_carried"))
+    watermark = F.greatest("_carried", _latest_before(block, "offset_no"))
+    marked = blocked.join(carried, block)
+    return marked.select(*visits.columns, F.try_subtract(watermark, F.lit(disorder_ms)).alias("watermark_ms"))
+
+
+def late_visits(marked: DataFrame, minutes: int = 5) -> DataFrame:
+    """The visits behind their watermark, and how many of their sliding windows had closed by then."""
+    late = marked.filter(has_time() & (F.col("time_ms") < F.col("watermark_ms")))
+    own_minute = F.col("time_ms") - F.col("time_ms") % MINUTE_MS
+    windows_ended = F.floor((F.col("watermark_ms") - own_minute) / MINUTE_MS)
+    return late.select(
+        "partition_no",
+        "offset_no",
+        "time_ms",
+        "watermark_ms",
+        (F.col("watermark_ms") - F.col("time_ms")).alias("late_ms"),
+        F.least(windows_ended, F.lit(minutes)).cast("int").alias("lost_windows"),
+    )
+
+
+def counts_after_lateness(marked: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per sliding window and item, the hits that came in time and those that came after it had closed."""
+    missed = F.coalesce(F.col("window_end") <= F.col("watermark_ms"), F.lit(False))
+    return (
+        with_event_time(marked.filter(is_content()))
+        .select(minute_windows(minutes, slide=1), "cms_type", "cms_id", "watermark_ms")
+        .select(*window_bounds(), "cms_type", "cms_id", "watermark_ms")
+        .groupBy("window_start", "window_end", "cms_type", "cms_id")
+        .agg(F.count_if(~missed).alias("access_count"), F.count_if(missed).alias("lost_count"))
+    )
+
+
+def add_up_counts(increments: DataFrame) -> DataFrame:
+    """Combine :func:`counts_after_lateness` of successive stretches of a topic."""
+    items = increments.groupBy("window_start", "window_end", "cms_type", "cms_id")
+    return items.agg(F.sum("access_count").alias("access_count"), F.sum("lost_count").alias("lost_count"))
+
+
+def _latest_before(group: list[str], order: str) -> Column:
+    return F.max("time_ms").over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))

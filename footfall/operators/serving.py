@@ -1,0 +1,121 @@
+"""The key-value form in which dashboards get the live metrics.
+
+An entry is one value: a field of a hash, a member of a sorted set or a plain string. ``{end}`` is the local
+end of the window, as ``yyyy-MM-dd_HH:mm``.
+
+======  ==========================================  ==================
+Kind    ``store_key``                               ``field_name``
+======  ==========================================  ==================
+hash    ``realtime:pv:uv:{type}:{id}:{end}[:5m]``   ``pv`` and ``uv``
+zset    ``realtime:topn:{type}:{end}``              the item id
+string  ``realtime:online:{end}``                   empty
+======  ==========================================  ==================
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall import schemas
+from footfall.functions.times import SECOND_MS, local_time_text, parse_local_time, to_epoch_ms
+from footfall.operators.columns import compute_once
+from footfall.operators.ranking import top_n_per_group
+from footfall.operators.windows import length_label
+from footfall.settings import DEFAULT_SITE, Site
+
+HASH, SORTED_SET, STRING = "hash", "zset", "string"
+
+# The key prefixes that dashboards read, and how long a key lives after its last write.
+PAGE_VIEW_PREFIX = "realtime:pv:uv:"
+RANKING_PREFIX = "realtime:topn:"
+ONLINE_PREFIX = "realtime:online:"
+TTL_SECONDS = 24 * 60 * 60
+
+_PAGE_VIEW_KEY = rf"^{PAGE_VIEW_PREFIX}[^:]+:[0-9]+:[0-9-]{{10}}_[0-9]{{2}}:[0-9]{{2}}(?::5m)?\z"
+
+
+def page_view_entries(page_views: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Two hash fields per item and window. Longer windows get a suffix, as they end with a one-minute one."""
+    suffix = F.nullif(length_label(), F.lit("1m"))
+    key = _key(PAGE_VIEW_PREFIX, F.col("cms_type"), F.col("cms_id").cast("string"), _end_label(site), suffix)
+    fields = page_views.select(key.alias("store_key"), "pv", "uv").unpivot("store_key", ["pv", "uv"], "name", "value")
+    return _entries(fields, HASH, F.col("store_key"), F.col("name"), "value")
+
+
+def ranking_entries(rankings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One sorted-set member per ranked item. A key holds its type's share of the ranking across all types."""
+    key = _key(RANKING_PREFIX, F.col("cms_type"), _end_label(site))
+    return _entries(rankings, SORTED_SET, key, F.col("cms_id").cast("string"), "access_count")
+
+
+def online_entries(online: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One string per window."""
+    return _entries(online, STRING, _key(ONLINE_PREFIX, _end_label(site)), F.lit(""), "online_count")
+
+
+def merge_entries(stored: DataFrame, written: DataFrame) -> DataFrame:
+    """Upsert by key and field. Writing to a key renews the expiry of all its entries, untouched ones too."""
+    renewals = written.groupBy("store_key").agg(F.max("expires_ms").alias("_renewed_ms"))
+    kept = stored.join(written, ["store_key", "field_name"], "left_anti")
+    merged = kept.unionByName(written).join(renewals, "store_key", "left")
+    return merged.withColumn("expires_ms", F.coalesce("_renewed_ms", "expires_ms")).select(schemas.SERVING_ENTRIES.names)
+
+
+def live_entries(entries: DataFrame, now_ms: int) -> DataFrame:
+    """The entries that have not expired; a null ``expires_ms`` never does."""
+    return entries.filter(F.isnull("expires_ms") | (F.col("expires_ms") > now_ms))
+
+
+def list_keys(entries: DataFrame, now_ms: int, prefix: str = "") -> DataFrame:
+    """The live keys under ``prefix`` with their size and remaining life, which is -1 if they never expire."""
+    live = live_entries(entries, now_ms).filter(F.col("store_key").startswith(prefix))
+    remaining = F.call_function("div", F.max("expires_ms") - now_ms, F.lit(SECOND_MS))
+    return live.groupBy("store_key", "kind").agg(
+        F.count("*").alias("entries"),
+        F.when(F.bool_or(F.isnull("expires_ms")), -1).otherwise(remaining).alias("ttl_seconds"),
+    )
+
+
+def read_page_views(entries: DataFrame, now_ms: int, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The live page-view hashes as typed rows. Keys that do not follow the scheme are skipped."""
+    in_scheme = F.col("store_key").startswith(PAGE_VIEW_PREFIX) & F.col("store_key").rlike(_PAGE_VIEW_KEY)
+    hashes = (
+        live_entries(entries, now_ms)
+        .filter((F.col("kind") == HASH) & in_scheme)
+        .groupBy("store_key")
+        .agg(*(F.max(F.when(F.col("field_name") == name, F.col("amount"))).alias(name) for name in ("pv", "uv")))
+        .withColumn("_parts", F.split(F.substr("store_key", F.lit(len(PAGE_VIEW_PREFIX) + 1)), ":"))
+    )
+    cms_type, cms_id, date_and_hour, minute, suffix = (F.get("_parts", at) for at in range(5))
+    end = F.concat_ws(":", F.replace(date_and_hour, F.lit("_"), F.lit(" ")), minute, F.lit("00"))
+    typed = compute_once(
+        hashes,
+        cms_type=cms_type,
+        cms_id=cms_id.try_cast("long"),
+        window_end=to_epoch_ms(parse_local_time(end), site.time_zone),
+        window_minutes=F.when(suffix.isNull(), 1).otherwise(5),
+    )
+    columns = ["store_key", "cms_type", "cms_id", "window_end", "window_minutes", "pv", "uv"]
+    return typed.dropna(subset=["cms_id", "window_end"]).select(columns)
+
+
+def top_members(entries: DataFrame, now_ms: int, limit: int = 10) -> DataFrame:
+    """The best members of each live ranking. Equal scores go by descending member text, as Redis lists them."""
+    is_ranking = (F.col("kind") == SORTED_SET) & F.col("store_key").startswith(RANKING_PREFIX)
+    members = live_entries(entries, now_ms).filter(is_ranking)
+    ranked = top_n_per_group(members, ["store_key"], [F.desc("amount"), F.desc("field_name")], limit)
+    return ranked.select("store_key", "place", "field_name", "amount")
+
+
+def _end_label(site: Site) -> Column:
+    to_the_minute = F.substring_index(local_time_text(F.col("window_end"), site.time_zone), ":", 2)
+    return F.replace(to_the_minute, F.lit(" "), F.lit("_"))
+
+
+def _key(prefix: str, *parts: Column) -> Column:
+    return F.concat(F.lit(prefix), F.concat_ws(":", *parts))
+
+
+def _entries(rows: DataFrame, kind: str, key: Column, field: Column, amount: str) -> DataFrame:
+    return rows.select(
+        key.alias("store_key"), field.alias("field_name"), F.lit(kind).alias("kind"), F.col(amount).alias("amount")
+    )

@@ -1,0 +1,196 @@
+"""Metrics over event-time windows, defined once for tables and for streams.
+
+Windows are half-open and aligned to the epoch, their bounds are epoch milliseconds, and an empty window gives
+no row. Each metric has two steps. ``accumulate`` is one aggregation; on a stream it is the only state, and it
+hands over all rows of a window together, when the window closes. ``finish`` then works on closed windows as on
+any table, so it can rank, join and count distinct values, which a streaming aggregation cannot.
+
+Exact visitor counts keep one small state row per visitor rather than one set per window, so the state of a
+hugely popular item, or of the whole site, is spread over all partitions.
+"""
+
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.measures import total_traffic, visitor, visitor_sketch
+from footfall.functions.times import LATEST_TIME_MS, MINUTE_MS
+from footfall.operators.quality import is_content, is_identified
+from footfall.operators.ranking import top_n_per_group
+from footfall.operators.regions import with_city
+
+
+def with_event_time(visits: DataFrame) -> DataFrame:
+    """The visits that have a usable ``time_ms``, with that time as the timestamp ``event_time``."""
+    timed = visits.filter(F.col("time_ms").between(1, LATEST_TIME_MS))
+    return timed.withColumn("event_time", F.timestamp_millis("time_ms"))
+
+
+def minute_windows(minutes: int, slide: int | None = None) -> Column:
+    """The ``window`` of that length around ``event_time``: tumbling, or one starting every ``slide`` minutes."""
+    return F.window("event_time", f"{minutes} minutes", f"{slide or minutes} minutes")
+
+
+def window_bounds() -> list[Column]:
+    """``window_start`` and ``window_end`` of the ``window`` column."""
+    return [F.unix_millis("window.start").alias("window_start"), F.unix_millis("window.end").alias("window_end")]
+
+
+def length_label() -> Column:
+    """The time from ``window_start`` to ``window_end``, written like ``5m``."""
+    return F.concat(F.floor((F.col("window_end") - F.col("window_start")) / MINUTE_MS).cast("string"), F.lit("m"))
+
+
+class WindowMetric(ABC):
+    """A metric whose rows are final at most ``minutes`` after the last visit that they count."""
+
+    minutes: int
+
+    @abstractmethod
+    def accumulate(self, visits: DataFrame) -> DataFrame:
+        """Aggregate visits that have an ``event_time`` by window."""
+
+    @abstractmethod
+    def finish(self, closed: DataFrame) -> DataFrame:
+        """Turn the accumulated rows of whole windows into the metric's rows."""
+
+    def over(self, visits: DataFrame) -> DataFrame:
+        """The metric over a table of visits. For a stream, see :mod:`footfall.streaming.metrics`."""
+        return self.finish(self.accumulate(with_event_time(visits)))
+
+
+@dataclass(frozen=True)
+class PageViews(WindowMetric):
+    """``pv`` (hits) and ``uv`` (exact visitors) per item, in tumbling windows of each of ``sizes`` minutes.
+
+    Visitors do not add up from short windows to long ones, so every size is counted from the visits.
+    """
+
+    sizes: tuple[int, ...] = (1, 5)
+
+    @property
+    def minutes(self) -> int:
+        return max(self.sizes)
+
+    def accumulate(self, visits: DataFrame) -> DataFrame:
+        rows = visits.filter(is_content())
+        names = {f"_window_{size}": size for size in self.sizes}
+        for name, size in names.items():
+            rows = rows.withColumn(name, minute_windows(size))
+        # A column's metadata is what ties it to the watermark, and taking it out of an array drops that.
+        metadata = rows.schema[next(iter(names))].metadata
+        rows = rows.withColumn("window", F.explode(F.array(*names))).withMetadata("window", metadata)
+        return rows.groupBy("window", "cms_type", "cms_id", visitor().alias("visitor")).count()
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        items = closed.groupBy(*window_bounds(), "cms_type", "cms_id")
+        return items.agg(F.sum("count").alias("pv"), F.count("visitor").alias("uv"))
+
+
+@dataclass(frozen=True)
+class ContentHits(WindowMetric):
+    """``access_count`` per item over the last ``minutes``, every ``slide`` minutes."""
+
+    minutes: int = 5
+    slide: int = 1
+
+    def accumulate(self, visits: DataFrame) -> DataFrame:
+        items = visits.filter(is_content()).groupBy(minute_windows(self.minutes, self.slide), "cms_type", "cms_id")
+        return items.agg(F.count("*").alias("access_count"))
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        return closed.select(*window_bounds(), "cms_type", "cms_id", "access_count")
+
+
+@dataclass(frozen=True)
+class HotContent(ContentHits):
+    """Each window's ``n`` items with most hits across all types; ties go by type, then id."""
+
+    n: int = 10
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        order = [F.desc("access_count"), "cms_type", "cms_id"]
+        return top_n_per_group(super().finish(closed), ["window_end"], order, self.n, "rank_num")
+
+
+@dataclass(frozen=True)
+class OnlineVisitors(WindowMetric):
+    """``online_count``: the exact number of visitors seen on any page in the last ``minutes``."""
+
+    minutes: int = 5
+    slide: int = 1
+
+    def accumulate(self, visits: DataFrame) -> DataFrame:
+        return visits.filter(is_identified()).groupBy(minute_windows(self.minutes, self.slide), "ip").count()
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        return closed.groupBy(*window_bounds()).agg(F.count("*").alias("online_count"))
+
+
+ACTIVE_VISITORS = OnlineVisitors(minutes=1)
+
+
+@dataclass(frozen=True)
+class EstimatedOnlineVisitors(WindowMetric):
+    """As :class:`OnlineVisitors`, with one sketch of fixed size per window however large the audience."""
+
+    minutes: int = 5
+    slide: int = 1
+
+    def accumulate(self, visits: DataFrame) -> DataFrame:
+        windows = visits.filter(is_identified()).groupBy(minute_windows(self.minutes, self.slide))
+        return windows.agg(F.count("*").alias("hits"), visitor_sketch())
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        return closed.select(*window_bounds(), "hits", F.hll_sketch_estimate("visitors").alias("approx_online"))
+
+
+@dataclass(frozen=True)
+class RegionActivity(WindowMetric):
+    """Hits, exact visitors and bytes per region, the region looked up afresh in ``ip_ranges``."""
+
+    ip_ranges: DataFrame
+    minutes: int = 5
+
+    def accumulate(self, visits: DataFrame) -> DataFrame:
+        located = with_city(visits.filter(is_identified()), self.ip_ranges)
+        visitors = located.groupBy(minute_windows(self.minutes), "city", "ip")
+        return visitors.agg(F.count("*").alias("hits"), total_traffic())
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        regions = closed.groupBy(*window_bounds(), "city")
+        return regions.agg(F.sum("hits").alias("pv"), F.count("*").alias("uv"), F.sum("traffics").alias("traffics"))
+
+
+@dataclass(frozen=True)
+class BurstAlerts(WindowMetric):
+    """Addresses with at least ``threshold`` hits in a window, beside the whole site's ``site_hits``."""
+
+    threshold: int = 20
+    minutes: int = 1
+
+    def accumulate(self, visits: DataFrame) -> DataFrame:
+        visitors = visits.filter(is_identified()).groupBy(minute_windows(self.minutes), "ip")
+        return visitors.agg(F.count("*").alias("hits"), total_traffic())
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        site = closed.groupBy("window").agg(F.sum("hits").alias("site_hits"))
+        alerts = closed.filter(F.col("hits") >= self.threshold).join(site, "window")
+        return alerts.select(*window_bounds(), "ip", "hits", "traffics", "site_hits")
+
+
+@dataclass(frozen=True)
+class OnlineSpells(WindowMetric):
+    """Each visitor's spells online. A spell ends ``minutes`` after a request, unless another comes by then."""
+
+    minutes: int = 5
+
+    def accumulate(self, visits: DataFrame) -> DataFrame:
+        spells = visits.filter(is_identified()).groupBy("ip", F.session_window("event_time", f"{self.minutes} minutes"))
+        return spells.agg(F.count("*").alias("hits"), total_traffic())
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        start, end = F.unix_millis("session_window.start"), F.unix_millis("session_window.end")
+        return closed.select("ip", start.alias("start_ms"), end.alias("end_ms"), "hits", "traffics")
