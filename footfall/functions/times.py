@@ -5,6 +5,7 @@ session's time zone or its daylight saving gaps.
 """
 
 import re
+import time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ _LOCAL_TIME = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}\z"
 _SERVER_TIME = rf"^\[[0-9]{{2}}/(?:{_MONTHS})/[0-9]{{4}}:{_CLOCK} [+-][0-9]{{4}}\]\z"
 
 
+def wall_clock_ms() -> int:
+    """The present moment in epoch milliseconds."""
+    return time.time_ns() // 1_000_000
+
+
 def _fixed_offset_seconds(zone: str) -> int | None:
     """The offset of a zone written as ``+hh:mm``. Adding it is far cheaper than a zone lookup per row."""
     match = re.fullmatch(r"([+-])([01][0-9]):([0-5][0-9])", zone)

@@ -13,7 +13,7 @@ from footfall.settings import DEFAULT_SITE, Site
 from footfall.sources.day_tables import append_days
 from footfall.sources.history_tables import HistoryTable
 from footfall.sources.text import watch_log_folders
-from footfall.sources.topics import LATEST, Position, Topic, last_offsets
+from footfall.sources.topics import Topic, last_offsets
 from footfall.streaming.runs import StreamRun, write_id
 from footfall.workspace import cached
 
@@ -59,9 +59,7 @@ def start_landing(visits: DataFrame, folder: str, run: StreamRun, site: Site = D
     return run.start(visits.sparkSession, "landing", append_days(detail, folder))
 
 
-def start_archiving(
-    topic: Topic, archive: HistoryTable, positions: HistoryTable, run: StreamRun, starting: Position = LATEST
-) -> StreamingQuery:
+def start_archiving(topic: Topic, archive: HistoryTable, positions: HistoryTable, run: StreamRun) -> StreamingQuery:
     """Copy a topic's messages to a table, each once, and record the offset reached in every partition."""
 
     def copy(batch: DataFrame, batch_id: int) -> None:
@@ -69,7 +67,7 @@ def start_archiving(
             archive.append(batch, write_id(batch, batch_id))
             positions.append(last_offsets(batch), write_id(batch, batch_id))
 
-    messages = topic.subscribe(run.checkpoint("archiving"), starting)
+    messages = run.subscribe("archiving", topic)
     return run.start(messages.sparkSession, "archiving", messages.writeStream.foreachBatch(copy))
 
 

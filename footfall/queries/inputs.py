@@ -28,6 +28,6 @@ def topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
     return FolderTopic(spark, table_pattern(data_dir, name))
 
 
-def backlog_run(folder: str, disorder_seconds: int = 5) -> StreamRun:
+def backlog_run(folder: str) -> StreamRun:
     """A run that takes all input, closes all windows and stops, with its checkpoints inside ``folder``."""
-    return StreamRun(f"{folder}/checkpoints", Mode.BACKLOG, disorder_seconds)
+    return StreamRun(f"{folder}/checkpoints", Mode.BACKLOG)

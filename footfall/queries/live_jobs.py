@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.functions.times import SECOND_MS
+from footfall.functions.times import SECOND_MS, wall_clock_ms
 from footfall.operators import history
 from footfall.operators.cleaning import read_encoded_visits
 from footfall.plans import feeds, live
@@ -15,7 +16,7 @@ from footfall.queries import inputs
 from footfall.sources.dataset import read_table, stream_table
 from footfall.sources.day_tables import read_detail
 from footfall.sources.history_tables import FolderHistory
-from footfall.sources.serving_stores import FolderServingStore, wall_clock_ms
+from footfall.sources.serving_stores import FolderServingStore
 from footfall.sources.topics import FolderTopic
 from footfall.streaming.metrics import metric_schema
 from footfall.workspace import scratch_folder
@@ -43,8 +44,8 @@ def read_topic_from_latest(spark: SparkSession, data_dir: str, subscribed_ms: in
     """Archive the raw topic from the offsets that were its latest at ``subscribed_ms``; gives the archive."""
     folder = scratch_folder(spark, "archive")
     archive, positions = FolderHistory(spark, f"{folder}/messages"), FolderHistory(spark, f"{folder}/positions")
-    raw = inputs.topic(spark, data_dir, "raw_messages")
-    feeds.start_archiving(raw, archive, positions, inputs.backlog_run(folder), subscribed_ms).awaitTermination()
+    run = replace(inputs.backlog_run(folder), starting=subscribed_ms)
+    feeds.start_archiving(inputs.topic(spark, data_dir, "raw_messages"), archive, positions, run).awaitTermination()
     return archive.read(schemas.MESSAGES).drop("arrived_at")
 
 

@@ -13,3 +13,14 @@ def preview(rows: DataFrame, n: int = 20) -> None:
 def console_sink(stream: DataFrame, n: int = 20) -> DataStreamWriter:
     """A sink that prints the first ``n`` rows of every micro-batch."""
     return stream.writeStream.format("console").options(numRows=n, truncate=False)
+
+
+class ConsoleHistory:
+    """Stands in for a history table by printing the first rows of each batch under a title."""
+
+    def __init__(self, title: str):
+        self._title = title
+
+    def append(self, rows: DataFrame, write_id: str) -> None:
+        print(self._title)
+        rows.show(truncate=False)

@@ -11,14 +11,19 @@ from footfall.settings import DEFAULT_SITE, Site
 from footfall.sources import files
 from footfall.sources.database import Database
 
-# The database tables that keep the history of each live metric.
-HISTORY_TABLES = {
+# The database tables of the three served metrics, as dashboards know them.
+_DATABASE_TABLES = {
     "page_views": "realtime_pv_uv_stat",
     "hot_content": "realtime_hot_course_stat",
     "online_visitors": "realtime_online_user_stat",
 }
 
 
+def database_table(metric_name: str) -> str:
+    """The name of the database table that keeps a metric's history."""
+    return _DATABASE_TABLES.get(metric_name, f"realtime_{metric_name}_stat")
+
+
 class HistoryTable(Protocol):
     """The receiving end of a stream."""
 
@@ -43,7 +48,10 @@ class FolderHistory:
 
 
 class DatabaseHistory:
-    """A database table of a window metric, with the bounds as local times. A window replaces its older rows."""
+    """A database table of a window metric, with window bounds as local times.
+
+    A metric never gives the same row twice, so a row that is already there must come from a replay.
+    """
 
     def __init__(self, database: Database, table: str, site: Site = DEFAULT_SITE):
         self._database = database
@@ -51,16 +59,15 @@ class DatabaseHistory:
         self._site = site
 
     def append(self, rows: DataFrame, write_id: str) -> None:
-        bounds = ("window_start", "window_end")
+        bounds = [name for name in ("window_start", "window_end") if name in rows.columns]
         local = rows.withColumns({bound: to_local_time(F.col(bound), self._site.time_zone) for bound in bounds})
         database, table = self._database, self._table
         database.ensure_table(table, local.schema)
         with database.staged(local) as stage:
-            same_window = " AND ".join(f"{stage}.{bound} = {table}.{bound}" for bound in map(database.quoted, bounds))
             columns = database.quoted(*local.columns)
-            database.run_transaction(
-                [
-                    f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {same_window})",
-                    f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {stage}",
-                ]
+            same_row = " AND ".join(f"s.{column} = t.{column}" for column in map(database.quoted, local.columns))
+            insert = (
+                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {stage} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_row})"
             )
+            database.run_transaction([insert])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from footfall import schemas
-from footfall.functions.times import SECOND_MS
+from footfall.functions.times import SECOND_MS, wall_clock_ms
 from footfall.operators import serving
 from footfall.sources import files
 from footfall.sources.history_tables import FolderHistory
@@ -26,11 +26,6 @@ class ServingStore(Protocol):
         """Set each entry's amount by key and field. Amounts are never added, so a replay does no harm."""
 
 
-def wall_clock_ms() -> int:
-    """The present moment in epoch milliseconds."""
-    return time.time_ns() // 1_000_000
-
-
 class FolderServingStore:
     """Entries as Parquet tables that Spark can query: a snapshot, and the upserts made since.
 
