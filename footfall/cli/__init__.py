@@ -4,9 +4,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from footfall.cli import batch, live, lookups
+from footfall.session import session_builder
 
 COMMANDS = (*batch.COMMANDS, *live.COMMANDS, *lookups.COMMANDS)
 
@@ -25,4 +24,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName(f"footfall {args.command}").getOrCreate(), args)
+    args.run(session_builder(f"footfall {args.command}").getOrCreate(), args)

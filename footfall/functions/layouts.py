@@ -45,7 +45,7 @@ class ServerLine:
 
     @property
     def time_ms(self) -> Column:
-        return parse_server_time(F.concat(F.get(self.tokens, 3), F.lit(" "), F.get(self.tokens, 4)))
+        return parse_server_time(F.get(self.tokens, 3), F.get(self.tokens, 4))
 
     @property
     def traffic_text(self) -> Column:

@@ -7,8 +7,12 @@ _SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
 
 
 def trim_blanks(text: Column) -> Column:
-    """``text`` without spaces and control characters (up to U+0020) at either end."""
-    return F.btrim(text, F.lit(_SPACE_AND_CONTROLS))
+    """``text`` without spaces and control characters (up to U+0020) at either end.
+
+    Trimming walks the whole text, so it is skipped where the first and the last byte show nothing to trim.
+    """
+    is_padded = (text < "!") | (text.cast("binary").substr(-1, 1) < F.lit(b"!"))
+    return F.when(is_padded, F.btrim(text, F.lit(_SPACE_AND_CONTROLS))).otherwise(text)
 
 
 def leading_fields(text: Column, separator: str, count: int) -> Column:

@@ -16,10 +16,11 @@ MINUTE_MS = 60 * SECOND_MS
 # Timestamps hold 64-bit microseconds; this bound leaves room to add a window or a zone offset.
 LATEST_TIME_MS = 9_200_000_000_000_000
 
-_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
-_LOCAL_TIME = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}\z"
-_SERVER_TIME = rf"^\[[0-9]{{2}}/(?:{_MONTHS})/[0-9]{{4}}:{_CLOCK} [+-][0-9]{{4}}\]\z"
+_MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
+_LOCAL_TIME = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_SERVER_CLOCK = r"^\[\d\d/\w\w\w/\d\d\d\d:\d\d:\d\d:\d\d\z"
+_SERVER_OFFSET = r"^[+-]\d\d[0-5]\d\]\z"
+_LARGEST_OFFSET = 1800
 
 
 def wall_clock_ms() -> int:
@@ -55,10 +56,18 @@ def parse_local_time(text: Column) -> Column:
     return F.when(text.rlike(_LOCAL_TIME), text.try_cast("timestamp_ntz"))
 
 
-def parse_server_time(text: Column) -> Column:
-    """Epoch milliseconds of exactly ``[dd/MMM/yyyy:HH:mm:ss +hhmm]``; null if unreadable or impossible."""
-    instant = F.try_to_timestamp(F.substring(text, 2, 26), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    return F.when(text.rlike(_SERVER_TIME), F.unix_millis(instant))
+def parse_server_time(clock: Column, offset: Column) -> Column:
+    """Epoch milliseconds of the tokens ``[dd/MMM/yyyy:HH:mm:ss`` and ``+hhmm]``; null if unreadable or impossible.
+
+    The parts are put in ISO order and cast, which is faster than parsing them by a pattern.
+    """
+    month = F.find_in_set(clock.substr(5, 3), F.lit(_MONTHS)).cast("string")
+    date = F.concat_ws("-", clock.substr(9, 4), month, clock.substr(2, 2))
+    local_time = F.concat_ws(" ", date, clock.substr(14, 8)).try_cast("timestamp_ntz")
+    hhmm = offset.substr(1, 5).try_cast("int")
+    offset_seconds = (hhmm / 100).cast("int") * 3600 + hhmm % 100 * 60
+    well_formed = clock.rlike(_SERVER_CLOCK) & offset.rlike(_SERVER_OFFSET) & (F.abs(hhmm) <= _LARGEST_OFFSET)
+    return F.when(well_formed, (local_seconds(local_time) - offset_seconds) * SECOND_MS)
 
 
 def to_epoch_ms(local_time: Column, zone: str) -> Column:

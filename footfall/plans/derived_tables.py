@@ -10,7 +10,7 @@ from footfall import schemas
 from footfall.analytics.estimates import region_day_summaries
 from footfall.analytics.traffic import content_rollup
 from footfall.operators.detail import mask, refresh_regions
-from footfall.sources.day_tables import Written, read_days, write_days
+from footfall.sources.day_tables import Written, by_day, read_days, write_days
 
 
 def store_refreshed_regions(detail: DataFrame, ip_ranges: DataFrame, folder: str) -> int:
@@ -29,7 +29,7 @@ def store_masked_detail(detail: DataFrame, folder: str) -> Written:
 
 def store_content_rollup(detail: DataFrame, folder: str) -> Written:
     """Store the summary layer, partitioned by grain and day."""
-    return write_days(content_rollup(detail), folder, sections=["grain"])
+    return write_days(by_day(content_rollup(detail), ["grain"]), folder, sections=["grain"])
 
 
 def read_content_rollup(spark: SparkSession, folder: str, grain: str | None = None, day: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def read_content_rollup(spark: SparkSession, folder: str, grain: str | None = No
 
 def store_region_summaries(detail: DataFrame, folder: str) -> Written:
     """Store one visitor sketch per day and region, from which any longer period can be estimated."""
-    return write_days(region_day_summaries(detail), folder)
+    return write_days(by_day(region_day_summaries(detail)), folder)
 
 
 def read_region_summaries(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from footfall.operators.detail import build_detail
 from footfall.settings import DEFAULT_SITE, Site
 from footfall.sources import text
 from footfall.sources.console import preview
-from footfall.sources.day_tables import read_detail, write_days
+from footfall.sources.day_tables import by_day, read_detail, write_days
 
 
 class RejectedLineError(ValueError):
@@ -117,7 +117,7 @@ def _store_detail(
     outcomes = Observation()
     observed = screened.observe(outcomes, *_outcome_counts())
     detail = screening.accepted(observed) if ip_ranges is None else build_detail(observed, ip_ranges)
-    written = write_days(detail, target.folder, replace_all=target.replace_all)
+    written = write_days(by_day(detail), target.folder, replace_all=target.replace_all)
 
     if target.csv_folder is not None or target.show:
         stored = read_detail(screened.sparkSession, target.folder, written.days)

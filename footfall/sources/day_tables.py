@@ -25,6 +25,11 @@ class Written:
     days: list[str]
 
 
+def by_day(rows: DataFrame, sections: Sequence[str] = ()) -> DataFrame:
+    """Shuffle rows so that they make well-sized files: a small day makes one, a large one is split over tasks."""
+    return rows.hint("rebalance", *sections, "log_day")
+
+
 def write_days(
     rows: DataFrame,
     folder: str,
@@ -35,7 +40,7 @@ def write_days(
     """Replace the days that occur in ``rows``. Other days' files are not touched, unless ``replace_all``.
 
     New files are staged and moved in only after all tasks have succeeded, so a rerun never doubles a day.
-    Rows are rebalanced first: a large day is split over many tasks and a small one makes one file.
+    Nothing is shuffled: rows that do not come from a day-partitioned table should go through :func:`by_day`.
 
     Args:
         file_format: ``parquet`` (gzip) or ``csv`` (no header).
@@ -45,8 +50,7 @@ def write_days(
         raise ValueError(f"{folder} is written by a stream; readers would not see days added in batch")
     stored = Observation()
     (
-        rows.hint("rebalance", *sections, "log_day")
-        .observe(stored, F.count("*").alias("rows"), F.collect_set("log_day").alias("days"))
+        rows.observe(stored, F.count("*").alias("rows"), F.collect_set("log_day").alias("days"))
         .write.format(file_format)
         .options(**_FORMAT_OPTIONS[file_format], partitionOverwriteMode="static" if replace_all else "dynamic")
         .partitionBy(*sections, "log_day")
