@@ -93,7 +93,8 @@ class DatabaseReportStore:
         for table, columns in REPORT_TABLES.values():
             fields = [StructField(column, schemas.REPORTS[_stacked(column)].dataType) for column in columns]
             database.ensure_table(table, StructType(fields))
-        with database.staged(_with_day_markers(reports, days)) as stage:
+        # Texts that a report lacks never leave the stage, and not every database takes a null for them.
+        with database.staged(_with_day_markers(reports, days).fillna("")) as stage:
             statements = []
             for name, (table, columns) in REPORT_TABLES.items():
                 statements += [
