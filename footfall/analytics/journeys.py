@@ -6,41 +6,46 @@ from pyspark.sql import functions as F
 from footfall.analytics.timeline import timed
 from footfall.analytics.visitors import SESSION_GAP_SECONDS
 from footfall.operators.graphs import connected_components, page_rank
+from footfall.operators.joins import look_up
 from footfall.operators.quality import is_content, is_identified
 from footfall.operators.ranking import top_n_per_group
 from footfall.operators.reports import TOP_N, top_content
 from footfall.workspace import materialize
 
+_ITEM = ("cms_type", "cms_id")
+
 
 def item() -> Column:
     """A content item as one value, which sorts by type and then by id."""
-    return F.struct("cms_type", "cms_id").alias("item")
+    return F.struct(*_ITEM).alias("item")
 
 
 def moves(detail: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """How often visitors go straight from one item (``source``) to another (``target``) within ``gap_seconds``.
 
-    A visitor's requests are put in order within slices of that length, never as a whole, so a very busy
-    address is spread over many tasks. The only other possible move leads from the last request of one slice
-    to the first of the next, and is found from those two rows per slice.
+    Repeated requests are dropped first. The rest are put in order within slices of twice that length, never per
+    visitor as a whole, so a very busy address is spread over many tasks. A slice also gets a copy of the
+    requests just before it, from which its first move may start.
     """
-    steps = (
-        timed(detail.filter(is_identified() & is_content()))
-        .select("ip", "seconds", "cms_type", "cms_id")
-        .distinct()
-        .select("ip", F.floor(F.col("seconds") / gap_seconds).alias("slice"), "seconds", item())
-    )
-    in_slice = Window.partitionBy("ip", "slice").orderBy("seconds", "item")
-    linked = steps.withColumns({"source": F.lag("item").over(in_slice), "is_last": F.lead("seconds").over(in_slice).isNull()})
-    within = linked.select("source", F.col("item").alias("target"))
-
-    in_order = Window.partitionBy("ip").orderBy("seconds", "item")
-    is_first, is_soon = F.isnull("source"), F.col("seconds") - F.lag("seconds").over(in_order) <= gap_seconds
-    across = linked.filter(is_first | F.col("is_last")).select(
-        F.when(is_first & is_soon, F.lag("item").over(in_order)).alias("source"), F.col("item").alias("target")
+
+    def slice_of(seconds: Column) -> Column:
+        return F.floor(seconds / (2 * gap_seconds))
+
+    def before(column: str) -> Column:
+        return F.lag(column).over(Window.partitionBy("ip", "slice").orderBy("seconds", *_ITEM))
+
+    seconds = F.col("seconds")
+    steps = timed(detail.filter(is_identified() & is_content())).select("ip", "seconds", *_ITEM).distinct()
+    linked = steps.withColumn("slice", F.explode(F.sequence(slice_of(seconds), slice_of(seconds + gap_seconds))))
+    linked = linked.withColumns({f"from_{column}": before(column) for column in ("seconds", *_ITEM)})
+    source = F.struct(*(F.col(f"from_{column}").alias(column) for column in _ITEM))
+    return (
+        linked.filter((F.col("slice") == slice_of(seconds)) & (seconds - F.col("from_seconds") <= gap_seconds))
+        .groupBy("from_cms_type", "from_cms_id", *_ITEM)
+        .agg(F.count("*").alias("moves"))
+        .select(source.alias("source"), item().alias("target"), "moves")
+        .filter(F.col("source") != F.col("target"))
     )
-    changes = within.unionByName(across).filter(F.col("source") != F.col("target"))
-    return changes.groupBy("source", "target").agg(F.count("*").alias("moves"))
 
 
 def with_shares(move_counts: DataFrame) -> DataFrame:
@@ -92,9 +97,8 @@ def tracks(detail: DataFrame, min_moves: int = 2, max_links: int = 10) -> DataFr
     )
     members = connected_components(links)
     sizes = members.groupBy("component").agg(F.count("*").alias("track_size"))
-    return members.join(sizes, "component").select(
-        "node.*", F.col("component.cms_type").alias("track_type"), F.col("component.cms_id").alias("track_id"), "track_size"
-    )
+    name = [F.col("component.cms_type").alias("track_type"), F.col("component.cms_id").alias("track_id")]
+    return look_up(members, sizes, ["component"]).select("node.*", *name, "track_size")
 
 
 def co_visits(detail: DataFrame, videos_per_day: int = TOP_N, n: int = 5) -> DataFrame:

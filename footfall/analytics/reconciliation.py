@@ -1,15 +1,15 @@
-"""Holding the batch side and the live side against each other, and both against the raw logs."""
+"""Holding the batch side and the live side against each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.addresses import is_ipv4
-from footfall.functions.layouts import ServerLine
 from footfall.functions.measures import views_visitors_bytes
 from footfall.operators import quality, screening
 from footfall.operators.cleaning import read_server_lines
 from footfall.operators.detail import visits_to_detail
+from footfall.operators.joins import look_up
 from footfall.settings import DEFAULT_SITE, Site
+from footfall.workspace import materialize
 
 _DAY_ITEM = ("log_day", "cms_type", "cms_id")
 
@@ -24,8 +24,9 @@ def merged_daily_totals(detail: DataFrame, visits: DataFrame, site: Site = DEFAU
         items = rows.filter(quality.is_content()).groupBy(*_DAY_ITEM)
         return items.agg(F.lit(layer).alias("layer"), *views_visitors_bytes())
 
-    live = totals(visits_to_detail(visits.filter(quality.has_time()), site), "stream")
-    return totals(detail, "batch").unionByName(live.join(detail.select("log_day").distinct(), "log_day", "left_anti"))
+    loaded_days = materialize(detail.select("log_day").distinct(), "loaded-days")
+    live = look_up(visits_to_detail(visits.filter(quality.has_time()), site), loaded_days, ["log_day"], "left_anti")
+    return totals(detail, "batch").unionByName(totals(live, "stream"))
 
 
 def rule_gap(lines: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -40,20 +41,3 @@ def rule_gap(lines: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         .withColumn("gap", F.col("stream_hits") - F.col("batch_hits"))
         .filter(F.col("gap") != 0)
     )
-
-
-def log_quality(file_lines: DataFrame) -> DataFrame:
-    """Per ``log_file``, how many lines the live rules keep or drop for each reason, and the first such line."""
-    line = ServerLine(F.col("_tokens"))
-    fields = file_lines.withColumn("_tokens", ServerLine.split(F.col("line")))
-    fields = fields.withColumns({"ip": line.ip, "time_ms": line.time_ms, "url": line.url})
-    outcome = (
-        F.when(~line.is_complete, "short")
-        .when(~quality.is_external(), "internal_ip")
-        .when(~quality.has_time(), "bad_time")
-        .when(~quality.has_referer(), "no_referer")
-        .when(~is_ipv4(F.col("ip")), "invalid_ip")
-        .otherwise(quality.OK)
-    )
-    outcomes = fields.groupBy("log_file", outcome.alias("outcome"))
-    return outcomes.agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))

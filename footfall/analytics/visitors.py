@@ -28,8 +28,8 @@ def sessions(detail: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     slices = slices.withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
     starts = slices.select("ip", "slice", F.max("opening").over(in_order).alias("start"))
 
-    item = F.when(is_content(), F.struct("cms_type", "cms_id")).alias("item")
-    uses = requests.groupBy("ip", "slice", item).agg(
+    item = [F.when(is_content(), F.col(name)).alias(name) for name in ("cms_type", "cms_id")]
+    uses = requests.groupBy("ip", "slice", *item).agg(
         F.max("seconds").alias("last"), F.count("*").alias("hits"), total_traffic()
     )
     return (
@@ -40,7 +40,7 @@ def sessions(detail: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
             from_local_seconds(F.max("last")).cast("string").alias("end_time"),
             (F.max("last") - F.col("start")).alias("duration_s"),
             F.sum("hits").alias("hits"),
-            F.count_distinct("item").alias("item_count"),
+            F.count_distinct("cms_type", "cms_id").alias("item_count"),
             F.sum("traffics").alias("traffics"),
         )
         .drop("start")
@@ -86,24 +86,24 @@ def rolling_visitors(detail: DataFrame, days: int = 7) -> DataFrame:
 def learning_funnel(detail: DataFrame) -> DataFrame:
     """Per date, the visitors who ``opened`` a course page, later ``watched`` a video and later ``practised``.
 
-    A visitor gets through exactly if one of their videos lies between their first course page and their last
-    exercise of the day. Their steps are reduced to one row per second before those two are looked for.
+    One aggregation reduces a visitor's day to their first course page, their last exercise and the seconds at
+    which they were on a video, of which a day has at most 86,400.
     """
-    is_step = F.col("cms_type").isin("learn", "video", "code") & (F.col("cms_id") > 0)
-    steps = timed(detail.filter(is_identified() & is_step)).select("ip", "date", "cms_type", "seconds").distinct()
 
     def time_of(cms_type: str) -> Column:
         return F.when(F.col("cms_type") == cms_type, F.col("seconds"))
 
-    visit = Window.partitionBy("ip", "date")
+    is_step = F.col("cms_type").isin("learn", "video", "code") & (F.col("cms_id") > 0)
     visits = (
-        steps.withColumn("opened_at", F.min(time_of("learn")).over(visit))
-        .filter(F.isnotnull("opened_at"))
+        timed(detail.filter(is_identified() & is_step))
         .groupBy("ip", "date")
         .agg(
-            F.min(F.when(F.col("seconds") > F.col("opened_at"), time_of("video"))).alias("watched_at"),
+            F.min(time_of("learn")).alias("opened_at"),
+            F.collect_set(time_of("video")).alias("video_times"),
             F.max(time_of("code")).alias("practised_at"),
         )
+        .filter(F.isnotnull("opened_at"))
+        .withColumn("watched_at", F.array_min(F.filter("video_times", lambda time: time > F.col("opened_at"))))
     )
     return visits.groupBy(day_text(F.col("date")).alias("log_day")).agg(
         F.count("*").alias("opened"),

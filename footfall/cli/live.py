@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 from footfall.cli import options
 from footfall.cli.options import TOPIC_HELP, Commands, optional, required
 from footfall.functions.times import wall_clock_ms
+from footfall.metrics import counts, lateness, monitoring
 from footfall.models.anomalies import AnomalyScores, NormalTraffic
-from footfall.operators import lateness, windows
 from footfall.operators.cleaning import decode_visits
 from footfall.plans import feeds, live
 from footfall.sources.console import ConsoleHistory, console_sink
@@ -38,7 +38,7 @@ _METRICS = (
     optional("--store", "the serving store: a Redis url or a folder"),
     optional("--history", "the history tables: a JDBC url or a folder. A metric without a target is printed"),
     options.TOP,
-    optional("--burst-hits", "hits a minute that make a burst", type=int, default=windows.BurstAlerts.threshold),
+    optional("--burst-hits", "hits a minute that make a burst", type=int, default=monitoring.BurstAlerts.threshold),
     optional("--detail", "the detail table from which anomalies learn normal traffic"),
     *options.STREAM_RUN,
 )
@@ -151,12 +151,12 @@ def _outputs(spark: SparkSession, args: Namespace) -> list[live.Output]:
 
     served = {output.name: output for output in live.served_outputs(args.top)}
     others = {
-        "active_visitors": lambda: windows.ACTIVE_VISITORS,
-        "content_hits": windows.ContentHits,
-        "estimated_online": windows.EstimatedOnlineVisitors,
-        "online_spells": windows.OnlineSpells,
-        "burst_alerts": lambda: windows.BurstAlerts(args.burst_hits),
-        "region_activity": lambda: windows.RegionActivity(read_ip_ranges(spark, given("ip_ranges"))),
+        "active_visitors": lambda: counts.ACTIVE_VISITORS,
+        "content_hits": counts.ContentHits,
+        "estimated_online": monitoring.EstimatedOnlineVisitors,
+        "online_spells": monitoring.OnlineSpells,
+        "burst_alerts": lambda: monitoring.BurstAlerts(args.burst_hits),
+        "region_activity": lambda: monitoring.RegionActivity(read_ip_ranges(spark, given("ip_ranges"))),
         "anomalies": lambda: AnomalyScores(NormalTraffic.learn(read_detail(spark, given("detail")))),
     }
     return [served.get(name) or live.Output(name, others[name]()) for name in dict.fromkeys(args.outputs)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.cli import options
 from footfall.cli.options import Commands, optional, required
 from footfall.functions.times import wall_clock_ms
-from footfall.operators import serving
+from footfall.metrics import serving
 from footfall.operators.reports import REPORT_NAMES
 from footfall.queries.catalog import QUERIES
 from footfall.sources.console import preview

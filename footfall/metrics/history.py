@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.metrics.windows import length_label
 from footfall.operators.ranking import leaderboard, number_rows
-from footfall.operators.windows import length_label
 
 
 def latest_page_views(page_views: DataFrame, limit: int = 20) -> DataFrame:

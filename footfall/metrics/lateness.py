@@ -4,14 +4,16 @@ A visit's watermark is the latest event time before it in its topic partition, l
 depends on offsets alone, so unlike the watermark of a running query it is the same in every replay.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import MINUTE_MS
+from footfall.functions.times import MINUTE_MS, SECOND_MS
+from footfall.metrics.windows import minute_windows, window_bounds, with_event_time
 from footfall.operators.quality import has_time, is_content
-from footfall.operators.windows import minute_windows, window_bounds, with_event_time
 
-OFFSETS_PER_BLOCK = 1 << 20
+OFFSETS_PER_BLOCK = 1 << 16
 
 
 def latest_times(visits: DataFrame) -> DataFrame:
@@ -81,5 +83,25 @@ def add_up_counts(increments: DataFrame) -> DataFrame:
     return items.agg(F.sum("access_count").alias("access_count"), F.sum("lost_count").alias("lost_count"))
 
 
+def disorder_tradeoff(visits: DataFrame, settings: Sequence[int] = (0, 1, 5, 15, 60, 300, 3600)) -> DataFrame:
+    """For each setting of ``disorder_seconds``, the visits that would be late, and those lost to their minute.
+
+    Allowing more disorder loses fewer visits but delays every result by as long. One pass judges all settings.
+    """
+    marked = with_watermark_ms(visits.select("partition_no", "offset_no", "time_ms"), 0).filter(has_time())
+    behind_ms = F.greatest("watermark_ms", "time_ms") - F.col("time_ms")
+    rest_of_minute_ms = MINUTE_MS - F.col("time_ms") % MINUTE_MS
+
+    def outcome(seconds: int) -> Column:
+        return F.struct(
+            F.lit(seconds).alias("disorder_seconds"),
+            F.count("*").alias("visits"),
+            F.count_if(behind_ms > seconds * SECOND_MS).alias("late_visits"),
+            F.count_if(behind_ms >= rest_of_minute_ms + seconds * SECOND_MS).alias("lost_visits"),
+        )
+
+    return marked.agg(F.array(*map(outcome, settings)).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def _latest_before(group: list[str], order: str) -> Column:
     return F.max("time_ms").over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))

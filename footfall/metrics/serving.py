@@ -12,14 +12,14 @@ string  ``realtime:online:{end}``                   empty
 ======  ==========================================  ==================
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions.times import SECOND_MS, local_time_text, parse_local_time, to_epoch_ms
+from footfall.metrics.windows import length_label
 from footfall.operators.columns import compute_once
 from footfall.operators.ranking import top_n_per_group
-from footfall.operators.windows import length_label
 from footfall.settings import DEFAULT_SITE, Site
 
 HASH, SORTED_SET, STRING = "hash", "zset", "string"
@@ -55,9 +55,9 @@ def online_entries(online: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 def merge_entries(stored: DataFrame, written: DataFrame) -> DataFrame:
     """Upsert by key and field. Writing to a key renews the expiry of all its entries, untouched ones too."""
     renewals = written.groupBy("store_key").agg(F.max("expires_ms").alias("_renewed_ms"))
-    kept = stored.join(written, ["store_key", "field_name"], "left_anti")
-    merged = kept.unionByName(written).join(renewals, "store_key", "left")
-    return merged.withColumn("expires_ms", F.coalesce("_renewed_ms", "expires_ms")).select(schemas.SERVING_ENTRIES.names)
+    kept = stored.join(written, ["store_key", "field_name"], "left_anti").join(renewals, "store_key", "left")
+    kept = kept.withColumn("expires_ms", F.coalesce("_renewed_ms", "expires_ms")).select(schemas.SERVING_ENTRIES.names)
+    return kept.unionByName(written.withColumn("expires_ms", F.max("expires_ms").over(Window.partitionBy("store_key"))))
 
 
 def live_entries(entries: DataFrame, now_ms: int) -> DataFrame:
@@ -86,18 +86,25 @@ def read_page_views(entries: DataFrame, now_ms: int, site: Site = DEFAULT_SITE)
         .withColumn("_parts", F.split(F.substr("store_key", F.lit(len(PAGE_VIEW_PREFIX) + 1)), ":"))
     )
     cms_type, cms_id, date_and_hour, minute, suffix = (F.get("_parts", at) for at in range(5))
-    end = F.concat_ws(":", F.replace(date_and_hour, F.lit("_"), F.lit(" ")), minute, F.lit("00"))
     typed = compute_once(
         hashes,
         cms_type=cms_type,
         cms_id=cms_id.try_cast("long"),
-        window_end=to_epoch_ms(parse_local_time(end), site.time_zone),
+        window_end=_parse_end_label(F.concat_ws(":", date_and_hour, minute), site),
         window_minutes=F.when(suffix.isNull(), 1).otherwise(5),
     )
     columns = ["store_key", "cms_type", "cms_id", "window_end", "window_minutes", "pv", "uv"]
     return typed.dropna(subset=["cms_id", "window_end"]).select(columns)
 
 
+def read_online_counts(entries: DataFrame, now_ms: int, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The live counts of visitors online as typed rows. Keys that do not follow the scheme are skipped."""
+    is_count = (F.col("kind") == STRING) & (F.col("field_name") == "") & F.col("store_key").startswith(ONLINE_PREFIX)
+    end = _parse_end_label(F.substr("store_key", F.lit(len(ONLINE_PREFIX) + 1)), site)
+    counts = compute_once(live_entries(entries, now_ms).filter(is_count), window_end=end)
+    return counts.filter(F.isnotnull("window_end")).select("window_end", F.col("amount").alias("online_count"))
+
+
 def top_members(entries: DataFrame, now_ms: int, limit: int = 10) -> DataFrame:
     """The best members of each live ranking. Equal scores go by descending member text, as Redis lists them."""
     is_ranking = (F.col("kind") == SORTED_SET) & F.col("store_key").startswith(RANKING_PREFIX)
@@ -111,6 +118,11 @@ def _end_label(site: Site) -> Column:
     return F.replace(to_the_minute, F.lit(" "), F.lit("_"))
 
 
+def _parse_end_label(label: Column, site: Site) -> Column:
+    local_time = parse_local_time(F.concat(F.replace(label, F.lit("_"), F.lit(" ")), F.lit(":00")))
+    return F.when(label.contains("_"), to_epoch_ms(local_time, site.time_zone))
+
+
 def _key(prefix: str, *parts: Column) -> Column:
     return F.concat(F.lit(prefix), F.concat_ws(":", *parts))
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.timeline import timed
 from footfall.functions.addresses import or_unknown
+from footfall.metrics.windows import WindowMetric, minute_windows, window_bounds
+from footfall.operators.joins import ROW_OVERHEAD_BYTES, look_up
 from footfall.operators.quality import is_content
-from footfall.operators.windows import WindowMetric, minute_windows, window_bounds
 from footfall.workspace import materialize
 
 ITEM, REGION = "item", "region"
@@ -43,14 +44,14 @@ class NormalTraffic:
         cells = materialize(requests.groupBy("minute", *_SUBJECT).agg(F.count("*").alias("hits")), "minutes")
         site = _site_hits(cells, "minute")
         hits, site_hits = F.col("hits").cast("double"), F.col("site_hits").cast("double")
-        total, site_squares = site.agg(F.sum(site_hits), F.sum(site_hits * site_hits)).first()
+        minutes, total, site_squares = site.agg(F.count("*"), F.sum(site_hits), F.sum(site_hits * site_hits)).first()
 
         # The squared residuals of all minutes, multiplied out so that only minutes with hits are needed.
         share = F.sum(hits) / (total or 1.0)
         residuals = F.sum(hits * hits) - 2 * share * F.sum(hits * site_hits) + share * share * (site_squares or 0.0)
         burstiness = F.greatest(residuals / F.sum(hits), F.lit(1.0))
-        subjects = cells.join(site, "minute").groupBy(_SUBJECT).agg(share.alias("share"), burstiness.alias("burstiness"))
-        subjects = materialize(subjects, "normal-traffic")
+        subjects = look_up(cells, site, ["minute"], lookup_bytes=minutes * ROW_OVERHEAD_BYTES).groupBy(_SUBJECT)
+        subjects = materialize(subjects.agg(share.alias("share"), burstiness.alias("burstiness")), "normal-traffic")
         major = subjects.filter(F.col("share") >= major_share).select(_SUBJECT).collect()
         return cls(subjects, 0.5 / (total or 1.0), tuple(sorted(map(tuple, major))))
 
@@ -80,8 +81,7 @@ class AnomalyScores(WindowMetric):
         deviance = 2 * (F.when(hits > 0, hits * F.log(hits / expected)).otherwise(0) - (hits - expected))
         score = F.signum(hits - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)) / F.col("burstiness"))
         return (
-            cells.agg(F.sum("hits").alias("hits"))
-            .join(site, "window")
+            look_up(cells.agg(F.sum("hits").alias("hits")), site, ["window"])
             .join(self.normal.subjects, _SUBJECT, "left")
             .fillna({"share": self.normal.unseen_share, "burstiness": 1.0})
             .withColumn("expected_hits", F.col("share") * F.col("site_hits"))

@@ -5,12 +5,13 @@ visitor has used. Affinities come from neighbouring requests rather than from al
 so the work grows in step with the requests.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.journeys import item, link_weights
+from footfall.operators.joins import look_up
 from footfall.operators.quality import is_content, is_identified
 from footfall.operators.ranking import number_rows, top_n_per_group
 from footfall.workspace import materialize
@@ -29,12 +30,12 @@ class HitRates:
 
 @dataclass(frozen=True)
 class Recommender:
-    """A fitted model.
+    """A fitted model. Inside it an item goes by its ``rank`` in popularity, which is a cheaper key than its name.
 
     Attributes:
         seen: Each visitor's distinct items.
         popularity: Each item's ``share`` of the visitors and its ``rank`` by that.
-        affinities: The ``affinity`` of ``source`` to ``target``.
+        affinities: The ``affinity`` of an ``item`` to the one with that ``rank``.
     """
 
     seen: DataFrame
@@ -44,29 +45,40 @@ class Recommender:
     @classmethod
     def fit(cls, detail: DataFrame, min_affinity: float = 0.02) -> "Recommender":
         """Learn from ``detail``. Below ``min_affinity`` of an item's moves, a neighbour is taken for chance."""
-        seen = materialize(_used_items(detail), "seen")
+        seen = materialize(_used_items(detail).select("ip", item()), "seen")
         audience = seen.select("ip").distinct().count()
         ranked = number_rows(seen.groupBy("item").count(), [F.desc("count"), "item"])
         popularity = ranked.select("item", F.col("place").alias("rank"), (F.col("count") / audience).alias("share"))
+        popularity = materialize(popularity, "popularity")
+
         affinity = (F.col("weight") / (F.col("total") + _PRIOR_MOVES)).alias("affinity")
-        affinities = link_weights(detail).select("source", "target", affinity).filter(F.col("affinity") >= min_affinity)
-        return cls(seen, materialize(popularity, "popularity"), affinities)
+        links = link_weights(detail).select("source", F.col("target").alias("item"), affinity)
+        links = links.filter(F.col("affinity") >= min_affinity).join(popularity, "item")
+        affinities = links.select(F.col("source").alias("item"), "rank", "affinity")
+        return cls(seen, popularity, materialize(affinities, "affinities"))
 
     def recommend(self, n: int = 5) -> DataFrame:
         """Each visitor's ``n`` unseen items with the highest ``score``, or all that remain if fewer do."""
-        related = self.seen.join(self.affinities, F.col("item") == F.col("source"))
-        related = related.select("ip", F.col("target").alias("item"), "affinity")
-        return self._best_unseen(related.unionByName(self._popular_candidates(n)), n)
+        itself = self.popularity.select("item", "rank", F.lit(True).alias("is_seen"))
+        reached = look_up(self.seen, self.affinities.unionByName(itself, allowMissingColumns=True), ["item"])
+        candidates = (
+            reached.unionByName(self._popular_candidates(n), allowMissingColumns=True)
+            .groupBy("ip", "rank")
+            .agg(F.coalesce(F.sum("affinity"), F.lit(0.0)).alias("affinity"), F.count("is_seen").alias("times_seen"))
+            .filter(F.col("times_seen") == 0)
+        )
+        scored = look_up(candidates, self.popularity, ["rank"]).withColumn("score", F.col("share") + F.col("affinity"))
+        return top_n_per_group(scored, ["ip"], [F.desc("score"), "rank"], n).select("ip", "place", "item.*", "score")
 
     def most_popular(self, n: int = 5) -> DataFrame:
         """The yardstick: each visitor's ``n`` unseen items with most visitors."""
-        return self._best_unseen(self._popular_candidates(n), n)
+        return replace(self, affinities=self.affinities.limit(0)).recommend(n)
 
     def hit_rates(self, recommended: DataFrame, later: DataFrame, n: int = 5) -> HitRates:
         """Judge ``recommended``, and the yardstick, by the ``later`` detail rows that the model has not seen."""
         offers = recommended.withColumn("by_model", F.lit(True))
         offers = offers.unionByName(self.most_popular(n).withColumn("by_model", F.lit(False)))
-        taken = _used_items(later).select("ip", "item.*", F.lit(True).alias("taken"))
+        taken = _used_items(later).withColumn("taken", F.lit(True))
         visitors = offers.join(taken, ["ip", "cms_type", "cms_id"], "left").groupBy("by_model", "ip")
         hits = visitors.agg((F.count("taken") > 0).cast("int").alias("hit"))
         rates = dict(hits.groupBy("by_model").avg("hit").collect())
@@ -79,19 +91,8 @@ class Recommender:
         items of the whole catalogue are found without pairing every visitor with every item.
         """
         ranks = F.explode(F.sequence(F.lit(1), F.col("count") + n)).alias("rank")
-        wanted = self.seen.groupBy("ip").count().select("ip", ranks)
-        return wanted.join(self.popularity, "rank").select("ip", "item", F.lit(0.0).alias("affinity"))
-
-    def _best_unseen(self, candidates: DataFrame, n: int) -> DataFrame:
-        scored = (
-            candidates.groupBy("ip", "item")
-            .agg(F.sum("affinity").alias("affinity"))
-            .join(self.seen, ["ip", "item"], "left_anti")
-            .join(self.popularity, "item")
-            .withColumn("score", F.col("share") + F.col("affinity"))
-        )
-        return top_n_per_group(scored, ["ip"], [F.desc("score"), "rank"], n).select("ip", "place", "item.*", "score")
+        return self.seen.groupBy("ip").count().select("ip", ranks)
 
 
 def _used_items(detail: DataFrame) -> DataFrame:
-    return detail.filter(is_identified() & is_content()).select("ip", "cms_type", "cms_id").distinct().select("ip", item())
+    return detail.filter(is_identified() & is_content()).select("ip", "cms_type", "cms_id").distinct()

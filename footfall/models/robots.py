@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.timeline import DAY_SECONDS
 from footfall.functions.times import local_seconds, parse_local_time
+from footfall.operators.joins import look_up
 from footfall.operators.quality import is_content, is_identified
 from footfall.workspace import materialize
 
@@ -59,7 +60,7 @@ def score_robots(detail: DataFrame, labels: DataFrame) -> RobotScores:
 def without_robots(detail: DataFrame, visitors: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The requests of everyone not labelled as a robot or, lacking a label, scored above ``threshold``."""
     robots = visitors.filter(F.coalesce("is_robot", F.col("robot_score") > threshold))
-    return detail.join(robots, "ip", "left_anti").select(detail.columns)
+    return look_up(detail, robots.select("ip"), ["ip"], "left_anti").select(detail.columns)
 
 
 def agreed_labels(labels: DataFrame) -> DataFrame:

@@ -76,10 +76,11 @@ def clean_json_messages(messages: DataFrame) -> DataFrame:
     return _read(with_message_format(messages), "payload", {"json": _json_format()})
 
 
-def clean_mixed_messages(
-    messages: DataFrame, ip_ranges: DataFrame, site: Site = DEFAULT_SITE, fallback_ms: Column | None = None
-) -> DataFrame:
-    """Visits from messages of all four formats, each by its own rules, in one scan and one region join."""
+def read_mixed_messages(messages: DataFrame, site: Site = DEFAULT_SITE, fallback_ms: Column | None = None) -> DataFrame:
+    """Visits from messages of all four formats, each by the rules of its ``source_format``, in one scan.
+
+    Content item and region are null where the message does not carry them.
+    """
     fallback_ms = _or_arrival(fallback_ms)
     formats = {
         "nginx": _server_format(),
@@ -87,12 +88,19 @@ def clean_mixed_messages(
         "csv": _raw_csv_format(fallback_ms),
         "json": _json_format(),
     }
-    detected = with_message_format(messages).withColumn("_trusted", F.col("msg_format").isin("csv", "json"))
-    visits = _read(detected, "payload", formats).withColumn("_given", F.struct(*_LABELS))
+    return _read(with_message_format(messages).withColumn("source_format", F.col("msg_format")), "payload", formats)
+
+
+def clean_mixed_messages(
+    messages: DataFrame, ip_ranges: DataFrame, site: Site = DEFAULT_SITE, fallback_ms: Column | None = None
+) -> DataFrame:
+    """As :func:`read_mixed_messages`, with the missing content items and regions looked up in one join."""
+    visits = read_mixed_messages(messages, site, fallback_ms).withColumn("_given", F.struct(*_LABELS))
+    is_trusted = F.col("source_format").isin("csv", "json")
     labelled = with_city(classify_lenient(visits, site), ip_ranges).withColumns(
-        {name: F.when(F.col("_trusted"), F.col("_given")[name]).otherwise(F.col(name)) for name in _LABELS}
+        {name: F.when(is_trusted, F.col("_given")[name]).otherwise(F.col(name)) for name in _LABELS}
     )
-    return _visit_columns_last(labelled.drop("_trusted", "_given"))
+    return _visit_columns_last(labelled.drop("source_format", "_given"))
 
 
 def decode_visits(messages: DataFrame, site: Site = DEFAULT_SITE, fallback_ms: Column | None = None) -> DataFrame:

@@ -8,13 +8,12 @@ from footfall.functions.addresses import masked_address
 from footfall.functions.text import without_parameters
 from footfall.functions.times import day_text, to_local_time
 from footfall.operators.regions import with_city
-from footfall.operators.screening import accepted
 from footfall.settings import DEFAULT_SITE, Site
 
 
 def build_detail(screened: DataFrame, ip_ranges: DataFrame) -> DataFrame:
-    """The detail rows of the lines that the second batch stage accepted."""
-    return with_city(accepted(screened), ip_ranges).select(schemas.DETAIL.names)
+    """Complete the lines screened by the second batch stage to detail rows, each still with its ``outcome``."""
+    return with_city(screened, ip_ranges).select(*schemas.DETAIL.names, "outcome")
 
 
 def visits_to_detail(visits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

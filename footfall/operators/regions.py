@@ -1,20 +1,19 @@
 """Placing addresses in regions: a range join that runs as a hash join, on tables and streams alike.
 
-A plain ``BETWEEN`` join compares every request with every range. Here each range is listed under the /16
-networks that it touches, which adds fewer than 65,536 rows however wide the ranges are, and a request is
-compared only with the ranges of its own network. Ranges must not overlap.
+A plain ``BETWEEN`` join compares every request with every range. Here each range is listed under the networks
+that it touches, and a request is compared only with the ranges of its own network. That is its /16, or its /24
+where a /16 is crowded, so no request meets more than about 256 ranges. However wide the ranges are, listing
+them adds at most one row per /16 and one per range. Ranges must not overlap.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.addresses import ipv4_number, or_unknown, region_field, region_label
+from footfall.operators.joins import BROADCAST_LIMIT_BYTES, ROW_OVERHEAD_BYTES, look_up
 
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-
-_HOST_BITS = 16
-_ROW_OVERHEAD_BYTES = 64
-_SALTS = 32
+_NETWORKS = 1 << 16
+_CROWDED_RANGES = 256
 
 
 def with_city(requests: DataFrame, ip_ranges: DataFrame) -> DataFrame:
@@ -42,37 +41,54 @@ def look_up_ranges(
 ) -> DataFrame:
     """Add ``values`` of the range that holds each request's ``ip``, or nulls. No row is added or dropped.
 
-    ``values`` are expressions over ``ip_ranges``, so they are computed per range and not per request.
-
-    The ranges are measured first. Within the limit they are broadcast and the requests are not shuffled.
-    Beyond it both sides are shuffled, with every network spread over several tasks so that a busy one cannot
-    hold up the job.
+    ``values`` are expressions over ``ip_ranges``, so they are computed per range and not per request. The
+    ranges are measured first, and broadcast only if they are within the limit.
     """
+    index_bytes, crowded = _measure(ip_ranges)
     index = ip_ranges.select(
         F.col("start_ip").alias("_first"),
         F.col("end_ip").alias("_last"),
         *(value.alias(name) for name, value in values.items()),
-    ).withColumn("_network", F.explode(F.sequence(_network("_first"), _network("_last"))))
+    ).withColumn("_network", F.explode(F.sequence(_network(F.col("_first")), _network(F.col("_last")))))
+    number = F.col("_number")
+    own_network = _network(number)
+    if crowded:
+        index = _split_crowded(index, crowded)
+        own_network = F.when(own_network.isin(crowded), _subnet(number)).otherwise(own_network)
+
     probes = requests.drop(*values).withColumn("_number", ipv4_number(F.col("ip")))
-    holds = (_network("_number") == F.col("_network")) & F.col("_number").between(F.col("_first"), F.col("_last"))
+    holds = (own_network == F.col("_network")) & number.between(F.col("_first"), F.col("_last"))
+    added = [name for name in values if name not in requests.columns]
+    return look_up(probes, index, holds, "left", index_bytes, broadcast_limit_bytes).select(*requests.columns, *added)
 
-    if _index_bytes(ip_ranges) <= broadcast_limit_bytes:
-        index = F.broadcast(index)
-    else:
-        index = index.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))).hint("shuffle_hash")
-        probes = probes.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        holds &= F.col("_salt") == F.col("_copy")
 
-    added = [name for name in values if name not in requests.columns]
-    return probes.join(index, holds, "left").select(*requests.columns, *added)
+def _network(address: Column) -> Column:
+    """The number of an address's /16."""
+    return F.shiftright(address, 16)
+
+
+def _subnet(address: Column) -> Column:
+    """The number of an address's /24, counted on from the last /16 so that the two never collide."""
+    return F.shiftright(address, 8) + _NETWORKS
 
 
-def _network(address_number: str) -> Column:
-    return F.shiftright(address_number, _HOST_BITS)
+def _split_crowded(index: DataFrame, crowded: list[int]) -> DataFrame:
+    """List the ranges of the ``crowded`` networks under the subnets that they touch there instead."""
+    first = F.greatest("_first", F.shiftleft("_network", 16))
+    last = F.least("_last", F.shiftleft(F.col("_network") + 1, 16) - 1)
+    subnets = F.when(F.col("_network").isin(crowded), F.sequence(_subnet(first), _subnet(last)))
+    return index.withColumn("_network", F.explode(subnets.otherwise(F.array("_network"))))
 
 
-def _index_bytes(ip_ranges: DataFrame) -> int:
-    """An upper bound on the size of the ranges once they are listed by network."""
-    copies = _network("end_ip") - _network("start_ip") + 1
-    row_bytes = F.coalesce(F.octet_length("region"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-    return ip_ranges.agg(F.sum(copies * row_bytes)).first()[0] or 0
+def _measure(ip_ranges: DataFrame) -> tuple[int, list[int]]:
+    """A bound on the bytes of the listed ranges, and the crowded ones among the 65,536 networks."""
+    copies = _network(F.col("end_ip")) - _network(F.col("start_ip")) + 2
+    row_bytes = F.coalesce(F.octet_length("region"), F.lit(0)) + ROW_OVERHEAD_BYTES
+    sizes = (
+        ip_ranges.select(_network(F.col("start_ip")).alias("network"), (copies * row_bytes).alias("bytes"))
+        .rollup("network")
+        .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("ranges"))
+        .filter(F.isnull("network") | (F.col("ranges") > _CROWDED_RANGES))
+    )
+    crowded = dict(sizes.select("network", "bytes").collect())
+    return crowded.pop(None, 0), sorted(crowded)

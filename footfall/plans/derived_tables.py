@@ -3,7 +3,7 @@
 Each replaces the days that it writes and no others, so it can be run for one new day or for the whole history.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
@@ -18,8 +18,9 @@ def store_refreshed_regions(detail: DataFrame, ip_ranges: DataFrame, folder: str
 
     The stored rows keep that flag as ``changed``, which readers of the detail table ignore.
     """
-    written = write_days(refresh_regions(detail, ip_ranges), folder)
-    return read_days(detail.sparkSession, folder, schemas.REFRESHED_DETAIL, written.days).filter("changed").count()
+    changes = Observation()
+    write_days(refresh_regions(detail, ip_ranges).observe(changes, F.count_if("changed").alias("rows")), folder)
+    return changes.get["rows"]
 
 
 def store_masked_detail(detail: DataFrame, folder: str) -> Written:
@@ -32,7 +33,9 @@ def store_content_rollup(detail: DataFrame, folder: str) -> Written:
     return write_days(by_day(content_rollup(detail), ["grain"]), folder, sections=["grain"])
 
 
-def read_content_rollup(spark: SparkSession, folder: str, grain: str | None = None, day: str | None = None) -> DataFrame:
+def read_content_rollup(
+    spark: SparkSession, folder: str, grain: str | None = None, day: str | None = None
+) -> DataFrame:
     """The summary layer, or only the files of one grain or day."""
     rollup = read_days(spark, folder, schemas.CONTENT_ROLLUP, None if day is None else [day])
     return rollup if grain is None else rollup.filter(F.col("grain") == grain)

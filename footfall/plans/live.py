@@ -7,16 +7,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators import serving
+from footfall.metrics import serving
+from footfall.metrics.counts import ACTIVE_VISITORS, CountedMetric, HotContent, OnlineVisitors, PageViews, SharedCounts
+from footfall.metrics.windows import WindowMetric
 from footfall.operators.cleaning import decode_visits
-from footfall.operators.windows import ACTIVE_VISITORS, HotContent, OnlineVisitors, PageViews, WindowMetric
 from footfall.plans.feeds import start_cleaning
 from footfall.settings import DEFAULT_SITE, Site
 from footfall.sources.history_tables import HistoryTable
 from footfall.sources.serving_stores import ServingStore
 from footfall.sources.topics import EARLIEST, Topic
 from footfall.streaming.metrics import start_metric
-from footfall.streaming.runs import BatchSink, Mode, StreamGroup, StreamRun
+from footfall.streaming.runs import Mode, StreamGroup, StreamRun
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,9 @@ class Output:
     to_entries: Callable[[DataFrame, Site], DataFrame] | None = None
 
 
+Results = Sequence[tuple[Output, DataFrame]]
+
+
 def page_views(sizes: tuple[int, ...] = (1, 5)) -> Output:
     """Page views and unique visitors per item, in windows of each of ``sizes`` minutes."""
     return Output("page_views", PageViews(sizes), serving.page_view_entries)
@@ -64,15 +68,19 @@ class Targets:
     store: ServingStore | None = None
     history: Mapping[str, HistoryTable] = field(default_factory=dict)
 
-    def sinks(self, output: Output, site: Site) -> list[BatchSink]:
-        sinks: list[BatchSink] = []
-        if self.store is not None and output.to_entries is not None:
-            sinks.append(lambda rows, write_id: self.store.upsert(output.to_entries(rows, site), write_id))
-        if output.name in self.history:
-            sinks.append(self.history[output.name].append)
-        if not sinks:
+    def check(self, output: Output) -> None:
+        """Raise unless the output goes somewhere."""
+        if output.name not in self.history and (self.store is None or output.to_entries is None):
             raise ValueError(f"{output.name} has no target: give it a history table or, if it is served, a store")
-        return sinks
+
+    def write(self, results: Results, write_id: str, site: Site = DEFAULT_SITE) -> None:
+        """Serve the rows of all outputs in one upsert, and append each output's rows to its history."""
+        entries = [output.to_entries(rows, site) for output, rows in results if output.to_entries is not None]
+        if self.store is not None and entries:
+            self.store.upsert(reduce(DataFrame.unionByName, entries), write_id)
+        for output, rows in results:
+            if output.name in self.history:
+                self.history[output.name].append(rows, write_id)
 
 
 def start_metrics(
@@ -80,15 +88,31 @@ def start_metrics(
 ) -> StreamGroup:
     """Compute metrics from the cleaned topic.
 
-    Each output is a query of its own with its own checkpoint, so outputs can be added, dropped or moved to
-    another application without disturbing the others.
+    Decoding messages costs more than counting them, so all counted metrics run as one query, whose checkpoint
+    is named after its outputs. Any other metric is a query of its own. To add an output to a running job without
+    disturbing that checkpoint, start it by a separate call.
     """
 
-    def start(output: Output) -> StreamingQuery:
-        visits = decode_visits(run.subscribe(output.name, cleaned), site)
-        return start_metric(output.name, visits, output.metric, run, *targets.sinks(output, site))
+    def start(name: str, metric: WindowMetric, results: Callable[[DataFrame], Results]) -> StreamingQuery:
+        def write(rows: DataFrame, write_id: str) -> None:
+            targets.write(results(rows), write_id, site)
+
+        return start_metric(name, decode_visits(run.subscribe(name, cleaned), site), metric, run, write)
+
+    def start_alone(output: Output) -> StreamingQuery:
+        return start(output.name, output.metric, lambda rows: [(output, rows)])
+
+    def start_together(group: Sequence[Output]) -> StreamingQuery:
+        name, shared = "-".join(sorted(out.name for out in group)), SharedCounts(tuple(out.metric for out in group))
+        return start(name, shared, lambda closed: [(out, out.metric.finish(closed)) for out in group])
 
-    return StreamGroup(*(partial(start, output) for output in outputs))
+    for output in outputs:
+        targets.check(output)
+    counted = [output for output in outputs if isinstance(output.metric, CountedMetric)]
+    starters = [partial(start_alone, output) for output in outputs if not isinstance(output.metric, CountedMetric)]
+    if counted:
+        starters.append(partial(start_together, counted))
+    return StreamGroup(*starters)
 
 
 def start_chain(
@@ -116,5 +140,4 @@ def recompute_metrics(
     visits: DataFrame, outputs: Sequence[Output], store: ServingStore, write_id: str, site: Site = DEFAULT_SITE
 ) -> None:
     """Compute metrics from a table of visits and merge them into the store, to correct it for late visits."""
-    entries = (output.to_entries(output.metric.over(visits), site) for output in outputs)
-    store.upsert(reduce(DataFrame.unionByName, entries), write_id)
+    Targets(store).write([(output, output.metric.over(visits)) for output in outputs], write_id, site)

@@ -10,7 +10,7 @@ from footfall.operators.detail import build_detail
 from footfall.settings import DEFAULT_SITE, Site
 from footfall.sources import text
 from footfall.sources.console import preview
-from footfall.sources.day_tables import by_day, read_detail, write_days
+from footfall.sources.day_tables import by_hour, read_detail, write_days
 
 
 class RejectedLineError(ValueError):
@@ -114,10 +114,11 @@ def _store_detail(
     screened: DataFrame, ip_ranges: DataFrame | None, target: DetailTarget, rejects: RejectPolicy
 ) -> LoadCounts:
     rejects.apply(screened)
+    detail = screened if ip_ranges is None else build_detail(screened, ip_ranges)
+    # Lines are counted after the shuffle. Before it, a task repeated for a lost executor would count them again.
     outcomes = Observation()
-    observed = screened.observe(outcomes, *_outcome_counts())
-    detail = screening.accepted(observed) if ip_ranges is None else build_detail(observed, ip_ranges)
-    written = write_days(by_day(detail), target.folder, replace_all=target.replace_all)
+    observed = by_hour(detail.drop("line")).observe(outcomes, *_outcome_counts())
+    written = write_days(screening.accepted(observed), target.folder, replace_all=target.replace_all)
 
     if target.csv_folder is not None or target.show:
         stored = read_detail(screened.sparkSession, target.folder, written.days)
@@ -125,10 +126,7 @@ def _store_detail(
             write_days(stored, target.csv_folder, "csv", replace_all=target.replace_all)
         if target.show:
             preview(stored)
-
-    # Spark prunes the plan below an empty shuffle, and what was observed there goes with it.
-    counts = outcomes.get if written.rows else screened.agg(*_outcome_counts()).first().asDict()
-    return LoadCounts(**counts, days=written.days)
+    return LoadCounts(**outcomes.get, days=written.days)
 
 
 def _outcome_counts() -> list[Column]:

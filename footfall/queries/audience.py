@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from footfall.analytics import journeys, visitors
 from footfall.models.forecast import forecast_hourly_views
 from footfall.models.recommendations import Recommender
-from footfall.models.robots import score_robots
+from footfall.models.robots import score_robots, without_robots
 from footfall.models.segments import segment_visitors
+from footfall.operators.reports import TOP_N, top_content
 from footfall.queries import inputs
 from footfall.sources.dataset import read_table
 from footfall.workspace import materialize
@@ -65,6 +66,13 @@ def robot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.visitors
 
 
+def top_videos_without_robots(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """Each day's most visited videos, counting neither labelled robots nor those that the model finds."""
+    detail = inputs.detail(spark, data_dir)
+    scores = score_robots(detail, read_table(spark, data_dir, "visitor_labels"))
+    return top_content(without_robots(detail, scores.visitors), "video", n=n)
+
+
 def visitor_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
     """Every visitor's mix of content types and the segment that it puts them in."""
     return segment_visitors(inputs.detail(spark, data_dir), segments)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import history, serving
-from footfall.operators.windows import HotContent, OnlineVisitors, PageViews
+from footfall.metrics import history, serving
+from footfall.metrics.counts import HotContent, OnlineVisitors, PageViews
 from footfall.plans import live
 from footfall.sources.dataset import read_table
 from footfall.sources.serving_stores import FolderServingStore
@@ -16,7 +16,7 @@ DEFAULT_NOW_MS = 1_710_091_800_000
 
 def latest_pv_uv(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The newest rows of the history of page views and visitors."""
-    return history.latest_page_views(PageViews().over(read_table(spark, data_dir, "visit_events")), limit)
+    return history.latest_page_views(PageViews().newest(read_table(spark, data_dir, "visit_events"), limit), limit)
 
 
 def hot_content_history(spark: SparkSession, data_dir: str, max_rank: int = 10) -> DataFrame:
@@ -26,7 +26,7 @@ def hot_content_history(spark: SparkSession, data_dir: str, max_rank: int = 10)
 
 def online_trend(spark: SparkSession, data_dir: str, limit: int = 60) -> DataFrame:
     """The last points of the curve of visitors online."""
-    return history.online_trend(OnlineVisitors().over(read_table(spark, data_dir, "visit_events")), limit)
+    return history.online_trend(OnlineVisitors().newest(read_table(spark, data_dir, "visit_events"), limit), limit)
 
 
 def serving_key_listing(
@@ -41,6 +41,11 @@ def serving_pv_uv_lookup(spark: SparkSession, data_dir: str, now_ms: int = DEFAU
     return serving.read_page_views(read_table(spark, data_dir, "serving_entries"), now_ms)
 
 
+def serving_online_lookup(spark: SparkSession, data_dir: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
+    """The store's live counts of visitors online as one typed row per window."""
+    return serving.read_online_counts(read_table(spark, data_dir, "serving_entries"), now_ms)
+
+
 def serving_top_members(spark: SparkSession, data_dir: str, limit: int = 10, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
     """The best members of each of the store's live rankings."""
     return serving.top_members(read_table(spark, data_dir, "serving_entries"), now_ms, limit)

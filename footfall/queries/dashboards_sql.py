@@ -61,6 +61,10 @@ SELECT * FROM (
     GROUP BY ALL)
 WHERE cms_id IS NOT NULL AND window_end IS NOT NULL"""
 
+SERVING_ONLINE_LOOKUP = f"""
+SELECT {local_to_ms(exact_time("store_key", "realtime:online:%Y-%m-%d_%H:%M"))} AS window_end, amount AS online_count
+FROM {_LIVE_ENTRIES} AND kind = 'string' AND field_name = '' AND window_end IS NOT NULL"""
+
 SERVING_TOP_MEMBERS = f"""
 SELECT store_key,
     row_number() OVER (PARTITION BY store_key ORDER BY amount DESC, field_name DESC)::INTEGER AS place,

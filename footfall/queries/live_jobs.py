@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions.times import SECOND_MS, wall_clock_ms
-from footfall.operators import history
+from footfall.metrics import history
 from footfall.operators.cleaning import read_encoded_visits
 from footfall.plans import feeds, live
 from footfall.queries import inputs

@@ -15,13 +15,7 @@ def _store(visits: str, *entries: str) -> str:
     SELECT *, 86400::BIGINT AS ttl_seconds FROM ({" UNION ALL ".join(entries)})"""
 
 
-STREAM_CLEAN_JOB = f"""
-SELECT * FROM (
-    {parsing_sql.server_visits(parsing_sql.raw_messages("nginx"))}
-    UNION ALL {parsing_sql.tab_visits(parsing_sql.raw_messages("tsv"))}
-    UNION ALL SELECT {VISIT_COLUMNS} FROM ({parsing_sql.CLEAN_CSV_MESSAGES})
-    UNION ALL SELECT {VISIT_COLUMNS} FROM ({parsing_sql.CLEAN_JSON_MESSAGES}))
-WHERE {IS_VALID_VISIT} AND {IS_IPV4}"""
+STREAM_CLEAN_JOB = f"SELECT {VISIT_COLUMNS} FROM ({parsing_sql.MIXED_VISITS}) WHERE {IS_VALID_VISIT} AND {IS_IPV4}"
 
 REPUBLISH_DETAIL_JOB = f"""
 SELECT ip AS msg_key, url, cms_type, cms_id, traffic, ip, city,

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
+from footfall.metrics import counts, lateness, monitoring
+from footfall.metrics.windows import WindowMetric
 from footfall.models.anomalies import AnomalyScores, NormalTraffic
-from footfall.operators import lateness, windows
 from footfall.queries import inputs
 from footfall.sources.dataset import stream_table
 from footfall.sources.files import empty_table
@@ -18,52 +19,52 @@ from footfall.workspace import scratch_folder
 
 def stream_pv_uv_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and exact unique visitors per item, every minute."""
-    return _stream(spark, data_dir, windows.PageViews(sizes=(1,)))
+    return _stream(spark, data_dir, counts.PageViews(sizes=(1,)))
 
 
 def stream_pv_uv_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and exact unique visitors per item, every five minutes."""
-    return _stream(spark, data_dir, windows.PageViews(sizes=(5,)))
+    return _stream(spark, data_dir, counts.PageViews(sizes=(5,)))
 
 
 def stream_sliding_content_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per item over the last five minutes, every minute."""
-    return _stream(spark, data_dir, windows.ContentHits())
+    return _stream(spark, data_dir, counts.ContentHits())
 
 
 def stream_hot_content(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The hottest items of the last five minutes, every minute."""
-    return _stream(spark, data_dir, windows.HotContent(n=n))
+    return _stream(spark, data_dir, counts.HotContent(n=n))
 
 
 def stream_online_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors seen anywhere on the site in the last five minutes, every minute."""
-    return _stream(spark, data_dir, windows.OnlineVisitors())
+    return _stream(spark, data_dir, counts.OnlineVisitors())
 
 
 def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors seen anywhere on the site in each minute."""
-    return _stream(spark, data_dir, windows.ACTIVE_VISITORS)
+    return _stream(spark, data_dir, counts.ACTIVE_VISITORS)
 
 
 def stream_approx_online_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the visitors online every minute, from state that does not grow with the audience."""
-    return _stream(spark, data_dir, windows.EstimatedOnlineVisitors())
+    return _stream(spark, data_dir, monitoring.EstimatedOnlineVisitors())
 
 
 def stream_region_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, visitors and bytes per region every five minutes, for a live map."""
-    return _stream(spark, data_dir, windows.RegionActivity(inputs.ip_ranges(spark, data_dir)))
+    return _stream(spark, data_dir, monitoring.RegionActivity(inputs.ip_ranges(spark, data_dir)))
 
 
 def stream_online_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's spells online, which end five minutes after their last request."""
-    return _stream(spark, data_dir, windows.OnlineSpells())
+    return _stream(spark, data_dir, monitoring.OnlineSpells())
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
     """The minutes in which one address made at least ``threshold`` requests."""
-    return _stream(spark, data_dir, windows.BurstAlerts(threshold))
+    return _stream(spark, data_dir, monitoring.BurstAlerts(threshold))
 
 
 def live_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
@@ -81,7 +82,7 @@ def stream_counts_after_lateness(spark: SparkSession, data_dir: str) -> DataFram
     return lateness.add_up_counts(_audit(spark, data_dir, lateness.counts_after_lateness))
 
 
-def _stream(spark: SparkSession, data_dir: str, metric: windows.WindowMetric) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, metric: WindowMetric) -> DataFrame:
     folder = scratch_folder(spark, "metric")
     table, visits = FolderHistory(spark, f"{folder}/windows"), stream_table(spark, data_dir, "visit_events")
     start_metric("metric", visits, metric, inputs.backlog_run(folder), table.append).awaitTermination()

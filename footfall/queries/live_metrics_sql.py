@@ -66,7 +66,7 @@ SELECT window_start, window_end, ip, count(*) AS hits, {TRAFFICS} AS traffics,
     sum(count(*)) OVER (PARTITION BY window_end)::BIGINT AS site_hits
 FROM ({windowed(EVENTS, 1, 1)}) WHERE ip <> '' GROUP BY 1, 2, 3 QUALIFY hits >= 20"""
 
-_WATERMARKED = """
+WATERMARKED_EVENTS = """
 SELECT *, max(time_ms) OVER (
     PARTITION BY partition_no ORDER BY offset_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
 ) - 5000 AS watermark_ms
@@ -75,10 +75,10 @@ FROM visit_events"""
 LATE_VISITS = f"""
 SELECT partition_no, offset_no, time_ms, watermark_ms, watermark_ms - time_ms AS late_ms,
     count(*) FILTER (window_end <= watermark_ms)::INTEGER AS lost_windows
-FROM ({windowed(_WATERMARKED, 5, 1)}) WHERE time_ms < watermark_ms GROUP BY ALL"""
+FROM ({windowed(WATERMARKED_EVENTS, 5, 1)}) WHERE time_ms < watermark_ms GROUP BY ALL"""
 
 STREAM_COUNTS_AFTER_LATENESS = f"""
 SELECT window_start, window_end, cms_type, cms_id,
     count(*) FILTER (watermark_ms IS NULL OR window_end > watermark_ms) AS access_count,
     count(*) FILTER (window_end <= watermark_ms) AS lost_count
-FROM ({windowed(_WATERMARKED, 5, 1)}) WHERE {IS_CONTENT} GROUP BY ALL"""
+FROM ({windowed(WATERMARKED_EVENTS, 5, 1)}) WHERE {IS_CONTENT} GROUP BY ALL"""

@@ -104,6 +104,12 @@ WHERE len(f) >= 7 AND url <> '' AND cms_type <> '' AND NOT {IS_INTERNAL}"""
 
 CLEAN_JSON_MESSAGES = _json_visits("raw_messages")
 
+MIXED_VISITS = f"""
+SELECT 'nginx' AS msg_format, * FROM ({server_visits(raw_messages("nginx"))})
+UNION ALL SELECT 'tsv', * FROM ({tab_visits(raw_messages("tsv"))})
+UNION ALL SELECT 'csv', {VISIT_COLUMNS} FROM ({CLEAN_CSV_MESSAGES})
+UNION ALL SELECT 'json', {VISIT_COLUMNS} FROM ({CLEAN_JSON_MESSAGES})"""
+
 DECODE_VISIT_MESSAGES = f"""
 SELECT * REPLACE (coalesce(cms_type, '') AS cms_type, coalesce(city, '') AS city)
 FROM ({_json_visits("visit_messages")})

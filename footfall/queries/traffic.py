@@ -1,4 +1,4 @@
-"""Traffic totals, their estimates, and checks of one side of the system against the other."""
+"""Traffic totals, exact and estimated."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,17 +41,8 @@ def hourly_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_stream_merged_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily item totals up to the present: loaded days from the detail table, the others from the stream."""
-    return reconciliation.merged_daily_totals(inputs.detail(spark, data_dir), read_table(spark, data_dir, "visit_events"))
-
-
-def batch_stream_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the batch and the live cleaning rules count the same server logs differently."""
-    return reconciliation.rule_gap(inputs.web_server_lines(spark, data_dir))
-
-
-def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log file, how many lines pass the live rules and why the others do not."""
-    return reconciliation.log_quality(read_table(spark, data_dir, "access_lines"))
+    visits = read_table(spark, data_dir, "visit_events")
+    return reconciliation.merged_daily_totals(inputs.detail(spark, data_dir), visits)
 
 
 def approx_daily_content_uv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,6 @@
 """The exactly defined results of :mod:`footfall.queries.traffic` in DuckDB SQL."""
 
-from footfall.queries.batch_jobs_sql import BATCH_ETL_JOB
-from footfall.queries.parsing_sql import CLEAN_NGINX_LINES
-from footfall.queries.sql_fragments import (
-    IS_CONTENT,
-    IS_INTERNAL,
-    IS_IPV4,
-    TIMED_DETAIL,
-    TOTALS,
-    TRAFFICS,
-    ms_to_local,
-    server_fields,
-    with_region,
-)
+from footfall.queries.sql_fragments import IS_CONTENT, TIMED_DETAIL, TOTALS, TRAFFICS, ms_to_local, with_region
 
 
 def _region_field(position: int) -> str:
@@ -82,23 +70,3 @@ FROM (
     SELECT {ms_to_local("time_ms", "%Y%m%d")} AS event_day, cms_type, cms_id, ip, traffic, 'stream'
     FROM visit_events WHERE time_ms > 0 AND event_day NOT IN (SELECT log_day FROM visit_detail))
 WHERE {IS_CONTENT} GROUP BY 1, 2, 3, 4"""
-
-BATCH_STREAM_RULE_GAP = f"""
-WITH batch AS (SELECT log_day, cms_type, cms_id, count(*) AS hits FROM ({BATCH_ETL_JOB}) GROUP BY ALL),
-live AS (
-    SELECT {ms_to_local("time_ms", "%Y%m%d")} AS log_day, cms_type, cms_id, count(*) AS hits
-    FROM ({CLEAN_NGINX_LINES}) WHERE {IS_IPV4} GROUP BY ALL)
-SELECT log_day, cms_type, cms_id, coalesce(batch.hits, 0) AS batch_hits, coalesce(live.hits, 0) AS stream_hits,
-    stream_hits - batch_hits AS gap
-FROM batch FULL JOIN live USING (log_day, cms_type, cms_id) WHERE gap <> 0"""
-
-LOG_QUALITY_REPORT = f"""
-SELECT log_file, CASE
-        WHEN NOT complete THEN 'short'
-        WHEN {IS_INTERNAL} THEN 'internal_ip'
-        WHEN coalesce(time_ms, 0) <= 0 THEN 'bad_time'
-        WHEN url IN ('', '-') THEN 'no_referer'
-        WHEN NOT {IS_IPV4} THEN 'invalid_ip'
-        ELSE 'ok' END AS outcome,
-    count(*) AS line_count, min(line_no) AS first_line_no
-FROM ({server_fields("FROM access_lines")}) GROUP BY 1, 2"""

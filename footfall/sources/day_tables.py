@@ -12,7 +12,8 @@ from footfall import schemas
 from footfall.sources import files
 
 _FORMAT_OPTIONS = {
-    "parquet": {"compression": "gzip"},
+    # On access logs this level takes half the time of the default one, for files of about the same size.
+    "parquet": {"compression": "gzip", "zlib.compress.level": "FOUR"},
     "csv": {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
 
@@ -30,6 +31,11 @@ def by_day(rows: DataFrame, sections: Sequence[str] = ()) -> DataFrame:
     return rows.hint("rebalance", *sections, "log_day")
 
 
+def by_hour(requests: DataFrame) -> DataFrame:
+    """As :func:`by_day`, for requests. Even a single day keeps many tasks busy, and a file covers few hours."""
+    return by_day(requests.withColumn("_hour", F.substring("log_time", 12, 2)), ["_hour"]).drop("_hour")
+
+
 def write_days(
     rows: DataFrame,
     folder: str,
@@ -48,6 +54,8 @@ def write_days(
     """
     if files.is_stream_output(rows.sparkSession, folder):
         raise ValueError(f"{folder} is written by a stream; readers would not see days added in batch")
+    if replace_all:
+        files.require_only(rows.sparkSession, folder, f"{[*sections, 'log_day'][0]}=")
     stored = Observation()
     (
         rows.observe(stored, F.count("*").alias("rows"), F.collect_set("log_day").alias("days"))
@@ -61,8 +69,7 @@ def write_days(
 
 def append_days(rows: DataFrame, folder: str) -> DataStreamWriter:
     """A sink that appends a stream to a table of its own, exactly once, as gzip Parquet by day."""
-    spark = rows.sparkSession
-    if files.child_names(spark, folder) and not files.is_stream_output(spark, folder):
+    if files.is_batch_output(rows.sparkSession, folder):
         raise ValueError(f"{folder} holds days loaded in batch; a stream's commit log would hide them")
     return rows.writeStream.format("parquet").options(path=folder, **_FORMAT_OPTIONS["parquet"]).partitionBy("log_day")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _STREAM_LOG = "_spark_metadata"
+_VISIBLE = "[!_.]*"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,11 +26,18 @@ def is_stream_output(spark: SparkSession, folder: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder`` that are not hidden; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(status.getPath().getName() for status in _children(spark, folder, _VISIBLE))
+
+
+def is_batch_output(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds anything that no stream wrote."""
+    return not is_stream_output(spark, folder) and len(_children(spark, folder, _VISIBLE)) > 0
+
+
+def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Raise unless all that is at ``folder`` is earlier output, named with ``prefix``, and so safe to replace."""
+    if len(_children(spark, folder, _VISIBLE)) != len(_children(spark, folder, f"{prefix}*")):
+        raise FileExistsError(f"{folder} holds files other than earlier output, so it is not replaced")
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
@@ -52,6 +60,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
+def _children(spark: SparkSession, folder: str, pattern: str):
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

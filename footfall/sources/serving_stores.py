@@ -1,4 +1,4 @@
-"""Key-value stores for the entries of :mod:`footfall.operators.serving`: Redis, or a folder with its rules."""
+"""Key-value stores for the entries of :mod:`footfall.metrics.serving`: Redis, or a folder with its rules."""
 
 import time
 from collections.abc import Callable, Iterable
@@ -11,7 +11,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from footfall import schemas
 from footfall.functions.times import SECOND_MS, wall_clock_ms
-from footfall.operators import serving
+from footfall.metrics import serving
+from footfall.operators.ranking import top_n_per_group
 from footfall.sources import files
 from footfall.sources.history_tables import FolderHistory
 
@@ -57,29 +58,28 @@ class FolderServingStore:
     def read(self) -> DataFrame:
         """The live entries, with their ``expires_ms``."""
         generation = self._generation()
-        written = (
-            self._upserts(generation)
-            .read(_UPSERTS)
-            .groupBy("store_key", "field_name")
-            .agg(F.max(F.struct("written_ns", "kind", "amount", "expires_ms")).alias("last"))
-            .select("store_key", "field_name", "last.kind", "last.amount", "last.expires_ms")
-        )
+        # A written key has few fields, so one shuffle by key serves both this step and the merge.
+        upserts = self._upserts(generation).read(_UPSERTS).repartition("store_key")
+        latest = top_n_per_group(upserts, ["store_key", "field_name"], [F.desc("written_ns")], 1)
+        written = latest.select(schemas.SERVING_ENTRIES.names)
         stored = files.read_parquet_or_empty(self._spark, self._snapshot(generation), schemas.SERVING_ENTRIES)
         return serving.live_entries(serving.merge_entries(stored, written), self._clock())
 
     def load(self, entries: DataFrame) -> None:
         """Make ``entries`` the whole content. Readers see the old content until the new one is complete."""
-        snapshot = self._snapshot(self._generation() + 1)
-        entries.select(schemas.SERVING_ENTRIES.names).write.parquet(snapshot, mode="overwrite")
+        snapshot = self._snapshot(max(self._begun_generations(), default=0) + 1)
+        entries.select(schemas.SERVING_ENTRIES.names).write.parquet(snapshot)
 
     def compact(self) -> None:
         """Fold the upserts into a new snapshot, leaving out replaced and expired entries."""
         self.load(self.read())
 
+    def _begun_generations(self) -> list[int]:
+        return [int(name) for name in files.child_names(self._spark, self._folder) if name.isdigit()]
+
     def _generation(self) -> int:
-        numbers = [int(name) for name in files.child_names(self._spark, self._folder) if name.isdigit()]
-        complete = (n for n in sorted(numbers, reverse=True) if files.is_complete(self._spark, self._snapshot(n)))
-        return next(complete, 0)
+        newest_first = sorted(self._begun_generations(), reverse=True)
+        return next((n for n in newest_first if files.is_complete(self._spark, self._snapshot(n))), 0)
 
     def _snapshot(self, generation: int) -> str:
         return f"{self._folder}/{generation}/snapshot"

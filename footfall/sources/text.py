@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.layouts import TabLine
+from footfall.sources import files
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,10 +24,11 @@ def read_day_lines(spark: SparkSession, folder: str) -> DataFrame:
 def watch_log_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """A stream of ``log_type`` and ``line`` from the files that arrive in one folder per log type.
 
-    Each file is read once, so it must be finished when it appears: rotate logs into the folder.
+    Each file is read once, so it must be finished when it appears: rotate logs into the folder. Only a line feed
+    ends a line; a carriage return stays in it.
     """
     feeds = [
-        spark.readStream.text(folder, recursiveFileLookup=True).select(
+        spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True).select(
             F.lit(log_type).alias("log_type"), F.col("value").alias("line")
         )
         for log_type, folder in sorted(folders.items())  # a checkpoint knows its sources by position
@@ -35,10 +37,11 @@ def watch_log_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Replace the content of ``folder`` by text files of the ``line`` column."""
+    """Write the ``line`` column as text files, in place of earlier output. A folder with other files is refused."""
+    files.require_only(lines.sparkSession, folder, "part-")
     lines.select("line").write.mode("overwrite").text(folder)
 
 
 def write_formatted(formatted: DataFrame, folder: str) -> None:
-    """Replace the content of ``folder`` by tab-separated lines, without header or quoting."""
+    """Write tab-separated lines, without header or quoting, in place of earlier output."""
     write_lines(formatted.select(TabLine.render().alias("line")), folder)

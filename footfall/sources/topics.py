@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall import schemas
+from footfall.operators.joins import look_up
 from footfall.sources import files
 
 EARLIEST, LATEST = "earliest", "latest"
 
 Position = str | int
 
+_BATCH_LIMIT = "maxoffsetspertrigger"
+
 
 class Topic(Protocol):
     """A feed of text messages."""
 
-    def subscribe(self, checkpoint: str, starting: Position = LATEST) -> DataFrame:
-        """The messages from ``starting`` on, as a stream for the query that owns ``checkpoint``."""
+    def subscribe(self, checkpoint: str, starting: Position = LATEST, all_at_once: bool = False) -> DataFrame:
+        """The messages from ``starting`` on, as a stream for the query that owns ``checkpoint``.
+
+        With ``all_at_once``, a batch holds all waiting messages, whatever limit the topic was given.
+        """
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that publishes a stream of messages."""
@@ -51,8 +57,9 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def subscribe(self, checkpoint: str, starting: Position = LATEST) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options(starting)).load())
+    def subscribe(self, checkpoint: str, starting: Position = LATEST, all_at_once: bool = False) -> DataFrame:
+        source = self.spark.readStream.format("kafka").options(**self.read_options(starting, all_at_once))
+        return from_kafka_records(source.load())
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         return to_kafka_records(messages).writeStream.format("kafka").options(**self.write_options())
@@ -60,13 +67,14 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
 
-    def read_options(self, starting: Position) -> dict[str, str]:
+    def read_options(self, starting: Position, all_at_once: bool = False) -> dict[str, str]:
         """The connector's options for a subscription."""
         if isinstance(starting, int):
             position = {"startingTimestamp": str(starting), "startingOffsetsByTimestampStrategy": LATEST}
         else:
             position = {"startingOffsets": starting}
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **position, **self.options}
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **position, **self.options}
+        return {key: value for key, value in options.items() if not (all_at_once and key.lower() == _BATCH_LIMIT)}
 
     def write_options(self) -> dict[str, str]:
         """The connector's options for publishing."""
@@ -105,16 +113,16 @@ class FolderTopic:
     spark: SparkSession
     path: str
 
-    def subscribe(self, checkpoint: str, starting: Position = LATEST) -> DataFrame:
+    def subscribe(self, checkpoint: str, starting: Position = LATEST, all_at_once: bool = False) -> DataFrame:
         messages = self.spark.readStream.schema(schemas.MESSAGES).parquet(self.path)
         if starting == EARLIEST:
             return messages
         skipped = self._skipped_offsets(f"{checkpoint}/starting_offsets", starting)
-        marked = messages.join(skipped.withColumnRenamed("offset_no", "_skipped"), "partition_no", "left")
+        marked = look_up(messages, skipped.withColumnRenamed("offset_no", "_skipped"), ["partition_no"], "left")
         return marked.filter(F.isnull("_skipped") | (F.col("offset_no") > F.col("_skipped"))).drop("_skipped")
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        if files.child_names(self.spark, self.path) and not files.is_stream_output(self.spark, self.path):
+        if files.is_batch_output(self.spark, self.path):
             raise ValueError(f"{self.path} holds messages published in batch; a stream's commit log would hide them")
         return _stamped(messages).writeStream.format("parquet").option("path", self.path)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import SECOND_MS
-from footfall.operators.lateness import latest_times, with_watermark_ms
+from footfall.metrics.lateness import latest_times, with_watermark_ms
 from footfall.streaming.runs import BatchSink, StreamRun, write_id
 
 AUDITED_COLUMNS = ("partition_no", "offset_no", "time_ms", "cms_type", "cms_id")
@@ -23,8 +23,8 @@ def start_lateness_audit(
 
     Args:
         visits: A stream whose batches follow each partition's offset order.
-        report: :func:`~footfall.operators.lateness.late_visits` or
-            :func:`~footfall.operators.lateness.counts_after_lateness`.
+        report: :func:`~footfall.metrics.lateness.late_visits` or
+            :func:`~footfall.metrics.lateness.counts_after_lateness`.
     """
 
     def state_after(batch_id: int) -> str:

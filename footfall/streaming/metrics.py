@@ -7,24 +7,23 @@ from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.functions.times import MINUTE_MS, SECOND_MS
-from footfall.operators.windows import WindowMetric, with_event_time
+from footfall.metrics.windows import WindowMetric, with_event_time
 from footfall.sources.files import empty_table
 from footfall.streaming.runs import BatchSink, Mode, StreamRun, write_id
 from footfall.workspace import cached
 
 
-def start_metric(name: str, visits: DataFrame, metric: WindowMetric, run: StreamRun, *sinks: BatchSink) -> StreamingQuery:
-    """Hand each window's rows to every sink once, when the window closes.
+def start_metric(name: str, visits: DataFrame, metric: WindowMetric, run: StreamRun, sink: BatchSink) -> StreamingQuery:
+    """Hand each window's rows to ``sink`` once, when the window closes.
 
     A batch that was cut short by a stop is handed over again with the same rows and the same write id.
     """
 
-    def emit(closed: DataFrame, batch_id: int) -> None:
-        with cached(closed):
-            # The state is committed by reading the batch, so read it once and in full whatever the sinks do.
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        with cached(metric.condense(batch)) as closed:
+            # The state is committed by reading the batch, so read it once and in full whatever the sink does.
             if closed.count():
-                for sink in sinks:
-                    sink(metric.finish(closed), write_id(closed, batch_id))
+                sink(metric.finish(closed), write_id(batch, batch_id))
 
     totals = metric.accumulate(with_watermark(visits, run, metric.minutes))
     return run.start(visits.sparkSession, name, totals.writeStream.foreachBatch(emit))
@@ -38,6 +37,8 @@ def with_watermark(visits: DataFrame, run: StreamRun, window_minutes: int) -> Da
     right after the watermark has seen them: they are neither counted nor shuffled.
     """
     timed = with_event_time(visits)
+    if run.max_lead_seconds is not None:
+        timed = timed.filter(F.col("time_ms") <= F.unix_millis("arrived_at") + run.max_lead_seconds * SECOND_MS)
     delay = f"{run.disorder_seconds} seconds"
     if run.mode is not Mode.BACKLOG:
         return timed.withWatermark("event_time", delay)

@@ -13,6 +13,7 @@ from footfall.sources.topics import EARLIEST, LATEST, Position, Topic
 
 BatchSink = Callable[[DataFrame, str], None]
 
+_FEWEST_PARTITIONS = 8
 _POLL_SECONDS = 0.2
 _SETTINGS_LOCK = threading.Lock()
 
@@ -41,6 +42,8 @@ class StreamRun:
         trigger_seconds: The time between micro-batches of a live run.
         starting: Where a new subscription begins. By default a live run begins at the latest messages and the
             other modes at the earliest.
+        max_lead_seconds: If given, metrics ignore a visit dated further than this after its own arrival. One
+            producer whose clock runs ahead would otherwise close windows early, making all other visits late.
     """
 
     checkpoints: str
@@ -48,6 +51,7 @@ class StreamRun:
     disorder_seconds: int = 5
     trigger_seconds: int = 5
     starting: Position | None = None
+    max_lead_seconds: int | None = None
 
     def checkpoint(self, name: str) -> str:
         """The checkpoint folder of the query called ``name``."""
@@ -56,7 +60,8 @@ class StreamRun:
     def subscribe(self, name: str, topic: Topic) -> DataFrame:
         """The messages of ``topic`` for the query called ``name``."""
         default = LATEST if self.mode is Mode.LIVE else EARLIEST
-        return topic.subscribe(self.checkpoint(name), default if self.starting is None else self.starting)
+        starting = default if self.starting is None else self.starting
+        return topic.subscribe(self.checkpoint(name), starting, all_at_once=self.mode is Mode.BACKLOG)
 
     def start(self, spark: SparkSession, name: str, sink: DataStreamWriter) -> StreamingQuery:
         """Start, or resume, the query called ``name``."""
@@ -117,11 +122,14 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting state rows for the progress report would add a read to every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # A flooding address reaches its task as a few merged spells rather than as all its requests.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # The number of state partitions is fixed at the first start, so it should fit the cluster.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    # The number of state partitions is fixed at the first start. Fit it to the cluster, if that has a fixed size.
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        wanted["spark.sql.shuffle.partitions"] = str(max(spark.sparkContext.defaultParallelism, _FEWEST_PARTITIONS))
     with _SETTINGS_LOCK:
         missing = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         for key, value in missing.items():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall import schemas
-from footfall.operators import lateness, windows
+from footfall.metrics import counts, lateness, monitoring
 from footfall.sources.history_tables import DatabaseHistory, FolderHistory
 from footfall.streaming.lateness import start_lateness_audit
 from footfall.streaming.metrics import metric_schema, start_metric
@@ -44,7 +44,7 @@ def by_end(rows, *columns):
 
 
 def test_a_window_is_emitted_once_when_event_time_passes_it_by_the_allowed_disorder(feed):
-    metric = windows.PageViews()
+    metric = counts.PageViews()
     assert by_end(feed.process(metric, event(0, ip="a"), event(59.999, ip="a"), event(64, ip="a"))) == []
     assert by_end(feed.process(metric, event(30, ip="b"), event(66, ip="")), "pv", "uv") == [(60, 3, 2)]
 
@@ -53,20 +53,20 @@ def test_a_window_is_emitted_once_when_event_time_passes_it_by_the_allowed_disor
 
 
 def test_a_late_visit_misses_closed_windows_and_joins_open_ones(feed):
-    feed.process(windows.ContentHits(), event(10), event(130))
-    history = feed.process(windows.ContentHits(), event(20), event(2000))
+    feed.process(counts.ContentHits(), event(10), event(130))
+    history = feed.process(counts.ContentHits(), event(20), event(2000))
     assert by_end(history, "access_count") == [(60, 1), (120, 1), (180, 3), (240, 3), (300, 3), (360, 1), (420, 1)]
 
 
 def test_more_allowed_disorder_keeps_windows_open_for_longer(feed):
     feed.run = replace(feed.run, disorder_seconds=100)
-    feed.process(windows.ACTIVE_VISITORS, event(10, ip="a"), event(130))
-    history = feed.process(windows.ACTIVE_VISITORS, event(20, ip="b"), event(170))
+    feed.process(counts.ACTIVE_VISITORS, event(10, ip="a"), event(130))
+    history = feed.process(counts.ACTIVE_VISITORS, event(20, ip="b"), event(170))
     assert by_end(history, "online_count") == [(60, 2)]
 
 
 def test_a_backlog_closes_its_last_windows_and_a_later_run_carries_on(feed):
-    metric, catch_up = windows.HotContent(minutes=1, n=2), feed.run
+    metric, catch_up = counts.HotContent(minutes=1, n=2), feed.run
     feed.run = replace(catch_up, mode=Mode.BACKLOG)
     backlog = [event(3, 7), event(1, 7), event(2, 5), event(2, 9, cms_type="code"), event(-86_400, 4)]
     expected = [(-86_340, 1, 4), (60, 1, 7), (60, 2, 9)]
@@ -81,7 +81,7 @@ def test_a_batch_that_fails_after_writing_is_replayed_without_doubling(feed):
         feed.history.append(rows, write_id)
         raise OSError("connection lost")
 
-    metric = windows.BurstAlerts(threshold=2)
+    metric = monitoring.BurstAlerts(threshold=2)
     with pytest.raises(StreamingQueryException, match="connection lost"):
         feed.process(metric, event(1, ip="a"), event(2, ip="a"), event(3, ip="b"), event(70), sink=write_then_fail)
     history = feed.process(metric, event(71), event(500))
@@ -90,8 +90,8 @@ def test_a_batch_that_fails_after_writing_is_replayed_without_doubling(feed):
 
 def test_a_delayed_visit_joins_two_spells_and_only_a_longer_pause_splits_them(feed):
     feed.run = replace(feed.run, disorder_seconds=1000)
-    feed.process(windows.OnlineSpells(), event(0), event(600), event(900.001))
-    spells = feed.process(windows.OnlineSpells(), event(300), event(5000, ip="other"))
+    feed.process(monitoring.OnlineSpells(), event(0), event(600), event(900.001))
+    spells = feed.process(monitoring.OnlineSpells(), event(300), event(5000, ip="other"))
     assert sorted((row.start_ms - START_MS, row.end_ms - START_MS, row.hits) for row in spells.collect()) == [
         (0, 900_000, 3),
         (900_001, 1_200_001, 1),
@@ -101,12 +101,12 @@ def test_a_delayed_visit_joins_two_spells_and_only_a_longer_pause_splits_them(fe
 def test_times_beyond_the_calendar_do_not_stop_a_stream(feed):
     feed.run = replace(feed.run, mode=Mode.BACKLOG)
     absurd = [(*event(0)[:-1], time_ms) for time_ms in (2**63 - 1, -(2**63))]
-    assert by_end(feed.process(windows.ACTIVE_VISITORS, event(0), *absurd), "online_count") == [(60, 1)]
+    assert by_end(feed.process(counts.ACTIVE_VISITORS, event(0), *absurd), "online_count") == [(60, 1)]
 
 
 def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, feed):
     before = spark.conf.getAll
-    feed.process(windows.ACTIVE_VISITORS, event(0))
+    feed.process(counts.ACTIVE_VISITORS, event(0))
     assert spark.conf.getAll == before
 
 
@@ -116,8 +116,8 @@ def test_one_failing_query_stops_its_whole_group(feed):
 
     visits, run = feed.deliver(event(0), event(100)), replace(feed.run, mode=Mode.LIVE, trigger_seconds=0)
     group = StreamGroup(
-        lambda: start_metric("sound", visits, windows.ACTIVE_VISITORS, run, feed.history.append),
-        lambda: start_metric("failing", visits, windows.ACTIVE_VISITORS, run, fail),
+        lambda: start_metric("sound", visits, counts.ACTIVE_VISITORS, run, feed.history.append),
+        lambda: start_metric("failing", visits, counts.ACTIVE_VISITORS, run, fail),
     )
     with pytest.raises(StreamingQueryException, match="connection lost"):
         group.wait()
@@ -125,7 +125,7 @@ def test_one_failing_query_stops_its_whole_group(feed):
 
 
 def test_a_database_history_holds_local_times_and_ignores_a_replay(spark, database):
-    rows = windows.PageViews().over(frame(spark, [event(0)], schemas.VISIT_EVENTS))
+    rows = counts.PageViews().over(frame(spark, [event(0)], schemas.VISIT_EVENTS))
     for _ in range(2):
         DatabaseHistory(database, "views").append(rows, "batch-1")
     stored = database.read("(SELECT CHAR(\"window_end\") AS ends, \"pv\" FROM views) AS stored")

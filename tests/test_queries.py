@@ -25,6 +25,7 @@ WITHOUT_SQL = {
     "live_anomaly_scores",
     "robot_classifier",
     "stream_approx_online_users",
+    "top_videos_without_robots",
     "visitor_segments",
 }
 SLOW_OPERATORS = ("EvalPython", "InPandas", "NestedLoopJoin", "CartesianProduct")

@@ -6,8 +6,8 @@ import uuid
 import pytest
 
 from footfall import Site, schemas
-from footfall.operators import serving
-from footfall.operators.windows import PageViews
+from footfall.metrics import serving
+from footfall.metrics.counts import PageViews
 from footfall.sources.serving_stores import FolderServingStore, RedisServingStore
 from tests.support import START_MS, bag, event, frame
 
