@@ -44,7 +44,7 @@ def trailing_region_visitors(summaries: DataFrame, days: int = 7) -> DataFrame:
 
 def response_size_quantiles(detail: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and tail response sizes per day and section, their ranks off by about one in ``accuracy``."""
-    sections = detail.filter(F.isnotnull("traffic")).groupBy("log_day", F.coalesce("cms_type", F.lit("")).alias("cms_type"))
+    sections = detail.filter(F.isnotnull("traffic")).fillna({"cms_type": ""}).groupBy("log_day", "cms_type")
     quantiles = F.percentile_approx("traffic", list(_QUANTILES.values()), accuracy)
     return sections.agg(
         F.count("*").alias("hits"),

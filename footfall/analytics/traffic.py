@@ -43,8 +43,8 @@ def site_summary(detail: DataFrame) -> DataFrame:
 
     Requests are reduced to one row per day, section and visitor before they are copied to the four grains.
     """
-    section = F.coalesce("cms_type", F.lit("")).alias("cms_type")
-    visitors = detail.groupBy("log_day", section, visitor().alias("visitor")).agg(F.count("*").alias("pv"), total_traffic())
+    requests = detail.fillna({"cms_type": ""}).withColumn("visitor", visitor())
+    visitors = requests.groupBy("log_day", "cms_type", "visitor").agg(F.count("*").alias("pv"), total_traffic())
     grain = F.get(F.lit(["day_type", "day", "type", "all"]), F.grouping_id().cast("int"))
     totals = visitors.cube("log_day", "cms_type").agg(
         grain.alias("grain"),

@@ -4,10 +4,10 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from footfall.cli import batch, live, lookups
+from footfall.cli import analyses, batch, live, lookups
 from footfall.session import session_builder
 
-COMMANDS = (*batch.COMMANDS, *live.COMMANDS, *lookups.COMMANDS)
+COMMANDS = (*batch.COMMANDS, *live.COMMANDS, *analyses.COMMANDS, *lookups.COMMANDS)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -16,9 +16,7 @@ COMMANDS = Commands()
 _LOGS = (required("--input", "server logs: a file, folder or glob"), *options.SITE, options.BLOCKED_IPS)
 _LOAD = (options.IP_RANGES, *options.DETAIL_TARGET, *options.REJECTS)
 _RANKINGS = (options.REPORTS, options.TOP, options.TOP_PER_REGION)
-_DETAIL = required("--detail", "folder of the detail table")
-_DETAIL_FORMAT = optional("--format", "how the detail table is stored", choices=["parquet", "csv"], default="parquet")
-_DERIVED = (_DETAIL, optional("--days", "only these days, as yyyyMMdd", nargs="+"), required("--output", "folder"))
+_DERIVED = (*options.DETAIL_SOURCE, required("--output", "folder of the table to write"))
 
 
 @COMMANDS.add(*_LOGS, required("--output", "folder to replace"), *options.REJECTS)
@@ -62,14 +60,14 @@ def restore_detail(spark: SparkSession, args: Namespace) -> None:
     print(loading.restore_detail(lines, options.detail_target(args), options.reject_policy(args)))
 
 
-@COMMANDS.add(_DETAIL, _DETAIL_FORMAT, required("--days", "the days, as yyyyMMdd", nargs="+"), *_RANKINGS)
+@COMMANDS.add(options.DETAIL, options.DETAIL_FORMAT, required("--days", "the days, as yyyyMMdd", nargs="+"), *_RANKINGS)
 def daily_reports(spark: SparkSession, args: Namespace) -> None:
     """Recompute the six top-N reports of some days and replace those days."""
-    detail, store = read_detail(spark, args.detail, file_format=args.format), options.report_store(spark, args.reports)
-    reporting.refresh_reports(detail, store, args.days, args.top, args.top_per_region)
+    store = options.report_store(spark, args.reports)
+    reporting.refresh_reports(options.detail(spark, args), store, args.days, args.top, args.top_per_region)
 
 
-@COMMANDS.add(_DETAIL, _DETAIL_FORMAT, *_RANKINGS)
+@COMMANDS.add(options.DETAIL, options.DETAIL_FORMAT, *_RANKINGS)
 def backfill_reports(spark: SparkSession, args: Namespace) -> None:
     """Recompute the six top-N reports of every day in the detail table."""
     detail, store = read_detail(spark, args.detail, file_format=args.format), options.report_store(spark, args.reports)
@@ -95,23 +93,23 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(*_DERIVED, options.IP_RANGES)
 def refresh_regions(spark: SparkSession, args: Namespace) -> None:
     """Write the detail table with its regions looked up again; the output may be the table itself."""
-    detail, ip_ranges = read_detail(spark, args.detail, args.days), read_ip_ranges(spark, args.ip_ranges)
+    detail, ip_ranges = options.detail(spark, args), read_ip_ranges(spark, args.ip_ranges)
     print(derived_tables.store_refreshed_regions(detail, ip_ranges, args.output), "rows changed region")
 
 
 @COMMANDS.add(*_DERIVED)
 def mask_detail(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the detail table without full addresses and url parameters."""
-    print(derived_tables.store_masked_detail(read_detail(spark, args.detail, args.days), args.output))
+    print(derived_tables.store_masked_detail(options.detail(spark, args), args.output))
 
 
 @COMMANDS.add(*_DERIVED)
 def rollup(spark: SparkSession, args: Namespace) -> None:
     """Write views, visitors and bytes per item by minute, hour and day."""
-    print(derived_tables.store_content_rollup(read_detail(spark, args.detail, args.days), args.output))
+    print(derived_tables.store_content_rollup(options.detail(spark, args), args.output))
 
 
 @COMMANDS.add(*_DERIVED)
 def sketch_regions(spark: SparkSession, args: Namespace) -> None:
     """Write one mergeable visitor sketch per day and region."""
-    print(derived_tables.store_region_summaries(read_detail(spark, args.detail, args.days), args.output))
+    print(derived_tables.store_region_summaries(options.detail(spark, args), args.output))

@@ -4,6 +4,7 @@ from argparse import ArgumentTypeError, Namespace
 
 from pyspark.sql import SparkSession
 
+from footfall import schemas
 from footfall.cli import options
 from footfall.cli.options import TOPIC_HELP, Commands, optional, required
 from footfall.functions.times import wall_clock_ms
@@ -13,10 +14,11 @@ from footfall.operators.cleaning import decode_visits
 from footfall.plans import feeds, live
 from footfall.sources.console import ConsoleHistory, console_sink
 from footfall.sources.day_tables import read_detail
-from footfall.sources.history_tables import DatabaseHistory, FolderHistory, HistoryTable, database_table
+from footfall.sources.history_tables import FolderHistory, HistoryTable
 from footfall.sources.ip_ranges import read_ip_ranges
 from footfall.sources.serving_stores import FolderServingStore
 from footfall.sources.text import read_lines
+from footfall.sources.topics import FolderTopic
 from footfall.streaming.lateness import start_lateness_audit
 
 COMMANDS = Commands()
@@ -93,6 +95,33 @@ def live_chain(spark: SparkSession, args: Namespace) -> None:
     ).wait()
 
 
+@COMMANDS.add(
+    required("--messages", "a folder of cleaned messages, such as an archive of the cleaned topic"),
+    required("--store", "the serving store: a Redis url or a folder"),
+    options.TOP,
+    options.TIME_ZONE,
+)
+def recompute_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the served metrics from stored messages, so that visits which came too late count after all."""
+    site, store = options.site(args), options.serving_store(spark, args.store)
+    visits = decode_visits(FolderTopic(spark, args.messages).read(), site)
+    live.recompute_metrics(visits, live.served_outputs(args.top), store, f"recomputed-{wall_clock_ms()}", site)
+
+
+@COMMANDS.add(
+    required("--visits", "a folder in which Parquet files of decoded visits arrive"),
+    required("--output", "gets the subfolders passed and failed"),
+    optional("--check-type", "also require a known site section", action="store_true"),
+    optional("--check-id", "also require an item id", action="store_true"),
+    *options.STREAM_RUN,
+)
+def gate_visits(spark: SparkSession, args: Namespace) -> None:
+    """Sort decoded visits into those that pass the quality gate and those that fail it, with the reason."""
+    passed, failed = (FolderHistory(spark, f"{args.output}/{name}") for name in ("passed", "failed"))
+    visits, run = spark.readStream.schema(schemas.VISITS).parquet(args.visits), options.stream_run(args)
+    feeds.start_quality_gate(visits, passed, failed, run, args.check_type, args.check_id).awaitTermination()
+
+
 @COMMANDS.add(_CLEANED, required("--detail", "a detail table of its own"), options.TIME_ZONE, *options.STREAM_RUN)
 def land_visits(spark: SparkSession, args: Namespace) -> None:
     """Append the cleaned topic to a day-partitioned detail table."""
@@ -164,13 +193,10 @@ def _outputs(spark: SparkSession, args: Namespace) -> list[live.Output]:
 
 def _targets(spark: SparkSession, args: Namespace, outputs: list[live.Output]) -> live.Targets:
     store = None if args.store is None else options.serving_store(spark, args.store)
-    database = None if args.history is None else options.database(spark, args.history)
     history: dict[str, HistoryTable] = {}
     for output in outputs:
-        if database is not None:
-            history[output.name] = DatabaseHistory(database, database_table(output.name), options.site(args))
-        elif args.history is not None:
-            history[output.name] = FolderHistory(spark, f"{args.history}/{output.name}")
+        if args.history is not None:
+            history[output.name] = options.history_table(spark, args, output.name)
         elif store is None or output.to_entries is None:
             history[output.name] = ConsoleHistory(output.name)
     return live.Targets(store, history)

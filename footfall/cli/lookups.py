@@ -2,25 +2,22 @@
 
 import inspect
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.cli import options
 from footfall.cli.options import Commands, optional, required
 from footfall.functions.times import wall_clock_ms
-from footfall.metrics import serving
+from footfall.metrics import history, serving
 from footfall.operators.reports import REPORT_NAMES
+from footfall.plans import live
 from footfall.queries.catalog import QUERIES
-from footfall.sources.console import preview
 from footfall.sources.serving_stores import FolderServingStore
+from footfall.streaming.metrics import metric_schema
 
 COMMANDS = Commands()
 
-_RESULT = (
-    optional("--rows", "how many rows to print", type=int, default=20),
-    optional("--output", "write the whole result to this new Parquet folder instead"),
-)
-
 
 @COMMANDS.add()
 def list_queries(spark: SparkSession, args: Namespace) -> None:
@@ -32,46 +29,61 @@ def list_queries(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(
     ("name", {"choices": list(QUERIES), "metavar": "NAME", "help": "see list-queries"}),
     required("--data", "the dataset folder"),
-    *_RESULT,
+    *options.RESULT,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a dataset."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    options.deliver(QUERIES[args.name](spark, args.data), args)
 
 
 @COMMANDS.add(
     options.REPORTS,
     required("--day", "the day, as yyyyMMdd"),
     optional("--names", "only these reports", nargs="+", choices=REPORT_NAMES),
-    *_RESULT,
+    *options.RESULT,
 )
 def show_reports(spark: SparkSession, args: Namespace) -> None:
     """Show one day of the stored reports."""
     stored = options.report_store(spark, args.reports).read(args.day, args.names)
-    _deliver(stored.orderBy("report", "city", stored.amount.desc(), "cms_id", "ip"), args)
+    options.deliver(stored.orderBy("report", "city", stored.amount.desc(), "cms_id", "ip"), args)
+
+
+@COMMANDS.add(
+    required("--history", "the history tables: a JDBC url or a folder"),
+    optional("--view", "what to show", choices=["page-views", "rankings", "online"], default="page-views"),
+    optional("--limit", "how many of the newest rows", type=int, default=20),
+    options.TIME_ZONE,
+    *options.RESULT,
+)
+def show_history(spark: SparkSession, args: Namespace) -> None:
+    """Show the newest rows of a live metric's history."""
+
+    def stored(output: live.Output) -> DataFrame:
+        return options.history_table(spark, args, output.name).read(metric_schema(spark, output.metric))
+
+    if args.view == "page-views":
+        newest = history.latest_page_views(stored(live.page_views()), args.limit)
+    elif args.view == "rankings":
+        newest = history.ranking_history(stored(live.hot_content()), limit=args.limit)
+    else:
+        newest = history.online_trend(stored(live.online_visitors()), args.limit)
+    options.deliver(newest, args)
 
 
 @COMMANDS.add(
     required("--store", "folder of the serving store"),
-    optional("--view", "what to show", choices=["keys", "page-views", "rankings"], default="keys"),
+    optional("--view", "what to show", choices=["keys", "page-views", "rankings", "online"], default="keys"),
     optional("--prefix", "only keys that start with this", default="realtime:"),
     options.TIME_ZONE,
-    *_RESULT,
+    *options.RESULT,
 )
 def show_store(spark: SparkSession, args: Namespace) -> None:
     """Show the live content of a serving store that is kept in a folder."""
-    now_ms, entries = wall_clock_ms(), FolderServingStore(spark, args.store).read()
-    entries = entries.filter(entries.store_key.startswith(args.prefix))
-    if args.view == "keys":
-        _deliver(serving.list_keys(entries, now_ms), args)
-    elif args.view == "page-views":
-        _deliver(serving.read_page_views(entries, now_ms, options.site(args)), args)
-    else:
-        _deliver(serving.top_members(entries, now_ms), args)
-
-
-def _deliver(result: DataFrame, args: Namespace) -> None:
-    if args.output is None:
-        preview(result, args.rows)
-    else:
-        result.write.parquet(args.output)
+    views = {
+        "keys": serving.list_keys,
+        "page-views": partial(serving.read_page_views, site=options.site(args)),
+        "rankings": serving.top_members,
+        "online": partial(serving.read_online_counts, site=options.site(args)),
+    }
+    entries = FolderServingStore(spark, args.store).read()
+    options.deliver(views[args.view](entries.filter(entries.store_key.startswith(args.prefix)), wall_clock_ms()), args)

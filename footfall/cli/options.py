@@ -5,13 +5,17 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.reports import TOP_N, TOP_N_PER_REGION
 from footfall.plans.loading import DetailTarget, RejectPolicy
 from footfall.settings import DEFAULT_SITE, Site
+from footfall.sources.console import preview
 from footfall.sources.database import Database
+from footfall.sources.day_tables import read_detail
+from footfall.sources.history_tables import DatabaseHistory, FolderHistory, database_table
 from footfall.sources.report_stores import DatabaseReportStore, FolderReportStore, ReportStore
 from footfall.sources.serving_stores import FolderServingStore, RedisServingStore, ServingStore
 from footfall.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Position, Topic
@@ -64,7 +68,7 @@ def _position(text: str) -> Position:
     return text if text in (EARLIEST, LATEST) else int(text)
 
 
-TOPIC_HELP = "kafka://SERVERS/TOPIC or a folder"
+TOPIC_HELP = "kafka://SERVERS/TOPIC[?OPTION=VALUE&...] or a folder"
 
 IP_RANGES = required("--ip-ranges", "address ranges: a Parquet table, or a .txt list of first|last|region")
 TIME_ZONE = optional("--time-zone", "zone of local times: an offset or a name", default=DEFAULT_SITE.time_zone)
@@ -74,8 +78,11 @@ REJECTS = (
     optional("--rejects", "set unreadable lines aside in this folder"),
     optional("--fail-on-rejects", "fail, without writing, if a line is unreadable", action="store_true"),
 )
+DETAIL = required("--detail", "folder of the detail table")
+DETAIL_FORMAT = optional("--format", "how the detail table is stored", choices=["parquet", "csv"], default="parquet")
+DETAIL_SOURCE = (DETAIL, DETAIL_FORMAT, optional("--days", "only these days, as yyyyMMdd", nargs="+"))
 DETAIL_TARGET = (
-    required("--detail", "folder of the detail table"),
+    DETAIL,
     optional("--csv-copy", "also keep a CSV copy in this folder"),
     optional("--replace-all", "replace the whole table, not just the days loaded", action="store_true"),
     optional("--show", "print the schema and 20 stored rows", action="store_true"),
@@ -94,6 +101,11 @@ STREAM_RUN = (
     optional("--disorder-seconds", "how late a visit may be", type=int, default=StreamRun.disorder_seconds),
     optional("--trigger-seconds", "time between live batches", type=int, default=StreamRun.trigger_seconds),
     optional("--starting", "earliest, latest or epoch ms (default: latest if live, else earliest)", type=_position),
+    optional("--max-lead-seconds", "metrics ignore visits dated further than this after their arrival", type=int),
+)
+RESULT = (
+    optional("--rows", "how many rows to print", type=int, default=20),
+    optional("--output", "write the whole result to this new Parquet folder instead"),
 )
 
 
@@ -111,6 +123,11 @@ def reject_policy(args: argparse.Namespace) -> RejectPolicy:
     return RejectPolicy(args.rejects, args.fail_on_rejects)
 
 
+def detail(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The rows that :data:`DETAIL_SOURCE` ask for."""
+    return read_detail(spark, args.detail, args.days, args.format)
+
+
 def detail_target(args: argparse.Namespace) -> DetailTarget:
     """What :data:`DETAIL_TARGET` ask for."""
     return DetailTarget(args.detail, args.csv_copy, args.replace_all, args.show)
@@ -118,17 +135,32 @@ def detail_target(args: argparse.Namespace) -> DetailTarget:
 
 def stream_run(args: argparse.Namespace) -> StreamRun:
     """What :data:`STREAM_RUN` ask for."""
-    return StreamRun(args.checkpoints, Mode(args.mode), args.disorder_seconds, args.trigger_seconds, args.starting)
+    return StreamRun(
+        args.checkpoints,
+        Mode(args.mode),
+        disorder_seconds=args.disorder_seconds,
+        trigger_seconds=args.trigger_seconds,
+        starting=args.starting,
+        max_lead_seconds=args.max_lead_seconds,
+    )
+
+
+def deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    """Print or write a result, as :data:`RESULT` ask."""
+    if args.output is None:
+        preview(result, args.rows)
+    else:
+        result.write.parquet(args.output)
 
 
 def topic(spark: SparkSession, location: str) -> Topic:
     """The topic at ``kafka://servers/name`` or in a folder."""
     if not location.startswith("kafka://"):
         return FolderTopic(spark, location)
-    servers, _, name = location.removeprefix("kafka://").partition("/")
-    if not servers or not name:
+    url = urlsplit(location)
+    if not url.netloc or not url.path.strip("/"):
         raise ValueError(f"expected kafka://SERVERS/TOPIC, got {location}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, url.netloc, url.path.strip("/"), dict(parse_qsl(url.query)))
 
 
 def database(spark: SparkSession, location: str) -> Database | None:
@@ -145,6 +177,14 @@ def report_store(spark: SparkSession, location: str) -> ReportStore:
     return FolderReportStore(spark, location) if server is None else DatabaseReportStore(server)
 
 
+def history_table(spark: SparkSession, args: argparse.Namespace, metric_name: str) -> DatabaseHistory | FolderHistory:
+    """One metric's table in the ``--history`` at a JDBC url or in a folder."""
+    server = database(spark, args.history)
+    if server is None:
+        return FolderHistory(spark, f"{args.history}/{metric_name}")
+    return DatabaseHistory(server, database_table(metric_name), site(args))
+
+
 def serving_store(spark: SparkSession, location: str) -> ServingStore:
     """The serving store at a Redis url or in a folder."""
     if location.startswith(("redis://", "rediss://")):

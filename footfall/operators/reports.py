@@ -116,7 +116,7 @@ def daily_reports(
     The five item reports come from one aggregation and the address report from another. Each reads only the
     columns that it needs, which costs less than caching the requests for six separate jobs.
     """
-    addresses = ip_counts(detail, day).select(F.lit("ip").alias("report"), "log_day", "ip", F.col("times").alias("amount"))
+    addresses = ip_counts(detail, day).withColumnRenamed("times", "amount").withColumn("report", F.lit("ip"))
     candidates = _item_candidates(detail, day).unionByName(addresses, allowMissingColumns=True)
     order = [F.desc("amount"), "cms_id", "ip"]
     ranked = top_n_per_group(candidates, ["report", "log_day", "city"], order, max(n, n_per_region))

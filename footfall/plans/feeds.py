@@ -18,7 +18,9 @@ from footfall.streaming.runs import StreamRun, write_id
 from footfall.workspace import cached
 
 
-def start_log_collection(spark: SparkSession, folders: Mapping[str, str], feed: Topic, run: StreamRun) -> StreamingQuery:
+def start_log_collection(
+    spark: SparkSession, folders: Mapping[str, str], feed: Topic, run: StreamRun
+) -> StreamingQuery:
     """Publish every line of the files that arrive in one folder per log type, unchanged and with its ``log_type``."""
     messages = watch_log_folders(spark, folders).withColumnRenamed("line", "payload")
     return run.start(spark, "log_collection", feed.sink(messages))

@@ -33,8 +33,8 @@ class Database:
         self._connections = connections
 
     def read(self, table: str) -> DataFrame:
-        """A table; filters on it run in the database."""
-        return self.spark.read.jdbc(self._url, table, properties=self._options)
+        """A table, its times as written. Filters on it run in the database."""
+        return self.spark.read.jdbc(self._url, table, properties={"preferTimestampNTZ": "true", **self._options})
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows`` in batches, one transaction per task. A missing table is created."""

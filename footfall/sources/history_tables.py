@@ -1,12 +1,13 @@
 """Tables that a stream appends to batch by batch, where writing a batch again changes nothing."""
 
+from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.times import to_local_time
+from footfall.functions.times import to_epoch_ms, to_local_time
 from footfall.settings import DEFAULT_SITE, Site
 from footfall.sources import files
 from footfall.sources.database import Database
@@ -59,8 +60,7 @@ class DatabaseHistory:
         self._site = site
 
     def append(self, rows: DataFrame, write_id: str) -> None:
-        bounds = [name for name in ("window_start", "window_end") if name in rows.columns]
-        local = rows.withColumns({bound: to_local_time(F.col(bound), self._site.time_zone) for bound in bounds})
+        local = self._convert_bounds(rows, to_local_time)
         database, table = self._database, self._table
         database.ensure_table(table, local.schema)
         with database.staged(local) as stage:
@@ -71,3 +71,11 @@ class DatabaseHistory:
                 f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_row})"
             )
             database.run_transaction([insert])
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All rows written so far, with their window bounds as epoch milliseconds again."""
+        return self._convert_bounds(self._database.read(self._table).select(schema.names), to_epoch_ms)
+
+    def _convert_bounds(self, rows: DataFrame, convert: Callable[[Column, str], Column]) -> DataFrame:
+        bounds = [name for name in ("window_start", "window_end") if name in rows.columns]
+        return rows.withColumns({bound: convert(F.col(bound), self._site.time_zone) for bound in bounds})

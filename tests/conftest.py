@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall import schemas
 from footfall.session import session_builder
 from footfall.sources.database import Database
+from tests.odd_dataset import odd_tables, write_dataset
 from tests.support import IP_RANGES, frame
 
 
@@ -40,6 +41,18 @@ def datasets() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dataset(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A small dataset in which most rows are odd."""
+    return write_dataset(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(params=["odd", "realistic"])
+def data_dir(request: pytest.FixtureRequest, odd_dataset: Path, datasets: Path) -> Path:
+    """Runs a test on odd rows and on realistic ones."""
+    return odd_dataset if request.param == "odd" else datasets / "sf0.01"
+
+
 @pytest.fixture
 def ip_ranges(spark: SparkSession) -> DataFrame:
     return frame(spark, IP_RANGES, schemas.IP_RANGES)

@@ -148,9 +148,10 @@ class _RowMaker(random.Random):
     def entry(self) -> tuple:
         end = self.choice(["2024-03-10_22:05", "2024-03-10_22:05", "2024-03-10_02:30", "2024-02-30_10:00"])
         item = self.choice(["video:1", "video:007", f"video:{2**63}", "video:-1", ":1", "a:b:1"])
+        suffix = self.choice(["", ":5m", ":1m"])
         key, kind, field = self.choice(
             [
-                (f"realtime:pv:uv:{item}:{end}{self.choice(['', ':5m', ':1m'])}", "hash", self.choice(["pv", "uv", "x"])),
+                (f"realtime:pv:uv:{item}:{end}{suffix}", "hash", self.choice(["pv", "uv", "x"])),
                 (f"realtime:topn:video:{end}", self.choice(["zset"] * 9 + ["hash"]), str(self.choice(IDS))),
                 (f"{self.choice(['realtime', 'REALTIME'])}:online:{end}", "string", ""),
             ]

@@ -3,10 +3,11 @@
 import ipaddress
 import json
 import uuid
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -97,6 +98,23 @@ def run_sql(data_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def table_rows(data_dir: Path, table: str) -> list[SimpleNamespace]:
+    """A table of a dataset as plain objects, for working out a result without Spark."""
+    return [SimpleNamespace(**row) for row in pq.read_table(data_dir / f"{table}.parquet").to_pylist()]
+
+
+def grouped(rows: Iterable, key: Callable) -> dict:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
+def is_item_visit(row: SimpleNamespace) -> bool:
+    """Whether a row has both a visitor and a content item."""
+    return bool(row.ip and row.cms_type and (row.cms_id or 0) > 0)
+
+
 def server_line(
     ip: str = "1.0.0.1",
     time: str = "[10/Mar/2024:22:00:00 +0800]",

@@ -1,5 +1,7 @@
 """The batch jobs and their stores: what they count, what they replace and what they leave alone."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -63,10 +65,20 @@ def test_a_load_replaces_its_own_days_and_touches_no_others(spark, ip_ranges, tm
         assert bag(stored) == bag([("20240309", 100), ("20240310", 7), ("20240310", 7)])
     assert pq.read_metadata(untouched).row_group(0).column(0).compression == "GZIP"
 
-    loading.load_detail(lines_frame(spark, [tab_line(DAY_10)]), ip_ranges, DetailTarget(target.folder, replace_all=True))
+    loading.load_detail(lines_frame(spark, [tab_line(DAY_10)]), ip_ranges, replace(target, replace_all=True))
     assert read_detail(spark, target.folder).count() == 1
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            loading.format_logs(lines_frame(spark, [server_line()]), str(path))
+    with pytest.raises(FileExistsError):
+        write_days(frame(spark, [detail_row()], schemas.DETAIL), str(tmp_path), replace_all=True)
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["keep me"]
+
+
 def test_a_load_that_stores_nothing_still_counts_its_lines(spark, ip_ranges, tmp_path):
     lines = lines_frame(spark, ["cut", server_line(traffic="-"), server_line(url="-")])
     counts = loading.load_access_logs(lines, ip_ranges, DetailTarget(str(tmp_path)))

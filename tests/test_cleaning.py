@@ -1,5 +1,6 @@
 """Content labels, the region join, and the cleaning rules of both sides."""
 
+import ipaddress
 import json
 
 import pytest
@@ -72,6 +73,20 @@ def test_ranges_too_large_to_broadcast_are_joined_with_the_same_result(spark, ip
     assert "Broadcast" not in physical_plan(shuffled)
 
 
+def test_a_crowded_network_is_looked_up_like_any_other(spark):
+    network = 5 << 24
+    narrow = [(network + 300 + 7 * at, network + 304 + 7 * at, f"narrow {at}") for at in range(400)]
+    wide = [(network - 70_000, network + 299, "into it"), (network + 65_000, network + 200_000, "out of it")]
+    ranges = [(0, 2**16, "elsewhere"), *narrow, *wide]
+    numbers = [bound + step for first, last, _ in ranges for bound in (first + 1, last) for step in (-1, 0, 1)]
+    expected = [
+        (str(ipaddress.ip_address(number)), next((name for a, b, name in ranges if a <= number <= b), ""))
+        for number in [*numbers, network - 1, network, network + 2**16 - 1, network + 2**16]
+    ]
+    requests = frame(spark, [(ip,) for ip, _ in expected], "ip string")
+    assert bag(regions.with_full_region(requests, frame(spark, ranges, schemas.IP_RANGES))) == bag(expected)
+
+
 def test_ranges_can_be_read_from_a_text_list(spark):
     lines = ["# made up", "1.0.0.0|1.0.0.255|Land|0|North|Town|Fibre", "2.0.0.9|2.0.0.0|Backwards", ""]
     assert rows_of(parse_range_lines(lines_frame(spark, lines))) == [(2**24, 2**24 + 255, "Land|0|North|Town|Fibre")]
@@ -95,7 +110,8 @@ def test_the_second_stage_rejects_what_it_cannot_type(spark):
     bad = [tab_line(ip=""), tab_line(time="22:00:00"), tab_line(traffic=" 1"), tab_line(url=f"{SITE}article/{2**63}")]
     screened = screening.screen_formatted_lines(lines_frame(spark, good + bad))
     assert bag(screening.rejected(screened)) == bag((line,) for line in bad)
-    assert [row.log_day for row in screening.accepted(screened).collect()] == ["20240310"] * 2 + ["20240230", "20240310"]
+    days = [row.log_day for row in screening.accepted(screened).collect()]
+    assert days == ["20240310", "20240310", "20240230", "20240310"]
 
 
 def test_an_export_field_may_be_quoted_only_as_a_whole(spark):
@@ -106,7 +122,8 @@ def test_an_export_field_may_be_quoted_only_as_a_whole(spark):
 
 def test_mixed_messages_are_labelled_or_trusted_by_format(spark, ip_ranges):
     url = f"{SITE}video/12"
-    payloads = [server_line(), tab_line(time="soon"), f" {url}, code ,7,x,1.0.0.1,Given,5 ", json_message(cmsId=8), None]
+    padded_csv = f" {url}, code ,7,x,1.0.0.1,Given,5 "
+    payloads = [server_line(), tab_line(time="soon"), padded_csv, json_message(cmsId=8), None]
     visits = cleaning.clean_mixed_messages(frame(spark, messages(payloads), schemas.MESSAGES), ip_ranges)
     assert sorted(rows_of(visits.select("offset_no", *schemas.VISITS.names))) == [
         (0, url, "video", 12, 100, "1.0.0.1", "North", START_MS),

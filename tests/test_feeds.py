@@ -1,5 +1,7 @@
 """Topics, and the jobs that feed them and read from them."""
 
+from dataclasses import replace
+
 import pytest
 
 from footfall import schemas
@@ -45,10 +47,10 @@ def test_the_collector_publishes_each_line_once_across_restarts(spark, run, tmp_
 
     (folders["nginx"] / "1.log").write_text("same\nsame\n\n 省 \n", "utf-8")
     feeds.start_log_collection(spark, {t: str(f) for t, f in folders.items()}, feed, run).awaitTermination()
-    (folders["tomcat"] / "1.log").write_text("same\n")
+    (folders["tomcat"] / "1.log").write_bytes(b"same\na\rb\n")
     feeds.start_log_collection(spark, {t: str(f) for t, f in reversed(folders.items())}, feed, run).awaitTermination()
 
-    expected = [("nginx", "same"), ("nginx", "same"), ("nginx", ""), ("nginx", " 省 "), ("tomcat", "same")]
+    expected = [("nginx", line) for line in ("same", "same", "", " 省 ")] + [("tomcat", "same"), ("tomcat", "a\rb")]
     assert bag(feed.read().select("log_type", "payload")) == bag(expected)
 
 
@@ -61,10 +63,11 @@ def test_cleaning_survives_bad_messages_and_resumes_where_it_stopped(spark, ip_r
     assert bag(read_encoded_visits(cleaned.read()).select("cms_id")) == bag([(12,), (12,), (5,)])
 
 
-def test_a_subscription_starts_at_the_latest_offsets_once_only(spark, tmp_path):
-    topic, run = FolderTopic(spark, str(tmp_path / "raw")), StreamRun(str(tmp_path / "c"), Mode.CATCH_UP, starting=LATEST)
+def test_a_subscription_starts_at_the_latest_offsets_once_only(spark, run, tmp_path):
+    topic, run = FolderTopic(spark, str(tmp_path / "raw")), replace(run, starting=LATEST)
     archive, positions = FolderHistory(spark, str(tmp_path / "archive")), FolderHistory(spark, str(tmp_path / "at"))
-    for batch in (messages(["old", "old"]), messages([None, ""], 7), [*messages(["new"], 20), (1, 0, arrival(0), "new")]):
+    new_partition = (1, 0, arrival(0), "new")
+    for batch in (messages(["old", "old"]), messages([None, ""], 7), [*messages(["new"], 20), new_partition]):
         add_file(tmp_path / "raw", batch, schemas.MESSAGES)
         feeds.start_archiving(topic, archive, positions, run).awaitTermination()
 
@@ -146,13 +149,15 @@ def test_kafka_options_name_the_topic_and_the_starting_position(spark):
     shared = {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "10"}
     assert topic.read_options(LATEST) == shared | {"subscribe": "visits", "startingOffsets": "latest"}
     assert topic.read_options(START_MS)["startingTimestamp"] == str(START_MS)
+    assert "maxOffsetsPerTrigger" not in topic.read_options(LATEST, all_at_once=True)
     assert topic.write_options() == shared | {"topic": "visits"}
 
 
 def test_kafka_records_convert_to_and_from_messages(spark):
     # The second value is made up to be invalid UTF-8.
     records = [(3, 9, arrival(0), value) for value in ("省".encode(), b"a\xff", None)]
-    read = topics.from_kafka_records(frame(spark, records, "partition int, offset long, timestamp timestamp, value binary"))
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    read = topics.from_kafka_records(frame(spark, records, schema))
     assert read.dtypes == frame(spark, [], schemas.MESSAGES).dtypes
     assert [row.payload for row in read.collect()] == ["省", "a�", None]
 

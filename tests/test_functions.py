@@ -82,7 +82,8 @@ def test_only_real_days_are_dates(spark):
 
 
 def test_hosts_end_at_a_delimiter_and_fold_ascii_case_only(spark):
-    cases = {"HTTPS://A.b:80/c": "a.b", "http://É.Org?x": "É.org", "http://": "", " http://a": "", "ftp://a": "", None: ""}
+    cases = {"HTTPS://A.b:80/c": "a.b", "http://É.Org?x": "É.org"}
+    cases |= dict.fromkeys(["http://", " http://a", "ftp://a", None], "")
     assert evaluate(spark, urls.url_host(F.col("x")), cases) == cases
 
 

@@ -104,6 +104,38 @@ def test_times_beyond_the_calendar_do_not_stop_a_stream(feed):
     assert by_end(feed.process(counts.ACTIVE_VISITORS, event(0), *absurd), "online_count") == [(60, 1)]
 
 
+def test_a_clock_that_runs_ahead_can_be_kept_from_closing_windows_early(feed):
+    feed.run = replace(feed.run, max_lead_seconds=60)
+    from_tomorrow = (*event(1)[:-1], START_MS + 86_400_000)
+    feed.process(counts.ACTIVE_VISITORS, event(0, ip="a"), from_tomorrow)
+    history = feed.process(counts.ACTIVE_VISITORS, event(2, ip="b"), event(70))
+    assert by_end(history, "online_count") == [(60, 2)]
+
+
+def scattered_events():
+    chance = random.Random(2)
+    kinds = [(cms_id, ip, cms_type) for cms_id in (0, 1, 2) for ip in ("a", "b", "", None) for cms_type in ("code", "")]
+    return [event(chance.choice([0, 60, 1500]) + chance.randrange(400), *chance.choice(kinds)) for _ in range(300)]
+
+
+def test_metrics_that_share_an_aggregation_give_the_rows_that_they_give_alone(spark):
+    visits = frame(spark, scattered_events(), schemas.VISIT_EVENTS)
+    metrics = (counts.PageViews((2, 3)), counts.ContentHits(6, 4), counts.HotContent(6, 4, 1), counts.OnlineVisitors())
+    closed = counts.SharedCounts(metrics).over(visits)
+    for metric in metrics:
+        assert bag(metric.finish(closed)) == bag(metric.over(visits)) != bag([])
+
+
+@pytest.mark.parametrize("ends", [1, 4, 100])
+def test_the_newest_windows_are_whole_although_older_visits_are_skipped(spark, ends):
+    visits = frame(spark, scattered_events(), schemas.VISIT_EVENTS)
+    for metric in (counts.PageViews(), counts.OnlineVisitors()):
+        everything, newest = metric.over(visits).collect(), metric.newest(visits, ends).collect()
+        first_end = min(row.window_end for row in newest)
+        assert first_end <= sorted({row.window_end for row in everything})[-ends:][0]
+        assert bag(newest) == bag(row for row in everything if row.window_end >= first_end)
+
+
 def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, feed):
     before = spark.conf.getAll
     feed.process(counts.ACTIVE_VISITORS, event(0))
@@ -133,6 +165,7 @@ def test_a_database_history_holds_local_times_and_ignores_a_replay(spark, databa
         ("2024-03-10 22:01:00", 1),
         ("2024-03-10 22:05:00", 1),
     ]
+    assert bag(DatabaseHistory(database, "views").read(rows.schema)) == bag(rows)
 
 
 def disordered_events():

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall.queries.catalog import QUERIES
-from tests.odd_dataset import odd_tables, write_dataset
+from tests.odd_dataset import write_dataset
 from tests.support import bag, physical_plan, rows_of, run_sql
 
 # Their results are estimates or come from a model; other test modules check their accuracy.
@@ -46,7 +46,7 @@ def results(
     """Runs the selected cases a few at a time: on inputs this small, one query leaves most cores idle."""
     folders = {
         "realistic": datasets / "sf0.01",
-        "odd": write_dataset(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "odd": request.getfixturevalue("odd_dataset"),
         "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
     }
 
