@@ -110,16 +110,15 @@ def recompute_metrics(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.add(
     required("--visits", "a folder in which Parquet files of decoded visits arrive"),
-    required("--output", "gets the subfolders passed and failed"),
+    required("--output", "folder of a table partitioned by gate: passed or failed"),
     optional("--check-type", "also require a known site section", action="store_true"),
     optional("--check-id", "also require an item id", action="store_true"),
     *options.STREAM_RUN,
 )
 def gate_visits(spark: SparkSession, args: Namespace) -> None:
     """Sort decoded visits into those that pass the quality gate and those that fail it, with the reason."""
-    passed, failed = (FolderHistory(spark, f"{args.output}/{name}") for name in ("passed", "failed"))
     visits, run = spark.readStream.schema(schemas.VISITS).parquet(args.visits), options.stream_run(args)
-    feeds.start_quality_gate(visits, passed, failed, run, args.check_type, args.check_id).awaitTermination()
+    feeds.start_quality_gate(visits, args.output, run, args.check_type, args.check_id).awaitTermination()
 
 
 @COMMANDS.add(_CLEANED, required("--detail", "a detail table of its own"), options.TIME_ZONE, *options.STREAM_RUN)

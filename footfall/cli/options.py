@@ -84,6 +84,7 @@ DETAIL_SOURCE = (DETAIL, DETAIL_FORMAT, optional("--days", "only these days, as
 DETAIL_TARGET = (
     DETAIL,
     optional("--csv-copy", "also keep a CSV copy in this folder"),
+    optional("--only-days", "load only these days, as yyyyMMdd, and drop stray lines of others", nargs="+"),
     optional("--replace-all", "replace the whole table, not just the days loaded", action="store_true"),
     optional("--show", "print the schema and 20 stored rows", action="store_true"),
 )
@@ -102,6 +103,7 @@ STREAM_RUN = (
     optional("--trigger-seconds", "time between live batches", type=int, default=StreamRun.trigger_seconds),
     optional("--starting", "earliest, latest or epoch ms (default: latest if live, else earliest)", type=_position),
     optional("--max-lead-seconds", "metrics ignore visits dated further than this after their arrival", type=int),
+    optional("--state-partitions", "parts of the state, fixed at the first start (default: one per core)", type=int),
 )
 RESULT = (
     optional("--rows", "how many rows to print", type=int, default=20),
@@ -130,7 +132,7 @@ def detail(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def detail_target(args: argparse.Namespace) -> DetailTarget:
     """What :data:`DETAIL_TARGET` ask for."""
-    return DetailTarget(args.detail, args.csv_copy, args.replace_all, args.show)
+    return DetailTarget(args.detail, args.csv_copy, args.replace_all, args.show, args.only_days)
 
 
 def stream_run(args: argparse.Namespace) -> StreamRun:
@@ -142,6 +144,7 @@ def stream_run(args: argparse.Namespace) -> StreamRun:
         trigger_seconds=args.trigger_seconds,
         starting=args.starting,
         max_lead_seconds=args.max_lead_seconds,
+        state_partitions=args.state_partitions,
     )
 
 

@@ -45,16 +45,18 @@ class Tally:
         """Whether a visit is of the kind that is counted."""
         return is_content() if self.per_item else is_identified()
 
-    def state_key(self, end_ms: Column) -> Column:
-        """What a visit is counted under in the window that ends at ``end_ms``; null if it is not."""
+    def has_window(self, end_ms: Column) -> Column:
+        """Whether one of this tally's windows ends at ``end_ms`` and reaches back to the visit."""
         start_ms = end_ms - self.minutes * MINUTE_MS
-        in_window = (start_ms % (self.slide * MINUTE_MS) == 0) & (F.col("time_ms") >= start_ms)
-        key = F.struct(
+        return (start_ms % (self.slide * MINUTE_MS) == 0) & (F.col("time_ms") >= start_ms)
+
+    def key(self) -> list[Column]:
+        """What a visit is counted under. All tallies have the same columns, null where they do not apply."""
+        return [
             F.lit(self.label).alias("tally"),
             *(F.when(F.lit(self.per_item), F.col(name)).alias(name) for name in _ITEM),
             F.when(F.lit(self.with_visitors), visitor()).alias("visitor"),
-        )
-        return F.when(in_window & self.counts_visit(), key)
+        ]
 
 
 class CountedMetric(WindowMetric):
@@ -69,14 +71,14 @@ class CountedMetric(WindowMetric):
         # Only its end decides when a window closes, so one sliding window can offer the ends of all sizes.
         tallies = list(dict.fromkeys(self.tallies))
         step = math.gcd(*(length for tally in tallies for length in (tally.minutes, tally.slide)))
-        keys = F.array(*(tally.state_key(F.unix_millis("window.end")) for tally in tallies))
-        return (
-            visits.withColumn("window", minute_windows(self.minutes, step))
-            .select("window", F.inline(keys))
-            .filter(F.isnotnull("tally"))
-            .groupBy("window", "tally", *_ITEM, "visitor")
-            .agg(F.count("*").alias("hits"))
-        )
+        windowed = visits.withColumn("window", minute_windows(self.minutes, step))
+        applies = [tally.counts_visit() & tally.has_window(F.unix_millis("window.end")) for tally in tallies]
+        if len(tallies) == 1:
+            keyed = windowed.filter(applies[0]).select("window", *tallies[0].key())
+        else:
+            keys = (F.when(condition, F.struct(*tally.key())) for condition, tally in zip(applies, tallies))
+            keyed = windowed.select("window", F.inline(F.array(*keys))).filter(F.isnotnull("tally"))
+        return keyed.groupBy(keyed.columns).agg(F.count("*").alias("hits"))
 
     def condense(self, closed: DataFrame) -> DataFrame:
         keys = [F.unix_millis("window.end").alias("window_end"), "tally", *_ITEM]
@@ -184,6 +186,3 @@ class SharedCounts(CountedMetric):
     @property
     def tallies(self) -> tuple[Tally, ...]:
         return tuple(tally for metric in self.metrics for tally in metric.tallies)
-
-    def finish(self, closed: DataFrame) -> DataFrame:
-        return closed

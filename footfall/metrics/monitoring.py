@@ -39,7 +39,7 @@ class RegionActivity(WindowMetric):
         visitors = located.groupBy(minute_windows(self.minutes), "city", "ip")
         return visitors.agg(F.count("*").alias("hits"), total_traffic())
 
-    def finish(self, closed: DataFrame) -> DataFrame:
+    def condense(self, closed: DataFrame) -> DataFrame:
         regions = closed.groupBy(*window_bounds(), "city")
         return regions.agg(F.sum("hits").alias("pv"), F.count("*").alias("uv"), F.sum("traffics").alias("traffics"))
 
@@ -55,9 +55,14 @@ class BurstAlerts(WindowMetric):
         visitors = visits.filter(is_identified()).groupBy(minute_windows(self.minutes), "ip")
         return visitors.agg(F.count("*").alias("hits"), total_traffic())
 
+    def condense(self, closed: DataFrame) -> DataFrame:
+        """Merge the addresses below the threshold into one row without an address."""
+        flooder = F.when(F.col("hits") >= self.threshold, F.col("ip")).alias("ip")
+        return closed.groupBy("window", flooder).agg(F.sum("hits").alias("hits"), F.sum("traffics").alias("traffics"))
+
     def finish(self, closed: DataFrame) -> DataFrame:
         site = closed.groupBy("window").agg(F.sum("hits").alias("site_hits"))
-        alerts = look_up(closed.filter(F.col("hits") >= self.threshold), site, ["window"])
+        alerts = look_up(closed.filter(F.isnotnull("ip")), site, ["window"])
         return alerts.select(*window_bounds(), "ip", "hits", "traffics", "site_hits")
 
 

@@ -51,9 +51,9 @@ class WindowMetric(ABC):
         """Shrink the accumulated rows of whole windows, reading them only once. A stream caches the result."""
         return closed
 
-    @abstractmethod
     def finish(self, closed: DataFrame) -> DataFrame:
         """Turn the condensed rows of whole windows into the metric's rows."""
+        return closed
 
     def over(self, visits: DataFrame) -> DataFrame:
         """The metric over a table of visits. For a stream, see :mod:`footfall.streaming.metrics`."""

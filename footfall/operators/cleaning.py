@@ -196,10 +196,10 @@ def _read(rows: DataFrame, text_column: str, formats: dict[str, _Format]) -> Dat
     passed_on = [name for name in rows.columns if name not in (text_column, "msg_format")]
     # One step per format: in a single one the generated method would be too large for the JVM to compile.
     for name, form in formats.items():
-        rows = rows.withColumn("_parts", F.when(chosen == name, form.split(F.col(text_column))))
+        rows = rows.withColumn("_parts", F.when(chosen.isin(name), form.split(F.col(text_column))))
         rows = compute_once(rows, **{f"_{name}": form.visit(F.col("_parts"))})
     visit = F.coalesce(*(f"_{name}" for name in formats))
-    keep = F.coalesce(*(F.when(chosen == name, form.keep) for name, form in formats.items()))
+    keep = F.coalesce(*(F.when(chosen.isin(name), form.keep) for name, form in formats.items()))
     visits = rows.filter(visit.isNotNull()).select("*", F.inline(F.array(visit)))
     return visits.filter(keep).select(*passed_on, *schemas.VISITS.names)
 

@@ -44,17 +44,20 @@ def is_identified() -> Column:
 
 def verdict(check_type: bool = False, check_id: bool = False) -> Column:
     """``ok``, or the first reason why a visit must not be published."""
-    reasons = (
+    return (
         F.when(~has_referer(), "bad_url")
         .when(~has_time(), "bad_time")
         .when(~is_external(), "internal_ip")
         .when(~is_ipv4(F.col("ip")), "invalid_ip")
+        .otherwise(content_verdict(check_type, check_id))
     )
-    if check_type:
-        reasons = reasons.when(F.isnull("cms_type") | ~F.col("cms_type").isin(*KNOWN_SECTIONS), "bad_type")
-    if check_id:
-        reasons = reasons.when(F.isnull("cms_id") | (F.col("cms_id") <= 0), "bad_id")
-    return reasons.otherwise(OK)
+
+
+def content_verdict(check_type: bool = True, check_id: bool = True) -> Column:
+    """The verdict of the optional checks alone."""
+    bad_type = F.isnull("cms_type") | ~F.col("cms_type").isin(*KNOWN_SECTIONS)
+    bad_id = F.isnull("cms_id") | (F.col("cms_id") <= 0)
+    return F.when(F.lit(check_type) & bad_type, "bad_type").when(F.lit(check_id) & bad_id, "bad_id").otherwise(OK)
 
 
 def accepted_visits(visits: DataFrame, check_type: bool = False, check_id: bool = False) -> DataFrame:
@@ -62,6 +65,7 @@ def accepted_visits(visits: DataFrame, check_type: bool = False, check_id: bool
     return visits.filter(verdict(check_type, check_id) == OK)
 
 
-def rejected_visits(visits: DataFrame, check_type: bool = False, check_id: bool = False) -> DataFrame:
-    """The visits that fail the gate, each with its ``verdict``."""
-    return visits.withColumn("verdict", verdict(check_type, check_id)).filter(F.col("verdict") != OK)
+def gated_visits(visits: DataFrame, check_type: bool = False, check_id: bool = False) -> DataFrame:
+    """All visits with their ``verdict``, and with ``gate`` saying whether they ``passed`` or ``failed``."""
+    judged = visits.withColumn("verdict", verdict(check_type, check_id))
+    return judged.withColumn("gate", F.when(F.col("verdict") == OK, "passed").otherwise("failed"))

@@ -28,12 +28,15 @@ def leaderboard(rows: DataFrame, order: Ordering, limit: int) -> DataFrame:
 def number_rows(rows: DataFrame, order: Ordering) -> DataFrame:
     """Number all rows from 1 in ``place``, by an ``order`` that breaks all ties.
 
-    A parallel sort cuts the rows into consecutive ranges of similar size. Each range is numbered by itself and
+    A parallel sort cuts the rows into consecutive ranges, one per task. Each range is numbered by itself and
     then shifted by the sizes of those before it. The sort's boundaries come from a sample, so the ranges are
     stored before they are counted: a task that runs again must find the same ones.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    rows_before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
-    shifts = ranges.groupBy("_range").agg(F.count("*").alias("_size")).select("_range", rows_before.alias("_shift"))
-    place = F.col("_shift") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranges.join(shifts, "_range").select(place.alias("place"), *rows.columns)
+    positions = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(positions), "ranges")
+    shifts, next_place = [], 1
+    for range_no, first, size in sorted(ranges.groupBy("_range").agg(F.min("_number"), F.count("*")).collect()):
+        shifts += [F.lit(range_no), F.lit(next_place - first)]
+        next_place += size
+    shift = F.create_map(*shifts).cast("map<int, long>")[F.col("_range")]
+    return ranges.select((F.col("_number") + shift).alias("place"), *rows.columns)

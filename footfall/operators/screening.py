@@ -34,6 +34,12 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.filter(F.col("outcome") == REJECTED).select("line")
 
 
+def drop_unless(screened: DataFrame, wanted: Column) -> DataFrame:
+    """Mark the accepted lines that are not ``wanted`` as dropped."""
+    outcome = F.col("outcome")
+    return screened.withColumn("outcome", F.when((outcome == ACCEPTED) & ~wanted, DROPPED).otherwise(outcome))
+
+
 def is_noise(site: Site = DEFAULT_SITE) -> Column:
     """Whether a request comes from a blocked address or has no referer. Other private addresses are kept."""
     return F.col("ip").isin(*site.blocked_ips) | (F.col("url") == "-")

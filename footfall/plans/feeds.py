@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators import cleaning
 from footfall.operators.detail import visits_to_detail
-from footfall.operators.quality import accepted_visits, rejected_visits
+from footfall.operators.quality import accepted_visits, gated_visits
 from footfall.settings import DEFAULT_SITE, Site
 from footfall.sources.day_tables import append_days
 from footfall.sources.history_tables import HistoryTable
@@ -38,21 +38,12 @@ def start_cleaning(
 
 
 def start_quality_gate(
-    visits: DataFrame,
-    passed: HistoryTable,
-    failed: HistoryTable,
-    run: StreamRun,
-    check_type: bool = False,
-    check_id: bool = False,
+    visits: DataFrame, folder: str, run: StreamRun, check_type: bool = False, check_id: bool = False
 ) -> StreamingQuery:
-    """Deliver the visits that pass the quality gate to one table, and the others with their reason to another."""
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            passed.append(accepted_visits(batch, check_type, check_id), write_id(batch, batch_id))
-            failed.append(rejected_visits(batch, check_type, check_id), write_id(batch, batch_id))
-
-    return run.start(visits.sparkSession, "quality_gate", visits.writeStream.foreachBatch(deliver))
+    """Deliver each visit, with its ``verdict``, to the partition ``gate=passed`` or ``gate=failed`` of a table."""
+    gated = gated_visits(visits, check_type, check_id)
+    sink = gated.writeStream.format("parquet").option("path", folder).partitionBy("gate")
+    return run.start(visits.sparkSession, "quality_gate", sink)
 
 
 def start_landing(visits: DataFrame, folder: str, run: StreamRun, site: Site = DEFAULT_SITE) -> StreamingQuery:

@@ -18,7 +18,7 @@ from footfall.sources.serving_stores import ServingStore
 from footfall.sources.topics import EARLIEST, Topic
 from footfall.streaming.metrics import start_metric
 from footfall.streaming.runs import Mode, StreamGroup, StreamRun
-from footfall.workspace import cached
+from footfall.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -141,5 +141,5 @@ def recompute_metrics(
     visits: DataFrame, outputs: Sequence[Output], store: ServingStore, write_id: str, site: Site = DEFAULT_SITE
 ) -> None:
     """Compute counted metrics from a table of visits and merge them into the store, to correct it for late visits."""
-    with cached(SharedCounts(tuple(output.metric for output in outputs)).over(visits)) as closed:
-        Targets(store).write([(output, output.metric.finish(closed)) for output in outputs], write_id, site)
+    closed = materialize(SharedCounts(tuple(output.metric for output in outputs)).over(visits), "counts")
+    Targets(store).write([(output, output.metric.finish(closed)) for output in outputs], write_id, site)

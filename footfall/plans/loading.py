@@ -1,5 +1,6 @@
 """Batch jobs that turn text lines into stored tables and account for every line."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -60,12 +61,15 @@ class DetailTarget:
         csv_folder: Also keep a CSV copy by day here.
         replace_all: Replace the whole table instead.
         show: Print the schema and some of the stored rows.
+        only_days: Drop the lines of all other days. A log file ends up with a few lines of the day before,
+            which would otherwise replace that whole day.
     """
 
     folder: str
     csv_folder: str | None = None
     replace_all: bool = False
     show: bool = False
+    only_days: Sequence[str] | None = None
 
 
 def format_logs(
@@ -115,6 +119,8 @@ def _store_detail(
 ) -> LoadCounts:
     rejects.apply(screened)
     detail = screened if ip_ranges is None else build_detail(screened, ip_ranges)
+    if target.only_days is not None:
+        detail = screening.drop_unless(detail, F.col("log_day").isin(*target.only_days))
     # Lines are counted after the shuffle. Before it, a task repeated for a lost executor would count them again.
     outcomes = Observation()
     observed = by_hour(detail.drop("line")).observe(outcomes, *_outcome_counts())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.functions.times import SECOND_MS, wall_clock_ms
 from footfall.metrics import history
+from footfall.operators import quality
 from footfall.operators.cleaning import read_encoded_visits
 from footfall.plans import feeds, live
 from footfall.queries import inputs
@@ -49,6 +50,16 @@ def read_topic_from_latest(spark: SparkSession, data_dir: str, subscribed_ms: in
     return archive.read(schemas.MESSAGES).drop("arrived_at")
 
 
+def visit_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the visit stream at the quality gate; gives each verdict, and what the optional checks would add."""
+    folder = scratch_folder(spark, "gate")
+    visits = stream_table(spark, data_dir, "visit_events")
+    feeds.start_quality_gate(visits, f"{folder}/visits", inputs.backlog_run(folder)).awaitTermination()
+    strict = F.when(F.col("verdict") == quality.OK, quality.content_verdict()).otherwise(F.col("verdict"))
+    gated = spark.read.schema(schemas.GATED_VISITS).parquet(f"{folder}/visits")
+    return gated.select("partition_no", "offset_no", "verdict", strict.alias("strict_verdict"))
+
+
 def land_visits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the valid visits of the visit stream in a detail table; gives that table."""
     folder = scratch_folder(spark, "landing")

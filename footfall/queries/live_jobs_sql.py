@@ -3,7 +3,15 @@
 from footfall.queries import parsing_sql
 from footfall.queries.dashboards_sql import online_entries, page_view_entries, ranking_entries
 from footfall.queries.live_metrics_sql import hot_content, online_visitors, page_views
-from footfall.queries.sql_fragments import IS_IPV4, IS_VALID_VISIT, VISIT_COLUMNS, exact_time, local_to_ms, ms_to_local
+from footfall.queries.sql_fragments import (
+    IS_INTERNAL,
+    IS_IPV4,
+    IS_VALID_VISIT,
+    VISIT_COLUMNS,
+    exact_time,
+    local_to_ms,
+    ms_to_local,
+)
 
 _VISITS = "FROM visits"
 _PAGE_VIEW_ENTRIES = f"{page_view_entries(_VISITS, 1)} UNION ALL {page_view_entries(_VISITS, 5)}"
@@ -27,6 +35,20 @@ SELECT partition_no, offset_no, payload FROM raw_messages
 QUALIFY coalesce(offset_no > max(CASE WHEN epoch_us(arrived_at) < 1710081060000000 THEN offset_no END)
     OVER (PARTITION BY partition_no), true)"""
 
+VISIT_QUALITY_GATE = f"""
+SELECT partition_no, offset_no,
+    CASE WHEN coalesce(url, '') IN ('', '-') THEN 'bad_url'
+        WHEN time_ms <= 0 THEN 'bad_time'
+        WHEN {IS_INTERNAL} THEN 'internal_ip'
+        WHEN NOT {IS_IPV4} THEN 'invalid_ip'
+        ELSE 'ok' END AS verdict,
+    CASE WHEN verdict <> 'ok' THEN verdict
+        WHEN coalesce(cms_type, '') NOT IN ('video', 'code', 'learn', 'article', 'course', 'ceping')
+            THEN 'bad_type'
+        WHEN cms_id <= 0 THEN 'bad_id'
+        ELSE 'ok' END AS strict_verdict
+FROM visit_events"""
+
 LAND_VISITS_BY_DAY = f"""
 SELECT url, cms_type, cms_id, traffic, ip, city,
     {ms_to_local("time_ms")} AS log_time, {ms_to_local("time_ms", "%Y%m%d")} AS log_day

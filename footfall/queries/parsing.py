@@ -1,10 +1,10 @@
-"""Single steps of cleaning: content labels, regions, format detection, parsing and validation."""
+"""Single steps of cleaning: content labels, regions, format detection and parsing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.operators import cleaning, content, quality, regions
+from footfall.operators import cleaning, content, regions
 from footfall.queries import inputs
 from footfall.sources.dataset import read_table
 
@@ -61,16 +61,6 @@ def decode_visit_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.decode_visits(read_table(spark, data_dir, "visit_messages")).drop("arrived_at")
 
 
-def visit_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality gate's verdict on every visit, without and with the optional type and id checks."""
-    return read_table(spark, data_dir, "visit_events").select(
-        "partition_no",
-        "offset_no",
-        quality.verdict().alias("verdict"),
-        quality.verdict(check_type=True, check_id=True).alias("strict_verdict"),
-    )
-
-
 def _formatted_field(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One field, as written, of every formatted line that is long enough to have it."""
     field = F.get(F.split("line", "\t"), schemas.FORMATTED.names.index(name))

@@ -2,7 +2,6 @@
 
 from footfall.queries.sql_fragments import (
     IS_INTERNAL,
-    IS_IPV4,
     IS_VALID_VISIT,
     VISIT_COLUMNS,
     classified_leniently,
@@ -121,17 +120,3 @@ FROM (
         fallback_ms) AS time_ms
     FROM ({csv_fields(_messages("visit_messages"))}))
 WHERE msg_format <> 'json' AND len(f) >= 7 AND {IS_VALID_VISIT}"""
-
-VISIT_QUALITY_GATE = f"""
-SELECT partition_no, offset_no,
-    CASE WHEN coalesce(url, '') IN ('', '-') THEN 'bad_url'
-        WHEN time_ms <= 0 THEN 'bad_time'
-        WHEN {IS_INTERNAL} THEN 'internal_ip'
-        WHEN NOT {IS_IPV4} THEN 'invalid_ip'
-        ELSE 'ok' END AS verdict,
-    CASE WHEN verdict <> 'ok' THEN verdict
-        WHEN coalesce(cms_type, '') NOT IN ('video', 'code', 'learn', 'article', 'course', 'ceping')
-            THEN 'bad_type'
-        WHEN cms_id <= 0 THEN 'bad_id'
-        ELSE 'ok' END AS strict_verdict
-FROM visit_events"""

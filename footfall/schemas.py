@@ -41,6 +41,7 @@ TOPIC_MESSAGES = _table(MESSAGES, msg_key=_TEXT, log_type=_TEXT)
 OFFSETS = _table(partition_no=_LONG, offset_no=_LONG)
 VISITS = _table(_REQUEST, time_ms=_LONG)
 VISIT_EVENTS = _table(_POSITION, VISITS)
+GATED_VISITS = _table(VISIT_EVENTS, verdict=_TEXT, gate=_TEXT)
 WATERMARKED_VISITS = _table(VISIT_EVENTS, watermark_ms=_LONG)
 
 IP_RANGES = _table(start_ip=_LONG, end_ip=_LONG, region=_TEXT)

@@ -1,7 +1,7 @@
 """Starting, awaiting and stopping streaming queries."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum
@@ -13,6 +13,18 @@ from footfall.sources.topics import EARLIEST, LATEST, Position, Topic
 
 BatchSink = Callable[[DataFrame, str], None]
 
+# Settings for a query's state, which apply unless the session has its own.
+_STATE_DEFAULTS = {
+    # State lives off the heap and can outgrow memory; only its changes are uploaded with each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report would add a read to every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A flooding address reaches its task as a few merged spells rather than as all its requests.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 _FEWEST_PARTITIONS = 8
 _POLL_SECONDS = 0.2
 _SETTINGS_LOCK = threading.Lock()
@@ -44,6 +56,8 @@ class StreamRun:
             other modes at the earliest.
         max_lead_seconds: If given, metrics ignore a visit dated further than this after its own arrival. One
             producer whose clock runs ahead would otherwise close windows early, making all other visits late.
+        state_partitions: How many parts the state is split into, fixed at the first start. The default is one
+            per core or, on a cluster that grows and shrinks, ``spark.sql.shuffle.partitions``.
     """
 
     checkpoints: str
@@ -52,6 +66,7 @@ class StreamRun:
     trigger_seconds: int = 5
     starting: Position | None = None
     max_lead_seconds: int | None = None
+    state_partitions: int | None = None
 
     def checkpoint(self, name: str) -> str:
         """The checkpoint folder of the query called ``name``."""
@@ -70,9 +85,17 @@ class StreamRun:
             sink = sink.trigger(processingTime=f"{self.trigger_seconds} seconds")
         else:
             sink = sink.trigger(availableNow=True)
-        with _state_settings(spark):
+        with _SETTINGS_LOCK, _temporary_settings(spark, self._state_settings(spark)):
             return sink.start()
 
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        # Unlike a batch shuffle, the state is not merged into fewer parts when it turns out to be small.
+        if self.state_partitions or spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+            cores = max(spark.sparkContext.defaultParallelism, _FEWEST_PARTITIONS)
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions or cores)
+        return settings
+
 
 class StreamGroup:
     """The running queries of one job. They stop together: when one fails, or at the end of a ``with`` block."""
@@ -114,28 +137,16 @@ def write_id(batch: DataFrame, batch_id: int) -> str:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just long enough for a starting query to copy them."""
-    wanted = {
-        # State lives off the heap and can outgrow memory; only its changes are uploaded with each batch.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting state rows for the progress report would add a read to every write.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # A flooding address reaches its task as a few merged spells rather than as all its requests.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-    # The number of state partitions is fixed at the first start. Fit it to the cluster, if that has a fixed size.
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
-        wanted["spark.sql.shuffle.partitions"] = str(max(spark.sparkContext.defaultParallelism, _FEWEST_PARTITIONS))
-    with _SETTINGS_LOCK:
-        missing = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-        for key, value in missing.items():
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings just long enough for a starting query to copy them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
             spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key in missing:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

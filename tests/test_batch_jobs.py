@@ -69,6 +69,14 @@ def test_a_load_replaces_its_own_days_and_touches_no_others(spark, ip_ranges, tm
     assert read_detail(spark, target.folder).count() == 1
 
 
+def test_a_stray_line_does_not_replace_its_day_when_the_days_are_named(spark, ip_ranges, tmp_path):
+    write_days(frame(spark, [detail_row(time=DAY_9)] * 2, schemas.DETAIL), str(tmp_path))
+    lines = lines_frame(spark, [tab_line(DAY_9), tab_line(DAY_9, traffic="x"), tab_line(DAY_10)])
+    counts = loading.load_detail(lines, ip_ranges, DetailTarget(str(tmp_path), only_days=["20240310"]))
+    assert counts == LoadCounts(read=3, dropped=1, rejected=1, stored=1, days=["20240310"])
+    assert read_detail(spark, str(tmp_path), ["20240309"]).count() == 2
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):

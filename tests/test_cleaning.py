@@ -158,6 +158,6 @@ def test_published_messages_have_bare_numbers_omit_nulls_and_decode_to_the_same_
 def test_the_gate_puts_every_visit_on_exactly_one_side(spark, checks, reasons):
     events = [event(0), event(1, ip=None), event(2, ip="::1"), event(3, cms_type=None), event(4, cms_id=0)]
     visits = frame(spark, events, schemas.VISIT_EVENTS)
-    failed = quality.rejected_visits(visits, **checks)
+    failed = quality.gated_visits(visits, **checks).filter(F.col("gate") == "failed").drop("gate")
     assert sorted(row.verdict for row in failed.collect()) == reasons
     assert bag(quality.accepted_visits(visits, **checks)) + bag(failed.drop("verdict")) == bag(visits)

@@ -115,7 +115,7 @@ def test_the_live_side_from_log_files_to_dashboards(footfall, spark, tmp_path, d
 def test_the_gate_sorts_arriving_visits(footfall, spark, tmp_path):
     add_file(tmp_path / "visits", [event(0), event(1, cms_type="other")], schemas.VISIT_EVENTS)
     footfall("gate-visits --visits @visits --output @gate --check-type --checkpoints @checkpoints --mode catch-up")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/gate/failed").select("verdict")) == [("bad_type",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/gate/gate=failed").select("verdict")) == [("bad_type",)]
 
 
 @pytest.mark.parametrize(

@@ -77,13 +77,13 @@ def test_a_subscription_starts_at_the_latest_offsets_once_only(spark, run, tmp_p
 
 
 def test_the_gate_delivers_accepted_and_rejected_visits_separately(spark, run, tmp_path):
-    passed, failed = FolderHistory(spark, str(tmp_path / "passed")), FolderHistory(spark, str(tmp_path / "failed"))
-    visits = visit_stream(spark, tmp_path / "visits", event(0, 1), event(0, 0), event(0, 3, ip="10.0.0.1"))
-    feeds.start_quality_gate(visits, passed, failed, run, check_id=True).awaitTermination()
+    for batch in ([event(0, 1), event(0, 0)], [event(0, 3, ip="10.0.0.1")]):
+        visits = visit_stream(spark, tmp_path / "visits", *batch)
+        feeds.start_quality_gate(visits, str(tmp_path / "gated"), run, check_id=True).awaitTermination()
 
-    assert [row.cms_id for row in passed.read(schemas.VISITS).collect()] == [1]
-    reasons = spark.read.parquet(str(tmp_path / "failed")).select("cms_id", "verdict")
-    assert bag(reasons) == bag([(0, "bad_id"), (3, "internal_ip")])
+    passed, failed = (spark.read.parquet(f"{tmp_path}/gated/gate={side}") for side in ("passed", "failed"))
+    assert [row.cms_id for row in passed.collect()] == [1]
+    assert bag(failed.select("cms_id", "verdict")) == bag([(0, "bad_id"), (3, "internal_ip")])
 
 
 def test_landing_appends_each_visit_to_its_own_day_however_late(spark, run, tmp_path):

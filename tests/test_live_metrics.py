@@ -20,7 +20,7 @@ class Feed:
 
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder / "visits"
-        self.run = StreamRun(str(folder / "checkpoints"), Mode.CATCH_UP)
+        self.run = StreamRun(str(folder / "checkpoints"), Mode.CATCH_UP, state_partitions=3)
         self.history = FolderHistory(spark, str(folder / "history"))
 
     def deliver(self, *events):
