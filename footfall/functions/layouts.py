@@ -129,11 +129,13 @@ class JsonMessage:
         """Parse every value as text, so that bare and quoted numbers read alike.
 
         Spark ignores whatever follows the first JSON value. Parsing ``[text,null]`` instead makes trailing
-        text an error or an extra element.
+        text an error or an extra element. It also salvages fields from broken JSON, and only admits to that
+        in a column of an enclosing object.
         """
         fields = ", ".join(f"`{key}` string" for key in MESSAGE_KEYS.values())
-        strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-        return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", strict)
+        wrapped = F.concat(F.lit('{"objects":['), text, F.lit(",null]}"))
+        strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+        return F.from_json(wrapped, f"objects array<struct<{fields}>>, bad string", strict)
 
     @staticmethod
     def render() -> Column:
@@ -143,11 +145,13 @@ class JsonMessage:
 
     @property
     def is_object(self) -> Column:
-        return (F.size(self.parsed) == 2) & F.get(self.parsed, 0).isNotNull() & F.get(self.parsed, 1).isNull()
+        objects = self.parsed["objects"]
+        is_alone = (F.size(objects) == 2) & F.get(objects, 1).isNull()
+        return self.parsed["bad"].isNull() & F.get(objects, 0).isNotNull() & is_alone
 
     def value(self, column: str) -> Column:
         """The typed value of ``column``. A missing text is null, a missing number 0 and a bad number null."""
-        text = F.get(self.parsed, 0)[MESSAGE_KEYS[column]]
+        text = F.get(self.parsed["objects"], 0)[MESSAGE_KEYS[column]]
         return F.when(text.isNull(), 0).otherwise(to_long(text)) if column in _NUMBER_COLUMNS else text
 
 

@@ -18,6 +18,10 @@ from footfall.queries.sql_fragments import (
 
 WEB_SERVER_LINES = "SELECT line FROM access_lines WHERE log_type = 'nginx'"
 
+# DuckDB also accepts a comma before a closing bracket, so look for one outside the strings.
+_IS_STRICT_JSON = r"""json_valid(line)
+    AND NOT regexp_matches(regexp_replace(line, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[}\]]')"""
+
 
 def _messages(table: str) -> str:
     return f"""
@@ -74,7 +78,7 @@ def _json_visits(table: str) -> str:
         SELECT partition_no, offset_no, {text("url")} AS url, {text("cmsType")} AS cms_type,
             {number("cmsId")} AS cms_id, {number("traffic")} AS traffic, {text("ip")} AS ip,
             {text("city")} AS city, {number("time")} AS time_ms
-        FROM (SELECT *, CASE WHEN msg_format = 'json' AND json_valid(line) THEN line END AS doc
+        FROM (SELECT *, CASE WHEN msg_format = 'json' AND {_IS_STRICT_JSON} THEN line END AS doc
               FROM ({_messages(table)})))
     WHERE {IS_VALID_VISIT} AND cms_id IS NOT NULL AND traffic IS NOT NULL"""
 

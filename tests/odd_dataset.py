@@ -47,6 +47,8 @@ BROKEN_JSON = [
     "{",
     json_message()[:-1],
     json_message() + " x",
+    json_message()[:-1] + ",}",
+    json_message().replace('Given"', "Given\t"),
     json_message() + json_message(),
     json_message() + "," + json_message(),
     json_message().replace('"', "'"),
