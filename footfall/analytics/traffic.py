@@ -5,17 +5,18 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.analytics.timeline import DAY_SECONDS, fill_slots, slot_of_day, timed
 from footfall.functions.addresses import or_unknown
 from footfall.functions.measures import total_traffic, views_visitors_bytes, visitor
-from footfall.functions.times import day_text
+from footfall.functions.times import day_text, from_local_seconds
 from footfall.functions.urls import url_host
 from footfall.operators.quality import is_content
 from footfall.operators.regions import with_region_fields
 from footfall.settings import DEFAULT_SITE, Site
 
-# How many characters of a local time name its period at each grain.
-GRAIN_WIDTHS = {"minute": 16, "hour": 13, "day": 10}
+# The length of a period at each grain in seconds, and how many characters of a local time name it.
+GRAINS = {"minute": (60, 16), "hour": (3600, 13), "day": (DAY_SECONDS, 10)}
 
 _BANDWIDTH_SLOT_SECONDS = 300
 
@@ -23,18 +24,22 @@ _BANDWIDTH_SLOT_SECONDS = 300
 def content_rollup(detail: DataFrame) -> DataFrame:
     """Views, visitors and bytes per item at every grain, with the ``log_day`` that the period lies in.
 
-    Visitors do not add up from minutes to hours, so each request counts at all grains, in one scan.
+    Visitors do not add up from minutes to hours, so each request counts at all grains, in one scan. Periods
+    are shuffled as numbers and get their names afterwards.
     """
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), F.substring("log_time", 1, width).alias("period_label"))
-        for grain, width in GRAIN_WIDTHS.items()
-    ]
+    length, start = F.col("length"), from_local_seconds(F.col("start"))
+    names = (
+        F.when(length == seconds, F.struct(F.lit(grain).alias("grain"), F.lit(width).alias("width")))
+        for grain, (seconds, width) in GRAINS.items()
+    )
     return (
         timed(detail.filter(is_content()))
-        .select(F.inline(F.array(*periods)), "cms_type", "cms_id", "ip", "traffic")
-        .groupBy("grain", "period_label", "cms_type", "cms_id")
+        .withColumn("length", F.explode(F.lit([seconds for seconds, _ in GRAINS.values()])))
+        .groupBy("length", (F.col("seconds") - F.col("seconds") % length).alias("start"), "cms_type", "cms_id")
         .agg(*views_visitors_bytes())
-        .withColumn("log_day", F.replace(F.substring("period_label", 1, GRAIN_WIDTHS["day"]), F.lit("-")))
+        .select("*", F.inline(F.array(F.coalesce(*names))))
+        .withColumns({"period_label": F.left(start.cast("string"), "width"), "log_day": day_text(start)})
+        .select(schemas.CONTENT_ROLLUP.names)
     )
 
 

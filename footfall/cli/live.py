@@ -131,7 +131,7 @@ def land_visits(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.add(_CLEANED, required("--output", "folder of the findings"), options.TIME_ZONE, *options.STREAM_RUN)
 def audit_lateness(spark: SparkSession, args: Namespace) -> None:
-    """List the visits that arrive beyond the allowed disorder, to help choose that setting."""
+    """List the visits that arrive beyond the allowed disorder. The topic must have offsets."""
     run, findings = options.stream_run(args), FolderHistory(spark, args.output)
     visits = decode_visits(run.subscribe("lateness", options.topic(spark, args.cleaned)), options.site(args))
     start_lateness_audit("lateness", visits, lateness.late_visits, run, findings.append).awaitTermination()

@@ -16,7 +16,7 @@ from footfall.settings import DEFAULT_SITE, Site
 from footfall.sources.history_tables import HistoryTable
 from footfall.sources.serving_stores import ServingStore
 from footfall.sources.topics import EARLIEST, Topic
-from footfall.streaming.metrics import start_metric
+from footfall.streaming.metrics import start_windows
 from footfall.streaming.runs import Mode, StreamGroup, StreamRun
 from footfall.workspace import materialize
 
@@ -34,9 +34,6 @@ class Output:
     to_entries: Callable[[DataFrame, Site], DataFrame] | None = None
 
 
-Results = Sequence[tuple[Output, DataFrame]]
-
-
 def page_views(sizes: tuple[int, ...] = (1, 5)) -> Output:
     """Page views and unique visitors per item, in windows of each of ``sizes`` minutes."""
     return Output("page_views", PageViews(sizes), serving.page_view_entries)
@@ -74,8 +71,9 @@ class Targets:
         if output.name not in self.history and (self.store is None or output.to_entries is None):
             raise ValueError(f"{output.name} has no target: give it a history table or, if it is served, a store")
 
-    def write(self, results: Results, write_id: str, site: Site = DEFAULT_SITE) -> None:
-        """Serve the rows of all outputs in one upsert, and append each output's rows to its history."""
+    def write(self, outputs: Sequence[Output], closed: DataFrame, write_id: str, site: Site = DEFAULT_SITE) -> None:
+        """Finish ``closed`` windows for each output, serve all of them in one upsert and extend their histories."""
+        results = [(output, output.metric.finish(closed)) for output in outputs]
         entries = [output.to_entries(rows, site) for output, rows in results if output.to_entries is not None]
         if self.store is not None and entries:
             self.store.upsert(reduce(DataFrame.unionByName, entries), write_id)
@@ -89,31 +87,22 @@ def start_metrics(
 ) -> StreamGroup:
     """Compute metrics from the cleaned topic.
 
-    Decoding messages costs more than counting them, so all counted metrics run as one query, whose checkpoint
+    All counted metrics run as one query, so that they decode each message only once between them. Its checkpoint
     is named after its outputs. Any other metric is a query of its own. To add an output to a running job without
     disturbing that checkpoint, start it by a separate call.
     """
 
-    def start(name: str, metric: WindowMetric, results: Callable[[DataFrame], Results]) -> StreamingQuery:
-        def write(rows: DataFrame, write_id: str) -> None:
-            targets.write(results(rows), write_id, site)
-
-        return start_metric(name, decode_visits(run.subscribe(name, cleaned), site), metric, run, write)
-
-    def start_alone(output: Output) -> StreamingQuery:
-        return start(output.name, output.metric, lambda rows: [(output, rows)])
-
-    def start_together(group: Sequence[Output]) -> StreamingQuery:
-        name, shared = "-".join(sorted(out.name for out in group)), SharedCounts(tuple(out.metric for out in group))
-        return start(name, shared, lambda closed: [(out, out.metric.finish(closed)) for out in group])
+    def start(group: Sequence[Output]) -> StreamingQuery:
+        name = "-".join(sorted(output.name for output in group))
+        metric = group[0].metric if len(group) == 1 else SharedCounts(tuple(output.metric for output in group))
+        visits = decode_visits(run.subscribe(name, cleaned), site)
+        return start_windows(name, visits, metric, run, partial(targets.write, group, site=site))
 
     for output in outputs:
         targets.check(output)
     counted = [output for output in outputs if isinstance(output.metric, CountedMetric)]
-    starters = [partial(start_alone, output) for output in outputs if not isinstance(output.metric, CountedMetric)]
-    if counted:
-        starters.append(partial(start_together, counted))
-    return StreamGroup(*starters)
+    alone = [[output] for output in outputs if not isinstance(output.metric, CountedMetric)]
+    return StreamGroup(*(partial(start, group) for group in [counted, *alone] if group))
 
 
 def start_chain(
@@ -142,4 +131,4 @@ def recompute_metrics(
 ) -> None:
     """Compute counted metrics from a table of visits and merge them into the store, to correct it for late visits."""
     closed = materialize(SharedCounts(tuple(output.metric for output in outputs)).over(visits), "counts")
-    Targets(store).write([(output, output.metric.finish(closed)) for output in outputs], write_id, site)
+    Targets(store).write(outputs, closed, write_id, site)

@@ -18,12 +18,19 @@ def start_metric(name: str, visits: DataFrame, metric: WindowMetric, run: Stream
 
     A batch that was cut short by a stop is handed over again with the same rows and the same write id.
     """
+    return start_windows(name, visits, metric, run, lambda closed, batch: sink(metric.finish(closed), batch))
+
+
+def start_windows(
+    name: str, visits: DataFrame, metric: WindowMetric, run: StreamRun, sink: BatchSink
+) -> StreamingQuery:
+    """As :func:`start_metric`, but ``sink`` gets the condensed rows, cached, to finish them in several ways."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         with cached(metric.condense(batch)) as closed:
             # The state is committed by reading the batch, so read it once and in full whatever the sink does.
             if closed.count():
-                sink(metric.finish(closed), write_id(batch, batch_id))
+                sink(closed, write_id(batch, batch_id))
 
     totals = metric.accumulate(with_watermark(visits, run, metric.minutes))
     return run.start(visits.sparkSession, name, totals.writeStream.foreachBatch(emit))

@@ -13,6 +13,9 @@ from footfall.sources.database import Database
 from tests.odd_dataset import odd_tables, write_dataset
 from tests.support import IP_RANGES, frame
 
+# Most generated code runs once, on a few rows, so compiling it thoroughly would take longer than running it.
+SHORT_RUN_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         session_builder("footfall tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JAVA_OPTIONS)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
