@@ -14,7 +14,8 @@ def top_n_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, n: in
     """The first ``n`` rows of each group, numbered from 1 in ``rank``. ``order`` should break all ties.
 
     Spark applies a constant limit on a row number before the shuffle as well as after it, so a group's task
-    receives at most ``n`` rows from each input partition, however large the group.
+    receives at most ``n`` rows from each input partition, however large the group. That holds for an ``n`` up
+    to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.filter(F.col(rank) <= n)

@@ -6,7 +6,7 @@ where a /16 is crowded, so no request meets more than about 256 ranges. However
 them adds at most one row per /16 and one per range. Ranges must not overlap.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.addresses import ipv4_number, or_unknown, region_field, region_label
@@ -49,7 +49,7 @@ def look_up_ranges(
         F.col("start_ip").alias("_first"),
         F.col("end_ip").alias("_last"),
         *(value.alias(name) for name, value in values.items()),
-    ).withColumn("_network", F.explode(F.sequence(_network(F.col("_first")), _network(F.col("_last")))))
+    ).withColumn("_network", _each_network("_first", "_last"))
     number = F.col("_number")
     own_network = _network(number)
     if crowded:
@@ -62,6 +62,18 @@ def look_up_ranges(
     return look_up(probes, index, holds, "left", index_bytes, broadcast_limit_bytes).select(*requests.columns, *added)
 
 
+def overlapping_ranges(ip_ranges: DataFrame) -> DataFrame:
+    """The ranges that begin inside another one. A request from there would be counted twice."""
+    before = Window.partitionBy("_network").orderBy("start_ip").rowsBetween(Window.unboundedPreceding, -1)
+    listed = ip_ranges.withColumn("_network", _each_network("start_ip", "end_ip"))
+    marked = listed.withColumn("_overlaps", F.col("start_ip") <= F.max("end_ip").over(before))
+    return marked.filter("_overlaps").select(ip_ranges.columns).distinct()
+
+
+def _each_network(first: str, last: str) -> Column:
+    return F.explode(F.sequence(_network(F.col(first)), _network(F.col(last))))
+
+
 def _network(address: Column) -> Column:
     """The number of an address's /16."""
     return F.shiftright(address, 16)

@@ -20,12 +20,18 @@ class RejectedLineError(ValueError):
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """What became of the input: ``read`` is the sum of ``dropped``, ``rejected`` and ``stored``."""
+    """What became of the input: ``read`` is the sum of ``dropped``, ``rejected`` and ``stored``.
+
+    Attributes:
+        garbled: The lines stored as text that will not read back as they were, as a field holds a separator.
+        days: The days of the detail table that were replaced.
+    """
 
     read: int
     dropped: int
     rejected: int
     stored: int
+    garbled: int = 0
     days: list[str] = field(default_factory=list)
 
 
@@ -79,7 +85,9 @@ def format_logs(
     screened = screening.screen_access_lines(lines, site)
     rejects.apply(screened)
     outcomes = Observation()
-    text.write_formatted(screening.accepted(screened.observe(outcomes, *_outcome_counts())), folder)
+    garbled = F.count_if((F.col("outcome") == screening.ACCEPTED) & text.is_garbled()).alias("garbled")
+    observed = screened.drop("line").observe(outcomes, *_outcome_counts(), garbled)
+    text.write_formatted(screening.accepted(observed), folder)
     return LoadCounts(**outcomes.get)
 
 

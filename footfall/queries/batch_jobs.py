@@ -12,6 +12,7 @@ from footfall.queries import inputs
 from footfall.sources.dataset import read_table
 from footfall.sources.day_tables import read_days, read_detail, write_days
 from footfall.sources.report_stores import FolderReportStore
+from footfall.sources.text import read_formatted
 from footfall.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -19,10 +20,12 @@ log = logging.getLogger(__name__)
 
 def format_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first batch stage; gives the time, referer, bytes and address of each line that it stores."""
-    lines = inputs.web_server_lines(spark, data_dir)
-    log.info("%s", loading.format_logs(lines, f"{scratch_folder(spark, 'format')}/formatted"))
-    # The stored text is unquoted, so a field that holds a tab cannot be recovered from it.
-    return screening.accepted(screening.screen_access_lines(lines))
+    lines, folder = inputs.web_server_lines(spark, data_dir), f"{scratch_folder(spark, 'format')}/formatted"
+    counts = loading.format_logs(lines, folder)
+    log.info("%s", counts)
+    if counts.garbled:
+        return screening.accepted(screening.screen_access_lines(lines))
+    return read_formatted(spark, folder)
 
 
 def detail_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ class FolderHistory:
 class DatabaseHistory:
     """A database table of a window metric, with window bounds as local times.
 
-    A metric never gives the same row twice, so a row that is already there must come from a replay.
+    A metric never gives the same row twice, so a row that is already there must come from a replay. Each append
+    looks for those, so give a long table an index on ``window_end``.
     """
 
     def __init__(self, database: Database, table: str, site: Site = DEFAULT_SITE):

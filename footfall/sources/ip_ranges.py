@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions.addresses import ipv4_number
+from footfall.operators.regions import overlapping_ranges
 from footfall.sources.text import read_lines
 
 
 def read_ip_ranges(spark: SparkSession, path: str) -> DataFrame:
-    """Ranges from a Parquet table, or from a ``.txt`` list (see :func:`parse_range_lines`)."""
+    """Ranges from a Parquet table, or from a ``.txt`` list (see :func:`parse_range_lines`). None may overlap."""
     if path.endswith(".txt"):
-        return parse_range_lines(read_lines(spark, path))
-    return spark.read.schema(schemas.IP_RANGES).parquet(path)
+        ranges = parse_range_lines(read_lines(spark, path))
+    else:
+        ranges = spark.read.schema(schemas.IP_RANGES).parquet(path)
+    if (example := overlapping_ranges(ranges).first()) is not None:
+        raise ValueError(f"ranges in {path} overlap, for instance {example}")
+    return ranges
 
 
 def parse_range_lines(lines: DataFrame) -> DataFrame:

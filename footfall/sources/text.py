@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.functions.layouts import TabLine
 from footfall.sources import files
 
@@ -45,3 +46,14 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 def write_formatted(formatted: DataFrame, folder: str) -> None:
     """Write tab-separated lines, without header or quoting, in place of earlier output."""
     write_lines(formatted.select(TabLine.render().alias("line")), folder)
+
+
+def read_formatted(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that :func:`write_formatted` wrote, apart from those for which :func:`is_garbled` holds."""
+    fields = (F.get(F.split("line", "\t"), at).alias(name) for at, name in enumerate(schemas.FORMATTED.names))
+    return read_lines(spark, folder).select(*fields)
+
+
+def is_garbled() -> Column:
+    """Whether a formatted row holds what unquoted text cannot: a tab or a line break."""
+    return ~F.concat("url", "traffic", "ip").rlike(r"^[^\t\r\n]*+\z")

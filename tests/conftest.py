@@ -13,8 +13,12 @@ from footfall.sources.database import Database
 from tests.odd_dataset import odd_tables, write_dataset
 from tests.support import IP_RANGES, frame
 
-# Most generated code runs once, on a few rows, so compiling it thoroughly would take longer than running it.
-SHORT_RUN_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# On a few rows, compiling generated code takes longer than running it: compile lightly, and only once.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         session_builder("footfall tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", SHORT_RUN_JAVA_OPTIONS)
+        .config(map=SMALL_DATA_SETTINGS)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

@@ -45,6 +45,15 @@ def test_formatting_replaces_its_output_and_accounts_for_every_line(spark, tmp_p
     assert text_lines(tmp_path / "bad") == ["cut"]
 
 
+def test_formatted_text_reads_back_unless_a_field_holds_a_separator(spark, tmp_path):
+    assert loading.format_logs(lines_frame(spark, [server_line(url="", ip="")]), str(tmp_path)).garbled == 0
+    assert rows_of(text.read_formatted(spark, str(tmp_path))) == [("2024-03-10 22:00:00", "", "100", "")]
+
+    # The corrupted fields are made up for this test.
+    lines = [server_line(url="a\tb"), server_line(ip="a\rb"), server_line(ip="\t", url="-"), server_line() + "\t"]
+    assert loading.format_logs(lines_frame(spark, lines), str(tmp_path)).garbled == 2
+
+
 def test_failing_on_rejects_leaves_the_earlier_output(spark, tmp_path):
     loading.format_logs(lines_frame(spark, [server_line()]), str(tmp_path), rejects=RejectPolicy(fail=True))
     with pytest.raises(RejectedLineError, match="cut"):

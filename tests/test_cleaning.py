@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall import Site, schemas
 from footfall.operators import cleaning, content, quality, regions, screening
-from footfall.sources.ip_ranges import parse_range_lines
+from footfall.sources.ip_ranges import parse_range_lines, read_ip_ranges
 from tests.odd_dataset import BROKEN_JSON, IPS
 from tests.support import (
     SITE,
@@ -92,6 +92,17 @@ def test_ranges_can_be_read_from_a_text_list(spark):
     assert rows_of(parse_range_lines(lines_frame(spark, lines))) == [(2**24, 2**24 + 255, "Land|0|North|Town|Fibre")]
 
 
+@pytest.mark.parametrize("second", ["1.9.0.0|1.9.0.9", "2.0.0.5|2.0.0.9", "1.0.0.0|2.0.0.5"])
+def test_ranges_that_overlap_are_refused(spark, tmp_path, second):
+    (tmp_path / "ranges.txt").write_text(f"1.0.0.0|2.0.0.5|Wide\n1.5.0.0|1.4.0.0|Backwards\n{second}|Second")
+    with pytest.raises(ValueError, match="overlap"):
+        read_ip_ranges(spark, str(tmp_path / "ranges.txt"))
+
+
+def test_ranges_that_only_touch_do_not_overlap(ip_ranges):
+    assert regions.overlapping_ranges(ip_ranges).isEmpty()
+
+
 def test_the_first_stage_keeps_bad_values_and_drops_only_noise(spark):
     expected = {
         server_line(time="[10/Mar/2024:09:00:00 -0500]"): ("2024-03-10 22:00:00", "accepted"),

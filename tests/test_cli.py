@@ -9,7 +9,18 @@ from footfall.cli import options
 from footfall.queries.catalog import QUERIES
 from footfall.sources.day_tables import read_detail, write_days
 from footfall.sources.topics import FolderTopic
-from tests.support import add_file, bag, detail_row, event, frame, rows_of, server_line
+from tests.support import (
+    START_MS,
+    add_file,
+    bag,
+    detail_row,
+    event,
+    frame,
+    json_message,
+    messages,
+    rows_of,
+    server_line,
+)
 
 PREFIX = "https://learn.test/"
 LINES = [
@@ -112,6 +123,15 @@ def test_the_live_side_from_log_files_to_dashboards(footfall, spark, tmp_path, d
     assert [row[2:] for row in printed_rows(alerts)] == [["1.0.0.1", "2", "200", "3"]]
 
 
+def test_a_topic_can_be_watched_and_audited_for_late_visits(footfall, spark, tmp_path):
+    add_file(tmp_path / "topic", messages([json_message(time=START_MS + 70_000), json_message()]), schemas.MESSAGES)
+    run = "--checkpoints @checkpoints --mode catch-up"
+    footfall(f"print-topic --topic @topic {run}")
+    footfall(f"audit-lateness --cleaned @topic --output @late --disorder-seconds 10 {run}")
+    found = spark.read.parquet(f"{tmp_path}/late")
+    assert rows_of(found.select("offset_no", "late_ms", "lost_windows")) == [(1, 60_000, 1)]
+
+
 def test_the_gate_sorts_arriving_visits(footfall, spark, tmp_path):
     add_file(tmp_path / "visits", [event(0), event(1, cms_type="other")], schemas.VISIT_EVENTS)
     footfall("gate-visits --visits @visits --output @gate --check-type --checkpoints @checkpoints --mode catch-up")

@@ -126,6 +126,22 @@ def test_metrics_that_share_an_aggregation_give_the_rows_that_they_give_alone(sp
         assert bag(metric.finish(closed)) == bag(metric.over(visits)) != bag([])
 
 
+@pytest.mark.parametrize(
+    "metric",
+    [
+        counts.SharedCounts((counts.PageViews(), counts.HotContent(), counts.OnlineVisitors(), counts.ACTIVE_VISITORS)),
+        monitoring.OnlineSpells(minutes=1),
+        monitoring.BurstAlerts(threshold=5),
+    ],
+    ids=lambda metric: type(metric).__name__,
+)
+def test_a_stream_in_several_batches_and_runs_gives_the_rows_of_the_whole_table(spark, feed, metric):
+    events = sorted(scattered_events(), key=lambda visit: visit[-1])
+    for batch in (events[:70], events[70:250], [*events[250:], event(9000)]):
+        history = feed.process(metric, *batch)
+    assert bag(history) == bag(metric.over(frame(spark, events, schemas.VISIT_EVENTS))) != bag([])
+
+
 @pytest.mark.parametrize("ends", [1, 4, 100])
 def test_the_newest_windows_are_whole_although_older_visits_are_skipped(spark, ends):
     visits = frame(spark, scattered_events(), schemas.VISIT_EVENTS)
