@@ -106,9 +106,9 @@ def co_visits(detail: DataFrame, videos_per_day: int = TOP_N, n: int = 5) -> Dat
 
     A visitor views at most ``videos_per_day`` of those videos, so the join grows in step with the visits.
     """
-    top = top_content(detail, "video", n=videos_per_day).select("log_day", "cms_id")
+    top = materialize(top_content(detail, "video", n=videos_per_day).select("log_day", "cms_id"), "top-videos")
     identified = detail.filter(is_identified()).select("log_day", "ip", "cms_type", "cms_id")
-    views = identified.filter(F.col("cms_type") == "video").distinct().join(top, ["log_day", "cms_id"])
+    views = look_up(identified.filter(F.col("cms_type") == "video"), top, ["log_day", "cms_id"]).distinct()
     is_same_video = (F.col("cms_type") == "video") & (F.col("cms_id") == F.col("video_id"))
     shared = (
         identified.filter(is_content())

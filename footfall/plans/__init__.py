@@ -1 +1 @@
-"""Whole jobs: each joins sources, operators and sinks, and can be run again without doubling its output."""
+"""Whole jobs: each joins sources, operators and sinks."""

@@ -69,6 +69,8 @@ def republish_export(
 ) -> int:
     """Backfill the cleaned topic from a CSV export, keyed by address; returns the number of messages sent.
 
+    A topic cannot take messages back, so unlike the other jobs this one doubles its output if it is run twice.
+
     Args:
         send_time_ms: The time of visits whose own is missing or unreadable.
         restamp: Give all visits that time, so that running metric jobs take them as current.

@@ -93,11 +93,13 @@ class RedisServingStore:
 
     Args:
         connect: Makes a client with the interface of the ``redis`` package. It is sent to the executors.
+        connections: The most connections that one write opens at a time.
     """
 
-    def __init__(self, connect: Callable[[], Any], ttl_seconds: int = serving.TTL_SECONDS):
+    def __init__(self, connect: Callable[[], Any], ttl_seconds: int = serving.TTL_SECONDS, connections: int = 32):
         self._connect = connect
         self._ttl_seconds = ttl_seconds
+        self._connections = connections
 
     @classmethod
     def from_url(cls, url: str, ttl_seconds: int = serving.TTL_SECONDS) -> "RedisServingStore":
@@ -109,7 +111,7 @@ class RedisServingStore:
         return cls(partial(redis.Redis.from_url, url), ttl_seconds)
 
     def upsert(self, entries: DataFrame, write_id: str) -> None:
-        entries.foreachPartition(partial(_send_entries, self._connect, self._ttl_seconds))
+        entries.coalesce(self._connections).foreachPartition(partial(_send_entries, self._connect, self._ttl_seconds))
 
 
 def _send_entries(connect: Callable[[], Any], ttl_seconds: int, entries: Iterable[Row]) -> None:

@@ -73,7 +73,9 @@ class KafkaTopic:
             position = {"startingTimestamp": str(starting), "startingOffsetsByTimestampStrategy": LATEST}
         else:
             position = {"startingOffsets": starting}
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **position, **self.options}
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **position}
+        # Otherwise each partition is one task, and the busiest holds up every batch.
+        options |= {"minPartitions": str(self.spark.sparkContext.defaultParallelism), **self.options}
         return {key: value for key, value in options.items() if not (all_at_once and key.lower() == _BATCH_LIMIT)}
 
     def write_options(self) -> dict[str, str]:

@@ -147,7 +147,8 @@ def test_the_live_chain_serves_windows_as_they_close_and_resumes_after_a_stop(sp
 def test_kafka_options_name_the_topic_and_the_starting_position(spark):
     topic = KafkaTopic(spark, "broker:9092", "visits", {"maxOffsetsPerTrigger": "10"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "10"}
-    assert topic.read_options(LATEST) == shared | {"subscribe": "visits", "startingOffsets": "latest"}
+    tasks = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+    assert topic.read_options(LATEST) == shared | tasks | {"subscribe": "visits", "startingOffsets": "latest"}
     assert topic.read_options(START_MS)["startingTimestamp"] == str(START_MS)
     assert "maxOffsetsPerTrigger" not in topic.read_options(LATEST, all_at_once=True)
     assert topic.write_options() == shared | {"topic": "visits"}
