@@ -50,8 +50,7 @@ def moves(detail: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFram
 
 def with_shares(move_counts: DataFrame) -> DataFrame:
     """Add each pair's ``share`` of all moves that leave its source."""
-    leaving = move_counts.groupBy("source").agg(F.sum("moves").alias("_leaving"))
-    return move_counts.join(leaving, "source").withColumn("share", F.col("moves") / F.col("_leaving")).drop("_leaving")
+    return _with_total(move_counts, "moves").withColumn("share", F.col("moves") / F.col("total")).drop("total")
 
 
 def link_weights(detail: DataFrame) -> DataFrame:
@@ -60,8 +59,7 @@ def link_weights(detail: DataFrame) -> DataFrame:
         F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     )
     pairs = moves(detail).select(F.inline(both_ways), "moves").groupBy("source", "target")
-    weights = materialize(pairs.agg(F.sum("moves").alias("weight")), "weights")
-    return weights.join(weights.groupBy("source").agg(F.sum("weight").alias("total")), "source")
+    return _with_total(pairs.agg(F.sum("moves").alias("weight")), "weight")
 
 
 def transitions(detail: DataFrame) -> DataFrame:
@@ -78,8 +76,7 @@ def transitions(detail: DataFrame) -> DataFrame:
 
 def importance(detail: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each item's PageRank ``score`` over the transitions: high where paths lead, however few hits it has."""
-    edges = with_shares(materialize(moves(detail), "moves"))
-    return page_rank(edges, damping, tolerance).select("node.*", "score")
+    return page_rank(with_shares(moves(detail)), damping, tolerance).select("node.*", "score")
 
 
 def tracks(detail: DataFrame, min_moves: int = 2, max_links: int = 10) -> DataFrame:
@@ -120,3 +117,9 @@ def co_visits(detail: DataFrame, videos_per_day: int = TOP_N, n: int = 5) -> Dat
     )
     ranked = top_n_per_group(shared, ["log_day", "video_id"], [F.desc("shared_visitors"), "cms_type", "cms_id"], n)
     return ranked.select("log_day", "video_id", "place", "cms_type", "cms_id", "shared_visitors")
+
+
+def _with_total(pairs: DataFrame, measure: str) -> DataFrame:
+    """Add the ``total`` of a measure over all pairs with the same source, which may be a hub with most of them."""
+    pairs = materialize(pairs, "pairs")
+    return look_up(pairs, pairs.groupBy("source").agg(F.sum(measure).alias("total")), ["source"])

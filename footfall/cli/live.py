@@ -14,6 +14,7 @@ from footfall.operators.cleaning import decode_visits
 from footfall.plans import feeds, live
 from footfall.sources.console import ConsoleHistory, console_sink
 from footfall.sources.day_tables import read_detail
+from footfall.sources.files import arriving_files
 from footfall.sources.history_tables import FolderHistory, HistoryTable
 from footfall.sources.ip_ranges import read_ip_ranges
 from footfall.sources.serving_stores import FolderServingStore
@@ -117,7 +118,7 @@ def recompute_metrics(spark: SparkSession, args: Namespace) -> None:
 )
 def gate_visits(spark: SparkSession, args: Namespace) -> None:
     """Sort decoded visits into those that pass the quality gate and those that fail it, with the reason."""
-    visits, run = spark.readStream.schema(schemas.VISITS).parquet(args.visits), options.stream_run(args)
+    visits, run = arriving_files(spark).schema(schemas.VISITS).parquet(args.visits), options.stream_run(args)
     feeds.start_quality_gate(visits, args.output, run, args.check_type, args.check_id).awaitTermination()
 
 

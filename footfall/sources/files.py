@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _STREAM_LOG = "_spark_metadata"
@@ -55,6 +56,11 @@ def read_parquet_or_empty(spark: SparkSession, folder: str, schema: StructType)
     return spark.read.schema(schema).parquet(folder).select(schema.names)
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that appear in a folder, however old. By default Spark skips those a week behind."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the planner knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)

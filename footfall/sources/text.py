@@ -29,9 +29,9 @@ def watch_log_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
     ends a line; a carriage return stays in it.
     """
     feeds = [
-        spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-            F.lit(log_type).alias("log_type"), F.col("value").alias("line")
-        )
+        files.arriving_files(spark)
+        .text(folder, lineSep="\n", recursiveFileLookup=True)
+        .select(F.lit(log_type).alias("log_type"), F.col("value").alias("line"))
         for log_type, folder in sorted(folders.items())  # a checkpoint knows its sources by position
     ]
     return reduce(DataFrame.unionByName, feeds)

@@ -116,7 +116,7 @@ class FolderTopic:
     path: str
 
     def subscribe(self, checkpoint: str, starting: Position = LATEST, all_at_once: bool = False) -> DataFrame:
-        messages = self.spark.readStream.schema(schemas.MESSAGES).parquet(self.path)
+        messages = files.arriving_files(self.spark).schema(schemas.MESSAGES).parquet(self.path)
         if starting == EARLIEST:
             return messages
         skipped = self._skipped_offsets(f"{checkpoint}/starting_offsets", starting)

@@ -1,4 +1,7 @@
-"""The batch jobs and their stores: what they count, what they replace and what they leave alone."""
+"""The batch jobs and their stores: what they count, what they replace and what they leave alone.
+
+All log lines, the corrupted ones included, are made up.
+"""
 
 from dataclasses import replace
 

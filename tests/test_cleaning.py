@@ -1,4 +1,4 @@
-"""Content labels, the region join, and the cleaning rules of both sides."""
+"""Content labels, the region join, and the cleaning rules of both sides. All corrupted lines are made up."""
 
 import ipaddress
 import json

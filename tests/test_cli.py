@@ -23,6 +23,7 @@ from tests.support import (
 )
 
 PREFIX = "https://learn.test/"
+# A made-up log, whose last line is corrupted on purpose.
 LINES = [
     server_line(url=f"{PREFIX}video/7"),
     server_line(url=f"{PREFIX}video/7?t=1", ip="1.0.0.2"),

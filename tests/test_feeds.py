@@ -1,5 +1,6 @@
 """Topics, and the jobs that feed them and read from them."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -54,6 +55,16 @@ def test_the_collector_publishes_each_line_once_across_restarts(spark, run, tmp_
     assert bag(feed.read().select("log_type", "payload")) == bag(expected)
 
 
+def test_the_collector_takes_an_old_file_that_arrives_late(spark, run, tmp_path):
+    logs, feed = tmp_path / "web", FolderTopic(spark, str(tmp_path / "feed"))
+    logs.mkdir()
+    for name, modified in (("new", START_MS / 1000), ("old", 1)):
+        (logs / name).write_text(name)
+        os.utime(logs / name, (modified, modified))
+        feeds.start_log_collection(spark, {"nginx": str(logs)}, feed, run).awaitTermination()
+    assert bag(feed.read().select("payload")) == bag([("new",), ("old",)])
+
+
 def test_cleaning_survives_bad_messages_and_resumes_where_it_stopped(spark, ip_ranges, run, tmp_path):
     raw, cleaned = FolderTopic(spark, str(tmp_path / "raw")), FolderTopic(spark, str(tmp_path / "cleaned"))
     # The corrupted messages are made up for this test.

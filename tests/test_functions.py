@@ -1,4 +1,4 @@
-"""Column expressions, case by case."""
+"""Column expressions, case by case. All malformed values are made up."""
 
 import itertools
 from datetime import datetime, timezone

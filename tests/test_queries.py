@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall.queries.catalog import QUERIES
+from footfall.sources.dataset import TABLES, read_table
 from tests.odd_dataset import write_dataset
 from tests.support import bag, physical_plan, rows_of, run_sql
 
@@ -73,3 +74,10 @@ def test_query_matches_its_sql_without_slow_operators(results, name, dataset):
         found, expected = bag(result.rows), bag(rows)
         assert result.columns == columns
         assert (list(found - expected)[:5], list(expected - found)[:5]) == ([], [])
+
+
+def test_a_table_may_be_a_folder_of_files_in_any_order(spark, odd_dataset, tmp_path):
+    for table in TABLES:
+        read_table(spark, str(odd_dataset), table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for name in ("read_topic_from_latest", "late_visits", "stream_online_spells"):
+        assert bag(QUERIES[name](spark, str(tmp_path))) == bag(QUERIES[name](spark, str(odd_dataset)))
