@@ -3,9 +3,11 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from footfall.cli import analyses, batch, live, lookups
 from footfall.session import session_builder
+from footfall.streaming.progress import logged_progress
 
 COMMANDS = (*batch.COMMANDS, *live.COMMANDS, *analyses.COMMANDS, *lookups.COMMANDS)
 
@@ -24,4 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    args.run(session_builder(f"footfall {args.command}").getOrCreate(), args)
+    spark = session_builder(f"footfall {args.command}").getOrCreate()
+    is_streaming = "checkpoints" in args
+    with logged_progress(spark) if is_streaming else nullcontext():
+        args.run(spark, args)

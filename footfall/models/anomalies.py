@@ -1,8 +1,9 @@
 """Scoring each live minute against the traffic that items and regions normally draw.
 
 What is learned is a subject's share of the site's requests, not its rate, so the scores hold at any time of
-day and as the site grows. The score is the signed root of the Poisson deviance, scaled by how bursty the
-subject has been: it reads like a number of standard deviations, but stays sound for rarely visited items.
+day and as the site grows. Requests come in clusters, as one visitor on a page makes several, so hits are taken
+to follow a negative binomial distribution that is as bursty as the subject has been. The score is the signed
+root of its deviance: it reads like a number of standard deviations, but stays sound for rarely visited items.
 """
 
 from dataclasses import dataclass
@@ -21,6 +22,9 @@ ITEM, REGION = "item", "region"
 
 _SUBJECT = ["dimension", "subject"]
 
+# Independent requests have a burstiness of 1, which the negative binomial reaches only as a limit.
+_LEAST_BURSTINESS = 1.001
+
 
 @dataclass(frozen=True)
 class NormalTraffic:
@@ -30,11 +34,14 @@ class NormalTraffic:
         subjects: Each item's and region's ``share`` of the requests, and its ``burstiness``: the variance of
             its hits per minute relative to that of independent requests.
         unseen_share: The share assumed for a subject that the history lacks: that of half a request.
+        usual_burstiness: The mean over all subjects. A rare one has had no chance to show its own, so none is
+            taken to be steadier than this.
         major: The subjects so large that their silence is worth scoring, as (dimension, subject).
     """
 
     subjects: DataFrame
     unseen_share: float
+    usual_burstiness: float
     major: tuple[tuple[str, str], ...]
 
     @classmethod
@@ -49,11 +56,12 @@ class NormalTraffic:
         # The squared residuals of all minutes, multiplied out so that only minutes with hits are needed.
         share = F.sum(hits) / (total or 1.0)
         residuals = F.sum(hits * hits) - 2 * share * F.sum(hits * site_hits) + share * share * (site_squares or 0.0)
-        burstiness = F.greatest(residuals / F.sum(hits), F.lit(1.0))
+        burstiness = F.greatest(residuals / F.sum(hits), F.lit(_LEAST_BURSTINESS))
         subjects = look_up(cells, site, ["minute"], lookup_bytes=minutes * ROW_OVERHEAD_BYTES).groupBy(_SUBJECT)
         subjects = materialize(subjects.agg(share.alias("share"), burstiness.alias("burstiness")), "normal-traffic")
         major = subjects.filter(F.col("share") >= major_share).select(_SUBJECT).collect()
-        return cls(subjects, 0.5 / (total or 1.0), tuple(sorted(map(tuple, major))))
+        usual_burstiness = subjects.agg(F.avg("burstiness")).first()[0] or _LEAST_BURSTINESS
+        return cls(subjects, 0.5 / (total or 1.0), usual_burstiness, tuple(sorted(map(tuple, major))))
 
 
 @dataclass(frozen=True)
@@ -77,19 +85,25 @@ class AnomalyScores(WindowMetric):
         silent = site.select("window", F.inline(major.cast("array<struct<dimension: string, subject: string>>")))
         cells = closed.unionByName(silent.withColumn("hits", F.lit(0))).groupBy("window", *_SUBJECT)
 
-        hits, expected = F.col("hits"), F.col("expected_hits")
-        deviance = 2 * (F.when(hits > 0, hits * F.log(hits / expected)).otherwise(0) - (hits - expected))
-        score = F.signum(hits - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)) / F.col("burstiness"))
+        burstiness = F.greatest("burstiness", F.lit(self.normal.usual_burstiness))
+        score = _signed_deviance(F.col("hits"), F.col("expected_hits"), burstiness)
         return (
             look_up(cells.agg(F.sum("hits").alias("hits")), site, ["window"])
             .join(self.normal.subjects, _SUBJECT, "left")
-            .fillna({"share": self.normal.unseen_share, "burstiness": 1.0})
+            .fillna({"share": self.normal.unseen_share})
             .withColumn("expected_hits", F.col("share") * F.col("site_hits"))
             .select(*window_bounds(), *_SUBJECT, "hits", "expected_hits", score.alias("score"))
             .withColumn("is_alert", F.abs("score") >= self.threshold)
         )
 
 
+def _signed_deviance(hits: Column, expected: Column, burstiness: Column) -> Column:
+    size = expected / (burstiness - 1)
+    surprise = F.when(hits > 0, hits * F.log(hits / expected)).otherwise(0)
+    deviance = 2 * (surprise - (hits + size) * F.log1p((hits - expected) / (expected + size)))
+    return F.signum(hits - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
+
+
 def _subject(dimension: str, name: Column) -> Column:
     return F.struct(F.lit(dimension).alias("dimension"), name.alias("subject"))
 

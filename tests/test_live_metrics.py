@@ -11,6 +11,7 @@ from footfall.metrics import counts, lateness, monitoring
 from footfall.sources.history_tables import DatabaseHistory, FolderHistory
 from footfall.streaming.lateness import start_lateness_audit
 from footfall.streaming.metrics import metric_schema, start_metric
+from footfall.streaming.progress import logged_progress
 from footfall.streaming.runs import Mode, StreamGroup, StreamRun
 from tests.support import START_MS, add_file, bag, event, frame, rows_of
 
@@ -58,6 +59,13 @@ def test_a_late_visit_misses_closed_windows_and_joins_open_ones(feed):
     assert by_end(history, "access_count") == [(60, 1), (120, 1), (180, 3), (240, 3), (300, 3), (360, 1), (420, 1)]
 
 
+def test_a_visit_lost_to_a_closed_window_is_logged(spark, feed, caplog):
+    feed.process(counts.ACTIVE_VISITORS, event(10), event(130))
+    with logged_progress(spark):
+        feed.process(counts.ACTIVE_VISITORS, event(20))
+    assert "late visits are missing from 1 counts" in caplog.text
+
+
 def test_more_allowed_disorder_keeps_windows_open_for_longer(feed):
     feed.run = replace(feed.run, disorder_seconds=100)
     feed.process(counts.ACTIVE_VISITORS, event(10, ip="a"), event(130))
