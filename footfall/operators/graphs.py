@@ -24,31 +24,33 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    edges = materialize(edges.select("source", "target", (F.col("share") * damping).alias("weight")), "edges")
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    scores, base = nodes.withColumn("score", F.lit(1.0)), 1 - damping
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    flows = materialize(_numbered_flows(edges, nodes, damping), "flows")
+    scores, base = nodes.select("id", F.lit(1.0).alias("score")), 1 - damping
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = _spread_scores(scores, edges, base)
+            scores = _spread_scores(scores, flows, base)
         scores = cut_lineage(scores)
         implied = F.col("before") - F.col("score") + base
         low, base, high, total = scores.agg(F.min(implied), F.avg(implied), F.max(implied), F.sum("before")).first()
         if total is None or high <= low * (1 + tolerance):
-            return scores.select("node", (F.col("before") / F.lit(total).cast("double")).alias("score"))
+            return nodes.join(scores, "id").select("node", (F.col("before") / (total or 1.0)).alias("score"))
 
 
-def _spread_scores(scores: DataFrame, edges: DataFrame, base: float) -> DataFrame:
-    """One step of the iteration: each node's new ``score`` beside the one ``before``."""
-    sent = scores.select("node", "score").join(edges, F.col("node") == F.col("source"), "left")
-    own = F.struct("node", F.lit(0.0).alias("inflow"), F.col("score").alias("before"))
-    passed = F.struct(
-        F.col("target").alias("node"), (F.col("score") * F.col("weight")).alias("inflow"), F.lit(0.0).alias("before")
-    )
-    return (
-        sent.select(F.inline(F.array(own, passed)))
-        .filter(F.isnotnull("node"))
-        .groupBy("node")
-        .agg((F.sum("inflow") + base).alias("score"), F.max("before").alias("before"))
+def _numbered_flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The edges between node ids, which are cheaper to shuffle, and a loop without ``weight`` on every node."""
+    numbered = edges.join(nodes.toDF("source", "id"), "source").join(nodes.toDF("target", "to_id"), "target")
+    weighted = numbered.select("id", "to_id", (F.col("share") * damping).alias("weight"))
+    return weighted.unionByName(nodes.select("id", F.col("id").alias("to_id")), allowMissingColumns=True)
+
+
+def _spread_scores(scores: DataFrame, flows: DataFrame, base: float) -> DataFrame:
+    """One step of the iteration: each node's new ``score`` beside the one ``before``, which its loop carries."""
+    arrivals = scores.select("id", "score").join(flows, "id", "left").groupBy(F.col("to_id").alias("id"))
+    return arrivals.agg(
+        (F.sum(F.col("score") * F.coalesce("weight", F.lit(0.0))) + base).alias("score"),
+        F.max(F.when(F.isnull("weight"), F.col("score"))).alias("before"),
     )
 
 
