@@ -1,15 +1,16 @@
 """Graph algorithms over edge tables with ``source`` and ``target`` columns of any sortable type.
 
-Both iterate with joins and aggregations, checkpoint to shared storage as they go, and bring nothing but a few
-totals back from the executors.
+Both iterate with joins and aggregations, keep only their latest round on shared storage, and bring nothing but a
+few totals back from the executors. Their joins are salted, so a hub's edges are spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.workspace import cut_lineage, materialize
+from footfall.operators.salting import SALT, SALTS_IN_USE, copy_per_salt, salts_in_use, with_group_totals, with_salt
+from footfall.workspace import Rounds, cached, materialize
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_ROUND = 8
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -24,33 +25,45 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
+    spark = edges.sparkSession
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    flows = materialize(_numbered_flows(edges, nodes, damping), "flows")
-    scores, base = nodes.select("id", F.lit(1.0).alias("score")), 1 - damping
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = _spread_scores(scores, flows, base)
-        scores = cut_lineage(scores)
-        implied = F.col("before") - F.col("score") + base
-        low, base, high, total = scores.agg(F.min(implied), F.avg(implied), F.max(implied), F.sum("before")).first()
-        if total is None or high <= low * (1 + tolerance):
-            return nodes.join(scores, "id").select("node", (F.col("before") / (total or 1.0)).alias("score"))
-
-
-def _numbered_flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The edges between node ids, which are cheaper to shuffle, and a loop without ``weight`` on every node."""
+    flows = materialize(_salted_flows(edges, nodes, damping), "flows")
+    scores = flows.filter(F.isnull("weight")).select("id", SALTS_IN_USE, F.lit(1.0).alias("score"))
+    rounds, base = Rounds(spark, "scores"), 1 - damping
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with cached(flows.repartition(partitions, "id", SALT).sortWithinPartitions("id", SALT)) as flows:
+        flows.count()
+        while True:
+            for _ in range(_STEPS_PER_ROUND):
+                scores = _spread_scores(scores, flows, base)
+            scores = rounds.advance(scores)
+            implied = F.col("before") - F.col("score") + base
+            low, base, high, total = scores.agg(F.min(implied), F.avg(implied), F.max(implied), F.sum("before")).first()
+            if total is None or high <= low * (1 + tolerance):
+                return nodes.join(scores, "id").select("node", (F.col("before") / (total or 1.0)).alias("score"))
+
+
+def _salted_flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The edges between node ids, which are cheaper to shuffle, and a loop without ``weight`` on every node.
+
+    A node's loop carries the salts that its edges use from one step to the next.
+    """
     numbered = edges.join(nodes.toDF("source", "id"), "source").join(nodes.toDF("target", "to_id"), "target")
     weighted = numbered.select("id", "to_id", (F.col("share") * damping).alias("weight"))
-    return weighted.unionByName(nodes.select("id", F.col("id").alias("to_id")), allowMissingColumns=True)
+    loops = nodes.select("id", F.col("id").alias("to_id"))
+    in_use = with_salt(weighted.select("id", "to_id").union(loops), "to_id").groupBy("id").agg(salts_in_use())
+    return with_salt(weighted.unionByName(in_use.withColumn("to_id", F.col("id")), allowMissingColumns=True), "to_id")
 
 
 def _spread_scores(scores: DataFrame, flows: DataFrame, base: float) -> DataFrame:
     """One step of the iteration: each node's new ``score`` beside the one ``before``, which its loop carries."""
-    arrivals = scores.select("id", "score").join(flows, "id", "left").groupBy(F.col("to_id").alias("id"))
+    departures = copy_per_salt(scores.select("id", "score", SALTS_IN_USE))
+    arrivals = departures.join(flows.hint("merge"), ["id", SALT], "left").groupBy(F.col("to_id").alias("id"))
     return arrivals.agg(
         (F.sum(F.col("score") * F.coalesce("weight", F.lit(0.0))) + base).alias("score"),
         F.max(F.when(F.isnull("weight"), F.col("score"))).alias("before"),
+        F.max(SALTS_IN_USE).alias(SALTS_IN_USE),
     )
 
 
@@ -61,30 +74,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The number of edges never grows, and even a long chain collapses in a
     logarithmic number of passes. Edges always point from the larger node down to the smaller.
     """
+    rounds = Rounds(edges.sparkSession, "components")
     links = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    links = cut_lineage(links.filter(F.col("high") != F.col("low")).distinct())
+    links = rounds.advance(links.filter(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(links):
-        links = cut_lineage(_small_star(cut_lineage(_large_star(links))))
+        links = rounds.advance(_small_star(_large_star(links)))
     centres = links.select(F.col("low").alias("high"), "low").distinct()
     return links.unionByName(centres).toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's own lowest neighbour."""
-    lowest = links.groupBy(F.col("high").alias("middle")).agg(F.min("low").alias("lowest"))
-    moved = links.join(lowest, F.col("low") == F.col("middle"), "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
+    ends = links.toDF("node", "neighbour").union(links.select("low", "high"))
+    ends = with_group_totals(ends, ["node"], F.min("neighbour").alias("lowest"), spread_by="neighbour")
+    upward = ends.filter(F.col("neighbour") > F.col("node"))
+    return upward.select(F.col("neighbour").alias("high"), F.least("node", "lowest").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node, and its other lower neighbours, to the lowest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
+    links = with_group_totals(links, ["high"], F.min("low").alias("lowest"), spread_by="low")
     upper = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(lowest, "high").select(upper.alias("high"), F.col("lowest").alias("low")).distinct()
+    return links.select(upper.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node with an edge down has no other edge, which makes each component one star."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
     degrees = ends.groupBy("node").agg(F.max("points_down").alias("points_down"), F.count("*").alias("edges"))
-    return degrees.filter((F.col("points_down") == 1) & (F.col("edges") > 1)).isEmpty()
+    return degrees.filter((F.col("points_down") == 1) & (F.col("edges") > 1)).count() == 0

@@ -49,6 +49,22 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this application made, if it is there."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def read_parquet_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The columns of ``schema`` from a Parquet table; no rows if nothing has been written there yet."""
     if not exists(spark, folder):

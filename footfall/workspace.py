@@ -1,15 +1,25 @@
 """Working space on storage that every executor can reach and that outlives any one of them."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,10 +53,48 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder, so an iteration never replays the ones before it."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+class Rounds:
+    """The state of an iteration, on shared storage, so that a lost executor never replays earlier rounds."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+        self._round = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the new state and read them back. The state before can no longer be read."""
+        self._round += 1
+        path = f"{self._folder}/round-{self._round}"
+        rows.write.parquet(path)
+        files.remove_own_folder(self._spark, f"{self._folder}/round-{self._round - 1}")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have executors free the shuffle files of each query in the block when it ends, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package even if it is only a checkout on the submitting machine."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        if context in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+        files.write_new_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context)
 
 
 @contextmanager
