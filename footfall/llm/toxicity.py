@@ -10,7 +10,6 @@ These are trained against each other: each holds what its own class has and the
 
 import math
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.suffix_sort import WORD_BYTES, words_of
 from footfall.llm.texts import boxed, whole_text, with_fields
 from footfall.workspace import materialize, ship_package
 
@@ -29,10 +29,13 @@ MATCH_BYTES = 6
 _ASCII_PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 # Zstandard stores a block as it is unless it gains several bytes. This run gains them, so every match shows.
 _RUN_UP = b"\0" * 24
+# It looks for no matches in the last bytes of a window or a dictionary.
 _RUN_OUT = bytes(range(1, 9))
+_FILLER = b"\n" * 16
 
 _MIN_ENRICHMENT = 6
-_MIN_DOCUMENTS = 2
+_MIN_ORDINARY_EVIDENCE = 2
+_PRIOR_WEIGHTS = np.array([-3.0, 1.0, 1.0])
 _FOLDS = 3
 _MAX_MARGIN = 6
 
@@ -68,7 +71,7 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    window_words: int = 4,
+    window_words: int = 6,
     max_documents: int = 4000,
     max_bytes: int = 12 << 20,
     dictionary_bytes: int = 64 << 10,
@@ -77,22 +80,23 @@ def train_toxicity_model(
 
     The model is fitted on a sample of at most ``max_documents`` and ``max_bytes`` of each class, chosen by a hash
     of the id. Null ids and labels are ignored, an id with both labels is toxic, and copies of a text count once.
-    Without examples of both classes, every score is the smoothed share of toxic ones: below 0.5 if there is none.
+    Without examples of both classes all texts get one score, which is below 0.5 unless there are toxic examples.
+
+    Args:
+        window_words: Keep windows under about 50 bytes. Longer ones get entropy coding, which blurs a single match.
     """
     examples = _without_copies(_sample(docs, labels, max_documents, max_bytes))
+    trainer, folds = _DictionaryTrainer(examples, dictionary_bytes), np.arange(len(examples)) % _FOLDS
     is_toxic = np.array([toxic for _, toxic in examples], float)
     # Thresholds are calibrated on savings from dictionaries that have not seen the document.
-    unseen = [
-        train_dictionaries([example for i, example in enumerate(examples) if i % _FOLDS != fold], dictionary_bytes)
-        for fold in range(_FOLDS)
-    ]
+    unseen = [trainer.train(folds != fold) for fold in range(_FOLDS)]
     savings = [unseen[i % _FOLDS].savings(words, window_words) for i, (words, _) in enumerate(examples)]
     fits = []
     for margin in range(1, _MAX_MARGIN + 1):
         evidence = [_evidence(int((saved >= margin).sum()), len(saved)) for saved in savings]
         fits.append((*_fit_logistic(np.reshape(evidence, (-1, len(_evidence(0, 0)))), is_toxic), margin))
     _, weights, margin = min(fits)
-    return ToxicityModel(train_dictionaries(examples, dictionary_bytes), window_words, margin, weights)
+    return ToxicityModel(trainer.train(folds >= 0), window_words, margin, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -116,61 +120,67 @@ def words_in(text: str) -> list[bytes]:
     return text.lower().encode().translate(_ASCII_PUNCTUATION_TO_SPACE).split()
 
 
-def train_dictionaries(examples: Sequence[tuple[list[bytes], bool]], max_bytes: int) -> Dictionaries:
-    """Dictionaries from the words and labels of documents. The most useful strings come last, where they cost least.
-
-    The toxic one covers the toxic documents with the strings that set them apart. The ordinary one holds the
-    ordinary words in which those strings occur too, so that such a word compresses better on the ordinary side.
-    """
-    toxic = Counter(word for words, is_toxic in examples if is_toxic for word in set(words))
-    ordinary = Counter(word for words, is_toxic in examples if not is_toxic for word in set(words))
-    if not toxic or not ordinary:
-        return Dictionaries(b"", b"")
-    chance = toxic.total() / (toxic.total() + ordinary.total())
-    strings = _telling_strings([set(words) for words, is_toxic in examples if is_toxic], toxic, ordinary, chance)
-    chosen = set(strings)
-    innocent = [word for word in ordinary if ordinary[word] > toxic[word] and not chosen.isdisjoint(_strings(word))]
-    innocent.sort(key=lambda word: (ordinary[word], word))
-    return Dictionaries(
-        toxic=b"\n".join(reversed(strings))[-max_bytes:],
-        ordinary=b"\n".join(b" %s " % word for word in innocent)[-max_bytes:],
-    )
-
-
-def _telling_strings(documents: list[set[bytes]], toxic: Counter, ordinary: Counter, chance: float) -> list[bytes]:
-    """A greedy cover, purest first: strings far more common in toxic words that no earlier string has covered."""
-    holders = defaultdict(list)
-    for word in toxic:
-        for string in _strings(word):
-            holders[string].append(word)
-    against = Counter()
-    for word, times in ordinary.items():
-        for string in _strings(word):
-            against[string] += times
-
-    def is_telling(string: bytes, words: Iterable[bytes]) -> bool:
-        hits, misses = sum(map(toxic.__getitem__, words)), against[string]
-        if hits * (1 - chance) <= _MIN_ENRICHMENT * misses * chance:
-            return False
-        # The likelihood ratio against pure chance must outweigh the number of strings that were tried.
-        share = hits / (hits + misses)
-        ratio = hits * math.log(share / chance) + misses * math.log((1 - share) / (1 - chance) or 1)
-        return ratio > math.log(len(holders))
-
-    candidates = [string for string, words in holders.items() if is_telling(string, words)]
-    candidates.sort(key=lambda string: (-sum(map(toxic.__getitem__, holders[string])) / (against[string] + 1), string))
-    chosen, covered = [], set()
-    for string in candidates:
-        fresh = set(holders[string]) - covered
-        if is_telling(string, fresh) and sum(not fresh.isdisjoint(words) for words in documents) >= _MIN_DOCUMENTS:
-            chosen.append(string)
-            covered |= fresh
-    return chosen
-
-
-def _strings(word: bytes) -> set[bytes]:
-    spaced = b" %s " % word
-    return {spaced[start : start + MATCH_BYTES] for start in range(len(spaced) - MATCH_BYTES + 1)}
+class _DictionaryTrainer:
+    """Knows which labelled documents have which words, and which words have which strings of a match's length."""
+
+    def __init__(self, examples: Sequence[tuple[list[bytes], bool]], max_bytes: int) -> None:
+        numbers: dict[bytes, int] = {}
+        numbered = ([numbers.setdefault(word, len(numbers)) for word in dict.fromkeys(words)] for words, _ in examples)
+        self._documents = [np.array(words, np.int64) for words in numbered]
+        self._is_toxic = np.array([toxic for _, toxic in examples], bool)
+        self._n_words, self._max_strings = len(numbers), max_bytes // (MATCH_BYTES + 1)
+
+        spaced = [b" %s " % word for word in numbers]
+        owners = np.repeat(np.arange(len(spaced)), [len(word) for word in spaced])
+        starts = np.flatnonzero(owners[: 1 - MATCH_BYTES] == owners[MATCH_BYTES - 1 :])
+        strings = words_of(np.frombuffer(b"".join(spaced) + bytes(WORD_BYTES), np.uint8))[starts]
+        self._strings, self._string_at = np.unique(strings % np.uint64(256**MATCH_BYTES), return_inverse=True)
+        self._word_at = owners[starts]
+
+    def train(self, included: np.ndarray) -> Dictionaries:
+        """Two dictionaries of like size, each from the ``included`` documents of its class against the other's."""
+        toxic, ordinary = (
+            [self._documents[i] for i in np.flatnonzero(included & (self._is_toxic == label))] for label in (True, False)
+        )
+        if not any(map(len, toxic)) or not any(map(len, ordinary)):
+            return Dictionaries(b"", b"")
+        # A toxic string accuses, so its evidence must outweigh the number of strings that were tried.
+        accusing = self._cover(toxic, ordinary, math.log1p(len(self._strings)), self._max_strings)
+        excusing = self._cover(ordinary, toxic, _MIN_ORDINARY_EVIDENCE, len(accusing))
+        # Matches near a dictionary's end cost least.
+        return Dictionaries(b"\n".join(reversed(accusing)), b"\n".join(reversed(excusing)))
+
+    def _cover(self, documents: list[np.ndarray], others: list[np.ndarray], evidence: float, most: int) -> list[bytes]:
+        """Greedily, purest first: strings far more common in those words of ``documents`` that are not yet covered."""
+        words, other_words = np.concatenate(documents), np.concatenate(others)
+        owners = np.repeat(np.arange(len(documents)), [len(document) for document in documents])
+        uncovered, chance = np.bincount(words, minlength=self._n_words), len(words) / (len(words) + len(other_words))
+        hits = np.bincount(self._string_at, uncovered[self._word_at])
+        misses = np.bincount(self._string_at, np.bincount(other_words, minlength=self._n_words)[self._word_at])
+        first_owner, last_owner = np.full(self._n_words, len(documents)), np.full(self._n_words, -1)
+        np.minimum.at(first_owner, words, owners)
+        np.maximum.at(last_owner, words, owners)
+
+        telling = _is_telling(hits, misses, chance, evidence)
+        candidates, places = np.flatnonzero(telling), np.flatnonzero(telling[self._string_at])
+        chosen = []
+        for string in candidates[np.argsort(-hits[candidates] / (misses[candidates] + 1), kind="stable")]:
+            if len(chosen) == most:
+                break
+            holders = self._word_at[places[self._string_at[places] == string]]
+            fresh = holders[uncovered[holders] > 0]
+            in_several_documents = len(fresh) and first_owner[fresh].min() < last_owner[fresh].max()
+            if in_several_documents and _is_telling(uncovered[fresh].sum(), misses[string], chance, evidence):
+                chosen.append(self._strings[string].tobytes()[:MATCH_BYTES])
+                uncovered[fresh] = 0
+        return chosen
+
+
+def _is_telling(hits: np.ndarray, misses: np.ndarray, chance: float, evidence: float) -> np.ndarray:
+    """Whether strings fall in their class far more often than by ``chance``, with that log-likelihood ratio."""
+    share = np.clip(hits / np.maximum(hits + misses, 1), 1e-9, 1 - 1e-9)
+    ratio = hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance))
+    return (hits * (1 - chance) > _MIN_ENRICHMENT * misses * chance) & (ratio > evidence)
 
 
 def _compressed_lengths(windows: list[bytes], dictionary: bytes) -> np.ndarray:
@@ -184,13 +194,11 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 @lru_cache(maxsize=2 * _FOLDS)
 def _prepared(dictionary: bytes) -> tuple[zstandard.ZstdCompressionDict, zstandard.ZstdCompressionParameters]:
-    """With a target length, the fast strategy leaves literals uncoded, so lengths differ only through matches."""
+    """Unlike the faster strategies, the greedy one finds every string that a dictionary holds."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, min_match=MATCH_BYTES, target_length=1, window_log=17, hash_log=16
-    )
-    prepared = zstandard.ZstdCompressionDict(
-        b"\n" * (1 << 15) + dictionary + b"\n" * 16, dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        strategy=zstandard.STRATEGY_GREEDY, min_match=MATCH_BYTES, search_log=4, window_log=17, hash_log=16, chain_log=16
     )
+    prepared = zstandard.ZstdCompressionDict(_FILLER + dictionary + _FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=parameters)
     return prepared, parameters
 
@@ -204,13 +212,14 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, tuple[float, ...]]:
-    """The loss and weights of a ridge logistic regression. It is given an empty ordinary document as a prior."""
-    evidence, is_toxic = np.vstack([evidence, _evidence(0, 0)]), np.append(is_toxic, 0)
-    weights, ridge = np.zeros(evidence.shape[1]), 0.1
-    for _ in range(25):
-        scores = _logistic(evidence @ weights)
-        curvature = (evidence.T * scores * (1 - scores)) @ evidence + ridge * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, evidence.T @ (scores - is_toxic) + ridge * weights)
+    """The loss and weights of a logistic regression that is drawn to a prior. Toxic windows never lower a score."""
+    weights, ridge = _PRIOR_WEIGHTS.copy(), 0.1
+    # Steps by a bound on the curvature cannot overshoot, even if the classes are perfectly separated.
+    inverse = np.linalg.inv(evidence.T @ evidence / 4 + ridge * np.eye(len(weights)))
+    for _ in range(1000):
+        errors = _logistic(evidence @ weights) - is_toxic
+        weights -= inverse @ (evidence.T @ errors + ridge * (weights - _PRIOR_WEIGHTS))
+    weights[1:] = np.maximum(weights[1:], 0)
     return float(np.logaddexp(0, (1 - 2 * is_toxic) * (evidence @ weights)).sum()), tuple(weights.tolist())
 
 
