@@ -38,6 +38,8 @@ _WORD_STEPS = [
 # The blocks of emoji, and the first code point from which letters and digits are still being added often.
 _EMOJI = "\U0001f300-\U0001faff"
 _FIRST_ASTRAL = 0x10000
+_LONGEST_SPACE = 100_000
+_OVERLONG_SPACE = re.compile(rf"(?<!\s)\s{{{_LONGEST_SPACE}}}")
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
@@ -96,7 +98,7 @@ class Encoder:
             self._fast = _word_encoder(ranks) if self._drops_spaces else _merger(_BYTE_LEVEL_PIECES, ranks)
 
     def encode(self, text: str) -> list[int]:
-        if self._fast and not any(map(text.__contains__, self._specials)) and _is_settled(text):
+        if self._fast and not any(map(text.__contains__, self._specials)) and _is_ordinary(text):
             return self._fast(text)
         return self._library.encode(text, add_special_tokens=False).ids
 
@@ -191,8 +193,10 @@ def _word_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
     return encode
 
 
-def _is_settled(text: str) -> bool:
-    """Whether all characters are so old that libraries with different Unicode versions treat them alike."""
+def _is_ordinary(text: str) -> bool:
+    """Whether a text has neither white space enough to overflow a regex stack nor characters too recent for some."""
+    if len(text) > _LONGEST_SPACE and _OVERLONG_SPACE.search(text):
+        return False
     return text.isascii() or not _recent_characters().search(text)
 
 
