@@ -194,10 +194,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 @lru_cache(maxsize=2 * _FOLDS)
 def _prepared(dictionary: bytes) -> tuple[zstandard.ZstdCompressionDict, zstandard.ZstdCompressionParameters]:
-    """Unlike the faster strategies, the greedy one finds every string that a dictionary holds."""
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=MATCH_BYTES, search_log=4, window_log=17, hash_log=16, chain_log=16
-    )
+    """At this window size the greedy strategy follows hash chains, which miss no string of a dictionary."""
+    tables = {"window_log": 14, "hash_log": 16, "chain_log": 16, "search_log": 6}
+    parameters = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_GREEDY, min_match=MATCH_BYTES, **tables)
     prepared = zstandard.ZstdCompressionDict(_FILLER + dictionary + _FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=parameters)
     return prepared, parameters
