@@ -121,16 +121,14 @@ class Encoder:
 
 
 class _WordMemory(dict):
-    """Encoded words. It holds only short ones, and starts afresh when it is full."""
+    """Encoded words. It keeps the first short ones that it sees, and nearly all frequent words are among those."""
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
         self._encode = encode
 
     def __missing__(self, word: str) -> bytes:
         ids = self._encode(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
 
