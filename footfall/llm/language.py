@@ -53,7 +53,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     A language is learned if any of its texts has a letter. An empty table gives a model without languages.
     """
     ship_package(docs.sparkSession)
-    labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna()
+    labelled = docs.filter(F.isnotnull("lang")).select(F.col("lang").cast("string"), whole_text().alias("text"))
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} different values of lang")
     counts = labelled.mapInArrow(_count_grams, "lang string, gram int, times long")
