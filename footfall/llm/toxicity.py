@@ -47,8 +47,9 @@ class Dictionaries:
 
     def savings(self, words: Sequence[bytes], window_words: int) -> np.ndarray:
         """For each window, by how many bytes the toxic dictionary compresses it better than the ordinary one."""
-        starts = range(0, len(words), window_words)
-        windows = [b" ".join([_RUN_UP, *words[start : start + window_words], _RUN_OUT]) for start in starts]
+        # A word that came twice in a window would match itself rather than a dictionary.
+        groups = (dict.fromkeys(words[start : start + window_words]) for start in range(0, len(words), window_words))
+        windows = [b" ".join([_RUN_UP, *group, _RUN_OUT]) for group in groups]
         return _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic)
 
 
@@ -95,7 +96,9 @@ def train_toxicity_model(
     for margin in range(1, _MAX_MARGIN + 1):
         evidence = [_evidence(int((saved >= margin).sum()), len(saved)) for saved in savings]
         fits.append((*_fit_logistic(np.reshape(evidence, (-1, len(_evidence(0, 0)))), is_toxic), margin))
-    _, weights, margin = min(fits)
+    # Of the margins that do about equally well, the middle one is furthest from both noise and misses.
+    good = [fit for fit in fits if fit[0] <= min(fits)[0] + 1]
+    _, weights, margin = good[len(good) // 2]
     return ToxicityModel(trainer.train(folds >= 0), window_words, margin, weights)
 
 
