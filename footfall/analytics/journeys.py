@@ -106,11 +106,10 @@ def co_visits(detail: DataFrame, videos_per_day: int = TOP_N, n: int = 5) -> Dat
     top = materialize(top_content(detail, "video", n=videos_per_day).select("log_day", "cms_id"), "top-videos")
     identified = detail.filter(is_identified()).select("log_day", "ip", "cms_type", "cms_id")
     views = look_up(identified.filter(F.col("cms_type") == "video"), top, ["log_day", "cms_id"]).distinct()
+    views = materialize(views.select("log_day", "ip", F.col("cms_id").alias("video_id")), "viewers")
     is_same_video = (F.col("cms_type") == "video") & (F.col("cms_id") == F.col("video_id"))
     shared = (
-        identified.filter(is_content())
-        .distinct()
-        .join(views.select("log_day", "ip", F.col("cms_id").alias("video_id")), ["log_day", "ip"])
+        look_up(identified.filter(is_content()).distinct(), views, ["log_day", "ip"])
         .filter(~is_same_video)
         .groupBy("log_day", "video_id", "cms_type", "cms_id")
         .agg(F.count("*").alias("shared_visitors"))

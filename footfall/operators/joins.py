@@ -10,35 +10,56 @@ BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 # What a row of a few numbers takes in a hash table.
 ROW_OVERHEAD_BYTES = 64
 
-_SALTS = 32
+# A key is hot if it has at least this many rows and one in this many of all rows, so no more than that many are.
+_HOT = 1000
+_SALTS = 64
 
 
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,
-    on: Sequence[str] | Column,
+    on: Sequence[str],
     how: str = "inner",
     lookup_bytes: int | None = None,
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    where: Column | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that never gathers all ``rows`` of one key in one task.
+    """An inner, left, semi or anti join that does not gather all ``rows`` of a hot key in one task.
 
-    A lookup within the limit is broadcast, and ``rows`` are not shuffled at all. Beyond it both sides are
-    shuffled, with the lookup copied so that every key is spread over several tasks.
+    A lookup within the limit is broadcast, and ``rows`` are not shuffled at all. Beyond it both sides are sorted
+    and merged, which can spill to disk. Only the hot keys' part of the lookup is then copied, to spread their rows
+    over several tasks. A stream's hot keys cannot be known ahead; there the size of a batch bounds them.
 
     Args:
+        on: The key columns, which have the same names and types on both sides.
         lookup_bytes: An upper bound on the lookup's size. Without one, a job is run to measure it.
+        where: A further condition, on columns other than the keys.
     """
     if (measured_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= limit_bytes:
-        return rows.join(F.broadcast(lookup), on if isinstance(on, Column) else list(on), how)
+        return _join(rows, F.broadcast(lookup), on, how, where)
+    salts = F.when(F.xxhash64(*on).isin([] if rows.isStreaming else _hot_hashes(rows, on)), _SALTS).otherwise(1)
     # Unlike a random salt, the partition's number is the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))).hint("shuffle_hash")
-    on = on & (salted["_salt"] == copies["_salt"]) if isinstance(on, Column) else [*on, "_salt"]
-    return salted.join(copies, on, how).drop("_salt")
+    salted = rows.withColumn("_copy", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(salted, copies.hint("merge"), [*on, "_copy"], how, where).drop("_copy")
 
 
 def measured_bytes(table: DataFrame) -> int:
     """About how much memory ``table`` would take as a hash table."""
     row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + ROW_OVERHEAD_BYTES
     return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(_HOT + 1).collect())
+    least = max(_HOT, largest.pop(None, 0) / _HOT)
+    return [key for key, count in largest.items() if count >= least]
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
+    if where is None:
+        return rows.join(lookup, list(keys), how)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    equal = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), [*equal, where], how).drop(*renamed.values())

@@ -57,9 +57,10 @@ def look_up_ranges(
         own_network = F.when(own_network.isin(crowded), _subnet(number)).otherwise(own_network)
 
     probes = requests.drop(*values).withColumn("_number", ipv4_number(F.col("ip")))
-    holds = (own_network == F.col("_network")) & number.between(F.col("_first"), F.col("_last"))
-    added = [name for name in values if name not in requests.columns]
-    return look_up(probes, index, holds, "left", index_bytes, broadcast_limit_bytes).select(*requests.columns, *added)
+    holds = number.between(F.col("_first"), F.col("_last"))
+    probes = probes.withColumn("_network", own_network)
+    located = look_up(probes, index, ["_network"], "left", index_bytes, broadcast_limit_bytes, where=holds)
+    return located.select(*requests.columns, *(name for name in values if name not in requests.columns))
 
 
 def overlapping_ranges(ip_ranges: DataFrame) -> DataFrame:

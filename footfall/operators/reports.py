@@ -15,7 +15,9 @@ from footfall.functions.addresses import or_unknown
 from footfall.functions.measures import total_traffic
 from footfall.functions.times import parse_day
 from footfall.operators.columns import compute_once
+from footfall.operators.joins import look_up
 from footfall.operators.ranking import top_n_per_group
+from footfall.workspace import materialize
 
 TOP_N = 10
 TOP_N_PER_REGION = 3
@@ -23,6 +25,14 @@ TOP_N_PER_REGION = 3
 RANKED_TYPES = ("video", "article", "code")
 REPORT_NAMES = ("video", "video_city", "video_traffic", "article", "code", "ip")
 
+# What identifies a row of each report, beside its day.
+REPORT_KEYS = {name: ("cms_id",) for name in REPORT_NAMES} | {"video_city": ("cms_id", "city"), "ip": ("ip",)}
+
+
+def is_in_key(column: str) -> Column:
+    """Whether ``column`` is part of the key of a stacked row's report."""
+    return F.col("report").isin(*(name for name, key in REPORT_KEYS.items() if column in key))
+
 
 def report_scope(detail: DataFrame, day: str | None = None, cms_types: Sequence[str] | None = None) -> DataFrame:
     """The requests that reports count: those with an item id, optionally of one day and some types."""
@@ -91,16 +101,16 @@ def video_rank_changes(detail: DataFrame, n: int = TOP_N) -> DataFrame:
     full ranking is ever sorted in one task.
     """
     counts = content_counts(detail, cms_types=["video"])
-    counts = compute_once(counts, date=parse_day(F.col("log_day"))).filter(F.isnotnull("date"))
+    counts = materialize(compute_once(counts, date=parse_day(F.col("log_day"))).filter(F.isnotnull("date")), "videos")
     earlier = counts.select(F.date_add("date", 1).alias("date"), "cms_id", F.col("times").alias("prev_times"))
     top = top_n_per_group(counts, ["date"], [F.desc("times"), "cms_id"], n, "times_rank")
     rivals = earlier.select("date", F.col("cms_id").alias("rival_id"), F.col("prev_times").alias("rival_times"))
     not_behind = (F.col("rival_times") > F.col("prev_times")) | (
         (F.col("rival_times") == F.col("prev_times")) & (F.col("rival_id") <= F.col("cms_id"))
     )
+    returning = materialize(top.join(earlier, ["date", "cms_id"]).select("date", "cms_id", "prev_times"), "top-videos")
     before = (
-        top.join(earlier, ["date", "cms_id"])
-        .join(rivals, "date")
+        look_up(rivals, returning, ["date"])
         .groupBy("date", "cms_id", "prev_times")
         .agg(F.count_if(not_behind).cast("int").alias("prev_rank"))
     )
