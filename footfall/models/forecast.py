@@ -23,7 +23,7 @@ class Forecast:
     Attributes:
         hours: ``cms_type``, ``hour_start``, ``actual_pv`` (0 where nothing is known yet) and ``forecast_pv``.
         error: The forecast's mean absolute error against ``actual_pv``.
-        flat_error: That of predicting each type's mean hourly views throughout.
+        flat_error: That of predicting each type's mean hourly views of the last weeks throughout.
     """
 
     hours: DataFrame
@@ -31,17 +31,21 @@ class Forecast:
     flat_error: float
 
 
-def forecast_hourly_views(detail: DataFrame, cutoff: datetime, hours: int = 168, history_days: int = 21) -> Forecast:
-    """Forecast the ``hours`` from the local, whole hour ``cutoff`` out of the ``history_days`` before it.
+def forecast_hourly_views(detail: DataFrame, cutoff: datetime, hours: int = 168, flat_days: int = 21) -> Forecast:
+    """Forecast the ``hours`` from the local, whole hour ``cutoff`` out of all whole days before it.
 
     An hour's forecast is the type's usual total for that kind of day, working day or weekend, times the hour's
     usual share of the whole site's day. Both are medians, so floods and outages in the history do not show in
     it. After one aggregation of the requests, all work is on one row per type and hour.
+
+    Args:
+        flat_days: The days whose mean is the yardstick. They do not limit what is learned.
     """
     if (cutoff - _EPOCH) % _HOUR:
         raise ValueError("the cutoff must be a whole hour")
     midnight = cutoff.replace(hour=0)
-    grid = _hourly_grid(detail, midnight - timedelta(days=history_days), cutoff + hours * _HOUR)
+    flat_from = midnight - timedelta(days=flat_days)
+    grid = _hourly_grid(detail, flat_from, cutoff + hours * _HOUR)
     known = F.when(F.col("hour") < _hour_number(midnight), F.col("actual_pv"))
 
     def total(*keys: str) -> Column:
@@ -60,7 +64,7 @@ def forecast_hourly_views(detail: DataFrame, cutoff: datetime, hours: int = 168,
     usual_total = F.coalesce(median("type_total", "cms_type", "is_weekend"), median("type_total", "cms_type"))
     predicted = days.withColumns(
         {
-            "flat_pv": F.avg(known).over(Window.partitionBy("cms_type")),
+            "flat_pv": F.avg(F.when(F.col("hour") >= _hour_number(flat_from), known)).over(Window.partitionBy("cms_type")),
             "forecast_pv": F.coalesce(usual_total * median("hour_share", "hour_of_day"), F.lit(0.0)),
         }
     )
@@ -70,17 +74,19 @@ def forecast_hourly_views(detail: DataFrame, cutoff: datetime, hours: int = 168,
 
 
 def _hourly_grid(detail: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """``actual_pv`` and calendar columns for every content type and every hour from ``start`` up to ``end``."""
-    in_period = (F.col("log_time") >= str(start)) & (F.col("log_time") < str(end))
+    """``actual_pv`` and calendar columns for every type and hour up to ``end``: from ``start``, and on days before."""
     views = (
-        timed(detail.filter(in_period & F.col("cms_type").isin(*CONTENT_TYPES)))
+        timed(detail.filter((F.col("log_time") < str(end)) & F.col("cms_type").isin(*CONTENT_TYPES)))
         .groupBy(F.floor(F.col("seconds") / 3600).alias("hour"), "cms_type")
         .agg(F.count("*").alias("actual_pv"))
     )
-    every_hour = detail.sparkSession.range(_hour_number(start), _hour_number(end), numPartitions=1)
+    views, midnight = materialize(views, "hours"), F.col("hour") - F.col("hour") % 24
+    days_with_views = views.select(F.explode(F.sequence(midnight, midnight + 23)).alias("hour"))
+    recent = detail.sparkSession.range(_hour_number(start), _hour_number(end), numPartitions=1)
+    every_hour = days_with_views.filter(F.col("hour") < _hour_number(start)).distinct().union(recent)
     begins = from_local_seconds(F.col("hour") * 3600)
     return (
-        every_hour.select(F.col("id").alias("hour"), F.explode(F.lit(list(CONTENT_TYPES))).alias("cms_type"))
+        every_hour.withColumn("cms_type", F.explode(F.lit(list(CONTENT_TYPES))))
         .join(views, ["hour", "cms_type"], "left")
         .fillna({"actual_pv": 0})
         .withColumns(

@@ -3,9 +3,13 @@
 An item's score for a visitor is the share of all visitors who used it, plus its affinity to each item that the
 visitor has used. Affinities come from neighbouring requests rather than from all pairs of a visitor's items,
 so the work grows in step with the requests.
+
+A hub is linked to most items and used by most visitors, so following all its links for all of them would pair nearly
+everything. Each item therefore proposes candidates by its strongest links only. A visitor's best candidates are then
+scored by all links, the weak ones included.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +22,8 @@ from footfall.workspace import materialize
 
 # Imagined moves added to each item's total, so that one chance move does not make a strong affinity.
 _PRIOR_MOVES = 3
+# How many candidates are scored in full for each item that is to be recommended.
+_SHORTLIST = 4
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,7 @@ class Recommender:
     Attributes:
         seen: Each visitor's distinct items.
         popularity: Each item's ``share`` of the visitors and its ``rank`` by that.
-        affinities: The ``affinity`` of an ``item`` to the one with that ``rank``.
+        affinities: The ``affinity`` of an ``item`` to the one with that ``rank``, and whether it ``proposes`` it.
     """
 
     seen: DataFrame
@@ -43,8 +49,8 @@ class Recommender:
     affinities: DataFrame
 
     @classmethod
-    def fit(cls, detail: DataFrame, min_affinity: float = 0.02) -> "Recommender":
-        """Learn from ``detail``. Below ``min_affinity`` of an item's moves, a neighbour is taken for chance."""
+    def fit(cls, detail: DataFrame, proposals: int = 50) -> "Recommender":
+        """Learn from ``detail``. An item proposes the other ends of its ``proposals`` strongest links."""
         seen = materialize(_used_items(detail).select("ip", item()), "seen")
         audience = seen.select("ip").distinct().count()
         ranked = number_rows(seen.groupBy("item").count(), [F.desc("count"), "item"])
@@ -53,26 +59,25 @@ class Recommender:
 
         affinity = (F.col("weight") / (F.col("total") + _PRIOR_MOVES)).alias("affinity")
         links = link_weights(detail).select("source", F.col("target").alias("item"), affinity)
-        links = links.filter(F.col("affinity") >= min_affinity).join(popularity, "item")
-        affinities = links.select(F.col("source").alias("item"), "rank", "affinity")
-        return cls(seen, popularity, materialize(affinities, "affinities"))
+        links = materialize(links.join(popularity, "item").select(F.col("source").alias("item"), "rank", "affinity"), "links")
+        strongest = top_n_per_group(links, ["item"], [F.desc("affinity"), "rank"], proposals).drop("affinity")
+        affinities = links.join(strongest, ["item", "rank"], "left").withColumn("proposes", F.isnotnull("place"))
+        return cls(seen, popularity, materialize(affinities.drop("place"), "affinities"))
 
     def recommend(self, n: int = 5) -> DataFrame:
-        """Each visitor's ``n`` unseen items with the highest ``score``, or all that remain if fewer do."""
-        itself = self.popularity.select("item", "rank", F.lit(True).alias("is_seen"))
-        reached = look_up(self.seen, self.affinities.unionByName(itself, allowMissingColumns=True), ["item"])
-        candidates = (
-            reached.unionByName(self._popular_candidates(n), allowMissingColumns=True)
-            .groupBy("ip", "rank")
-            .agg(F.coalesce(F.sum("affinity"), F.lit(0.0)).alias("affinity"), F.count("is_seen").alias("times_seen"))
-            .filter(F.col("times_seen") == 0)
-        )
-        scored = look_up(candidates, self.popularity, ["rank"]).withColumn("score", F.col("share") + F.col("affinity"))
+        """Each visitor's ``n`` unseen candidates with the highest ``score``, or all items that remain if fewer do."""
+        shortlist = materialize(self._best(self.affinities.filter("proposes"), _SHORTLIST * n), "shortlist")
+        weak_links = self.affinities.filter(~F.col("proposes")).select(F.col("item").alias("hub"), "rank", "affinity")
+        hubs = look_up(self.seen.toDF("ip", "hub"), weak_links.select("hub").distinct(), ["hub"])
+        pairs = look_up(hubs, shortlist.select("ip", "rank"), ["ip"])
+        rest = look_up(pairs, weak_links, ["hub", "rank"]).groupBy("ip", "rank").agg(F.sum("affinity").alias("rest"))
+        scored = shortlist.join(rest, ["ip", "rank"], "left").fillna({"rest": 0.0})
+        scored = scored.withColumn("score", F.col("score") + F.col("rest"))
         return top_n_per_group(scored, ["ip"], [F.desc("score"), "rank"], n).select("ip", "place", "item.*", "score")
 
     def most_popular(self, n: int = 5) -> DataFrame:
         """The yardstick: each visitor's ``n`` unseen items with most visitors."""
-        return replace(self, affinities=self.affinities.limit(0)).recommend(n)
+        return self._best(self.affinities.limit(0), n).select("ip", "place", "item.*", "score")
 
     def hit_rates(self, recommended: DataFrame, later: DataFrame, n: int = 5) -> HitRates:
         """Judge ``recommended``, and the yardstick, by the ``later`` detail rows that the model has not seen."""
@@ -84,6 +89,19 @@ class Recommender:
         rates = dict(hits.groupBy("by_model").avg("hit").collect())
         return HitRates(model=rates.get(True, 0.0), most_popular=rates.get(False, 0.0))
 
+    def _best(self, affinities: DataFrame, n: int) -> DataFrame:
+        """Each visitor's ``n`` unseen items with the highest ``score`` by popularity and these affinities."""
+        itself = self.popularity.select("item", "rank", F.lit(True).alias("is_seen"))
+        reached = look_up(self.seen, affinities.unionByName(itself, allowMissingColumns=True), ["item"])
+        candidates = (
+            reached.unionByName(self._popular_candidates(n), allowMissingColumns=True)
+            .groupBy("ip", "rank")
+            .agg(F.coalesce(F.sum("affinity"), F.lit(0.0)).alias("affinity"), F.count("is_seen").alias("times_seen"))
+            .filter(F.col("times_seen") == 0)
+        )
+        scored = look_up(candidates, self.popularity, ["rank"]).withColumn("score", F.col("share") + F.col("affinity"))
+        return top_n_per_group(scored, ["ip"], [F.desc("score"), "rank"], n).select("ip", "place", "item", "rank", "score")
+
     def _popular_candidates(self, n: int) -> DataFrame:
         """For a visitor who has seen ``k`` items, the ``k + n`` most popular ones.
 
