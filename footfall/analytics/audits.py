@@ -7,7 +7,7 @@ from footfall import schemas
 from footfall.functions.addresses import is_ipv4
 from footfall.functions.layouts import ServerLine
 from footfall.operators import cleaning, quality
-from footfall.operators.reports import daily_reports
+from footfall.operators.reports import daily_reports, is_in_key
 from footfall.settings import DEFAULT_SITE, Site
 
 
@@ -33,23 +33,20 @@ def message_quality(messages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame
 
     The cleaning job drops bad messages without a trace, so this is where a broken producer shows.
     """
-    received = cleaning.with_message_format(messages).select("msg_format")
-    judged = cleaning.read_mixed_messages(messages, site).select(
-        F.col("source_format").alias("msg_format"), quality.verdict().alias("verdict")
-    )
-    groups = received.unionByName(judged, allowMissingColumns=True).groupBy("msg_format")
-    return groups.agg(
-        F.count_if(F.isnull("verdict")).alias("received"),
-        F.count("verdict").alias("cleaned"),
-        F.count_if(F.col("verdict") == quality.OK).alias("published"),
+    judged = cleaning.read_mixed_messages(messages, site, keep_all=True)
+    return judged.groupBy(F.col("source_format").alias("msg_format")).agg(
+        F.count("*").alias("received"),
+        F.count_if("is_kept").alias("cleaned"),
+        F.count_if(F.col("is_kept") & (quality.verdict() == quality.OK)).alias("published"),
     )
 
 
 def report_drift(stored: DataFrame, detail: DataFrame) -> DataFrame:
     """Per report and day, the ``stored`` rows held against those that ``detail`` gives now.
 
-    ``verdict`` is the first that applies: ``doubled`` if a row is stored twice, ``missing`` if none is stored,
-    ``unbacked`` if ``detail`` gives none, ``stale`` if the two differ, else ``ok``.
+    ``verdict`` is the first that applies: ``doubled`` if a key is stored twice, ``missing`` if no row is stored,
+    ``unbacked`` if ``detail`` lacks the day, ``stale`` if the two differ, else ``ok``. A backfill mends every day
+    that ``detail`` holds.
     """
     expected = daily_reports(detail).withColumn("is_stored", F.lit(False))
     copies = (
@@ -58,16 +55,21 @@ def report_drift(stored: DataFrame, detail: DataFrame) -> DataFrame:
         .groupBy(schemas.REPORTS.names)
         .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("expected"))
     )
+    key = (F.when(is_in_key(name), F.col(name)) for name in ("cms_id", "city", "ip"))
+    keys = copies.groupBy("report", "log_day", *key).agg(
+        F.sum("stored").alias("stored"),
+        F.sum("expected").alias("expected"),
+        F.sum(F.least("stored", "expected")).alias("matching"),
+    )
+    totals = [F.sum(name).alias(f"{name}_rows") for name in ("stored", "expected", "matching")]
+    days = keys.groupBy("report", "log_day").agg(*totals, F.max("stored").alias("most_copies"))
+    backed = detail.select("log_day", F.lit(True).alias("is_backed")).distinct()
     verdict = (
-        F.when(F.max("stored") > 1, "doubled")
-        .when(F.max("stored") == 0, "missing")
-        .when(F.max("expected") == 0, "unbacked")
-        .when(F.bool_or(F.col("stored") != F.col("expected")), "stale")
+        F.when(F.col("most_copies") > 1, "doubled")
+        .when(F.col("stored_rows") == 0, "missing")
+        .when(F.isnull("is_backed"), "unbacked")
+        .when(F.col("matching_rows") < F.greatest("stored_rows", "expected_rows"), "stale")
         .otherwise("ok")
     )
-    return copies.groupBy("report", "log_day").agg(
-        F.sum("stored").alias("stored_rows"),
-        F.sum("expected").alias("expected_rows"),
-        F.sum(F.least("stored", "expected")).alias("matching_rows"),
-        verdict.alias("verdict"),
-    )
+    counts = ["stored_rows", "expected_rows", "matching_rows"]
+    return days.join(backed, "log_day", "left").select("report", "log_day", *counts, verdict.alias("verdict"))

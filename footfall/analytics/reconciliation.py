@@ -1,9 +1,10 @@
 """Holding the batch side and the live side against each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import views_visitors_bytes
+from footfall.functions.times import day_text, to_local_time
 from footfall.operators import quality, screening
 from footfall.operators.cleaning import read_server_lines
 from footfall.operators.detail import visits_to_detail
@@ -31,11 +32,18 @@ def merged_daily_totals(detail: DataFrame, visits: DataFrame, site: Site = DEFAU
 
 def rule_gap(lines: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The days and items whose hits differ when the same server lines are cleaned by each side's rules."""
-    batch = screening.accepted(screening.screen_both_stages(lines, site))
-    live = visits_to_detail(quality.accepted_visits(read_server_lines(lines, site)), site)
+
+    def side(is_counted: Column, is_live: bool) -> Column:
+        return F.when(is_counted, F.struct(*_DAY_ITEM, F.lit(is_live).alias("is_live")))
+
+    batch = side(F.col("outcome") == screening.ACCEPTED, is_live=False).alias("batch")
+    screened = screening.screen_both_stages(lines, site).select("line", batch)
+    visits = read_server_lines(screened, site, keep_all=True)
+    visits = visits.withColumn("log_day", day_text(to_local_time(F.col("time_ms"), site.time_zone)))
+    live = side(F.col("is_kept") & (quality.verdict() == quality.OK), is_live=True)
     return (
-        batch.select(*_DAY_ITEM, F.lit(False).alias("is_live"))
-        .unionByName(live.select(*_DAY_ITEM, F.lit(True).alias("is_live")))
+        visits.select(F.inline(F.array("batch", live)))
+        .filter(F.isnotnull("is_live"))
         .groupBy(*_DAY_ITEM)
         .agg(F.count_if(~F.col("is_live")).alias("batch_hits"), F.count_if("is_live").alias("stream_hits"))
         .withColumn("gap", F.col("stream_hits") - F.col("batch_hits"))

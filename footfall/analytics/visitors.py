@@ -11,6 +11,7 @@ from footfall.analytics.timeline import timed
 from footfall.functions.measures import total_traffic
 from footfall.functions.times import day_text, from_local_seconds
 from footfall.operators.quality import is_content, is_identified
+from footfall.workspace import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -22,16 +23,17 @@ def sessions(detail: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     from each slice's first and last request, and their distinct items by joining the slices' items back.
     """
     requests = timed(detail.filter(is_identified())).withColumn("slice", F.floor(F.col("seconds") / gap_seconds))
-    slices = requests.groupBy("ip", "slice").agg(F.min("seconds").alias("first"), F.max("seconds").alias("last"))
+    item = [F.when(is_content(), F.col(name)).alias(name) for name in ("cms_type", "cms_id")]
+    uses = requests.groupBy("ip", "slice", *item).agg(
+        F.min("seconds").alias("first"), F.max("seconds").alias("last"), F.count("*").alias("hits"), total_traffic()
+    )
+    uses = materialize(uses, "slices")
+
+    slices = uses.groupBy("ip", "slice").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("ip").orderBy("slice")
     continues = F.col("first") - F.lag("last").over(in_order) <= gap_seconds
     slices = slices.withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
     starts = slices.select("ip", "slice", F.max("opening").over(in_order).alias("start"))
-
-    item = [F.when(is_content(), F.col(name)).alias(name) for name in ("cms_type", "cms_id")]
-    uses = requests.groupBy("ip", "slice", *item).agg(
-        F.max("seconds").alias("last"), F.count("*").alias("hits"), total_traffic()
-    )
     return (
         uses.join(starts, ["ip", "slice"])
         .groupBy("ip", "start")

@@ -128,14 +128,16 @@ class JsonMessage:
     def split(text: Column) -> Column:
         """Parse every value as text, so that bare and quoted numbers read alike.
 
-        Spark ignores whatever follows the first JSON value. Parsing ``[text,null]`` instead makes trailing
-        text an error or an extra element. It also salvages fields from broken JSON, and only admits to that
-        in a column of an enclosing object.
+        Spark ignores whatever follows the first JSON value. So the text is parsed in an array between two guards,
+        which hold its own hash and which it therefore cannot imitate: anything but one value displaces them. Spark
+        also salvages fields from broken JSON, and only admits to that in a column of an enclosing object.
         """
         fields = ", ".join(f"`{key}` string" for key in MESSAGE_KEYS.values())
-        wrapped = F.concat(F.lit('{"objects":['), text, F.lit(",null]}"))
+        guard = F.xxhash64(text).cast("string")
+        wrapped = F.concat(F.lit('{"objects":[{"url":"'), guard, F.lit('"},'), text, F.lit(',{"url":"'), guard, F.lit('"}]}'))
         strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
-        return F.from_json(wrapped, f"objects array<struct<{fields}>>, bad string", strict)
+        parsed = F.from_json(wrapped, f"objects array<struct<{fields}>>, bad string", strict)
+        return F.struct(parsed.alias("json"), guard.alias("guard"))
 
     @staticmethod
     def render() -> Column:
@@ -145,13 +147,13 @@ class JsonMessage:
 
     @property
     def is_object(self) -> Column:
-        objects = self.parsed["objects"]
-        is_alone = (F.size(objects) == 2) & F.get(objects, 1).isNull()
-        return self.parsed["bad"].isNull() & F.get(objects, 0).isNotNull() & is_alone
+        objects, guard = self.parsed["json"]["objects"], self.parsed["guard"]
+        is_alone = (F.size(objects) == 3) & (F.get(objects, 0)["url"] == guard) & (F.get(objects, 2)["url"] == guard)
+        return self.parsed["json"]["bad"].isNull() & F.get(objects, 1).isNotNull() & is_alone
 
     def value(self, column: str) -> Column:
         """The typed value of ``column``. A missing text is null, a missing number 0 and a bad number null."""
-        text = F.get(self.parsed["objects"], 0)[MESSAGE_KEYS[column]]
+        text = F.get(self.parsed["json"]["objects"], 1)[MESSAGE_KEYS[column]]
         return F.when(text.isNull(), 0).otherwise(to_long(text)) if column in _NUMBER_COLUMNS else text
 
 

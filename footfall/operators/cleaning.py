@@ -5,6 +5,8 @@ messages carry both, and are trusted. Columns other than the text, such as a mes
 
 Where a format tolerates a bad time, ``fallback_ms`` stands in for it. It defaults to the moment at which the
 message arrived rather than to the wall clock, so that a replay gives the same rows.
+
+With ``keep_all``, no row goes; ``is_kept`` tells which would have stayed, so that an audit needs only one scan.
 """
 
 from collections.abc import Callable
@@ -41,9 +43,9 @@ class _Format:
     keep: Column
 
 
-def read_server_lines(lines: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def read_server_lines(lines: DataFrame, site: Site = DEFAULT_SITE, keep_all: bool = False) -> DataFrame:
     """Visits with their content item but no region. Lines without referer, time or outside address go."""
-    return classify_lenient(_read(lines, "line", {"nginx": _server_format()}), site).drop("city")
+    return classify_lenient(_read(lines, "line", {"nginx": _server_format()}, keep_all), site).drop("city")
 
 
 def clean_server_lines(lines: DataFrame, ip_ranges: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -76,7 +78,9 @@ def clean_json_messages(messages: DataFrame) -> DataFrame:
     return _read(with_message_format(messages), "payload", {"json": _json_format()})
 
 
-def read_mixed_messages(messages: DataFrame, site: Site = DEFAULT_SITE, fallback_ms: Column | None = None) -> DataFrame:
+def read_mixed_messages(
+    messages: DataFrame, site: Site = DEFAULT_SITE, fallback_ms: Column | None = None, keep_all: bool = False
+) -> DataFrame:
     """Visits from messages of all four formats, each by the rules of its ``source_format``, in one scan.
 
     Content item and region are null where the message does not carry them.
@@ -88,7 +92,8 @@ def read_mixed_messages(messages: DataFrame, site: Site = DEFAULT_SITE, fallback
         "csv": _raw_csv_format(fallback_ms),
         "json": _json_format(),
     }
-    return _read(with_message_format(messages).withColumn("source_format", F.col("msg_format")), "payload", formats)
+    detected = with_message_format(messages).withColumn("source_format", F.col("msg_format"))
+    return _read(detected, "payload", formats, keep_all)
 
 
 def clean_mixed_messages(
@@ -186,7 +191,7 @@ def _json_visit(parts: Column) -> Column:
     return F.when(message.is_object, _message_visit(message))
 
 
-def _read(rows: DataFrame, text_column: str, formats: dict[str, _Format]) -> DataFrame:
+def _read(rows: DataFrame, text_column: str, formats: dict[str, _Format], keep_all: bool = False) -> DataFrame:
     """Replace ``text_column`` by the visit columns, dropping the rows that hold no visit worth keeping.
 
     Rows with a ``msg_format`` are read by the format of that name, and go if there is none. Without that
@@ -200,6 +205,9 @@ def _read(rows: DataFrame, text_column: str, formats: dict[str, _Format]) -> Dat
         rows = compute_once(rows, **{f"_{name}": form.visit(F.col("_parts"))})
     visit = F.coalesce(*(f"_{name}" for name in formats))
     keep = F.coalesce(*(F.when(chosen.isin(name), form.keep) for name, form in formats.items()))
+    if keep_all:
+        is_kept = F.coalesce(visit.isNotNull() & keep, F.lit(False)).alias("is_kept")
+        return rows.select("*", F.inline(F.array(visit))).select(*passed_on, is_kept, *schemas.VISITS.names)
     visits = rows.filter(visit.isNotNull()).select("*", F.inline(F.array(visit)))
     return visits.filter(keep).select(*passed_on, *schemas.VISITS.names)
 

@@ -37,14 +37,16 @@ STORED_REPORT_DRIFT = f"""
 WITH expected AS (FROM ({BACKFILL_REPORTS_JOB}) WHERE log_day IN (SELECT log_day FROM visit_detail)),
 tagged AS (
     SELECT report, log_day, 'stored' AS side FROM stored_reports
-    UNION ALL SELECT report, log_day, 'distinct' FROM (SELECT DISTINCT * FROM stored_reports)
+    UNION ALL SELECT report, log_day, 'distinct' FROM (
+        SELECT DISTINCT report, log_day, if(report = 'ip', ip, cms_id::TEXT), if(report = 'video_city', city, NULL)
+        FROM stored_reports)
     UNION ALL SELECT report, log_day, 'expected' FROM expected
     UNION ALL SELECT report, log_day, 'matching' FROM (FROM expected INTERSECT FROM stored_reports))
 SELECT report, log_day, count(*) FILTER (side = 'stored') AS stored_rows,
     count(*) FILTER (side = 'expected') AS expected_rows, count(*) FILTER (side = 'matching') AS matching_rows,
     CASE WHEN stored_rows > count(*) FILTER (side = 'distinct') THEN 'doubled'
         WHEN stored_rows = 0 THEN 'missing'
-        WHEN expected_rows = 0 THEN 'unbacked'
+        WHEN log_day NOT IN (SELECT log_day FROM visit_detail) THEN 'unbacked'
         WHEN matching_rows < greatest(stored_rows, expected_rows) THEN 'stale'
         ELSE 'ok' END AS verdict
 FROM tagged GROUP BY 1, 2"""

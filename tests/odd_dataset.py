@@ -47,6 +47,9 @@ BROKEN_JSON = [
     "{",
     json_message()[:-1],
     json_message() + " x",
+    json_message() + ",null]} junk",
+    json_message() + ',null],"x":[1',
+    json_message() + '],"objects":[{"url":"1"},' + json_message(),
     json_message()[:-1] + ",}",
     json_message().replace('Given"', "Given\t"),
     json_message() + json_message(),
