@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from footfall import schemas
-from footfall.analytics import audits, estimates, journeys, traffic, visitors
+from footfall.analytics import audits, estimates, journeys, service, traffic, visitors
 from footfall.cli import options
 from footfall.cli.options import Commands, optional, required
 from footfall.models.forecast import forecast_hourly_views
@@ -16,6 +16,7 @@ from footfall.models.segments import segment_visitors
 from footfall.operators import reports
 from footfall.plans.derived_tables import read_region_summaries
 from footfall.settings import DEFAULT_SITE, Site
+from footfall.sources.day_tables import read_days
 from footfall.sources.ip_ranges import read_ip_ranges
 
 COMMANDS = Commands()
@@ -69,6 +70,12 @@ def weekly_regions(spark: SparkSession, args: Namespace) -> None:
     options.deliver(estimates.trailing_region_visitors(read_region_summaries(spark, args.sketches)), args)
 
 
+@COMMANDS.add(options.REQUESTS, optional("--days", "only these days, as yyyyMMdd", nargs="+"), *options.RESULT)
+def service_health(spark: SparkSession, args: Namespace) -> None:
+    """Show errors and response times per hour, for each endpoint and each backend server."""
+    options.deliver(service.service_health(read_days(spark, args.requests, schemas.REQUESTS, args.days)), args)
+
+
 @COMMANDS.add(options.REPORTS, *_READ_AND_SHOW)
 def audit_reports(spark: SparkSession, args: Namespace) -> None:
     """Tell which days of the stored reports are missing, doubled or out of date."""
@@ -87,10 +94,14 @@ def find_robots(spark: SparkSession, args: Namespace) -> None:
     options.deliver(scores.visitors, args)
 
 
-@COMMANDS.add(optional("--items", "how many to recommend to each visitor", type=int, default=5), *_READ_AND_SHOW)
+@COMMANDS.add(
+    optional("--items", "how many to recommend to each visitor", type=int, default=5),
+    optional("--proposals", "how many candidates each item that was used proposes", type=int, default=50),
+    *_READ_AND_SHOW,
+)
 def recommend(spark: SparkSession, args: Namespace) -> None:
     """Recommend unseen items to every visitor."""
-    options.deliver(Recommender.fit(options.detail(spark, args)).recommend(args.items), args)
+    options.deliver(Recommender.fit(options.detail(spark, args), args.proposals).recommend(args.items), args)
 
 
 @COMMANDS.add(

@@ -4,12 +4,15 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
+from footfall import schemas
 from footfall.cli import options
 from footfall.cli.options import Commands, optional, required
-from footfall.plans import derived_tables, loading, reporting
+from footfall.plans import derived_tables, live, loading, reporting
 from footfall.sources.day_tables import read_detail
+from footfall.sources.history_tables import DatabaseHistory, database_table
 from footfall.sources.ip_ranges import read_ip_ranges
-from footfall.sources.text import read_day_lines, read_lines
+from footfall.sources.text import read_day_lines, read_file_lines, read_lines
+from footfall.streaming.metrics import metric_schema
 
 COMMANDS = Commands()
 
@@ -53,6 +56,20 @@ def load_logs(spark: SparkSession, args: Namespace) -> None:
     print(counts)
 
 
+@COMMANDS.add(*_LOGS, options.IP_RANGES, options.DETAIL, required("--day", "the day, as yyyyMMdd"))
+def close_day(spark: SparkSession, args: Namespace) -> None:
+    """Replace a day of landed visits by its server logs, and keep streams from adding to it."""
+    lines, ip_ranges = read_lines(spark, args.input), read_ip_ranges(spark, args.ip_ranges)
+    print(loading.close_day(lines, ip_ranges, args.detail, args.day, options.site(args)))
+
+
+@COMMANDS.add(options.log_folders("--input"), options.REQUESTS, options.TIME_ZONE, *options.REJECTS)
+def load_requests(spark: SparkSession, args: Namespace) -> None:
+    """Load nginx and tomcat logs with their paths, statuses, clients and response times."""
+    lines = read_file_lines(spark, dict(args.input))
+    print(loading.load_requests(lines, args.requests, options.site(args), options.reject_policy(args)))
+
+
 @COMMANDS.add(required("--input", "a CSV copy, one folder per day"), *options.DETAIL_TARGET, *options.REJECTS)
 def restore_detail(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV copy back into the detail table."""
@@ -74,6 +91,20 @@ def backfill_reports(spark: SparkSession, args: Namespace) -> None:
     reporting.refresh_reports(detail, store, None, args.top, args.top_per_region)
 
 
+@COMMANDS.add(
+    required("--input", "a Parquet table of stacked report rows"),
+    options.REPORTS,
+    required("--rejects", "set rows that do not fit aside in this folder"),
+)
+def load_reports(spark: SparkSession, args: Namespace) -> None:
+    """Load existing report rows under the tables' keys. A database also gets the indexed history tables."""
+    if (database := options.database(spark, args.reports)) is not None:
+        for output in live.served_outputs():
+            DatabaseHistory(database, database_table(output.name)).create(metric_schema(spark, output.metric))
+    rows = spark.read.schema(schemas.REPORTS).parquet(args.input)
+    print(reporting.load_reports(rows, options.report_store(spark, args.reports), args.rejects))
+
+
 @COMMANDS.add(*_LOGS, *_LOAD, *_RANKINGS)
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Load server logs and refresh the reports of the days that they cover."""
@@ -113,3 +144,9 @@ def rollup(spark: SparkSession, args: Namespace) -> None:
 def sketch_regions(spark: SparkSession, args: Namespace) -> None:
     """Write one mergeable visitor sketch per day and region."""
     print(derived_tables.store_region_summaries(options.detail(spark, args), args.output))
+
+
+@COMMANDS.add(*_DERIVED)
+def profile_visitors(spark: SparkSession, args: Namespace) -> None:
+    """Fold days of the detail table into one profile per visitor."""
+    print(derived_tables.fold_into_profiles(options.detail(spark, args), args.output))

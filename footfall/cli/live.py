@@ -1,6 +1,6 @@
 """Commands of the live side."""
 
-from argparse import ArgumentTypeError, Namespace
+from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +12,9 @@ from footfall.metrics import counts, lateness, monitoring
 from footfall.models.anomalies import AnomalyScores, NormalTraffic
 from footfall.operators.cleaning import decode_visits
 from footfall.plans import feeds, live
-from footfall.sources.console import ConsoleHistory, console_sink
-from footfall.sources.day_tables import read_detail
-from footfall.sources.files import arriving_files
+from footfall.sources.console import PreviewedHistory, console_sink
+from footfall.sources.day_tables import compact_days, read_detail
+from footfall.sources.files import arriving_files, child_names
 from footfall.sources.history_tables import FolderHistory, HistoryTable
 from footfall.sources.ip_ranges import read_ip_ranges
 from footfall.sources.serving_stores import FolderServingStore
@@ -29,6 +29,7 @@ _FURTHER_OUTPUTS = ["content_hits", "estimated_online", "online_spells", "burst_
 
 _RAW = required("--raw", f"the raw topic: {TOPIC_HELP}")
 _CLEANED = required("--cleaned", f"the cleaned topic: {TOPIC_HELP}")
+_VISITS = required("--visits", "a folder in which Parquet files of decoded visits arrive")
 _METRICS = (
     optional(
         "--outputs",
@@ -39,7 +40,7 @@ _METRICS = (
         default=_DEFAULT_OUTPUTS,
     ),
     optional("--store", "the serving store: a Redis url or a folder"),
-    optional("--history", "the history tables: a JDBC url or a folder. A metric without a target is printed"),
+    optional("--history", "the history tables: a JDBC url or a folder (default: beside the checkpoints)"),
     options.TOP,
     optional("--burst-hits", "hits a minute that make a burst", type=int, default=monitoring.BurstAlerts.threshold),
     optional("--detail", "the detail table from which anomalies learn normal traffic"),
@@ -47,18 +48,7 @@ _METRICS = (
 )
 
 
-def _watched_folder(text: str) -> tuple[str, str]:
-    log_type, _, folder = text.partition("=")
-    if not log_type or not folder:
-        raise ArgumentTypeError("expected TYPE=FOLDER")
-    return log_type, folder
-
-
-@COMMANDS.add(
-    required("--watch", "one folder per log type", nargs="+", metavar="TYPE=FOLDER", type=_watched_folder),
-    _RAW,
-    *options.STREAM_RUN,
-)
+@COMMANDS.add(options.log_folders("--watch"), _RAW, *options.STREAM_RUN)
 def collect_logs(spark: SparkSession, args: Namespace) -> None:
     """Stream the lines of arriving log files into the raw topic, tagged by origin."""
     raw = options.topic(spark, args.raw)
@@ -110,7 +100,7 @@ def recompute_metrics(spark: SparkSession, args: Namespace) -> None:
 
 
 @COMMANDS.add(
-    required("--visits", "a folder in which Parquet files of decoded visits arrive"),
+    _VISITS,
     required("--output", "folder of a table partitioned by gate: passed or failed"),
     optional("--check-type", "also require a known site section", action="store_true"),
     optional("--check-id", "also require an item id", action="store_true"),
@@ -122,7 +112,7 @@ def gate_visits(spark: SparkSession, args: Namespace) -> None:
     feeds.start_quality_gate(visits, args.output, run, args.check_type, args.check_id).awaitTermination()
 
 
-@COMMANDS.add(_CLEANED, required("--detail", "a detail table of its own"), options.TIME_ZONE, *options.STREAM_RUN)
+@COMMANDS.add(_CLEANED, required("--detail", "the detail table"), options.TIME_ZONE, *options.STREAM_RUN)
 def land_visits(spark: SparkSession, args: Namespace) -> None:
     """Append the cleaned topic to a day-partitioned detail table."""
     run, site = options.stream_run(args), options.site(args)
@@ -132,12 +122,19 @@ def land_visits(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.add(_CLEANED, required("--output", "folder of the findings"), options.TIME_ZONE, *options.STREAM_RUN)
 def audit_lateness(spark: SparkSession, args: Namespace) -> None:
-    """List the visits that arrive beyond the allowed disorder. The topic must have offsets."""
+    """List the visits that arrive beyond the allowed disorder."""
     run, findings = options.stream_run(args), FolderHistory(spark, args.output)
     visits = decode_visits(run.subscribe("lateness", options.topic(spark, args.cleaned)), options.site(args))
     start_lateness_audit("lateness", visits, lateness.late_visits, run, findings.append).awaitTermination()
 
 
+@COMMANDS.add(_VISITS, required("--output", "folder of the health table"), *options.STREAM_RUN)
+def watch_feed(spark: SparkSession, args: Namespace) -> None:
+    """Keep each topic partition's volume, delay and silence per minute, and set visits from the future aside."""
+    visits = arriving_files(spark).schema(schemas.VISIT_EVENTS).parquet(args.visits)
+    live.start_feed_health(visits, FolderHistory(spark, args.output), options.stream_run(args)).wait()
+
+
 @COMMANDS.add(required("--topic", TOPIC_HELP), required("--output", "folder of the archive"), *options.STREAM_RUN)
 def archive_topic(spark: SparkSession, args: Namespace) -> None:
     """Copy a topic's messages to a folder, and record the offsets reached."""
@@ -172,6 +169,15 @@ def compact_store(spark: SparkSession, args: Namespace) -> None:
     FolderServingStore(spark, args.store).compact()
 
 
+@COMMANDS.add(optional("--detail", "folder of the detail table"), optional("--history", "folder of the history tables"))
+def compact_tables(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that streams have appended, while those streams are stopped."""
+    days = 0 if args.detail is None else compact_days(spark, args.detail)
+    for name in [] if args.history is None else child_names(spark, args.history):
+        days += FolderHistory(spark, f"{args.history}/{name}").compact()
+    print(days, "days compacted")
+
+
 def _outputs(spark: SparkSession, args: Namespace) -> list[live.Output]:
     def given(option: str) -> str:
         if getattr(args, option) is None:
@@ -198,5 +204,6 @@ def _targets(spark: SparkSession, args: Namespace, outputs: list[live.Output]) -
         if args.history is not None:
             history[output.name] = options.history_table(spark, args, output.name)
         elif store is None or output.to_entries is None:
-            history[output.name] = ConsoleHistory(output.name)
+            folder = f"{args.checkpoints}/history/{output.name}"
+            history[output.name] = PreviewedHistory(FolderHistory(spark, folder), folder)
     return live.Targets(store, history)

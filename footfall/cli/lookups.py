@@ -59,7 +59,7 @@ def show_history(spark: SparkSession, args: Namespace) -> None:
     """Show the newest rows of a live metric's history."""
 
     def stored(output: live.Output) -> DataFrame:
-        return options.history_table(spark, args, output.name).read(metric_schema(spark, output.metric))
+        return options.history_table(spark, args, output.name).read(metric_schema(spark, output.metric), args.limit)
 
     if args.view == "page-views":
         newest = history.latest_page_views(stored(live.page_views()), args.limit)

@@ -68,6 +68,18 @@ def _position(text: str) -> Position:
     return text if text in (EARLIEST, LATEST) else int(text)
 
 
+def _typed_path(text: str) -> tuple[str, str]:
+    log_type, _, path = text.partition("=")
+    if not log_type or not path:
+        raise argparse.ArgumentTypeError("expected TYPE=FOLDER")
+    return log_type, path
+
+
+def log_folders(flag: str) -> Option:
+    """An option that names one folder per log type."""
+    return required(flag, "one folder per log type", nargs="+", metavar="TYPE=FOLDER", type=_typed_path)
+
+
 TOPIC_HELP = "kafka://SERVERS/TOPIC[?OPTION=VALUE&...] or a folder"
 
 IP_RANGES = required("--ip-ranges", "address ranges: a Parquet table, or a .txt list of first|last|region")
@@ -88,6 +100,7 @@ DETAIL_TARGET = (
     optional("--replace-all", "replace the whole table, not just the days loaded", action="store_true"),
     optional("--show", "print the schema and 20 stored rows", action="store_true"),
 )
+REQUESTS = required("--requests", "folder of the request table")
 REPORTS = required("--reports", "the report tables: a JDBC url or a folder")
 TOP = optional("--top", "length of a ranking", type=int, default=TOP_N)
 TOP_PER_REGION = optional("--top-per-region", "length of a region's ranking", type=int, default=TOP_N_PER_REGION)
@@ -102,8 +115,13 @@ STREAM_RUN = (
     optional("--disorder-seconds", "how late a visit may be", type=int, default=StreamRun.disorder_seconds),
     optional("--trigger-seconds", "time between live batches", type=int, default=StreamRun.trigger_seconds),
     optional("--starting", "earliest, latest or epoch ms (default: latest if live, else earliest)", type=_position),
-    optional("--max-lead-seconds", "metrics ignore visits dated further than this after their arrival", type=int),
-    optional("--state-partitions", "parts of the state, fixed at the first start (default: one per core)", type=int),
+    optional(
+        "--max-lead-seconds",
+        "live metrics set aside visits dated further than this after their arrival",
+        type=int,
+        default=StreamRun.max_lead_seconds,
+    ),
+    optional("--state-partitions", "parts of the state, fixed at the first start", type=int),
 )
 RESULT = (
     optional("--rows", "how many rows to print", type=int, default=20),

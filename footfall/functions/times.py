@@ -15,6 +15,8 @@ MINUTE_MS = 60 * SECOND_MS
 
 # Timestamps hold 64-bit microseconds; this bound leaves room to add a window or a zone offset.
 LATEST_TIME_MS = 9_200_000_000_000_000
+# Up to this moment, early on 31 December 9999, the year has four digits in every zone.
+LAST_CALENDAR_MS = 253_402_214_400_000
 
 _MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 _LOCAL_TIME = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"

@@ -4,7 +4,6 @@ All of them count hits per window, by item, by visitor or by both. So any number
 of the topic, one shuffle and one state store; see :class:`SharedCounts`.
 """
 
-import math
 from abc import abstractmethod
 from dataclasses import dataclass
 
@@ -13,11 +12,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import visitor
 from footfall.functions.times import MINUTE_MS
-from footfall.metrics.windows import WindowMetric, minute_windows, with_event_time
+from footfall.metrics.windows import BOUNDS, WindowMetric, by_window, minutes_after, period_start, total_hits, window_starts
 from footfall.operators.quality import is_content, is_identified
 from footfall.operators.ranking import top_n_per_group
 
-_BOUNDS = ("window_start", "window_end")
 _ITEM = ("cms_type", "cms_id")
 
 
@@ -45,19 +43,21 @@ class Tally:
         """Whether a visit is of the kind that is counted."""
         return is_content() if self.per_item else is_identified()
 
-    def has_window(self, end_ms: Column) -> Column:
-        """Whether one of this tally's windows ends at ``end_ms`` and reaches back to the visit."""
-        start_ms = end_ms - self.minutes * MINUTE_MS
-        return (start_ms % (self.slide * MINUTE_MS) == 0) & (F.col("time_ms") >= start_ms)
-
-    def key(self) -> list[Column]:
-        """What a visit is counted under. All tallies have the same columns, null where they do not apply."""
-        return [
+    def keys(self) -> list[Column]:
+        """What a visit is counted under in each of its windows, or null. Columns that do not apply are null."""
+        subject = [
             F.lit(self.label).alias("tally"),
-            *(F.when(F.lit(self.per_item), F.col(name)).alias(name) for name in _ITEM),
-            F.when(F.lit(self.with_visitors), visitor()).alias("visitor"),
+            (F.col("cms_type") if self.per_item else F.lit(None).cast("string")).alias("cms_type"),
+            (F.col("cms_id") if self.per_item else F.lit(None).cast("long")).alias("cms_id"),
+            (visitor() if self.with_visitors else F.lit(None).cast("string")).alias("visitor"),
         ]
 
+        def key(start: Column) -> Column:
+            bounds = [start.alias("window_start"), minutes_after(start, self.minutes).alias("window_end")]
+            return F.when(self.counts_visit() & start.isNotNull(), F.struct(*bounds, *subject))
+
+        return [key(start) for start in window_starts(self.minutes, self.slide)]
+
 
 class CountedMetric(WindowMetric):
     """A metric that follows from tallies."""
@@ -67,30 +67,26 @@ class CountedMetric(WindowMetric):
     def tallies(self) -> tuple[Tally, ...]:
         """What has to be counted."""
 
+    @property
+    def keys(self) -> tuple[str, ...]:
+        needs_item = any(tally.per_item for tally in self.tallies)
+        needs_address = any(tally.with_visitors or not tally.per_item for tally in self.tallies)
+        return _ITEM * needs_item + ("ip",) * needs_address
+
     def accumulate(self, visits: DataFrame) -> DataFrame:
-        # Only its end decides when a window closes, so one sliding window can offer the ends of all sizes.
-        tallies = list(dict.fromkeys(self.tallies))
-        step = math.gcd(*(length for tally in tallies for length in (tally.minutes, tally.slide)))
-        windowed = visits.withColumn("window", minute_windows(self.minutes, step))
-        applies = [tally.counts_visit() & tally.has_window(F.unix_millis("window.end")) for tally in tallies]
-        if len(tallies) == 1:
-            keyed = windowed.filter(applies[0]).select("window", *tallies[0].key())
-        else:
-            keys = (F.when(condition, F.struct(*tally.key())) for condition, tally in zip(applies, tallies))
-            keyed = windowed.select("window", F.inline(F.array(*keys))).filter(F.isnotnull("tally"))
-        return keyed.groupBy(keyed.columns).agg(F.count("*").alias("hits"))
+        keys = F.array(*(key for tally in dict.fromkeys(self.tallies) for key in tally.keys()))
+        keyed = visits.select("hits", *["event_time"] * visits.isStreaming, F.inline(keys)).filter(F.isnotnull("tally"))
+        return by_window(keyed, "tally", *_ITEM, "visitor").agg(total_hits())
 
     def condense(self, closed: DataFrame) -> DataFrame:
-        keys = [F.unix_millis("window.end").alias("window_end"), "tally", *_ITEM]
+        keys = [*BOUNDS, "tally", *_ITEM]
         if not any(tally.with_visitors for tally in self.tallies):
             return closed.select(*keys, "hits")
-        return closed.groupBy(*keys).agg(F.sum("hits").alias("hits"), F.count("visitor").alias("visitors"))
+        return closed.groupBy(*keys).agg(total_hits(), F.count("visitor").alias("visitors"))
 
     def own_rows(self, closed: DataFrame) -> DataFrame:
-        """The condensed rows of this metric's tallies, with their ``window_start``."""
-        lengths = (F.when(F.col("tally") == tally.label, tally.minutes * MINUTE_MS) for tally in self.tallies)
-        own = closed.filter(F.col("tally").isin(*(tally.label for tally in self.tallies)))
-        return own.withColumn("window_start", F.col("window_end") - F.coalesce(*lengths))
+        """The condensed rows of this metric's tallies."""
+        return closed.filter(F.col("tally").isin(*(tally.label for tally in self.tallies)))
 
     def newest(self, visits: DataFrame, ends: int) -> DataFrame:
         """All rows of at least the latest ``ends`` window ends in a table of visits, without older windows.
@@ -99,8 +95,8 @@ class CountedMetric(WindowMetric):
         reach the wanted windows are then skipped by the second scan instead of being counted.
         """
         finest = min(self.tallies, key=lambda tally: tally.slide)
-        period = (F.col("time_ms") - F.col("time_ms") % (finest.slide * MINUTE_MS)).alias("period")
-        periods = with_event_time(visits).filter(finest.counts_visit()).select(period).distinct()
+        counted = self.prepare(visits).filter(finest.counts_visit())
+        periods = counted.select(period_start(finest.slide).alias("period")).distinct()
         found, first_ms = periods.orderBy(F.desc("period")).limit(ends).agg(F.count("*"), F.min("period")).first()
         since_ms = first_ms if 0 < found == ends else 0
         recent = visits.filter(F.col("time_ms") >= since_ms - self.minutes * MINUTE_MS)
@@ -126,7 +122,7 @@ class PageViews(CountedMetric):
 
     def finish(self, closed: DataFrame) -> DataFrame:
         rows = self.own_rows(closed)
-        return rows.select(*_BOUNDS, *_ITEM, F.col("hits").alias("pv"), F.col("visitors").alias("uv"))
+        return rows.select(*BOUNDS, *_ITEM, F.col("hits").alias("pv"), F.col("visitors").alias("uv"))
 
 
 @dataclass(frozen=True)
@@ -141,7 +137,7 @@ class ContentHits(CountedMetric):
         return (Tally(self.minutes, self.slide, per_item=True, with_visitors=False),)
 
     def finish(self, closed: DataFrame) -> DataFrame:
-        return self.own_rows(closed).select(*_BOUNDS, *_ITEM, F.col("hits").alias("access_count"))
+        return self.own_rows(closed).select(*BOUNDS, *_ITEM, F.col("hits").alias("access_count"))
 
 
 @dataclass(frozen=True)
@@ -167,7 +163,7 @@ class OnlineVisitors(CountedMetric):
         return (Tally(self.minutes, self.slide, per_item=False, with_visitors=True),)
 
     def finish(self, closed: DataFrame) -> DataFrame:
-        return self.own_rows(closed).select(*_BOUNDS, F.col("visitors").alias("online_count"))
+        return self.own_rows(closed).select(*BOUNDS, F.col("visitors").alias("online_count"))
 
 
 ACTIVE_VISITORS = OnlineVisitors(minutes=1)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE_MS, SECOND_MS
-from footfall.metrics.windows import minute_windows, window_bounds, with_event_time
+from footfall.metrics.windows import with_windows
 from footfall.operators.quality import has_time, is_content
 
 OFFSETS_PER_BLOCK = 1 << 16
@@ -69,9 +69,7 @@ def counts_after_lateness(marked: DataFrame, minutes: int = 5) -> DataFrame:
     """Per sliding window and item, the hits that came in time and those that came after it had closed."""
     missed = F.coalesce(F.col("window_end") <= F.col("watermark_ms"), F.lit(False))
     return (
-        with_event_time(marked.filter(is_content()))
-        .select(minute_windows(minutes, slide=1), "cms_type", "cms_id", "watermark_ms")
-        .select(*window_bounds(), "cms_type", "cms_id", "watermark_ms")
+        with_windows(marked.filter(is_content() & has_time()), minutes, slide=1)
         .groupBy("window_start", "window_end", "cms_type", "cms_id")
         .agg(F.count_if(~missed).alias("access_count"), F.count_if(missed).alias("lost_count"))
     )

@@ -1,15 +1,16 @@
-"""Live metrics for watching the site: audience size, regions, floods and how long visitors stay."""
+"""Live metrics for watching the site: audience size, regions, floods, how long visitors stay, and the feed itself."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import total_traffic, visitor_sketch
-from footfall.metrics.windows import WindowMetric, minute_windows, window_bounds
-from footfall.operators.joins import look_up
-from footfall.operators.quality import is_identified
+from footfall.functions.times import MINUTE_MS, SECOND_MS
+from footfall.metrics.windows import BOUNDS, WindowMetric, by_window, minutes_after, total_hits, with_windows
+from footfall.operators.quality import has_time, is_ahead, is_identified
 from footfall.operators.regions import with_city
+from footfall.operators.salting import with_group_totals
 
 
 @dataclass(frozen=True)
@@ -18,17 +19,27 @@ class EstimatedOnlineVisitors(WindowMetric):
 
     minutes: int = 5
     slide: int = 1
+    keys = ("ip",)
 
     def accumulate(self, visits: DataFrame) -> DataFrame:
-        windows = visits.filter(is_identified()).groupBy(minute_windows(self.minutes, self.slide))
-        return windows.agg(F.count("*").alias("hits"), visitor_sketch())
+        windowed = with_windows(visits.filter(is_identified()), self.minutes, self.slide)
+        return by_window(windowed).agg(total_hits(), visitor_sketch())
 
     def finish(self, closed: DataFrame) -> DataFrame:
-        return closed.select(*window_bounds(), "hits", F.hll_sketch_estimate("visitors").alias("approx_online"))
+        return closed.select(*BOUNDS, "hits", F.hll_sketch_estimate("visitors").alias("approx_online"))
+
+
+class _VisitorTraffic(WindowMetric):
+    """A metric that follows from each address's hits and bytes."""
+
+    keys = ("ip",)
+
+    def measures(self) -> list[Column]:
+        return [*super().measures(), total_traffic().alias("traffic")]
 
 
 @dataclass(frozen=True)
-class RegionActivity(WindowMetric):
+class RegionActivity(_VisitorTraffic):
     """Hits, exact visitors and bytes per region, the region looked up afresh in ``ip_ranges``."""
 
     ip_ranges: DataFrame
@@ -36,34 +47,32 @@ class RegionActivity(WindowMetric):
 
     def accumulate(self, visits: DataFrame) -> DataFrame:
         located = with_city(visits.filter(is_identified()), self.ip_ranges)
-        visitors = located.groupBy(minute_windows(self.minutes), "city", "ip")
-        return visitors.agg(F.count("*").alias("hits"), total_traffic())
+        return by_window(with_windows(located, self.minutes), "city", "ip").agg(total_hits(), total_traffic())
 
     def condense(self, closed: DataFrame) -> DataFrame:
-        regions = closed.groupBy(*window_bounds(), "city")
+        regions = closed.groupBy(*BOUNDS, "city")
         return regions.agg(F.sum("hits").alias("pv"), F.count("*").alias("uv"), F.sum("traffics").alias("traffics"))
 
 
 @dataclass(frozen=True)
-class BurstAlerts(WindowMetric):
+class BurstAlerts(_VisitorTraffic):
     """Addresses with at least ``threshold`` hits in a window, beside the whole site's ``site_hits``."""
 
     threshold: int = 20
     minutes: int = 1
 
     def accumulate(self, visits: DataFrame) -> DataFrame:
-        visitors = visits.filter(is_identified()).groupBy(minute_windows(self.minutes), "ip")
-        return visitors.agg(F.count("*").alias("hits"), total_traffic())
+        windowed = with_windows(visits.filter(is_identified()), self.minutes)
+        return by_window(windowed, "ip").agg(total_hits(), total_traffic())
 
     def condense(self, closed: DataFrame) -> DataFrame:
         """Merge the addresses below the threshold into one row without an address."""
         flooder = F.when(F.col("hits") >= self.threshold, F.col("ip")).alias("ip")
-        return closed.groupBy("window", flooder).agg(F.sum("hits").alias("hits"), F.sum("traffics").alias("traffics"))
+        return closed.groupBy(*BOUNDS, flooder).agg(total_hits(), F.sum("traffics").alias("traffics"))
 
     def finish(self, closed: DataFrame) -> DataFrame:
-        site = closed.groupBy("window").agg(F.sum("hits").alias("site_hits"))
-        alerts = look_up(closed.filter(F.isnotnull("ip")), site, ["window"])
-        return alerts.select(*window_bounds(), "ip", "hits", "traffics", "site_hits")
+        totals = with_group_totals(closed, ["window_start"], F.sum("hits").alias("site_hits"), spread_by="ip")
+        return totals.filter(F.isnotnull("ip")).select(*BOUNDS, "ip", "hits", "traffics", "site_hits")
 
 
 @dataclass(frozen=True)
@@ -71,11 +80,77 @@ class OnlineSpells(WindowMetric):
     """Each visitor's spells online. A spell ends ``minutes`` after a request, unless another comes by then."""
 
     minutes: int = 5
+    keys = ("ip",)
+
+    def measures(self) -> list[Column]:
+        """No pause within a minute can end a spell, so a minute's first and last time say all."""
+        times = [F.min("time_ms").alias("time_ms"), F.max("time_ms").alias("last_ms")]
+        return [*times, total_hits(), total_traffic().alias("traffic")]
+
+    def accumulate(self, visits: DataFrame) -> DataFrame:
+        visits = visits.filter(is_identified())
+        if visits.isStreaming:
+            spells = visits.groupBy("ip", F.session_window("event_time", f"{self.minutes} minutes"))
+            bounds = {f"window_{side}": F.unix_millis(f"session_window.{side}") for side in ("start", "end")}
+            return spells.agg(total_hits(), total_traffic()).withColumns(bounds).drop("session_window")
+        in_order = Window.partitionBy("ip").orderBy("time_ms", "last_ms")
+        pause = F.col("time_ms") - F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        openings = visits.withColumn("opening", F.when(pause <= self.minutes * MINUTE_MS, None).otherwise(F.col("time_ms")))
+        spells = openings.withColumn("window_start", F.max("opening").over(in_order)).groupBy("ip", "window_start")
+        return spells.agg(minutes_after(F.max("last_ms"), self.minutes).alias("window_end"), total_hits(), total_traffic())
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        return closed.select("ip", *BOUNDS, "hits", "traffics").toDF("ip", "start_ms", "end_ms", "hits", "traffics")
+
+
+@dataclass(frozen=True)
+class FeedHealth(WindowMetric):
+    """Per topic partition and minute of arrival: its ``messages``, how they are dated and how late they came.
+
+    Minutes go by the broker's clock alone, so no time inside a message can stall or close them.
+    """
+
+    max_lead_seconds: int
+    max_lag_seconds: int
+    minutes = 1
+    keys = ("partition_no", "kind")
+
+    def prepare(self, visits: DataFrame) -> DataFrame:
+        arrival = F.unix_millis("arrived_at")
+        lag = F.when(has_time() & ~is_ahead(self.max_lead_seconds), arrival - F.col("time_ms"))
+        kind = (
+            F.when(~has_time(), "undated")
+            .when(lag.isNull(), "ahead")
+            .when(lag > self.max_lag_seconds * SECOND_MS, "delayed")
+            .otherwise("prompt")
+        )
+        return visits.withColumns({"kind": kind, "lag_ms": lag, "time_ms": arrival, "hits": F.lit(1)})
+
+    def measures(self) -> list[Column]:
+        return [*super().measures(), F.max("lag_ms").alias("lag_ms")]
 
     def accumulate(self, visits: DataFrame) -> DataFrame:
-        spells = visits.filter(is_identified()).groupBy("ip", F.session_window("event_time", f"{self.minutes} minutes"))
-        return spells.agg(F.count("*").alias("hits"), total_traffic())
+        def count(*kinds: str) -> Column:
+            return F.sum(F.when(F.col("kind").isin(*kinds), F.col("hits")).otherwise(0))
+
+        return by_window(with_windows(visits, self.minutes), "partition_no").agg(
+            F.sum("hits").alias("messages"),
+            count("undated").alias("undated"),
+            count("ahead").alias("ahead"),
+            count("prompt", "delayed").alias("timed"),
+            count("delayed").alias("delayed"),
+            F.max("lag_ms").alias("max_lag_ms"),
+        )
 
     def finish(self, closed: DataFrame) -> DataFrame:
-        start, end = F.unix_millis("session_window.start"), F.unix_millis("session_window.end")
-        return closed.select("ip", start.alias("start_ms"), end.alias("end_ms"), "hits", "traffics")
+        counts = ["messages", "undated", "ahead", "timed", "delayed", "max_lag_ms"]
+        return closed.select("partition_no", F.col("window_start").alias("minute_start"), *counts)
+
+
+def with_idle_minutes(health: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add to :class:`FeedHealth` rows the empty minutes since the partition's row before, there or in ``earlier``."""
+    last_known = earlier.groupBy("partition_no").agg(F.max("minute_start").alias("minute_start"))
+    before = F.lag("minute_start").over(Window.partitionBy("partition_no").orderBy("minute_start"))
+    idle = F.coalesce(F.floor((F.col("minute_start") - before) / MINUTE_MS) - 1, F.lit(0))
+    minutes = health.unionByName(last_known, allowMissingColumns=True).withColumn("idle_minutes", idle)
+    return minutes.filter(F.isnotnull("messages"))

@@ -1,7 +1,7 @@
 """The key-value form in which dashboards get the live metrics.
 
 An entry is one value: a field of a hash, a member of a sorted set or a plain string. ``{end}`` is the local
-end of the window, as ``yyyy-MM-dd_HH:mm``.
+end of the window, as ``yyyy-MM-dd_HH:mm``, or its epoch milliseconds if it lies beyond all timestamps.
 
 ======  ==========================================  ==================
 Kind    ``store_key``                               ``field_name``
@@ -115,7 +115,7 @@ def top_members(entries: DataFrame, now_ms: int, limit: int = 10) -> DataFrame:
 
 def _end_label(site: Site) -> Column:
     to_the_minute = F.substring_index(local_time_text(F.col("window_end"), site.time_zone), ":", 2)
-    return F.replace(to_the_minute, F.lit(" "), F.lit("_"))
+    return F.coalesce(F.replace(to_the_minute, F.lit(" "), F.lit("_")), F.col("window_end").cast("string"))
 
 
 def _parse_end_label(label: Column, site: Site) -> Column:

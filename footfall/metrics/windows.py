@@ -1,41 +1,70 @@
 """Event-time windows, and the steps that a metric over them is made of.
 
-Windows are half-open and aligned to the epoch, their bounds are epoch milliseconds, and an empty window gives
-no row. A metric starts with one aggregation. On a stream that is the only state, and it hands over all rows of
-a window together, when the window closes. The later steps work on closed windows as on any table, so they can
-rank, join and count distinct values, which a streaming aggregation cannot.
+Windows are half-open and aligned to the epoch, and an empty window gives no row. Their bounds are epoch
+milliseconds and are computed as integers, so they exist for times far beyond any calendar.
+
+A metric has one aggregation by window. On a live stream that is the only state, and it hands over all rows of a
+window together, when the window closes. The later steps work on closed windows as on any table, so they can rank,
+join and count distinct values, which a streaming aggregation cannot. Tables and backlogs are first reduced to
+counts per minute, and only those are copied into overlapping windows.
 
 Exact visitor counts keep one small state row per visitor rather than one set per window, so the state of a
 hugely popular item, or of the whole site, is spread over all partitions.
 """
 
+import math
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from footfall.functions.times import LATEST_TIME_MS, MINUTE_MS
+from footfall.functions.times import MINUTE_MS
+from footfall.operators.quality import has_time
+
+BOUNDS = ("window_start", "window_end")
+
+_LARGEST_MS = 2**63 - 1
+
+
+def period_start(minutes: int = 1) -> Column:
+    """``time_ms`` rounded down to a multiple of ``minutes``."""
+    return F.col("time_ms") - F.pmod("time_ms", F.lit(minutes * MINUTE_MS))
+
+
+def minutes_after(time_ms: Column, minutes: int | Column) -> Column:
+    """A later time, or the largest integer if it would lie beyond that."""
+    return F.coalesce(F.try_add(time_ms, F.lit(MINUTE_MS) * minutes), F.lit(_LARGEST_MS))
 
 
-def with_event_time(visits: DataFrame) -> DataFrame:
-    """The visits that have a usable ``time_ms``, with that time as the timestamp ``event_time``."""
-    timed = visits.filter(F.col("time_ms").between(1, LATEST_TIME_MS))
-    return timed.withColumn("event_time", F.timestamp_millis("time_ms"))
+def window_starts(minutes: int, slide: int) -> list[Column]:
+    """The starts of the windows of that length, one every ``slide`` minutes, that hold ``time_ms``; else null."""
+    starts = [period_start(slide) - back * slide * MINUTE_MS for back in range(math.ceil(minutes / slide))]
+    return [*starts[:-1], F.when(F.col("time_ms") - starts[-1] < minutes * MINUTE_MS, starts[-1])]
 
 
-def minute_windows(minutes: int, slide: int | None = None) -> Column:
-    """The ``window`` of that length around ``event_time``: tumbling, or one starting every ``slide`` minutes."""
-    return F.window("event_time", f"{minutes} minutes", f"{slide or minutes} minutes")
+def with_windows(visits: DataFrame, minutes: int, slide: int | None = None) -> DataFrame:
+    """Each visit with the bounds of every window that holds it: tumbling, or one starting every ``slide`` minutes."""
+    windowed = visits.withColumn("window_start", F.explode(F.array(*window_starts(minutes, slide or minutes))))
+    return windowed.dropna(subset="window_start").withColumn("window_end", minutes_after(F.col("window_start"), minutes))
 
 
-def window_bounds() -> list[Column]:
-    """``window_start`` and ``window_end`` of the ``window`` column."""
-    return [F.unix_millis("window.start").alias("window_start"), F.unix_millis("window.end").alias("window_end")]
+def by_window(windowed: DataFrame, *keys: str) -> GroupedData:
+    """Group by the bounds and ``keys``. On a stream, a group closes when the watermark reaches its end."""
+    if not windowed.isStreaming:
+        return windowed.groupBy(*BOUNDS, *keys)
+    # A column takes part in the watermark through its metadata, as the column of Spark's own ``window`` does.
+    closes_at = F.timestamp_millis("window_end").alias("closes_at", metadata=windowed.schema["event_time"].metadata)
+    return windowed.select("*", closes_at).drop("event_time").groupBy("closes_at", *BOUNDS, *keys)
+
+
+def total_hits() -> Column:
+    """``hits``: the number of visits behind rows that each stand for some."""
+    return F.sum("hits").alias("hits")
 
 
 def length_label() -> Column:
     """The time from ``window_start`` to ``window_end``, written like ``5m``."""
-    return F.concat(F.floor((F.col("window_end") - F.col("window_start")) / MINUTE_MS).cast("string"), F.lit("m"))
+    return F.concat(F.ceil((F.col("window_end") - F.col("window_start")) / MINUTE_MS).cast("string"), F.lit("m"))
 
 
 class WindowMetric(ABC):
@@ -43,9 +72,27 @@ class WindowMetric(ABC):
 
     minutes: int
 
+    @property
+    @abstractmethod
+    def keys(self) -> tuple[str, ...]:
+        """The columns in which visits of one minute must agree to be merged."""
+
+    def measures(self) -> list[Column]:
+        """What is kept of merged visits, under the names that a single visit has for it."""
+        return [F.min(period_start()).alias("time_ms"), total_hits()]
+
+    def prepare(self, visits: DataFrame) -> DataFrame:
+        """The visits that have a time, each as one of its ``hits``."""
+        return visits.filter(has_time()).withColumn("hits", F.lit(1))
+
+    def reduce(self, prepared: DataFrame, *further_keys: Column) -> DataFrame:
+        """Merge prepared visits by minute. The results of separate batches can be accumulated together."""
+        minutes = prepared.groupBy(period_start().alias("minute"), *self.keys, *further_keys)
+        return minutes.agg(*self.measures()).drop("minute")
+
     @abstractmethod
     def accumulate(self, visits: DataFrame) -> DataFrame:
-        """Aggregate visits that have an ``event_time`` by window."""
+        """Aggregate prepared or reduced visits by window, into rows with the :data:`BOUNDS`."""
 
     def condense(self, closed: DataFrame) -> DataFrame:
         """Shrink the accumulated rows of whole windows, reading them only once. A stream caches the result."""
@@ -57,4 +104,4 @@ class WindowMetric(ABC):
 
     def over(self, visits: DataFrame) -> DataFrame:
         """The metric over a table of visits. For a stream, see :mod:`footfall.streaming.metrics`."""
-        return self.finish(self.condense(self.accumulate(with_event_time(visits))))
+        return self.finish(self.condense(self.accumulate(self.reduce(self.prepare(visits)))))

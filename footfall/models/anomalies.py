@@ -1,9 +1,12 @@
-"""Scoring each live minute against the traffic that items and regions normally draw.
+"""Scoring each live minute against the traffic that the site, its items and its regions normally draw.
 
-What is learned is a subject's share of the site's requests, not its rate, so the scores hold at any time of
-day and as the site grows. Requests come in clusters, as one visitor on a page makes several, so hits are taken
-to follow a negative binomial distribution that is as bursty as the subject has been. The score is the signed
-root of its deviance: it reads like a number of standard deviations, but stays sound for rarely visited items.
+The site's level is held against the median of the minutes just before, so floods and outages stand out at any time
+of day and as the site grows. Items and regions are held against their learned share of that minute's requests, so
+a site-wide change raises one alert rather than thousands.
+
+Requests come in clusters, as one visitor on a page makes several, so hits are taken to follow a negative binomial
+distribution that is as bursty as the subject has been. The score is the signed root of its deviance: it reads like
+a number of standard deviations, but stays sound for rarely visited items.
 """
 
 from dataclasses import dataclass
@@ -13,17 +16,20 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.timeline import timed
 from footfall.functions.addresses import or_unknown
-from footfall.metrics.windows import WindowMetric, minute_windows, window_bounds
+from footfall.metrics.windows import BOUNDS, WindowMetric, by_window, minutes_after, period_start, total_hits
 from footfall.operators.joins import ROW_OVERHEAD_BYTES, look_up
 from footfall.operators.quality import is_content
+from footfall.operators.salting import with_group_totals
 from footfall.workspace import materialize
 
-ITEM, REGION = "item", "region"
+SITE, ITEM, REGION = "site", "item", "region"
 
 _SUBJECT = ["dimension", "subject"]
 
 # Independent requests have a burstiness of 1, which the negative binomial reaches only as a limit.
 _LEAST_BURSTINESS = 1.001
+# How much the site's level may drift from one minute to the next, relative to itself.
+_DRIFT = 0.1
 
 
 @dataclass(frozen=True)
@@ -36,20 +42,20 @@ class NormalTraffic:
         unseen_share: The share assumed for a subject that the history lacks: that of half a request.
         usual_burstiness: The mean over all subjects. A rare one has had no chance to show its own, so none is
             taken to be steadier than this.
-        major: The subjects so large that their silence is worth scoring, as (dimension, subject).
+        site_rate: The site's mean hits in a minute that has any.
     """
 
     subjects: DataFrame
     unseen_share: float
     usual_burstiness: float
-    major: tuple[tuple[str, str], ...]
+    site_rate: float
 
     @classmethod
-    def learn(cls, detail: DataFrame, major_share: float = 0.01) -> "NormalTraffic":
-        """Learn from ``detail``. At most ``1 / major_share`` subjects per dimension can be major."""
-        requests = timed(detail).select(F.floor(F.col("seconds") / 60).alias("minute"), _subjects())
+    def learn(cls, detail: DataFrame) -> "NormalTraffic":
+        """Learn from ``detail``."""
+        requests = timed(detail).select(F.floor(F.col("seconds") / 60).alias("minute"), F.inline(_subjects()))
         cells = materialize(requests.groupBy("minute", *_SUBJECT).agg(F.count("*").alias("hits")), "minutes")
-        site = _site_hits(cells, "minute")
+        site = cells.groupBy("minute").agg(_site_hits())
         hits, site_hits = F.col("hits").cast("double"), F.col("site_hits").cast("double")
         minutes, total, site_squares = site.agg(F.count("*"), F.sum(site_hits), F.sum(site_hits * site_hits)).first()
 
@@ -59,43 +65,87 @@ class NormalTraffic:
         burstiness = F.greatest(residuals / F.sum(hits), F.lit(_LEAST_BURSTINESS))
         subjects = look_up(cells, site, ["minute"], lookup_bytes=minutes * ROW_OVERHEAD_BYTES).groupBy(_SUBJECT)
         subjects = materialize(subjects.agg(share.alias("share"), burstiness.alias("burstiness")), "normal-traffic")
-        major = subjects.filter(F.col("share") >= major_share).select(_SUBJECT).collect()
         usual_burstiness = subjects.agg(F.avg("burstiness")).first()[0] or _LEAST_BURSTINESS
-        return cls(subjects, 0.5 / (total or 1.0), usual_burstiness, tuple(sorted(map(tuple, major))))
+        return cls(subjects, 0.5 / (total or 1.0), usual_burstiness, total / minutes if minutes else 1.0)
 
 
 @dataclass(frozen=True)
 class AnomalyScores(WindowMetric):
-    """Per minute and item or region: ``hits``, ``expected_hits``, a ``score`` and whether it ``is_alert``.
+    """Per minute, for the site and each item and region: ``hits``, ``expected_hits``, a ``score`` and ``is_alert``.
 
-    Surges score above 0 and slumps below. Major subjects are scored even in minutes in which they have no hit.
+    Surges score above 0 and slumps below. A minute without hits is scored for every item and region whose silence
+    could raise an alert, and for the site as long as there was traffic in the ``memory`` minutes before.
     """
 
     normal: NormalTraffic
     threshold: float = 5.0
-    minutes: int = 1
+    memory: int = 15
+    minutes = 1
+    keys = ("cms_type", "cms_id", "city")
 
     def accumulate(self, visits: DataFrame) -> DataFrame:
-        subjects = visits.select("event_time", _subjects()).groupBy(minute_windows(self.minutes), *_SUBJECT)
-        return subjects.agg(F.count("*").alias("hits"))
+        # A visit also counts, by its age, in the site's later windows. So each window knows the minutes before it.
+        ages = F.array(*(_subject(SITE, F.lit(""), age) for age in range(self.memory + 1)))
+        if visits.isStreaming:
+            cells = visits.select("*", F.inline(F.concat(_subjects(), ages)))
+        else:
+            site = visits.groupBy(period_start().alias("time_ms")).agg(total_hits())
+            first_ms, last_ms = _span_of_feed(site)
+            site = site.filter(F.col("time_ms") >= first_ms).select("*", F.inline(ages))
+            site = site.filter(minutes_after(F.col("time_ms"), F.col("age")) <= last_ms)
+            cells = visits.select("time_ms", "hits", F.inline(_subjects())).unionByName(site)
+        bounds = {bound: minutes_after(period_start(), F.col("age") + step) for step, bound in enumerate(BOUNDS)}
+        return by_window(cells.withColumns(bounds), *_SUBJECT, "age").agg(total_hits())
 
     def finish(self, closed: DataFrame) -> DataFrame:
-        site = _site_hits(closed, "window")
-        major = F.array(*(_subject(dimension, F.lit(name)) for dimension, name in self.normal.major))
-        silent = site.select("window", F.inline(major.cast("array<struct<dimension: string, subject: string>>")))
-        cells = closed.unionByName(silent.withColumn("hits", F.lit(0))).groupBy("window", *_SUBJECT)
+        is_site = F.col("dimension") == SITE
+        expected = self._expect_site(closed.filter(is_site)).unionByName(self._expect_subjects(closed.filter(~is_site)))
+        score = _signed_deviance(F.col("hits"), F.col("expected_hits"), F.col("burstiness"))
+        scored = expected.select(*BOUNDS, *_SUBJECT, "hits", "expected_hits", score.alias("score"))
+        return scored.withColumn("is_alert", F.abs("score") >= self.threshold)
+
+    def _expect_site(self, ages: DataFrame) -> DataFrame:
+        """The learned rate stands in for the minute itself among those before, so it decides only at the start."""
+        is_now = F.col("age") == 0
+        level = F.median(F.when(is_now, self.normal.site_rate).otherwise(F.col("hits")))
+        return ages.groupBy(*BOUNDS, *_SUBJECT).agg(
+            F.sum(F.when(is_now, F.col("hits")).otherwise(0)).alias("hits"),
+            level.alias("expected_hits"),
+            (self.normal.usual_burstiness + _DRIFT**2 * level).alias("burstiness"),
+        )
 
-        burstiness = F.greatest("burstiness", F.lit(self.normal.usual_burstiness))
-        score = _signed_deviance(F.col("hits"), F.col("expected_hits"), burstiness)
+    def _expect_subjects(self, cells: DataFrame) -> DataFrame:
+        usual = self.normal.usual_burstiness
+        subjects = self.normal.subjects.withColumn("burstiness", F.greatest("burstiness", F.lit(usual)))
+        silent = self._audible(subjects, cells.groupBy(*BOUNDS).agg(_site_hits())).withColumn("hits", F.lit(0))
+        cells = cells.drop("age").unionByName(silent).groupBy(*BOUNDS, *_SUBJECT).agg(total_hits())
         return (
-            look_up(cells.agg(F.sum("hits").alias("hits")), site, ["window"])
-            .join(self.normal.subjects, _SUBJECT, "left")
-            .fillna({"share": self.normal.unseen_share})
+            with_group_totals(cells, ["window_start"], _site_hits(), spread_by="subject")
+            .join(subjects, _SUBJECT, "left")
+            .fillna({"share": self.normal.unseen_share, "burstiness": usual})
             .withColumn("expected_hits", F.col("share") * F.col("site_hits"))
-            .select(*window_bounds(), *_SUBJECT, "hits", "expected_hits", score.alias("score"))
-            .withColumn("is_alert", F.abs("score") >= self.threshold)
+            .drop("share", "site_hits")
         )
 
+    def _audible(self, subjects: DataFrame, site: DataFrame) -> DataFrame:
+        """The minutes and subjects for which no hit at all would score beyond the threshold.
+
+        That takes a certain number of the site's hits. Joining on its power of two avoids pairing all with all.
+        """
+        excess = F.col("burstiness") - 1
+        needed = self.threshold**2 * excess / (2 * F.log1p(excess) * F.col("share"))
+        subjects = subjects.withColumns({"needed": needed, "scale": F.floor(F.log2(F.greatest(needed, F.lit(1))))})
+        scales = site.withColumn("scale", F.explode(F.sequence(F.lit(0), F.ceil(F.log2("site_hits")))))
+        pairs = look_up(subjects, scales, ["scale"], where=F.col("site_hits") >= F.col("needed"))
+        return pairs.select(*BOUNDS, *_SUBJECT)
+
+
+def _span_of_feed(site: DataFrame) -> tuple[int, int]:
+    """A table's first and last minute of real traffic. Beyond them lie stragglers, not an outage."""
+    quiet = site.agg(F.percentile("hits", 0.1, F.col("hits"))).first()[0] or 0
+    first_ms, last_ms = site.filter(F.col("hits") >= quiet / 4).agg(F.min("time_ms"), F.max("time_ms")).first()
+    return first_ms or 0, last_ms or 0
+
 
 def _signed_deviance(hits: Column, expected: Column, burstiness: Column) -> Column:
     size = expected / (burstiness - 1)
@@ -104,17 +154,17 @@ def _signed_deviance(hits: Column, expected: Column, burstiness: Column) -> Colu
     return F.signum(hits - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
 
 
-def _subject(dimension: str, name: Column) -> Column:
-    return F.struct(F.lit(dimension).alias("dimension"), name.alias("subject"))
+def _subject(dimension: str, name: Column, age: int = 0) -> Column:
+    return F.struct(F.lit(dimension).alias("dimension"), name.alias("subject"), F.lit(age).alias("age"))
 
 
 def _subjects() -> Column:
-    """One row for a request's region and, on a content page, one for its item, written ``type:id``."""
+    """A request's region and, on a content page, its item, written ``type:id``."""
     region = _subject(REGION, or_unknown(F.col("city")))
     content = _subject(ITEM, F.concat_ws(":", "cms_type", F.col("cms_id").cast("string")))
-    return F.inline(F.when(is_content(), F.array(region, content)).otherwise(F.array(region)))
+    return F.when(is_content(), F.array(region, content)).otherwise(F.array(region))
 
 
-def _site_hits(cells: DataFrame, period: str) -> DataFrame:
+def _site_hits() -> Column:
     """Every request has exactly one region, so the regions' hits add up to the site's."""
-    return cells.filter(F.col("dimension") == REGION).groupBy(period).agg(F.sum("hits").alias("site_hits"))
+    return F.sum(F.when(F.col("dimension") == REGION, F.col("hits"))).alias("site_hits")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.addresses import is_internal, is_ipv4
 from footfall.functions.text import is_filled
+from footfall.functions.times import SECOND_MS
 
 OK = "ok"
 
@@ -22,6 +23,12 @@ def has_time() -> Column:
     return F.col("time_ms").isNotNull() & (F.col("time_ms") > 0)
 
 
+def is_ahead(max_lead_seconds: int) -> Column:
+    """Whether ``time_ms`` lies more than that after ``arrived_at`` or, if that is unknown, after the present."""
+    arrival_ms = F.unix_millis(F.coalesce("arrived_at", F.current_timestamp()))
+    return F.col("time_ms") > arrival_ms + max_lead_seconds * SECOND_MS
+
+
 def is_external() -> Column:
     """Whether ``ip`` is present and outside the private networks."""
     return ~is_internal(F.col("ip"))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.analytics.estimates import region_day_summaries
+from footfall.analytics.profiles import profiles, visitor_days
 from footfall.analytics.traffic import content_rollup
 from footfall.operators.detail import mask, refresh_regions
-from footfall.sources.day_tables import Written, by_day, read_days, write_days
+from footfall.sources import files
+from footfall.sources.day_tables import Written, by_day, by_day_unless_stored_so, read_days, write_days
 
 
 def store_refreshed_regions(detail: DataFrame, ip_ranges: DataFrame, folder: str) -> int:
@@ -18,14 +20,14 @@ def store_refreshed_regions(detail: DataFrame, ip_ranges: DataFrame, folder: str
 
     The stored rows keep that flag as ``changed``, which readers of the detail table ignore.
     """
-    changes = Observation()
-    write_days(refresh_regions(detail, ip_ranges).observe(changes, F.count_if("changed").alias("rows")), folder)
+    refreshed, changes = by_day_unless_stored_so(refresh_regions(detail, ip_ranges), detail), Observation()
+    write_days(refreshed.observe(changes, F.count_if("changed").alias("rows")), folder)
     return changes.get["rows"]
 
 
 def store_masked_detail(detail: DataFrame, folder: str) -> Written:
     """Store a copy of ``detail`` that can be shared: without full addresses and url parameters."""
-    return write_days(mask(detail), folder)
+    return write_days(by_day_unless_stored_so(mask(detail), detail), folder)
 
 
 def store_content_rollup(detail: DataFrame, folder: str) -> Written:
@@ -49,3 +51,17 @@ def store_region_summaries(detail: DataFrame, folder: str) -> Written:
 def read_region_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sketches."""
     return read_days(spark, folder, schemas.REGION_SUMMARIES)
+
+
+def fold_into_profiles(detail: DataFrame, folder: str) -> Written:
+    """Bring ``<folder>/profiles`` up to date with the whole days in ``detail``. A day folded in twice counts once."""
+    spark = detail.sparkSession
+    written = write_days(by_day(visitor_days(detail)), f"{folder}/days")
+    files.replace_table(profiles(read_days(spark, f"{folder}/days", schemas.VISITOR_DAYS)), f"{folder}/profiles")
+    return written
+
+
+def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored profiles, one row per visitor."""
+    schema = profiles(files.empty_table(spark, schemas.VISITOR_DAYS)).schema
+    return files.read_parquet_or_empty(spark, f"{folder}/profiles", schema)

@@ -1,28 +1,34 @@
 """Jobs that move lines and visits between log folders, topics and the detail table."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.times import LAST_CALENDAR_MS, day_text, to_local_time
 from footfall.operators import cleaning
 from footfall.operators.detail import visits_to_detail
 from footfall.operators.quality import accepted_visits, gated_visits
 from footfall.settings import DEFAULT_SITE, Site
-from footfall.sources.day_tables import append_days
+from footfall.sources import files
+from footfall.sources.appends import write_id
+from footfall.sources.day_tables import append_days, closed_days
 from footfall.sources.history_tables import HistoryTable
 from footfall.sources.text import watch_log_folders
 from footfall.sources.topics import Topic, last_offsets
-from footfall.streaming.runs import StreamRun, write_id
+from footfall.streaming.runs import StreamRun
 from footfall.workspace import cached
 
+log = logging.getLogger(__name__)
+
 
 def start_log_collection(
-    spark: SparkSession, folders: Mapping[str, str], feed: Topic, run: StreamRun
+    spark: SparkSession, folders: Mapping[str, str], feed: Topic, run: StreamRun, line_end: str = "\n"
 ) -> StreamingQuery:
     """Publish every line of the files that arrive in one folder per log type, unchanged and with its ``log_type``."""
-    messages = watch_log_folders(spark, folders).withColumnRenamed("line", "payload")
+    messages = watch_log_folders(spark, folders, line_end).withColumnRenamed("line", "payload")
     return run.start(spark, "log_collection", feed.sink(messages))
 
 
@@ -47,9 +53,23 @@ def start_quality_gate(
 
 
 def start_landing(visits: DataFrame, folder: str, run: StreamRun, site: Site = DEFAULT_SITE) -> StreamingQuery:
-    """Append the visits that pass the quality gate to a detail table, each on its own day however late it is."""
-    detail = visits_to_detail(accepted_visits(visits), site)
-    return run.start(visits.sparkSession, "landing", append_days(detail, folder))
+    """Append the visits that pass the quality gate to a detail table, each on its own day however late it is.
+
+    Visits of a day that was closed, or dated beyond the calendar, are counted and go to the run's ``set_aside``.
+    """
+    spark = visits.sparkSession
+    files.make_folder(spark, folder)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        day = day_text(to_local_time(F.col("time_ms"), site.time_zone))
+        is_welcome = (F.col("time_ms") <= LAST_CALENDAR_MS) & ~day.isin(closed_days(spark, folder))
+        with cached(batch):
+            append_days(visits_to_detail(batch.filter(is_welcome), site), folder, write_id(batch, batch_id))
+            if refused := batch.filter(~is_welcome).count():
+                log.warning("%d visits of closed days or beyond the calendar were set aside", refused)
+                run.set_aside(spark, "landing").append(batch.filter(~is_welcome), write_id(batch, batch_id))
+
+    return run.start(spark, "landing", accepted_visits(visits).writeStream.foreachBatch(land))
 
 
 def start_archiving(topic: Topic, archive: HistoryTable, positions: HistoryTable, run: StreamRun) -> StreamingQuery:

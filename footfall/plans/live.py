@@ -5,19 +5,23 @@ from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.metrics import serving
 from footfall.metrics.counts import ACTIVE_VISITORS, CountedMetric, HotContent, OnlineVisitors, PageViews, SharedCounts
+from footfall.metrics.monitoring import FeedHealth, with_idle_minutes
 from footfall.metrics.windows import WindowMetric
 from footfall.operators.cleaning import decode_visits
+from footfall.operators.quality import has_time, is_ahead
 from footfall.plans.feeds import start_cleaning
 from footfall.settings import DEFAULT_SITE, Site
-from footfall.sources.history_tables import HistoryTable
+from footfall.sources import appends
+from footfall.sources.history_tables import FolderHistory, HistoryTable
 from footfall.sources.serving_stores import ServingStore
 from footfall.sources.topics import EARLIEST, Topic
-from footfall.streaming.metrics import start_windows
-from footfall.streaming.runs import Mode, StreamGroup, StreamRun
+from footfall.streaming.metrics import start_metric, start_windows
+from footfall.streaming.runs import Mode, Running, StreamGroup, StreamRun
 from footfall.workspace import materialize
 
 
@@ -92,7 +96,7 @@ def start_metrics(
     disturbing that checkpoint, start it by a separate call.
     """
 
-    def start(group: Sequence[Output]) -> StreamingQuery:
+    def start(group: Sequence[Output]) -> Running:
         name = "-".join(sorted(output.name for output in group))
         metric = group[0].metric if len(group) == 1 else SharedCounts(tuple(output.metric for output in group))
         visits = decode_visits(run.subscribe(name, cleaned), site)
@@ -126,6 +130,29 @@ def start_chain(
     return start_metrics(cleaned, outputs, targets, replace(run, starting=EARLIEST), site)
 
 
+def start_feed_health(visits: DataFrame, health: FolderHistory, run: StreamRun) -> StreamGroup:
+    """Append each topic partition's volume, delay and silence to ``health``, minute by minute of arrival.
+
+    A visit is delayed beyond the run's allowed disorder. Those beyond its allowed lead are ahead, and are kept
+    unchanged in its ``set_aside`` table ``feed_health``.
+    """
+    spark = visits.sparkSession
+
+    def append_minutes(minutes: DataFrame, write_id: str) -> None:
+        health.append(with_idle_minutes(minutes, health.read(schemas.FEED_HEALTH)), write_id)
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            run.set_aside(spark, "feed_health").append(batch, appends.write_id(batch, batch_id))
+
+    metric = FeedHealth(run.max_lead_seconds, max_lag_seconds=run.disorder_seconds)
+    ahead = visits.filter(has_time() & is_ahead(run.max_lead_seconds))
+    return StreamGroup(
+        partial(start_metric, "feed_health", visits, metric, run, append_minutes),
+        partial(run.start, spark, "feed_ahead", ahead.writeStream.foreachBatch(set_aside)),
+    )
+
+
 def recompute_metrics(
     visits: DataFrame, outputs: Sequence[Output], store: ServingStore, write_id: str, site: Site = DEFAULT_SITE
 ) -> None:

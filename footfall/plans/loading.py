@@ -1,6 +1,7 @@
 """Batch jobs that turn text lines into stored tables and account for every line."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from footfall.operators import screening
 from footfall.operators.detail import build_detail
+from footfall.operators.requests import screen_requests
 from footfall.settings import DEFAULT_SITE, Site
 from footfall.sources import text
 from footfall.sources.console import preview
-from footfall.sources.day_tables import by_hour, read_detail, write_days
+from footfall.sources.day_tables import by_day, by_hour, mark_closed, read_detail, write_days
+from footfall.workspace import cached
 
 
 class RejectedLineError(ValueError):
@@ -37,7 +40,7 @@ class LoadCounts:
 
 @dataclass(frozen=True)
 class RejectPolicy:
-    """What to do with unreadable lines beyond counting them. Either option costs another scan of the input.
+    """What to do with unreadable lines beyond counting them. Either option keeps the parsed lines cached.
 
     Attributes:
         folder: Set them aside here as text, replacing those of the run before.
@@ -47,11 +50,18 @@ class RejectPolicy:
     folder: str | None = None
     fail: bool = False
 
-    def apply(self, screened: DataFrame) -> None:
-        if self.folder is not None:
-            text.write_lines(screening.rejected(screened), self.folder)
-        if self.fail and (example := screening.rejected(screened).first()) is not None:
-            raise RejectedLineError(f"unreadable line: {example.line!r}")
+    @contextmanager
+    def applied(self, screened: DataFrame) -> Iterator[DataFrame]:
+        """Deal with the rejected lines, and yield the screened rows without their ``line``, parsed only once."""
+        if self.folder is None and not self.fail:
+            yield screened.drop("line")
+            return
+        with cached(screened.withColumn("line", F.when(F.col("outcome") == screening.REJECTED, F.col("line")))) as held:
+            if self.folder is not None:
+                text.write_lines(screening.rejected(held), self.folder)
+            if self.fail and (example := screening.rejected(held).first()) is not None:
+                raise RejectedLineError(f"unreadable line: {example.line!r}")
+            yield held.drop("line")
 
 
 COUNT_REJECTS = RejectPolicy()
@@ -82,12 +92,15 @@ def format_logs(
     lines: DataFrame, folder: str, site: Site = DEFAULT_SITE, rejects: RejectPolicy = COUNT_REJECTS
 ) -> LoadCounts:
     """First stage: replace ``folder`` by the time, referer, bytes and address of each server log line."""
-    screened = screening.screen_access_lines(lines, site)
-    rejects.apply(screened)
+    with rejects.applied(screening.screen_access_lines(lines, site)) as screened:
+        return store_formatted(screened, folder)
+
+
+def store_formatted(screened: DataFrame, folder: str) -> LoadCounts:
+    """Replace ``folder`` by the lines that the first stage has accepted."""
     outcomes = Observation()
     garbled = F.count_if((F.col("outcome") == screening.ACCEPTED) & text.is_garbled()).alias("garbled")
-    observed = screened.drop("line").observe(outcomes, *_outcome_counts(), garbled)
-    text.write_formatted(screening.accepted(observed), folder)
+    text.write_formatted(screening.accepted(screened.observe(outcomes, *_outcome_counts(), garbled)), folder)
     return LoadCounts(**outcomes.get)
 
 
@@ -117,22 +130,43 @@ def load_access_logs(
     return counts
 
 
+def close_day(lines: DataFrame, ip_ranges: DataFrame, folder: str, day: str, site: Site = DEFAULT_SITE) -> LoadCounts:
+    """Replace one day of a detail table, landed visits included, by that day's server logs, and close it to streams.
+
+    If the logs hold nothing of the day, nothing changes. Run it while landing is stopped, and again after a failure.
+    """
+    counts = load_access_logs(lines, ip_ranges, DetailTarget(folder, only_days=[day]), site)
+    if counts.stored:
+        mark_closed(lines.sparkSession, folder, day)
+    return counts
+
+
 def restore_detail(day_lines: DataFrame, target: DetailTarget, rejects: RejectPolicy = COUNT_REJECTS) -> LoadCounts:
     """Store the lines of a CSV export in the detail table, with the regions that they were exported with."""
     return _store_detail(screening.screen_export_lines(day_lines), None, target, rejects)
 
 
+def load_requests(
+    file_lines: DataFrame, folder: str, site: Site = DEFAULT_SITE, rejects: RejectPolicy = COUNT_REJECTS
+) -> LoadCounts:
+    """Store web and application server logs in full in the request table, replacing the days that they cover."""
+    outcomes = Observation()
+    with rejects.applied(screen_requests(file_lines, site)) as parsed:
+        written = write_days(screening.accepted(by_day(parsed).observe(outcomes, *_outcome_counts())), folder)
+    return LoadCounts(**outcomes.get, days=written.days)
+
+
 def _store_detail(
     screened: DataFrame, ip_ranges: DataFrame | None, target: DetailTarget, rejects: RejectPolicy
 ) -> LoadCounts:
-    rejects.apply(screened)
-    detail = screened if ip_ranges is None else build_detail(screened, ip_ranges)
-    if target.only_days is not None:
-        detail = screening.drop_unless(detail, F.col("log_day").isin(*target.only_days))
-    # Lines are counted after the shuffle. Before it, a task repeated for a lost executor would count them again.
     outcomes = Observation()
-    observed = by_hour(detail.drop("line")).observe(outcomes, *_outcome_counts())
-    written = write_days(screening.accepted(observed), target.folder, replace_all=target.replace_all)
+    with rejects.applied(screened) as parsed:
+        detail = parsed if ip_ranges is None else build_detail(parsed, ip_ranges)
+        if target.only_days is not None:
+            detail = screening.drop_unless(detail, F.col("log_day").isin(*target.only_days))
+        # Lines are counted after the shuffle. Before it, a task repeated for a lost executor would count them again.
+        observed = by_hour(detail).observe(outcomes, *_outcome_counts())
+        written = write_days(screening.accepted(observed), target.folder, replace_all=target.replace_all)
 
     if target.csv_folder is not None or target.show:
         stored = read_detail(screened.sparkSession, target.folder, written.days)

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.keys import LOADED, screen_reports
 from footfall.operators.reports import TOP_N, TOP_N_PER_REGION, daily_reports
 from footfall.plans.loading import COUNT_REJECTS, DetailTarget, LoadCounts, RejectPolicy, load_access_logs
 from footfall.settings import DEFAULT_SITE, Site
+from footfall.sources import files
 from footfall.sources.day_tables import read_detail
 from footfall.sources.report_stores import ReportStore
+from footfall.workspace import cached
 
 
 def refresh_reports(
@@ -46,9 +49,21 @@ def run_nightly(
     Both steps replace whole days, so after a stop at any point the job is simply run again.
     """
     counts = load_access_logs(lines, ip_ranges, target, site, rejects)
-    refresh_reports(read_detail(lines.sparkSession, target.folder), store, counts.days, n, n_per_region)
+    refresh_reports(read_detail(lines.sparkSession, target.folder, counts.days), store, counts.days, n, n_per_region)
     return counts
 
 
+def load_reports(reports: DataFrame, store: ReportStore, set_aside_folder: str) -> dict[str, int]:
+    """Copy existing report rows into keyed tables, replacing their days; returns how many had each outcome.
+
+    Rows that would break a key or a column replace the table in ``set_aside_folder``, with their ``outcome``.
+    """
+    with cached(screen_reports(reports)) as screened:
+        loaded = screened.filter(F.col("outcome") == LOADED).drop("outcome")
+        store.replace_days(loaded, loaded)
+        files.replace_table(screened.filter(F.col("outcome") != LOADED), set_aside_folder)
+        return dict(sorted(screened.groupBy("outcome").count().collect()))
+
+
 def _day_table(spark: SparkSession, days: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(days)).cast("array<string>")).alias("log_day"))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.analytics import audits, reconciliation
+from footfall.analytics import audits, reconciliation, service
 from footfall.metrics import lateness
+from footfall.operators.requests import screen_requests
+from footfall.operators.screening import accepted
 from footfall.queries import inputs
 from footfall.sources.dataset import read_table
 
@@ -31,3 +33,8 @@ def stored_report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def disorder_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits would be late, and how many lost, for each of several settings of the allowed disorder."""
     return lateness.disorder_tradeoff(read_table(spark, data_dir, "visit_events"))
+
+
+def service_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors and response times per hour, for each endpoint and each backend server."""
+    return service.service_health(accepted(screen_requests(read_table(spark, data_dir, "access_lines"))))

@@ -3,29 +3,27 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.operators import screening
+from footfall.operators.keys import LOADED
 from footfall.plans import derived_tables, loading, reporting
 from footfall.plans.loading import DetailTarget, RejectPolicy
 from footfall.queries import inputs
 from footfall.sources.dataset import read_table
 from footfall.sources.day_tables import read_days, read_detail, write_days
 from footfall.sources.report_stores import FolderReportStore
-from footfall.sources.text import read_formatted
-from footfall.workspace import scratch_folder
+from footfall.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 
 def format_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first batch stage; gives the time, referer, bytes and address of each line that it stores."""
-    lines, folder = inputs.web_server_lines(spark, data_dir), f"{scratch_folder(spark, 'format')}/formatted"
-    counts = loading.format_logs(lines, folder)
-    log.info("%s", counts)
-    if counts.garbled:
-        return screening.accepted(screening.screen_access_lines(lines))
-    return read_formatted(spark, folder)
+    screened = materialize(screening.screen_access_lines(inputs.web_server_lines(spark, data_dir)).drop("line"), "lines")
+    log.info("%s", loading.store_formatted(screened, f"{scratch_folder(spark, 'format')}/formatted"))
+    return screening.accepted(screened)
 
 
 def detail_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +106,30 @@ def content_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived_tables.read_content_rollup(spark, folder).drop("log_day")
 
 
+def request_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all server logs in full, setting bad lines aside; gives the request table."""
+    folder, lines = scratch_folder(spark, "requests"), read_table(spark, data_dir, "access_lines")
+    log.info("%s", loading.load_requests(lines, f"{folder}/requests", rejects=RejectPolicy(f"{folder}/rejected")))
+    return read_days(spark, f"{folder}/requests", schemas.REQUESTS)
+
+
+def visitor_profile_job(spark: SparkSession, data_dir: str, first_new_day: str = "20240310") -> DataFrame:
+    """Build the visitor profiles from the older days and fold the new ones in; gives the stored profiles."""
+    folder, detail = scratch_folder(spark, "profiles"), inputs.detail(spark, data_dir)
+    for days in (F.col("log_day") < first_new_day, F.col("log_day") >= first_new_day):
+        derived_tables.fold_into_profiles(detail.filter(days), folder)
+    return derived_tables.read_profiles(spark, folder)
+
+
+def keyed_tables_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored reports into empty, keyed tables; gives the loaded and the set-aside rows with their outcome."""
+    folder = scratch_folder(spark, "keyed")
+    store, set_aside = FolderReportStore(spark, f"{folder}/reports"), f"{folder}/set_aside"
+    log.info("%s", reporting.load_reports(read_table(spark, data_dir, "stored_reports"), store, set_aside))
+    refused = spark.read.schema(schemas.SCREENED_REPORTS).parquet(set_aside)
+    return store.read().withColumn("outcome", F.lit(LOADED)).unionByName(refused)
+
+
 def _copy_of_report_store(spark: SparkSession, data_dir: str) -> FolderReportStore:
     store = FolderReportStore(spark, f"{scratch_folder(spark, 'reports')}/reports")
     store.load(read_table(spark, data_dir, "stored_reports"))

@@ -12,10 +12,10 @@ from footfall.functions.times import SECOND_MS, wall_clock_ms
 from footfall.metrics import history
 from footfall.operators import quality
 from footfall.operators.cleaning import read_encoded_visits
-from footfall.plans import feeds, live
+from footfall.plans import feeds, live, loading
 from footfall.queries import inputs
 from footfall.sources.dataset import read_table, stream_table
-from footfall.sources.day_tables import read_detail
+from footfall.sources.day_tables import by_day, compact_days, read_detail, write_days
 from footfall.sources.history_tables import FolderHistory
 from footfall.sources.serving_stores import FolderServingStore
 from footfall.sources.topics import FolderTopic
@@ -24,6 +24,9 @@ from footfall.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
+# The time given to exported visits whose own is unreadable: 11 March 2024, 00:00 at UTC+8.
+EXPORT_SEND_TIME_MS = 1_710_086_400_000
+
 
 def stream_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw topic into a cleaned one; gives the published visits."""
@@ -33,7 +36,7 @@ def stream_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_encoded_visits(cleaned.read().select("payload"))
 
 
-def republish_detail_job(spark: SparkSession, data_dir: str, send_time_ms: int = 1_710_086_400_000) -> DataFrame:
+def republish_detail_job(spark: SparkSession, data_dir: str, send_time_ms: int = EXPORT_SEND_TIME_MS) -> DataFrame:
     """Backfill a cleaned topic from the CSV export; gives the published visits with their message keys."""
     cleaned = FolderTopic(spark, f"{scratch_folder(spark, 'republish')}/cleaned")
     lines = read_table(spark, data_dir, "detail_csv_lines")
@@ -68,6 +71,31 @@ def land_visits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_detail(spark, f"{folder}/detail")
 
 
+def close_day_job(
+    spark: SparkSession, data_dir: str, day: str = "20240310", closing_ms: int = 1_710_086_700_000
+) -> DataFrame:
+    """Land visits in a copy of the detail table, replace one day by its logs midway, and compact; gives the table."""
+    folder = scratch_folder(spark, "closing")
+    detail, visits = f"{folder}/detail", stream_table(spark, data_dir, "visit_events")
+    is_early = F.col("arrived_at") < F.timestamp_millis(F.lit(closing_ms))
+    write_days(by_day(inputs.detail(spark, data_dir)), detail)
+    feeds.start_landing(visits.filter(is_early), detail, inputs.backlog_run(f"{folder}/before")).awaitTermination()
+    lines, ip_ranges = inputs.web_server_lines(spark, data_dir), inputs.ip_ranges(spark, data_dir)
+    log.info("%s", loading.close_day(lines, ip_ranges, detail, day))
+    feeds.start_landing(visits.filter(~is_early), detail, inputs.backlog_run(f"{folder}/after")).awaitTermination()
+    compact_days(spark, detail)
+    return read_detail(spark, detail)
+
+
+def feed_health_job(spark: SparkSession, data_dir: str, max_lead_seconds: int = 60) -> DataFrame:
+    """Watch the visit stream itself; gives each partition's volume, delay and silence per minute of arrival."""
+    folder = scratch_folder(spark, "health")
+    health, run = FolderHistory(spark, f"{folder}/health"), inputs.backlog_run(folder)
+    visits = stream_table(spark, data_dir, "visit_events")
+    live.start_feed_health(visits, health, replace(run, max_lead_seconds=max_lead_seconds)).wait()
+    return health.read(schemas.FEED_HEALTH)
+
+
 def pv_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve page views and unique visitors per item from the cleaned topic; gives the store's entries."""
     return _serve(spark, data_dir, [live.page_views()])

@@ -68,7 +68,7 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = 20)
 
 
 def live_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
-    """Each minute's traffic per item and region, scored against what the detail table says is normal."""
+    """Each minute's traffic on the site and per item and region, scored against what is normal."""
     return _stream(spark, data_dir, AnomalyScores(NormalTraffic.learn(inputs.detail(spark, data_dir)), threshold))
 
 
@@ -91,6 +91,7 @@ def _stream(spark: SparkSession, data_dir: str, metric: WindowMetric) -> DataFra
 
 def _audit(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     folder = scratch_folder(spark, "lateness")
-    table, visits = FolderHistory(spark, f"{folder}/findings"), stream_table(spark, data_dir, "visit_events")
+    table = FolderHistory(spark, f"{folder}/findings")
+    visits = stream_table(spark, data_dir, "visit_events", in_one_batch=True)
     start_lateness_audit("lateness", visits, report, inputs.backlog_run(folder), table.append).awaitTermination()
     return table.read(report(empty_table(spark, schemas.WATERMARKED_VISITS)).schema)

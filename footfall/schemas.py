@@ -46,9 +46,20 @@ WATERMARKED_VISITS = _table(VISIT_EVENTS, watermark_ms=_LONG)
 
 IP_RANGES = _table(start_ip=_LONG, end_ip=_LONG, region=_TEXT)
 REPORTS = _table(report=_TEXT, log_day=_TEXT, cms_id=_LONG, city=_TEXT, ip=_TEXT, amount=_LONG, times_rank=_INT)
+SCREENED_REPORTS = _table(REPORTS, outcome=_TEXT)
 SERVING_ENTRIES = _table(store_key=_TEXT, field_name=_TEXT, kind=_TEXT, amount=_LONG, expires_ms=_LONG)
 VISITOR_LABELS = _table(ip=_TEXT, is_robot=BooleanType())
 
 _PERIOD_ITEM = _table(grain=_TEXT, period_label=_TEXT, cms_type=_TEXT, cms_id=_LONG)
 CONTENT_ROLLUP = _table(_PERIOD_ITEM, pv=_LONG, uv=_LONG, traffics=_LONG, log_day=_TEXT)
 REGION_SUMMARIES = _table(city=_TEXT, pv=_LONG, visitors=BinaryType(), log_day=_TEXT)
+
+_SPAN = _table(first=_LONG, last=_LONG, city=_TEXT)
+VISITOR_DAYS = _table(_table(ip=_TEXT, cms_type=_TEXT, cms_id=_LONG), _SPAN, hits=_LONG, traffics=_LONG, log_day=_TEXT)
+
+_ORIGIN = _table(log_file=_TEXT, line_no=_LONG, log_type=_TEXT, log_day=_TEXT, time_ms=_LONG, ip=_TEXT)
+_EXCHANGE = _table(http_method=_TEXT, request_path=_TEXT, status_code=_INT, traffic=_LONG)
+REQUESTS = _table(_ORIGIN, _EXCHANGE, referer=_TEXT, agent=_TEXT, upstream=_TEXT, request_ms=_LONG)
+
+_FEED_MINUTE = _table(partition_no=_LONG, minute_start=_LONG, messages=_LONG, undated=_LONG, ahead=_LONG)
+FEED_HEALTH = _table(_FEED_MINUTE, timed=_LONG, delayed=_LONG, max_lag_ms=_LONG, idle_minutes=_LONG)

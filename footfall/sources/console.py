@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from footfall.sources.history_tables import HistoryTable
+
 
 def preview(rows: DataFrame, n: int = 20) -> None:
     """Print the schema and the first ``n`` rows of a table."""
@@ -15,12 +17,14 @@ def console_sink(stream: DataFrame, n: int = 20) -> DataStreamWriter:
     return stream.writeStream.format("console").options(numRows=n, truncate=False)
 
 
-class ConsoleHistory:
-    """Stands in for a history table by printing the first rows of each batch under a title."""
+class PreviewedHistory:
+    """A history table that gets all rows, and prints the first of each batch under a title."""
 
-    def __init__(self, title: str):
+    def __init__(self, table: HistoryTable, title: str):
+        self._table = table
         self._title = title
 
     def append(self, rows: DataFrame, write_id: str) -> None:
+        self._table.append(rows, write_id)
         print(self._title)
         rows.show(truncate=False)

@@ -5,12 +5,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.sources.files import empty_table
 
-_TEXT_TYPE = "VARCHAR(255)"
+MAX_TEXT_LENGTH = 255
+
+_TEXT_TYPE = f"VARCHAR({MAX_TEXT_LENGTH})"
+_LONG_TEXTS = ("url", "payload")
 
 
 class Database:
@@ -44,9 +48,23 @@ class Database:
         """Replace a table by ``rows``."""
         self._write(rows, table, "overwrite")
 
-    def ensure_table(self, table: str, schema: StructType) -> None:
-        """Create a table unless it exists. An existing one may have more columns, such as a generated id."""
-        self.append(empty_table(self.spark, schema), table)
+    def ensure_table(
+        self, table: str, schema: StructType, key: Sequence[str] = (), indexes: Sequence[Sequence[str]] = ()
+    ) -> None:
+        """Create a table unless it exists. An existing one may have more columns, such as a generated id.
+
+        Args:
+            key: The primary key. A table that has one requires a value in every column.
+            indexes: The columns of each further index.
+        """
+        if self._exists(table):
+            return
+        columns = StructType([StructField(field.name, field.dataType, nullable=not key) for field in schema])
+        self._write(self.spark.createDataFrame([], columns).limit(0), table, "errorifexists")
+        statements = [f"CREATE INDEX {table}_{n} ON {table} ({self.quoted(*index)})" for n, index in enumerate(indexes)]
+        if key:
+            statements.append(f"ALTER TABLE {table} ADD PRIMARY KEY ({self.quoted(*key)})")
+        self.run_transaction(statements)
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[str]:
@@ -76,14 +94,22 @@ class Database:
         """A comma-separated list of column names, quoted the way Spark creates them."""
         return ", ".join(f"{self._quote}{column}{self._quote}" for column in columns)
 
+    def _exists(self, table: str) -> bool:
+        with self._connection() as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+            except Py4JJavaError:
+                return False
+        return True
+
     @cached_property
     def _quote(self) -> str:
         with self._connection() as connection:
             return connection.getMetaData().getIdentifierQuoteString()
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        # Spark's default for text is a large-object type, which many databases cannot compare. Urls need it.
-        keys = [f.name for f in rows.schema if isinstance(f.dataType, StringType) and f.name != "url"]
+        # Spark's default for text is a large-object type, which many databases cannot compare or index.
+        keys = [f.name for f in rows.schema if isinstance(f.dataType, StringType) and f.name not in _LONG_TEXTS]
         types = {"createTableColumnTypes": ", ".join(f"`{key}` {_TEXT_TYPE}" for key in keys)} if keys else {}
         rows.repartition(self._connections).write.jdbc(self._url, table, mode, {**types, **self._options})
 

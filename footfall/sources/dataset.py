@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
+from footfall.sources.files import arriving_files
 
 TABLES = {
     "access_lines": schemas.LOG_FILE_LINES,
@@ -29,6 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of :data:`TABLES`, as a stream."""
-    return spark.readStream.schema(TABLES[name]).parquet(table_pattern(data_dir, name))
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_one_batch: bool = False) -> DataFrame:
+    """One of :data:`TABLES`, as a stream. Its files are in no order, so only one batch keeps the order of offsets."""
+    reader = spark.readStream if in_one_batch else arriving_files(spark)
+    return reader.schema(TABLES[name]).parquet(table_pattern(data_dir, name))

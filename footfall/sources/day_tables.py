@@ -2,20 +2,23 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from footfall import schemas
-from footfall.sources import files
+from footfall.sources import appends, files
 
 _FORMAT_OPTIONS = {
     # On access logs this level takes half the time of the default one, for files of about the same size.
     "parquet": {"compression": "gzip", "zlib.compress.level": "FOUR"},
     "csv": {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
+_DAY_PREFIX = "log_day="
+_EMPTY_DAY = "__HIVE_DEFAULT_PARTITION__"
+_CLOSED = "_closed"
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,12 @@ def by_day(rows: DataFrame, sections: Sequence[str] = ()) -> DataFrame:
     return rows.hint("rebalance", *sections, "log_day")
 
 
+def by_day_unless_stored_so(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """As :func:`by_day`, but without a shuffle if ``rows`` follow one by one from a ``source`` stored by day."""
+    paths = source.inputFiles()
+    return rows if paths and all(f"/{_DAY_PREFIX}" in path for path in paths) else by_day(rows)
+
+
 def by_hour(requests: DataFrame) -> DataFrame:
     """As :func:`by_day`, for requests. Even a single day keeps many tasks busy, and a file covers few hours."""
     return by_day(requests.withColumn("_hour", F.substring("log_time", 12, 2)), ["_hour"]).drop("_hour")
@@ -52,8 +61,8 @@ def write_days(
         file_format: ``parquet`` (gzip) or ``csv`` (no header).
         sections: Columns that partition the table above the day.
     """
-    if files.is_stream_output(rows.sparkSession, folder):
-        raise ValueError(f"{folder} is written by a stream; readers would not see days added in batch")
+    files.require_no_commit_log(rows.sparkSession, folder)
+    appends.finish_appends(rows.sparkSession, folder)
     if replace_all:
         files.require_only(rows.sparkSession, folder, f"{[*sections, 'log_day'][0]}=")
     stored = Observation()
@@ -67,11 +76,24 @@ def write_days(
     return Written(stored.get["rows"], sorted(stored.get["days"]))
 
 
-def append_days(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """A sink that appends a stream to a table of its own, exactly once, as gzip Parquet by day."""
-    if files.is_batch_output(rows.sparkSession, folder):
-        raise ValueError(f"{folder} holds days loaded in batch; a stream's commit log would hide them")
-    return rows.writeStream.format("parquet").options(path=folder, **_FORMAT_OPTIONS["parquet"]).partitionBy("log_day")
+def append_days(rows: DataFrame, folder: str, write_id: str) -> None:
+    """Add a stream's batch to its days, exactly once. Such days can be replaced and compacted like any other."""
+    appends.append_once(rows, folder, write_id, "log_day", _FORMAT_OPTIONS["parquet"])
+
+
+def compact_days(spark: SparkSession, folder: str) -> int:
+    """Merge the small files of the days that were appended to, while no stream writes; counts those days."""
+    return appends.compact(spark, folder, "log_day", _FORMAT_OPTIONS["parquet"])
+
+
+def mark_closed(spark: SparkSession, folder: str, day: str) -> None:
+    """Note that a day is complete, so that no stream adds to it."""
+    files.mark(spark, f"{folder}/{_CLOSED}/{_DAY_PREFIX}{quote(day, safe='')}")
+
+
+def closed_days(spark: SparkSession, folder: str) -> list[str]:
+    """The days that :func:`mark_closed` has noted."""
+    return list(_day_paths(spark, f"{folder}/{_CLOSED}"))
 
 
 def read_days(
@@ -81,8 +103,13 @@ def read_days(
     days: Sequence[str] | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """A day-partitioned table, or only the folders of some days. ``log_day`` stays text."""
-    rows = spark.read.format(file_format).schema(schema).load(folder)
+    """A day-partitioned table, or some of its days, whose files alone are then listed. ``log_day`` stays text."""
+    reader = spark.read.format(file_format).schema(schema)
+    if days is not None and (stored := _day_paths(spark, folder)):
+        wanted = [stored[day] for day in set(days) if day in stored]
+        rows = reader.option("basePath", folder).load(wanted) if wanted else files.empty_table(spark, schema)
+    else:
+        rows = reader.load(folder)
     # A folder name cannot tell the empty text from null, and a day is never null.
     rows = rows.withColumn("log_day", F.coalesce("log_day", F.lit(""))).select(schema.names)
     return rows if days is None else rows.filter(F.col("log_day").isin(*days))
@@ -94,3 +121,8 @@ def read_detail(
     """The stored detail table, or its CSV copy, in which a missing text reads as empty."""
     detail = read_days(spark, folder, schemas.DETAIL, days, file_format)
     return detail.fillna("") if file_format == "csv" else detail
+
+
+def _day_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    names = [name for name in files.child_names(spark, folder) if name.startswith(_DAY_PREFIX)]
+    return {unquote(name.removeprefix(_DAY_PREFIX).removeprefix(_EMPTY_DAY)): f"{folder}/{name}" for name in names}

@@ -1,4 +1,4 @@
-"""Questions about folders on whatever file system Spark is configured for."""
+"""Questions about folders, and small changes to them, on whatever file system Spark is configured for."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 _STREAM_LOG = "_spark_metadata"
 _VISIBLE = "[!_.]*"
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,9 +21,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def is_stream_output(spark: SparkSession, folder: str) -> bool:
-    """Whether a stream writes to ``folder``. Readers then see only the files that the stream committed."""
-    return exists(spark, f"{folder}/{_STREAM_LOG}")
+def require_no_commit_log(spark: SparkSession, folder: str) -> None:
+    """Raise if Spark's own file sink has written to ``folder``. Readers then see only the files in its log."""
+    if exists(spark, f"{folder}/{_STREAM_LOG}"):
+        raise ValueError(f"{folder} has a stream's commit log; readers would not see files added in another way")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -30,9 +32,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _children(spark, folder, _VISIBLE))
 
 
-def is_batch_output(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` holds anything that no stream wrote."""
-    return not is_stream_output(spark, folder) and len(_children(spark, folder, _VISIBLE)) > 0
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder``, and relative to it, that match a glob."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
@@ -41,6 +46,12 @@ def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
         raise FileExistsError(f"{folder} holds files other than earlier output, so it is not replaced")
 
 
+def replace_table(rows: DataFrame, folder: str) -> None:
+    """Write a Parquet table in place of earlier output. A folder with other files is refused."""
+    require_only(rows.sparkSession, folder, "part-")
+    rows.write.parquet(folder, mode="overwrite")
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder``, which must be new, for as long as the application runs."""
     file_system, location = _locate(spark, folder)
@@ -49,6 +60,25 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file to a path that is not taken, on the same file system."""
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a scratch folder that this application made, if it is there."""
     file_system, location = _locate(spark, folder)
@@ -73,8 +103,9 @@ def read_parquet_or_empty(spark: SparkSession, folder: str, schema: StructType)
 
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:
-    """A reader of the files that appear in a folder, however old. By default Spark skips those a week behind."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A reader of the files that appear in a folder, in bounded batches and however old they are."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables that a stream appends to batch by batch, where writing a batch again changes nothing."""
 
+import logging
 from collections.abc import Callable
 from typing import Protocol
 
@@ -7,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.times import to_epoch_ms, to_local_time
+from footfall.functions.times import LAST_CALENDAR_MS, day_text, to_epoch_ms, to_local_time
 from footfall.settings import DEFAULT_SITE, Site
-from footfall.sources import files
-from footfall.sources.database import Database
+from footfall.sources import appends, files
+from footfall.sources.database import MAX_TEXT_LENGTH, Database
+
+log = logging.getLogger(__name__)
 
 # The database tables of the three served metrics, as dashboards know them.
 _DATABASE_TABLES = {
@@ -18,6 +21,9 @@ _DATABASE_TABLES = {
     "hot_content": "realtime_hot_course_stat",
     "online_visitors": "realtime_online_user_stat",
 }
+# A database table gets each of these indexes whose columns it has.
+_INDEXES = [("write_id",), ("window_end",), ("cms_type", "cms_id"), ("window_end", "rank_num")]
+_DAY = "window_day"
 
 
 def database_table(metric_name: str) -> str:
@@ -29,30 +35,43 @@ class HistoryTable(Protocol):
     """The receiving end of a stream."""
 
     def append(self, rows: DataFrame, write_id: str) -> None:
-        """Add ``rows``. Repeating a call, as a stream does after a restart, has no further effect."""
+        """Add ``rows``. Repeating the last call, as a stream does after a restart, has no further effect."""
 
 
 class FolderHistory:
-    """A Parquet table with one partition per write. A repeated write replaces its own; an empty one adds none."""
+    """A Parquet table. Rows of windows or spells are partitioned by the day, in UTC, on which they end."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
     def append(self, rows: DataFrame, write_id: str) -> None:
-        writer = rows.withColumn("write_id", F.lit(write_id)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder, mode="overwrite", partitionBy="write_id")
-
-    def read(self, schema: StructType) -> DataFrame:
-        """All rows written so far."""
-        return files.read_parquet_or_empty(self._spark, self._folder, schema)
+        end = next((name for name in ("window_end", "end_ms") if name in rows.columns), None)
+        if end is not None:
+            rows = rows.withColumn(_DAY, day_text(to_local_time(F.least(end, F.lit(LAST_CALENDAR_MS)), "+00:00")))
+        appends.append_once(rows, self._folder, write_id, None if end is None else _DAY)
+
+    def read(self, schema: StructType, newest: int | None = None) -> DataFrame:
+        """All rows written so far, or only as many of the latest days as hold the ``newest`` rows."""
+        days = [name for name in files.child_names(self._spark, self._folder) if name.startswith(f"{_DAY}=")]
+        if newest is None or not days:
+            return files.read_parquet_or_empty(self._spark, self._folder, schema)
+        wanted, found = [], 0
+        while days and found < max(newest, 1):
+            wanted.append(f"{self._folder}/{days.pop()}")
+            found += self._spark.read.schema(schema).parquet(wanted[-1]).count()
+        return self._spark.read.schema(schema).parquet(*wanted, recursiveFileLookup=True)
+
+    def compact(self) -> int:
+        """Merge the small files of each day that was appended to, while no stream writes; counts those days."""
+        return appends.compact(self._spark, self._folder, _DAY)
 
 
 class DatabaseHistory:
     """A database table of a window metric, with window bounds as local times.
 
-    A metric never gives the same row twice, so a row that is already there must come from a replay. Each append
-    looks for those, so give a long table an index on ``window_end``.
+    Every row carries its ``write_id``, and a write replaces the rows with its own. Rows that the table cannot hold,
+    for a text too long or a time beyond the calendar, are counted and go to ``<table>_set_aside`` as JSON.
     """
 
     def __init__(self, database: Database, table: str, site: Site = DEFAULT_SITE):
@@ -60,23 +79,53 @@ class DatabaseHistory:
         self._table = table
         self._site = site
 
+    def create(self, schema: StructType) -> None:
+        """Create the table, with its indexes, for rows of this schema, unless it exists."""
+        self._ensure(self._table, self._convert_bounds(files.empty_table(self._database.spark, schema), to_local_time))
+
     def append(self, rows: DataFrame, write_id: str) -> None:
-        local = self._convert_bounds(rows, to_local_time)
-        database, table = self._database, self._table
-        database.ensure_table(table, local.schema)
-        with database.staged(local) as stage:
-            columns = database.quoted(*local.columns)
-            same_row = " AND ".join(f"s.{column} = t.{column}" for column in map(database.quoted, local.columns))
-            insert = (
-                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {stage} s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_row})"
-            )
-            database.run_transaction([insert])
-
-    def read(self, schema: StructType) -> DataFrame:
-        """All rows written so far, with their window bounds as epoch milliseconds again."""
-        return self._convert_bounds(self._database.read(self._table).select(schema.names), to_epoch_ms)
+        texts = [F.octet_length(name) > MAX_TEXT_LENGTH for name, kind in rows.dtypes if kind == "string"]
+        times = [F.col(name) > LAST_CALENDAR_MS for name in self._bounds(rows)]
+        is_unfit = F.array_max(F.array(F.lit(False), *texts, *times))
+        self._replace(self._table, self._convert_bounds(rows.filter(~is_unfit), to_local_time), write_id)
+
+        unfit = rows.filter(is_unfit).select(F.to_json(F.struct("*")).alias("payload"))
+        if count := unfit.count():
+            table = f"{self._table}_set_aside"
+            log.warning("%d rows do not fit %s and were written to %s", count, self._table, table)
+            self._ensure(table, unfit)
+            self._database.run_transaction([self._deletion(table, write_id)])
+            self._database.append(unfit.withColumn("write_id", F.lit(write_id)), table)
+
+    def read(self, schema: StructType, newest: int | None = None) -> DataFrame:
+        """All rows, with window bounds as epoch milliseconds again. The database's indexes serve ``newest``."""
+        stored = self._database.read(self._table).select(schema.names)
+        if newest is not None:
+            latest = stored.select("window_end").orderBy(F.desc("window_end")).limit(newest).collect()
+            since = F.lit(str(latest[-1].window_end)).cast("timestamp_ntz") if latest else F.col("window_end")
+            stored = stored.filter(F.col("window_end") >= since)
+        return self._convert_bounds(stored, to_epoch_ms)
+
+    def _replace(self, table: str, rows: DataFrame, write_id: str) -> None:
+        self._ensure(table, rows)
+        database, columns = self._database, self._database.quoted(*rows.columns, "write_id")
+        # A task that runs again stages its rows twice. The digest keeps apart rows that a collation takes for equal.
+        marks = {"write_id": F.lit(write_id), "digest": F.sha2(F.to_json(F.struct(*rows.columns)), 256)}
+        with database.staged(rows.withColumns(marks)) as stage:
+            insertion = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM (SELECT DISTINCT * FROM {stage}) s"
+            database.run_transaction([self._deletion(table, write_id), insertion])
+
+    def _ensure(self, table: str, rows: DataFrame) -> None:
+        schema = StructType([*rows.schema]).add("write_id", "string")
+        indexes = [index for index in _INDEXES if set(index) <= set(schema.names)]
+        self._database.ensure_table(table, schema, indexes=indexes)
+
+    def _deletion(self, table: str, write_id: str) -> str:
+        literal = write_id.replace("'", "''")
+        return f"DELETE FROM {table} WHERE {self._database.quoted('write_id')} = '{literal}'"
+
+    def _bounds(self, rows: DataFrame) -> list[str]:
+        return [name for name in ("window_start", "window_end") if name in rows.columns]
 
     def _convert_bounds(self, rows: DataFrame, convert: Callable[[Column, str], Column]) -> DataFrame:
-        bounds = [name for name in ("window_start", "window_end") if name in rows.columns]
-        return rows.withColumns({bound: convert(F.col(bound), self._site.time_zone) for bound in bounds})
+        return rows.withColumns({bound: convert(F.col(bound), self._site.time_zone) for bound in self._bounds(rows)})

@@ -25,6 +25,7 @@ REPORT_TABLES = {
     "code": ("day_code_access_topn_stat", ("day", "cms_id", "times")),
     "ip": ("day_ip_access_topn_stat", ("day", "ip", "times")),
 }
+_MEASURES = ("times", "traffics", "times_rank")
 _STACKED_NAMES = {"day": "log_day", "times": "amount", "traffics": "amount"}
 
 
@@ -91,8 +92,9 @@ class DatabaseReportStore:
     def replace_days(self, reports: DataFrame, days: DataFrame) -> None:
         database, quoted = self._database, self._database.quoted
         for table, columns in REPORT_TABLES.values():
+            key = [column for column in columns if column not in _MEASURES]
             fields = [StructField(column, schemas.REPORTS[_stacked(column)].dataType) for column in columns]
-            database.ensure_table(table, StructType(fields))
+            database.ensure_table(table, StructType(fields), key)
         # Texts that a report lacks never leave the stage, and not every database takes a null for them.
         with database.staged(_with_day_markers(reports, days).fillna("")) as stage:
             statements = []

@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions.layouts import TabLine
+from footfall.operators.joins import look_up
 from footfall.sources import files
+from footfall.workspace import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -16,21 +18,43 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line"))
 
 
+def read_file_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The lines in one path per log type, each with its ``log_type``, its ``log_file`` and its ``line_no`` there.
+
+    Tasks number the lines of their own part of a file, and each part is shifted by the sizes of those before it.
+    """
+    lines = [
+        spark.read.text(path, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("log_file"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.lit(log_type).alias("log_type"),
+            F.col("value").alias("line"),
+        )
+        for log_type, path in folders.items()
+    ]
+    lines, part = materialize(reduce(DataFrame.union, lines), "lines"), ["log_type", "log_file", "part"]
+    parts = lines.groupBy(part).agg(F.count("*").alias("size"), F.max("line_no").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy("log_type", "log_file").orderBy("part")) - F.col("last")
+    shifted = look_up(lines, parts.select(*part, shift.alias("shift")), part)
+    return shifted.withColumn("line_no", F.col("line_no") + F.col("shift")).select(schemas.LOG_FILE_LINES.names)
+
+
 def read_day_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``log_day`` and ``line`` from text files in one ``log_day=...`` folder per day."""
     lines = spark.read.schema("value string, log_day string").text(folder)
     return lines.select(F.coalesce("log_day", F.lit("")).alias("log_day"), F.col("value").alias("line"))
 
 
-def watch_log_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+def watch_log_folders(spark: SparkSession, folders: Mapping[str, str], line_end: str = "\n") -> DataFrame:
     """A stream of ``log_type`` and ``line`` from the files that arrive in one folder per log type.
 
-    Each file is read once, so it must be finished when it appears: rotate logs into the folder. Only a line feed
-    ends a line; a carriage return stays in it.
+    Each file is read once, so it must be finished when it appears: rotate logs into the folder. Only ``line_end``
+    ends a line; a carriage return stays in it. A byte order mark that opens a file is not part of its first line.
     """
     feeds = [
         files.arriving_files(spark)
-        .text(folder, lineSep="\n", recursiveFileLookup=True)
+        .text(folder, lineSep=line_end, recursiveFileLookup=True)
         .select(F.lit(log_type).alias("log_type"), F.col("value").alias("line"))
         for log_type, folder in sorted(folders.items())  # a checkpoint knows its sources by position
     ]

@@ -1,12 +1,13 @@
 """Message topics: on Kafka, or as a folder of Parquet files where there is no broker.
 
-Subscribers get ``partition_no``, ``offset_no``, ``arrived_at`` and ``payload``. Publishers give ``payload`` and,
-if they wish, a ``msg_key`` to partition by and a ``log_type`` that tags the message's origin.
+Publishers give a ``payload`` and, if they wish, a ``msg_key`` to partition by and a ``log_type`` that tags the
+message's origin. Subscribers get all three, after ``partition_no``, ``offset_no`` and ``arrived_at``.
 
 A subscription's ``starting`` position is :data:`EARLIEST`, :data:`LATEST` or a moment in epoch milliseconds. It
 applies to the first start only; a restart carries on from the checkpoint.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -17,23 +18,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from footfall import schemas
 from footfall.operators.joins import look_up
-from footfall.sources import files
+from footfall.sources import appends, files
 
 EARLIEST, LATEST = "earliest", "latest"
 
 Position = str | int
 
-_BATCH_LIMIT = "maxoffsetspertrigger"
+_BATCH_MESSAGES_PER_CORE = 1_000_000
+_ROWS_PER_TASK = 1 << 33
 
 
 class Topic(Protocol):
     """A feed of text messages."""
 
-    def subscribe(self, checkpoint: str, starting: Position = LATEST, all_at_once: bool = False) -> DataFrame:
-        """The messages from ``starting`` on, as a stream for the query that owns ``checkpoint``.
+    spark: SparkSession
 
-        With ``all_at_once``, a batch holds all waiting messages, whatever limit the topic was given.
-        """
+    def subscribe(self, checkpoint: str, starting: Position = LATEST) -> DataFrame:
+        """The messages from ``starting`` on, in bounded batches, for the query that owns ``checkpoint``."""
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that publishes a stream of messages."""
@@ -57,8 +58,8 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def subscribe(self, checkpoint: str, starting: Position = LATEST, all_at_once: bool = False) -> DataFrame:
-        source = self.spark.readStream.format("kafka").options(**self.read_options(starting, all_at_once))
+    def subscribe(self, checkpoint: str, starting: Position = LATEST) -> DataFrame:
+        source = self.spark.readStream.format("kafka").options(**self.read_options(starting))
         return from_kafka_records(source.load())
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
@@ -67,16 +68,17 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
 
-    def read_options(self, starting: Position, all_at_once: bool = False) -> dict[str, str]:
+    def read_options(self, starting: Position) -> dict[str, str]:
         """The connector's options for a subscription."""
         if isinstance(starting, int):
             position = {"startingTimestamp": str(starting), "startingOffsetsByTimestampStrategy": LATEST}
         else:
             position = {"startingOffsets": starting}
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **position}
-        # Otherwise each partition is one task, and the busiest holds up every batch.
-        options |= {"minPartitions": str(self.spark.sparkContext.defaultParallelism), **self.options}
-        return {key: value for key, value in options.items() if not (all_at_once and key.lower() == _BATCH_LIMIT)}
+        cores = self.spark.sparkContext.defaultParallelism
+        # Without ``minPartitions`` each partition is one task, and the busiest holds up every batch.
+        sizing = {"minPartitions": str(cores), "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES_PER_CORE)}
+        return {**options, **sizing, "includeHeaders": "true", **self.options}
 
     def write_options(self) -> dict[str, str]:
         """The connector's options for publishing."""
@@ -85,11 +87,13 @@ class KafkaTopic:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from the rows of Spark's Kafka source."""
+    tag = F.get(F.filter("headers", lambda header: header["key"] == "log_type"), 0)["value"]
+    texts = {"payload": F.col("value"), "msg_key": F.col("key"), "log_type": tag}
     return records.select(
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("offset_no"),
         F.col("timestamp").alias("arrived_at"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
+        *(F.make_valid_utf8(text.cast("string")).alias(name) for name, text in texts.items()),
     )
 
 
@@ -106,17 +110,16 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files under ``path``. A stream publishes to it exactly once.
+    """Messages in Parquet files under ``path``. Any number of streams and batch jobs publish to it, exactly once.
 
-    Only messages exported from a broker have offsets. Those published here have none, so every subscription
-    reads all of them.
+    Each task of a publisher is a partition of its own, so publishers need not agree on offsets.
     """
 
     spark: SparkSession
     path: str
 
-    def subscribe(self, checkpoint: str, starting: Position = LATEST, all_at_once: bool = False) -> DataFrame:
-        messages = files.arriving_files(self.spark).schema(schemas.MESSAGES).parquet(self.path)
+    def subscribe(self, checkpoint: str, starting: Position = LATEST) -> DataFrame:
+        messages = files.arriving_files(self.spark).schema(schemas.TOPIC_MESSAGES).parquet(self.path)
         if starting == EARLIEST:
             return messages
         skipped = self._skipped_offsets(f"{checkpoint}/starting_offsets", starting)
@@ -124,19 +127,27 @@ class FolderTopic:
         return marked.filter(F.isnull("_skipped") | (F.col("offset_no") > F.col("_skipped"))).drop("_skipped")
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        if files.is_batch_output(self.spark, self.path):
-            raise ValueError(f"{self.path} holds messages published in batch; a stream's commit log would hide them")
-        return _stamped(messages).writeStream.format("parquet").option("path", self.path)
+        def publish_batch(batch: DataFrame, batch_id: int) -> None:
+            self._append(batch, appends.write_id(batch, batch_id), batch_id)
+
+        files.make_folder(self.spark, self.path)
+        return messages.writeStream.foreachBatch(publish_batch)
 
     def publish(self, messages: DataFrame) -> None:
-        if files.is_stream_output(self.spark, self.path):
-            raise ValueError(f"{self.path} is written by a stream; readers would not see messages added in batch")
-        _stamped(messages).write.parquet(self.path, mode="append")
+        self._append(messages, uuid.uuid4().hex, batch_id=0)
 
     def read(self) -> DataFrame:
         """All messages so far, as a table."""
         return self.spark.read.schema(schemas.TOPIC_MESSAGES).parquet(self.path)
 
+    def _append(self, messages: DataFrame, write_id: str, batch_id: int) -> None:
+        position = {
+            "partition_no": F.shiftrightunsigned(F.xxhash64(F.lit(appends.writer_of(write_id)), F.spark_partition_id()), 1),
+            "offset_no": F.monotonically_increasing_id() % _ROWS_PER_TASK + batch_id * _ROWS_PER_TASK,
+            "arrived_at": F.current_timestamp(),
+        }
+        appends.append_once(messages.withColumns(position), self.path, write_id)
+
     def _skipped_offsets(self, folder: str, starting: Position) -> DataFrame:
         """Each partition's last offset before the subscription. It is saved once, so a restart skips no more."""
         if not files.is_complete(self.spark, folder):
@@ -150,7 +161,3 @@ class FolderTopic:
 def last_offsets(messages: DataFrame) -> DataFrame:
     """The greatest ``offset_no`` of each partition."""
     return messages.groupBy("partition_no").agg(F.max("offset_no").alias("offset_no"))
-
-
-def _stamped(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("arrived_at", F.current_timestamp())

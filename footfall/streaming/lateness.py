@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import SECOND_MS
 from footfall.metrics.lateness import latest_times, with_watermark_ms
-from footfall.streaming.runs import BatchSink, StreamRun, write_id
+from footfall.sources.appends import write_id
+from footfall.streaming.runs import BatchSink, StreamRun
 
 AUDITED_COLUMNS = ("partition_no", "offset_no", "time_ms", "cms_type", "cms_id")
 

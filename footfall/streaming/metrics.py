@@ -1,60 +1,68 @@
 """Running a window metric on a stream of visits."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall import schemas
-from footfall.functions.times import MINUTE_MS, SECOND_MS
-from footfall.metrics.windows import WindowMetric, with_event_time
+from footfall.metrics.windows import WindowMetric
+from footfall.operators.quality import is_ahead
+from footfall.sources.appends import write_id
 from footfall.sources.files import empty_table
-from footfall.streaming.runs import BatchSink, Mode, StreamRun, write_id
+from footfall.streaming.backlog import Backlog, first_open_ms
+from footfall.streaming.runs import BatchSink, Mode, Running, StreamRun
 from footfall.workspace import cached
 
+log = logging.getLogger(__name__)
+
 
-def start_metric(name: str, visits: DataFrame, metric: WindowMetric, run: StreamRun, sink: BatchSink) -> StreamingQuery:
+def start_metric(name: str, visits: DataFrame, metric: WindowMetric, run: StreamRun, sink: BatchSink) -> Running:
     """Hand each window's rows to ``sink`` once, when the window closes.
 
-    A batch that was cut short by a stop is handed over again with the same rows and the same write id.
+    A batch that was cut short by a stop is handed over again with the same rows and the same write id. Except in a
+    backlog, visits dated too far after their arrival are not counted but go to ``run.set_aside(spark, name)``.
     """
     return start_windows(name, visits, metric, run, lambda closed, batch: sink(metric.finish(closed), batch))
 
 
-def start_windows(
-    name: str, visits: DataFrame, metric: WindowMetric, run: StreamRun, sink: BatchSink
-) -> StreamingQuery:
+def start_windows(name: str, visits: DataFrame, metric: WindowMetric, run: StreamRun, sink: BatchSink) -> Running:
     """As :func:`start_metric`, but ``sink`` gets the condensed rows, cached, to finish them in several ways."""
+    spark = visits.sparkSession
+    if "arrived_at" not in visits.columns:
+        visits = visits.withColumn("arrived_at", F.current_timestamp())
+    prepared = metric.prepare(visits)
+    if run.mode is Mode.BACKLOG:
+        return Backlog(name, prepared, metric, run, sink)
+    open_from, ahead = first_open_ms(spark, name, run), is_ahead(run.max_lead_seconds)
+    is_closed, is_stray = F.col("window_start") >= open_from, F.isnotnull("_stray")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        with cached(metric.condense(batch)) as closed:
+        with cached(batch):
             # The state is committed by reading the batch, so read it once and in full whatever the sink does.
-            if closed.count():
-                sink(closed, write_id(batch, batch_id))
+            n_closed, n_strays = batch.agg(F.count_if(is_closed), F.count_if(is_stray)).first()
+            if n_strays:
+                log.warning("%s: %d visits dated after their arrival were set aside", name, n_strays)
+                run.set_aside(spark, name).append(batch.filter(is_stray).select("_stray.*"), write_id(batch, batch_id))
+            if n_closed:
+                with cached(metric.condense(batch.filter(is_closed).drop("_stray", "closes_at"))) as closed:
+                    sink(closed, write_id(batch, batch_id))
 
-    totals = metric.accumulate(with_watermark(visits, run, metric.minutes))
-    return run.start(visits.sparkSession, name, totals.writeStream.foreachBatch(emit))
+    totals = metric.accumulate(with_watermark(prepared.filter(~ahead & (F.col("time_ms") >= open_from)), run))
+    strays = prepared.filter(ahead).select(F.struct(*visits.columns).alias("_stray"))
+    return run.start(spark, name, totals.unionByName(strays, allowMissingColumns=True).writeStream.foreachBatch(emit))
 
 
-def with_watermark(visits: DataFrame, run: StreamRun, window_minutes: int) -> DataFrame:
+def with_watermark(visits: DataFrame, run: StreamRun) -> DataFrame:
     """Add ``event_time``, with a watermark that trails the newest visit by the allowed disorder.
 
-    Only a later visit closes a window, so the last windows of a finite input would stay open. In a backlog
-    run each visit therefore also shows the watermark a time just past its last window. These ticks are removed
-    right after the watermark has seen them: they are neither counted nor shuffled.
+    Every visit moves it, whatever a metric goes on to count: Spark pushes no filter below an observation.
     """
-    timed = with_event_time(visits)
-    if run.max_lead_seconds is not None:
-        timed = timed.filter(F.col("time_ms") <= F.unix_millis("arrived_at") + run.max_lead_seconds * SECOND_MS)
-    delay = f"{run.disorder_seconds} seconds"
-    if run.mode is not Mode.BACKLOG:
-        return timed.withWatermark("event_time", delay)
-    reach_ms = window_minutes * MINUTE_MS + (run.disorder_seconds + 1) * SECOND_MS
-    ticks = F.array("event_time", F.timestamp_millis(F.col("time_ms") + reach_ms))
-    watched = timed.withColumn("event_time", F.explode(ticks)).withWatermark("event_time", delay)
-    return watched.filter(F.unix_millis("event_time") == F.col("time_ms"))
+    timed = visits.withColumn("event_time", F.timestamp_millis("time_ms"))
+    return timed.withWatermark("event_time", f"{run.disorder_seconds} seconds").observe("visits", F.count("*"))
 
 
 def metric_schema(spark: SparkSession, metric: WindowMetric) -> StructType:
     """The columns that a metric's sinks receive."""
-    return metric.over(empty_table(spark, schemas.VISITS)).schema
+    return metric.over(empty_table(spark, schemas.VISIT_EVENTS)).schema

@@ -5,10 +5,13 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.sources import files
+from footfall.sources.history_tables import FolderHistory
 from footfall.sources.topics import EARLIEST, LATEST, Position, Topic
 
 BatchSink = Callable[[DataFrame, str], None]
@@ -40,7 +43,22 @@ class Mode(Enum):
     """Stop. Windows that are still open stay in the checkpoint for the next run."""
 
     BACKLOG = "backlog"
-    """Close every window, then stop. The input is taken as one batch, so none of it is late."""
+    """Close every window, then stop. No window closes before the end, so none of the input is late."""
+
+
+class Running(Protocol):
+    """A streaming query, or something that is awaited and stopped like one."""
+
+    def awaitTermination(self, timeout: float | None = None) -> bool | None:
+        """Wait for the end, and tell whether it came within ``timeout`` seconds if that is given."""
+
+    def stop(self) -> None:
+        """Stop, so that the job can be resumed."""
+
+
+def backlog_of(name: str) -> str:
+    """The name under which the metric called ``name`` runs as a backlog."""
+    return f"{name}/backlog"
 
 
 @dataclass(frozen=True)
@@ -52,12 +70,12 @@ class StreamRun:
             resumes from there after a stop or a lost executor.
         disorder_seconds: How far behind the newest visit another may arrive and still count.
         trigger_seconds: The time between micro-batches of a live run.
-        starting: Where a new subscription begins. By default a live run begins at the latest messages and the
-            other modes at the earliest.
-        max_lead_seconds: If given, metrics ignore a visit dated further than this after its own arrival. One
-            producer whose clock runs ahead would otherwise close windows early, making all other visits late.
-        state_partitions: How many parts the state is split into, fixed at the first start. The default is one
-            per core or, on a cluster that grows and shrinks, ``spark.sql.shuffle.partitions``.
+        starting: Where a new subscription begins. By default a live run begins at the latest messages, unless it
+            follows a backlog, and the other modes at the earliest.
+        max_lead_seconds: Live metrics set a visit aside if it is dated further than this after its own arrival.
+            One producer whose clock runs ahead would otherwise close windows early, making all other visits late.
+        state_partitions: How many parts the state is split into, fixed at the first start. The default is
+            ``spark.sql.shuffle.partitions`` if that is set or the cluster grows and shrinks, else one per core.
     """
 
     checkpoints: str
@@ -65,18 +83,22 @@ class StreamRun:
     disorder_seconds: int = 5
     trigger_seconds: int = 5
     starting: Position | None = None
-    max_lead_seconds: int | None = None
+    max_lead_seconds: int = 60
     state_partitions: int | None = None
 
     def checkpoint(self, name: str) -> str:
         """The checkpoint folder of the query called ``name``."""
         return f"{self.checkpoints}/{name}"
 
+    def set_aside(self, spark: SparkSession, name: str) -> FolderHistory:
+        """The table of the rows that the query called ``name`` could not use."""
+        return FolderHistory(spark, f"{self.checkpoints}/set_aside/{name}")
+
     def subscribe(self, name: str, topic: Topic) -> DataFrame:
         """The messages of ``topic`` for the query called ``name``."""
-        default = LATEST if self.mode is Mode.LIVE else EARLIEST
-        starting = default if self.starting is None else self.starting
-        return topic.subscribe(self.checkpoint(name), starting, all_at_once=self.mode is Mode.BACKLOG)
+        skips_old = self.mode is Mode.LIVE and not files.exists(topic.spark, self.checkpoint(backlog_of(name)))
+        default = LATEST if skips_old else EARLIEST
+        return topic.subscribe(self.checkpoint(name), default if self.starting is None else self.starting)
 
     def start(self, spark: SparkSession, name: str, sink: DataStreamWriter) -> StreamingQuery:
         """Start, or resume, the query called ``name``."""
@@ -91,7 +113,8 @@ class StreamRun:
     def _state_settings(self, spark: SparkSession) -> dict[str, str]:
         settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
         # Unlike a batch shuffle, the state is not merged into fewer parts when it turns out to be small.
-        if self.state_partitions or spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+        if self.state_partitions or not (is_elastic or spark.conf.get("spark.sql.shuffle.partitions", None)):
             cores = max(spark.sparkContext.defaultParallelism, _FEWEST_PARTITIONS)
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions or cores)
         return settings
@@ -100,9 +123,9 @@ class StreamRun:
 class StreamGroup:
     """The running queries of one job. They stop together: when one fails, or at the end of a ``with`` block."""
 
-    def __init__(self, *starters: Callable[[], "StreamingQuery | StreamGroup"]):
+    def __init__(self, *starters: Callable[[], "Running | StreamGroup"]):
         """Start queries or groups in order. If one cannot start, those before it are stopped."""
-        self.queries: list[StreamingQuery] = []
+        self.queries: list[Running] = []
         try:
             for start in starters:
                 started = start()
@@ -130,12 +153,6 @@ class StreamGroup:
         self.stop()
 
 
-def write_id(batch: DataFrame, batch_id: int) -> str:
-    """A name for a micro-batch that is the same when it is replayed, and differs between checkpoints."""
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query_id}-{batch_id}"
-
-
 @contextmanager
 def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change the session's settings just long enough for a starting query to copy them."""
