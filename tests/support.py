@@ -84,6 +84,12 @@ def add_file(folder: Path, rows: Iterable[Sequence], schema: StructType) -> None
     unfinished.rename(folder / f"{unfinished.name[1:]}.parquet")
 
 
+def spoil_files(folder: Path) -> None:
+    """Overwrite the data files with made-up garbage, so that a query fails if it opens one."""
+    for path in folder.rglob("*.parquet"):
+        path.write_text("not Parquet")
+
+
 def text_lines(folder: Path) -> list[str]:
     """The lines of all part files below ``folder``, sorted."""
     return sorted(line for part in folder.rglob("part-*") for line in part.read_text("utf-8").split("\n")[:-1])

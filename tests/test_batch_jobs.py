@@ -57,6 +57,29 @@ def test_formatted_text_reads_back_unless_a_field_holds_a_separator(spark, tmp_p
     assert loading.format_logs(lines_frame(spark, lines), str(tmp_path)).garbled == 2
 
 
+def test_a_load_that_sets_lines_aside_reads_each_line_once(spark, ip_ranges, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([tab_line(), "cut"], 1).map(lambda line: (reads.add(1) or line,))
+    lines, rejects = spark.createDataFrame(rows, schemas.LINES), RejectPolicy(str(tmp_path / "bad"))
+    counts = loading.load_detail(lines, ip_ranges, DetailTarget(str(tmp_path / "detail")), rejects=rejects)
+    assert (reads.value, counts.stored, text_lines(tmp_path / "bad")) == (2, 1, ["cut"])
+
+
+def test_lines_are_numbered_across_the_parts_in_which_a_file_is_read(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    for name in ("a", "b"):
+        (tmp_path / name).write_text("\n".join(map(str, range(1, 501))))
+    lines = text.read_file_lines(session, {"nginx": str(tmp_path)}).select("line_no", "line")
+    assert bag(lines) == bag([(number, str(number)) for number in range(1, 501)] * 2)
+
+
+def test_a_copy_of_unclustered_rows_has_one_file_per_day(spark, tmp_path):
+    detail = frame(spark, [detail_row(time=DAY_9), detail_row(time=DAY_10)] * 20, schemas.DETAIL).repartition(4)
+    derived_tables.store_masked_detail(detail, str(tmp_path))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
 def test_failing_on_rejects_leaves_the_earlier_output(spark, tmp_path):
     loading.format_logs(lines_frame(spark, [server_line()]), str(tmp_path), rejects=RejectPolicy(fail=True))
     with pytest.raises(RejectedLineError, match="cut"):

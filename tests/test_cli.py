@@ -93,6 +93,7 @@ def test_derived_tables(footfall, spark, tmp_path):
     footfall("mask-detail --detail @d --output @masked")
     assert rows_of(read_detail(spark, f"{tmp_path}/masked").select("ip").distinct()) == [("1.0.0.0",)]
     assert "rows=6" in footfall("rollup --detail @d --days 20240310 --output @rollup")
+    assert "rows=3" in footfall("profile-visitors --detail @d --days 20240310 --output @visitors")
     footfall("sketch-regions --detail @d --output @sketches")
     assert ["20240310", "North", "2", "1"] in printed_rows(footfall("weekly-regions --sketches @sketches"))
 
@@ -120,8 +121,28 @@ def test_the_live_side_from_log_files_to_dashboards(footfall, spark, tmp_path, d
 
     footfall(f"land-visits --cleaned @cleaned --detail @landed {run}")
     assert read_detail(spark, f"{tmp_path}/landed", ["20240310"]).count() == 3
+    assert footfall("compact-tables --detail @landed") == "1 days compacted\n"
+    assert "stored=3" in footfall("close-day --input @logs --ip-ranges @ranges.txt --detail @landed --day 20240310")
     alerts = footfall(f"metrics --cleaned @cleaned --outputs burst_alerts --burst-hits 2 {run}")
     assert [row[2:] for row in printed_rows(alerts)] == [["1.0.0.1", "2", "200", "3"]]
+    assert spark.read.parquet(f"{tmp_path}/checkpoints/history/burst_alerts").count() == 1
+
+
+def test_requests_are_loaded_in_full_and_reported_on(footfall, tmp_path):
+    (tmp_path / "app.log").write_text('1.0.0.1 - - [10/Mar/2024:22:00:00 +0800] "GET /a?b HTTP/1.1" 503 -')
+    assert "rejected=5, stored=1" in footfall("load-requests --input nginx=@logs tomcat=@app.log --requests @requests")
+    (row,) = printed_rows(footfall("service-health --requests @requests --days 20240310"))
+    assert row[1:6] == ["endpoint", "GET /a", "1", "0", "1"]
+
+
+def test_reports_are_loaded_into_a_database_under_its_keys(footfall, tmp_path, database, database_url):
+    add_file(tmp_path / "old", [("video", "20240310", 1, None, None, 5, None)] * 2, schemas.REPORTS)
+    for _ in range(2):
+        counts = footfall(f"load-reports --input @old --reports {database_url} --rejects @bad")
+        assert counts == "{'loaded': 1, 'repeat': 1}\n"
+    assert database.read("realtime_pv_uv_stat").isEmpty()
+    with pytest.raises(Exception, match="duplicate key"):
+        database.run_transaction(["INSERT INTO day_video_access_topn_stat VALUES ('20240310', 1, 6)"])
 
 
 def test_a_topic_can_be_watched_and_audited_for_late_visits(footfall, spark, tmp_path):
@@ -137,6 +158,8 @@ def test_the_gate_sorts_arriving_visits(footfall, spark, tmp_path):
     add_file(tmp_path / "visits", [event(0), event(1, cms_type="other")], schemas.VISIT_EVENTS)
     footfall("gate-visits --visits @visits --output @gate --check-type --checkpoints @checkpoints --mode catch-up")
     assert rows_of(spark.read.parquet(f"{tmp_path}/gate/gate=failed").select("verdict")) == [("bad_type",)]
+    footfall("watch-feed --visits @visits --output @health --checkpoints @checkpoints --mode backlog")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/health").select("messages")) == [(2,)]
 
 
 @pytest.mark.parametrize(

@@ -4,12 +4,13 @@ import os
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from footfall import schemas
 from footfall.operators.cleaning import read_encoded_visits
-from footfall.plans import feeds, live
-from footfall.sources import topics
-from footfall.sources.day_tables import read_detail, write_days
+from footfall.plans import feeds, live, loading
+from footfall.sources import files, topics
+from footfall.sources.day_tables import compact_days, read_detail, write_days
 from footfall.sources.history_tables import FolderHistory
 from footfall.sources.serving_stores import FolderServingStore
 from footfall.sources.topics import LATEST, FolderTopic, KafkaTopic
@@ -106,15 +107,57 @@ def test_landing_appends_each_visit_to_its_own_day_however_late(spark, run, tmp_
     )
 
 
-def test_batch_jobs_and_streams_refuse_to_share_a_table(spark, run, tmp_path):
-    visits, detail = visit_stream(spark, tmp_path / "visits", event(0)), frame(spark, [detail_row()], schemas.DETAIL)
-    write_days(detail, str(tmp_path / "loaded"))
-    feeds.start_landing(visits, str(tmp_path / "landed"), run).awaitTermination()
+def test_a_loaded_table_is_landed_in_closed_day_by_day_and_compacted(spark, ip_ranges, run, tmp_path, caplog):
+    def land(*events):
+        feeds.start_landing(visit_stream(spark, tmp_path / "visits", *events), folder, run).awaitTermination()
 
-    with pytest.raises(ValueError, match="would hide them"):
-        feeds.start_landing(visits, str(tmp_path / "loaded"), run)
-    with pytest.raises(ValueError, match="written by a stream"):
-        write_days(detail, str(tmp_path / "landed"))
+    folder, beyond_calendar = str(tmp_path / "detail"), (*event(0, 9)[:-1], START_MS * 10**6)
+    write_days(frame(spark, [detail_row(time="2024-03-09 12:00:00"), detail_row()], schemas.DETAIL), folder)
+    (untouched,) = tmp_path.glob("detail/log_day=20240309/*.parquet")
+    land(event(0, 2), event(7200, 3))
+    for day in ("20240310", "20240311"):
+        loading.close_day(lines_frame(spark, [server_line()]), ip_ranges, folder, day)
+    land(event(0, 4), event(7200, 5), beyond_calendar)
+
+    assert compact_days(spark, folder) == 1 and untouched.exists() and len(read_detail(spark, folder).inputFiles()) == 3
+    expected = [("20240309", 1), ("20240310", 12), ("20240311", 3), ("20240311", 5)]
+    assert bag(read_detail(spark, folder).select("log_day", "cms_id")) == bag(expected)
+    assert bag(run.set_aside(spark, "landing").read(schemas.VISITS).select("cms_id")) == bag([(4,), (9,)])
+    assert "2 visits of closed days or beyond the calendar" in caplog.text
+
+
+def test_landing_that_stops_between_two_files_resumes_without_doubling(spark, run, tmp_path, monkeypatch):
+    def move_then_fail(*arguments):
+        move(*arguments)
+        raise OSError("connection lost")
+
+    folder, move = str(tmp_path / "detail"), files.move
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
+        patch.setattr(files, "move", move_then_fail)
+        visits = visit_stream(spark, tmp_path / "visits", event(0, 1), event(7200, 2))
+        feeds.start_landing(visits, folder, run).awaitTermination()
+    feeds.start_landing(visit_stream(spark, tmp_path / "visits", event(0, 3)), folder, run).awaitTermination()
+    assert bag(read_detail(spark, folder).select("cms_id")) == bag([(1,), (2,), (3,)])
+
+
+def test_a_table_with_a_commit_log_is_refused_because_it_would_hide_new_days(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="commit log"):
+        write_days(frame(spark, [detail_row()], schemas.DETAIL), str(tmp_path))
+
+
+def test_streams_and_batch_jobs_share_a_topic_and_a_late_subscriber_gets_only_what_is_new(spark, run, tmp_path):
+    topic, logs = FolderTopic(spark, str(tmp_path / "topic")), tmp_path / "logs"
+    archive, positions = FolderHistory(spark, str(tmp_path / "archive")), FolderHistory(spark, str(tmp_path / "at"))
+    logs.mkdir()
+    for age in ("old", "new"):
+        (logs / age).write_text(f"{age}\n{age}")
+        feeds.start_log_collection(spark, {"nginx": str(logs)}, topic, run).awaitTermination()
+        topic.publish(frame(spark, [(age, "")], "payload string, msg_key string"))
+        feeds.start_archiving(topic, archive, positions, replace(run, starting=LATEST)).awaitTermination()
+    archived = archive.read(schemas.TOPIC_MESSAGES).select("payload", "msg_key", "log_type")
+    assert bag(archived) == bag([("new", None, "nginx"), ("new", None, "nginx"), ("new", "", None)])
+    assert topic.read().select("partition_no", "offset_no").distinct().count() == 6
 
 
 @pytest.mark.parametrize(("restamp", "first_time_ms"), [(False, START_MS), (True, 42)])
@@ -158,20 +201,21 @@ def test_the_live_chain_serves_windows_as_they_close_and_resumes_after_a_stop(sp
 def test_kafka_options_name_the_topic_and_the_starting_position(spark):
     topic = KafkaTopic(spark, "broker:9092", "visits", {"maxOffsetsPerTrigger": "10"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "10"}
-    tasks = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+    tasks = {"minPartitions": str(spark.sparkContext.defaultParallelism), "includeHeaders": "true"}
     assert topic.read_options(LATEST) == shared | tasks | {"subscribe": "visits", "startingOffsets": "latest"}
     assert topic.read_options(START_MS)["startingTimestamp"] == str(START_MS)
-    assert "maxOffsetsPerTrigger" not in topic.read_options(LATEST, all_at_once=True)
+    assert "maxOffsetsPerTrigger" in replace(topic, options={}).read_options(LATEST)
     assert topic.write_options() == shared | {"topic": "visits"}
 
 
 def test_kafka_records_convert_to_and_from_messages(spark):
     # The second value is made up to be invalid UTF-8.
-    records = [(3, 9, arrival(0), value) for value in ("省".encode(), b"a\xff", None)]
-    schema = "partition int, offset long, timestamp timestamp, value binary"
-    read = topics.from_kafka_records(frame(spark, records, schema))
-    assert read.dtypes == frame(spark, [], schemas.MESSAGES).dtypes
-    assert [row.payload for row in read.collect()] == ["省", "a�", None]
+    headers = [[("other", b"x"), ("log_type", b"nginx")], [], None]
+    records = [(3, 9, arrival(0), *record) for record in zip(("省".encode(), b"a\xff", None), (b"k", b"", None), headers)]
+    schema = "partition int, offset long, timestamp timestamp, value binary, key binary"
+    read = topics.from_kafka_records(frame(spark, records, f"{schema}, headers array<struct<key: string, value: binary>>"))
+    assert read.dtypes == frame(spark, [], schemas.TOPIC_MESSAGES).dtypes
+    assert [row[3:] for row in rows_of(read)] == [("省", "k", "nginx"), ("a�", "", None), (None, None, None)]
 
     tagged = frame(spark, [("line", "1.0.0.1", "nginx")], "payload string, msg_key string, log_type string")
     assert topics.to_kafka_records(tagged).first().asDict(recursive=True) == {

@@ -8,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from footfall import schemas
 from footfall.metrics import counts, lateness, monitoring
+from footfall.plans import live
+from footfall.sources.console import PreviewedHistory
 from footfall.sources.history_tables import DatabaseHistory, FolderHistory
 from footfall.streaming.lateness import start_lateness_audit
 from footfall.streaming.metrics import metric_schema, start_metric
 from footfall.streaming.progress import logged_progress
 from footfall.streaming.runs import Mode, StreamGroup, StreamRun
-from tests.support import START_MS, add_file, bag, event, frame, rows_of
+from tests.support import START_MS, add_file, bag, event, frame, rows_of, spoil_files
 
 
 class Feed:
@@ -26,7 +28,7 @@ class Feed:
 
     def deliver(self, *events):
         add_file(self.folder, events, schemas.VISIT_EVENTS)
-        return self.spark.readStream.schema(schemas.VISIT_EVENTS).parquet(str(self.folder))
+        return self.spark.readStream.schema(schemas.VISIT_EVENTS).option("maxFilesPerTrigger", 1).parquet(str(self.folder))
 
     def process(self, metric, *events, sink=None):
         """Deliver one batch, start or resume the metric until it has caught up, and give the whole history."""
@@ -106,18 +108,80 @@ def test_a_delayed_visit_joins_two_spells_and_only_a_longer_pause_splits_them(fe
     ]
 
 
-def test_times_beyond_the_calendar_do_not_stop_a_stream(feed):
-    feed.run = replace(feed.run, mode=Mode.BACKLOG)
-    absurd = [(*event(0)[:-1], time_ms) for time_ms in (2**63 - 1, -(2**63))]
-    assert by_end(feed.process(counts.ACTIVE_VISITORS, event(0), *absurd), "online_count") == [(60, 1)]
+def dated(time_ms, second=0, **fields):
+    """A visit that arrives ``second`` seconds after the start but claims another time."""
+    return *event(second, **fields)[:-1], time_ms
 
 
-def test_a_clock_that_runs_ahead_can_be_kept_from_closing_windows_early(feed):
-    feed.run = replace(feed.run, max_lead_seconds=60)
-    from_tomorrow = (*event(1)[:-1], START_MS + 86_400_000)
-    feed.process(counts.ACTIVE_VISITORS, event(0, ip="a"), from_tomorrow)
-    history = feed.process(counts.ACTIVE_VISITORS, event(2, ip="b"), event(70))
-    assert by_end(history, "online_count") == [(60, 2)]
+def test_a_backlog_counts_times_beyond_the_calendar_and_a_later_run_is_not_held_up_by_them(feed):
+    catch_up, feed.run = feed.run, replace(feed.run, mode=Mode.BACKLOG)
+    absurd = [dated(time_ms) for time_ms in (START_MS * 10**6, 2**63 - 1, -(2**63))]
+    feed.process(counts.ACTIVE_VISITORS, event(0), *absurd)
+    feed.run = catch_up
+    history = feed.process(counts.ACTIVE_VISITORS, event(70), event(200))
+    ends = [START_MS + 60_000, START_MS + 120_000, START_MS * 10**6 + 60_000, 2**63 - 1]
+    assert bag(history.select("window_end", "online_count")) == bag((end, 1) for end in ends)
+
+
+def test_visits_from_the_future_are_set_aside_and_windows_keep_coming(spark, feed, caplog):
+    ahead = [dated(time_ms) for time_ms in (START_MS + 60_001, START_MS * 1000, 2**63 - 1)]
+    feed.process(counts.ACTIVE_VISITORS, event(0, ip="a"), dated(START_MS + 60_000, ip="just in"), *ahead)
+    history = feed.process(counts.ACTIVE_VISITORS, event(2, ip="b"), event(130))
+    assert by_end(history, "online_count") == [(60, 2), (120, 1)]
+    assert bag(feed.run.set_aside(spark, "metric").read(schemas.VISIT_EVENTS)) == bag(frame(spark, ahead, schemas.VISIT_EVENTS))
+    assert "3 visits dated after their arrival" in caplog.text
+
+
+@pytest.mark.parametrize("metric", [counts.PageViews(sizes=(1,)), counts.HotContent(minutes=1), monitoring.BurstAlerts(1)])
+def test_a_visit_that_a_metric_does_not_count_still_closes_its_windows(feed, metric):
+    assert by_end(feed.process(metric, event(0), event(600, cms_id=0, ip=""))) == [(60,)]
+
+
+def test_a_backlog_of_several_batches_resumes_after_a_stop_at_any_step(spark, feed, monkeypatch):
+    def write_then_fail(rows, write_id):
+        feed.history.append(rows, write_id)
+        raise OSError("connection lost")
+
+    def reduce_two_batches(self, prepared, *keys):
+        if len(list(rounds.glob("0/counts/*"))) == 2:
+            raise OSError("stopped midway")
+        return reduce(self, prepared, *keys)
+
+    metric, events, reduce = counts.PageViews(), scattered_events(), counts.PageViews.reduce
+    feed.run, rounds = replace(feed.run, mode=Mode.BACKLOG), feed.folder.parent / "checkpoints/metric/backlog/rounds"
+    feed.deliver(*events[:100])
+    feed.deliver(*events[100:200])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped midway"):
+        patch.setattr(counts.PageViews, "reduce", reduce_two_batches)
+        feed.process(metric, *events[200:290])
+    reduced = set(rounds.rglob("*.parquet"))
+    with pytest.raises(OSError, match="connection lost"):
+        feed.process(metric, *events[290:], sink=write_then_fail)
+
+    history = feed.process(metric, event(9000))
+    assert bag(history) == bag(metric.over(frame(spark, [*events, event(9000)], schemas.VISIT_EVENTS)))
+    assert reduced and reduced < set(rounds.rglob("*.parquet"))
+
+
+def test_the_state_has_as_many_parts_as_the_session_asks_for(spark, feed):
+    feed.run = replace(feed.run, state_partitions=None)
+    feed.process(counts.ACTIVE_VISITORS, event(0))
+    parts = list((feed.folder.parent / "checkpoints/metric/state/0").glob("[0-9]*"))
+    assert len(parts) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_feed_health_follows_arrivals_and_counts_silence_across_restarts(spark, feed):
+    first = [dated(0), dated(START_MS * 1000), dated(START_MS - 5000), dated(START_MS - 5001), event(200, partition=1)]
+    for batch in (first, [event(250), event(400)]):
+        live.start_feed_health(feed.deliver(*batch), feed.history, feed.run).wait()
+    assert bag(feed.history.read(schemas.FEED_HEALTH)) == bag(
+        [
+            (0, START_MS, 4, 1, 1, 2, 1, 5001, 0),
+            (1, START_MS + 180_000, 1, 0, 0, 1, 0, 0, 0),
+            (0, START_MS + 240_000, 1, 0, 0, 1, 0, 0, 3),
+        ]
+    )
+    assert rows_of(feed.run.set_aside(spark, "feed_health").read(schemas.VISITS).select("time_ms")) == [(START_MS * 1000,)]
 
 
 def scattered_events():
@@ -192,6 +256,32 @@ def test_a_database_history_holds_local_times_and_ignores_a_replay(spark, databa
     assert bag(DatabaseHistory(database, "views").read(rows.schema)) == bag(rows)
 
 
+def test_a_database_history_is_indexed_and_sets_aside_what_it_cannot_hold(spark, database, caplog):
+    visits = [event(0, cms_type=cms_type) for cms_type in ("video", "video ", "x" * 256)] + [dated(2**62)]
+    rows, history = counts.HotContent(minutes=1).over(frame(spark, visits, schemas.VISIT_EVENTS)), DatabaseHistory(database, "hot")
+    for write_id in ("a-1", "a-1", "b-1"):
+        history.append(rows, write_id)
+    assert bag(history.read(rows.schema, newest=1).select("cms_type")) == bag([("video",), ("video ",)] * 2)
+    assert database.read("hot_set_aside").count() == 4 and "2 rows do not fit hot" in caplog.text
+    indexes = database.read("(SELECT conglomeratename FROM sys.sysconglomerates WHERE isindex) AS names")
+    assert {(f"HOT_{n}",) for n in range(4)} <= set(rows_of(indexes))
+
+
+def test_a_folder_history_keeps_all_rows_reads_only_its_newest_days_and_compacts(spark, tmp_path, capsys):
+    history, expected = FolderHistory(spark, str(tmp_path)), bag([])
+    for batch, second in enumerate([-86_400, 0, 60]):
+        visits = frame(spark, [event(second, cms_id) for cms_id in range(1, 31)], schemas.VISIT_EVENTS)
+        rows = counts.PageViews(sizes=(1,)).over(visits)
+        PreviewedHistory(history, "views").append(rows, f"writer-{batch}")
+        expected += bag(rows)
+    assert "only showing top 20 rows" in capsys.readouterr().out
+
+    assert (history.compact(), history.compact()) == (2, 0)
+    assert len(history.read(rows.schema).inputFiles()) == 2 and bag(history.read(rows.schema, newest=61)) == expected
+    spoil_files(tmp_path / "window_day=20240309")
+    assert len(history.read(rows.schema, newest=60).collect()) == 60
+
+
 def disordered_events():
     chance = random.Random(1)
     offsets = sorted(chance.sample(range(-50, 900), 300))

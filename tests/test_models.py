@@ -20,7 +20,8 @@ from footfall.queries.audience_sql import CONTENT_TRANSITIONS
 from footfall.settings import CONTENT_TYPES
 from footfall.sources.dataset import read_table
 from tests.odd_dataset import write_dataset
-from tests.support import START_MS, detail_row, event, frame, grouped, is_item_visit, rows_of, run_sql, table_rows
+from tests.support import START_MS, bag, detail_row, event, frame, grouped, is_item_visit, rows_of, run_sql, table_rows
+from tests.test_live_metrics import Feed
 
 CUTOFF = datetime(2024, 3, 4)
 
@@ -107,7 +108,7 @@ class TestRecommendations:
 
         def score(ip, item):
             affinities = (weights[used, item] / (totals[used] + 3) for used in seen[ip])
-            return visitors[item] / len(seen) + sum(affinity for affinity in affinities if affinity >= 0.02)
+            return visitors[item] / len(seen) + sum(affinities)
 
         result = audience.content_recommendations(spark, str(odd_dataset), cutoff_day="\U0010ffff").collect()
         offers = grouped(sorted(result, key=lambda row: row.place), lambda row: row.ip)
@@ -119,6 +120,10 @@ class TestRecommendations:
             assert [row.score for row in rows] == pytest.approx(best)
             assert [unseen.pop((row.cms_type, row.cms_id)) for row in rows] == pytest.approx(best)
 
+        few_proposals = Recommender.fit(inputs.detail(spark, str(odd_dataset)), proposals=1).recommend().collect()
+        expected = [score(row.ip, (row.cms_type, row.cms_id)) for row in few_proposals]
+        assert [row.score for row in few_proposals] == pytest.approx(expected) and len(expected) == len(result)
+
     def test_later_days_do_not_train_and_a_visitor_gets_only_what_remains(self, spark, tmp_path):
         used = [("all", 1), ("all", 2), ("all", 3), ("some", 1), ("some", 0), ("", 4), (None, 5)]
         earlier = [detail_row("video", cms_id, "2024-03-03 10:00:00", ip) for ip, cms_id in used]
@@ -160,6 +165,11 @@ class TestForecast:
         expected = [usual(datetime.fromisoformat(row.hour_start)) * (row.cms_type == "video") for row in hours]
         assert [row.forecast_pv for row in hours] == pytest.approx(expected)
 
+    def test_it_learns_from_days_however_long_ago(self, spark):
+        long_ago = frame(spark, [detail_row(time="2023-01-02 09:00:00")] * 3, schemas.DETAIL)
+        busy = forecast_hourly_views(long_ago, CUTOFF, hours=24).hours.filter("forecast_pv > 0")
+        assert rows_of(busy) == [("video", "2024-03-04 09:00:00", 0, 3.0)]
+
     def test_it_errs_far_less_than_a_flat_mean(self, spark, datasets):
         forecast = forecast_hourly_views(inputs.detail(spark, str(datasets / "sf0.1")), CUTOFF)
         errors = [abs(row.forecast_pv - row.actual_pv) for row in forecast.hours.collect()]
@@ -168,7 +178,7 @@ class TestForecast:
 
 
 class TestAnomalies:
-    def test_a_flood_and_a_silent_region_raise_alerts_and_ordinary_minutes_do_not(self, spark):
+    def test_floods_outages_and_a_silent_region_raise_alerts_and_ordinary_minutes_do_not(self, spark, tmp_path):
         chance = random.Random(5)
 
         def usual_requests(count, cities=("North", "South", None)):
@@ -179,8 +189,9 @@ class TestAnomalies:
             for minute in range(60)
             for cms_id, city in usual_requests(100)
         ]
-        minutes = [usual_requests(30), usual_requests(900), usual_requests(100, ("North", None))]
+        minutes = [usual_requests(90), usual_requests(110), usual_requests(100, ("North", None))]
         minutes.append(usual_requests(100) + [(77, city) for _, city in usual_requests(20)])
+        minutes += [usual_requests(1000), usual_requests(100), [], [], usual_requests(100)]
         visits = [
             (*event(minute * 60, cms_id)[:-2], city, START_MS + minute * 60_000)
             for minute, requests in enumerate(minutes)
@@ -189,7 +200,31 @@ class TestAnomalies:
         metric = AnomalyScores(NormalTraffic.learn(frame(spark, history, schemas.DETAIL)))
         alerts = metric.over(frame(spark, visits, schemas.VISIT_EVENTS)).filter("is_alert").collect()
         found = sorted(((row.window_start - START_MS) // 60_000, row.subject, row.score > 0) for row in alerts)
-        assert found == [(2, "South", False), (3, "video:77", True)]
+        assert found == [(2, "South", False), (3, "video:77", True), (4, "", True), (6, "", False), (7, "", False)]
+
+        feed = Feed(spark, tmp_path)
+        for batch in (visits[:420], visits[420:1520], [*visits[1520:], event(545)]):
+            streamed = feed.process(metric, *batch)
+        assert bag(streamed.filter("is_alert")) == bag(alerts)
+
+    def test_a_small_region_is_missed_once_the_site_is_busy_enough(self, spark):
+        history = [detail_row(cms_id=0, city="North")] * 499 + [detail_row(cms_id=0, city="Small")]
+        minute = F.when(F.col("id") < 100, START_MS).otherwise(START_MS + 60_000).alias("time_ms")
+        visits = spark.range(50_100).select(minute, *(F.lit(v).alias(k) for k, v in {"cms_type": "", "cms_id": 0, "city": "North"}.items()))
+        scores = AnomalyScores(NormalTraffic.learn(frame(spark, history, schemas.DETAIL))).over(visits)
+        silent = scores.filter("subject = 'Small'").select("window_start", "hits", "is_alert")
+        assert rows_of(silent) == [(START_MS + 60_000, 0, True)]
+
+    def test_the_three_floods_and_the_outage_raise_alerts_and_hardly_another_minute_does(self, spark, datasets):
+        visits = [row for row in table_rows(datasets / "sf0.1", "visit_events") if row.time_ms > 0]
+        minutes = grouped(visits, lambda row: row.time_ms // 60_000 * 60_000)
+        ((largest, _),) = Counter(row.city for row in visits).most_common(1)
+        floods = {minute for minute, rows in minutes.items() if len(rows) > 1000}
+        outage = {minute for minute, rows in minutes.items() if len(rows) > 200 and all(r.city != largest for r in rows)}
+
+        alerts = live_metrics.live_anomaly_scores(spark, str(datasets / "sf0.1")).filter("is_alert").collect()
+        alerted = {row.window_start for row in alerts}
+        assert len(floods) == 3 and outage and floods | outage <= alerted and len(alerted - floods - outage) <= 3
 
     def test_every_streamed_visit_is_counted_and_every_score_is_finite(self, spark, odd_dataset):
         expected = Counter()
@@ -201,5 +236,6 @@ class TestAnomalies:
                     expected[start, "item", f"{row.cms_type}:{row.cms_id}"] += 1
 
         result = live_metrics.live_anomaly_scores(spark, str(odd_dataset)).collect()
-        assert {(row.window_start, row.dimension, row.subject): row.hits for row in result if row.hits} == expected
+        counted = [row for row in result if row.hits and row.dimension != "site"]
+        assert {(row.window_start, row.dimension, row.subject): row.hits for row in counted} == expected
         assert all(math.isfinite(row.score) and row.expected_hits > 0 for row in result)

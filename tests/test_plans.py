@@ -4,15 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.metrics.counts import OnlineVisitors
+from footfall.analytics import audits, reconciliation, visitors
+from footfall.metrics.counts import OnlineVisitors, PageViews
 from footfall.operators import cleaning, quality, reports
-from footfall.operators.joins import look_up
+from footfall.operators.joins import _hot_hashes, look_up
 from footfall.operators.ranking import number_rows
+from footfall.operators.salting import SALT, copy_per_salt, salts_in_use, with_group_totals, with_salt
+from footfall.sources import files
 from footfall.sources.dataset import read_table
 from footfall.sources.day_tables import read_detail, write_days
 from footfall.sources.report_stores import FolderReportStore
-from footfall.workspace import materialize, shared_folder
-from tests.support import bag, detail_row, frame, physical_plan, rows_of
+from footfall.workspace import Rounds, materialize, shared_folder
+from tests.support import bag, detail_row, frame, physical_plan, rows_of, spoil_files
 
 
 @pytest.fixture
@@ -20,12 +23,6 @@ def table(spark, odd_dataset):
     return lambda name: read_table(spark, str(odd_dataset), name)
 
 
-def spoil_files(folder):
-    """Overwrite the data files with made-up garbage, so that a query fails if it opens one."""
-    for path in folder.rglob("*.parquet"):
-        path.write_text("not Parquet")
-
-
 def test_one_days_reports_open_no_other_days_files(spark, tmp_path):
     days = [detail_row(time="2024-03-09 12:00:00"), detail_row(time="2024-03-10 12:00:00")]
     write_days(frame(spark, days, schemas.DETAIL), str(tmp_path))
@@ -33,6 +30,24 @@ def test_one_days_reports_open_no_other_days_files(spark, tmp_path):
     assert reports.daily_reports(read_detail(spark, str(tmp_path)), "20240310").count() == 4
 
 
+def test_reading_some_days_lists_no_other_days_files(spark, tmp_path):
+    days = ["20240309", "20240310", "", "a/b%20 =c"]
+    write_days(frame(spark, [(*detail_row()[:-1], day) for day in days], schemas.DETAIL), str(tmp_path))
+    some = read_detail(spark, str(tmp_path), [*days[1:], "absent"])
+    assert len(some.inputFiles()) == 3 and bag(some.select("log_day")) == bag((day,) for day in days[1:])
+    assert read_detail(spark, str(tmp_path), ["absent"]).isEmpty()
+
+
+def test_audits_and_sessions_read_their_input_once(table):
+    assert physical_plan(audits.message_quality(table("raw_messages"))).count("FileScan") == 1
+    assert physical_plan(reconciliation.rule_gap(table("access_lines"))).count("FileScan") == 1
+    assert not any("visit_detail" in path for path in visitors.sessions(table("visit_detail")).inputFiles())
+
+
+def test_a_visit_is_copied_only_into_the_windows_that_hold_it():
+    assert [len(tally.keys()) for tally in (*PageViews().tallies, *OnlineVisitors().tallies)] == [1, 1, 5]
+
+
 def test_reading_a_stored_report_opens_no_other_reports_files(spark, tmp_path):
     store = FolderReportStore(spark, str(tmp_path))
     rows = [(name, day, 1, None, None, 5, None) for name in ("video", "code") for day in ("20240309", "20240310")]
@@ -81,6 +96,32 @@ def test_a_hot_key_is_spread_over_tasks_when_its_lookup_is_too_large_to_broadcas
     assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 1600
 
 
+def test_only_hot_keys_of_a_large_lookup_are_copied(spark):
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    assert _hot_hashes(rows, ["key"]) == [spark.range(1).select(F.xxhash64("id")).first()[0]]
+    assert "SortMergeJoin" in physical_plan(look_up(rows, spark.range(9).toDF("key"), ["key"], limit_bytes=0))
+
+
+def test_a_hubs_rows_are_spread_over_tasks_and_a_lone_row_is_not_copied(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(3001).withColumn("key", F.floor(F.col("id") / 3000))
+    totals = with_group_totals(rows, ["key"], F.count("*").alias("size"), spread_by="id")
+    assert bag(totals.select("key", "size")) == bag([(0, 3000)] * 3000 + [(1, 1)])
+    assert max(count for _, count in rows_of(totals.groupBy(F.spark_partition_id()).count())) < 1500
+    copies = copy_per_salt(with_salt(rows, "id").groupBy("key").agg(salts_in_use()))
+    assert bag(copies.groupBy("key").agg(F.count(SALT))) == bag([(0, 64), (1, 1)])
+
+
+def test_an_iteration_keeps_only_its_latest_round(spark):
+    rounds = Rounds(spark, "doubling")
+    first = rounds.advance(spark.range(3))
+    superseded = first.inputFiles()
+    assert bag(rounds.advance(first.select((F.col("id") * 2).alias("id")))) == bag([(0,), (2,), (4,)])
+    assert superseded and not any(files.exists(spark, path) for path in superseded)
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

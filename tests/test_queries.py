@@ -1,13 +1,15 @@
 """Every ready-made query against its SQL, on realistic rows, on odd rows and on no rows."""
 
 import importlib
+import traceback
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.queries.catalog import QUERIES
 from footfall.sources.dataset import TABLES, read_table
@@ -29,6 +31,15 @@ WITHOUT_SQL = {
     "top_videos_without_robots",
     "visitor_segments",
 }
+# These are compared with plain Python in test_operations_jobs.py.
+WITHOUT_SQL |= {
+    "close_day_job",
+    "feed_health_job",
+    "keyed_tables_load_job",
+    "request_log_job",
+    "service_health_report",
+    "visitor_profile_job",
+}
 SLOW_OPERATORS = ("EvalPython", "InPandas", "NestedLoopJoin", "CartesianProduct")
 
 
@@ -40,6 +51,30 @@ class Result:
     plan: str
 
 
+@pytest.fixture(scope="module", autouse=True)
+def inner_plans() -> Iterator[dict]:
+    """Ways to get the plans of the writes and streams that jobs run inside, one for each chain of library calls."""
+    plans, make_writer, start = {}, DataFrameWriter.__init__, DataStreamWriter.start
+
+    def call_chain() -> tuple[str, ...]:
+        return tuple(f"{call.name}:{call.lineno}" for call in traceback.extract_stack() if "footfall" in call.filename)
+
+    def noting_writer(writer, rows):
+        if call_chain() not in plans:
+            plans[call_chain()] = lambda plan=physical_plan(rows): plan
+        make_writer(writer, rows)
+
+    def noting_start(writer):
+        query = start(writer)
+        plans.setdefault(call_chain(), lambda: query._jsq.explainInternal(False))
+        return query
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", noting_writer)
+        patch.setattr(DataStreamWriter, "start", noting_start)
+        yield plans
+
+
 @pytest.fixture(scope="module")
 def results(
     spark: SparkSession, datasets: Path, tmp_path_factory: pytest.TempPathFactory, request: pytest.FixtureRequest
@@ -76,6 +111,13 @@ def test_query_matches_its_sql_without_slow_operators(results, name, dataset):
         assert (list(found - expected)[:5], list(expected - found)[:5]) == ([], [])
 
 
+def test_no_job_runs_a_slow_operator_on_its_way_to_the_result(spark, odd_dataset, inner_plans):
+    QUERIES["stream_clean_job"](spark, str(odd_dataset))
+    plans = {chain: plan() for chain, plan in inner_plans.items()}
+    assert any("from_json" in plan for plan in plans.values())
+    assert [chain for chain, plan in plans.items() if any(operator in plan for operator in SLOW_OPERATORS)] == []
+
+
 def test_a_table_may_be_a_folder_of_files_in_any_order(spark, odd_dataset, tmp_path):
     for table in TABLES:
         read_table(spark, str(odd_dataset), table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
