@@ -37,7 +37,8 @@ def service_health(requests: DataFrame) -> DataFrame:
             F.count_if(F.col("status_code").between(500, 599)).alias("server_errors"),
         )
         .withColumn("timed", timed)
-        .withColumns({"as_fast": F.sum("timed").over(group.orderBy("request_ms")), "all_timed": F.sum("timed").over(group)})
+        .withColumn("as_fast", F.sum("timed").over(group.orderBy("request_ms")))
+        .withColumn("all_timed", F.sum("timed").over(group))
         .groupBy(*_GROUP)
         .agg(
             *(F.sum(name).alias(name) for name in ("requests", "client_errors", "server_errors", "timed")),

@@ -134,7 +134,8 @@ class JsonMessage:
         """
         fields = ", ".join(f"`{key}` string" for key in MESSAGE_KEYS.values())
         guard = F.xxhash64(text).cast("string")
-        wrapped = F.concat(F.lit('{"objects":[{"url":"'), guard, F.lit('"},'), text, F.lit(',{"url":"'), guard, F.lit('"}]}'))
+        before, after = F.lit('{"objects":[{"url":"'), F.lit('"}]}')
+        wrapped = F.concat(before, guard, F.lit('"},'), text, F.lit(',{"url":"'), guard, after)
         strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
         parsed = F.from_json(wrapped, f"objects array<struct<{fields}>>, bad string", strict)
         return F.struct(parsed.alias("json"), guard.alias("guard"))

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import visitor
 from footfall.functions.times import MINUTE_MS
-from footfall.metrics.windows import BOUNDS, WindowMetric, by_window, minutes_after, period_start, total_hits, window_starts
+from footfall.metrics.windows import (
+    BOUNDS,
+    WindowMetric,
+    by_window,
+    minutes_after,
+    period_start,
+    total_hits,
+    window_starts,
+)
 from footfall.operators.quality import is_content, is_identified
 from footfall.operators.ranking import top_n_per_group
 

@@ -95,9 +95,10 @@ class OnlineSpells(WindowMetric):
             return spells.agg(total_hits(), total_traffic()).withColumns(bounds).drop("session_window")
         in_order = Window.partitionBy("ip").orderBy("time_ms", "last_ms")
         pause = F.col("time_ms") - F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        openings = visits.withColumn("opening", F.when(pause <= self.minutes * MINUTE_MS, None).otherwise(F.col("time_ms")))
-        spells = openings.withColumn("window_start", F.max("opening").over(in_order)).groupBy("ip", "window_start")
-        return spells.agg(minutes_after(F.max("last_ms"), self.minutes).alias("window_end"), total_hits(), total_traffic())
+        opening = F.when(pause <= self.minutes * MINUTE_MS, None).otherwise(F.col("time_ms"))
+        started = visits.withColumn("opening", opening).withColumn("window_start", F.max("opening").over(in_order))
+        end = minutes_after(F.max("last_ms"), self.minutes).alias("window_end")
+        return started.groupBy("ip", "window_start").agg(end, total_hits(), total_traffic())
 
     def finish(self, closed: DataFrame) -> DataFrame:
         return closed.select("ip", *BOUNDS, "hits", "traffics").toDF("ip", "start_ms", "end_ms", "hits", "traffics")

@@ -45,7 +45,8 @@ def window_starts(minutes: int, slide: int) -> list[Column]:
 def with_windows(visits: DataFrame, minutes: int, slide: int | None = None) -> DataFrame:
     """Each visit with the bounds of every window that holds it: tumbling, or one starting every ``slide`` minutes."""
     windowed = visits.withColumn("window_start", F.explode(F.array(*window_starts(minutes, slide or minutes))))
-    return windowed.dropna(subset="window_start").withColumn("window_end", minutes_after(F.col("window_start"), minutes))
+    end = minutes_after(F.col("window_start"), minutes)
+    return windowed.filter(F.isnotnull("window_start")).withColumn("window_end", end)
 
 
 def by_window(windowed: DataFrame, *keys: str) -> GroupedData:

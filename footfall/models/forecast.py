@@ -47,6 +47,7 @@ def forecast_hourly_views(detail: DataFrame, cutoff: datetime, hours: int = 168,
     flat_from = midnight - timedelta(days=flat_days)
     grid = _hourly_grid(detail, flat_from, cutoff + hours * _HOUR)
     known = F.when(F.col("hour") < _hour_number(midnight), F.col("actual_pv"))
+    recent = F.when(F.col("hour") >= _hour_number(flat_from), known)
 
     def total(*keys: str) -> Column:
         return F.sum(known).over(Window.partitionBy(*keys))
@@ -64,7 +65,7 @@ def forecast_hourly_views(detail: DataFrame, cutoff: datetime, hours: int = 168,
     usual_total = F.coalesce(median("type_total", "cms_type", "is_weekend"), median("type_total", "cms_type"))
     predicted = days.withColumns(
         {
-            "flat_pv": F.avg(F.when(F.col("hour") >= _hour_number(flat_from), known)).over(Window.partitionBy("cms_type")),
+            "flat_pv": F.avg(recent).over(Window.partitionBy("cms_type")),
             "forecast_pv": F.coalesce(usual_total * median("hour_share", "hour_of_day"), F.lit(0.0)),
         }
     )

@@ -59,7 +59,8 @@ class Recommender:
 
         affinity = (F.col("weight") / (F.col("total") + _PRIOR_MOVES)).alias("affinity")
         links = link_weights(detail).select("source", F.col("target").alias("item"), affinity)
-        links = materialize(links.join(popularity, "item").select(F.col("source").alias("item"), "rank", "affinity"), "links")
+        links = links.join(popularity, "item").select(F.col("source").alias("item"), "rank", "affinity")
+        links = materialize(links, "links")
         strongest = top_n_per_group(links, ["item"], [F.desc("affinity"), "rank"], proposals).drop("affinity")
         affinities = links.join(strongest, ["item", "rank"], "left").withColumn("proposes", F.isnotnull("place"))
         return cls(seen, popularity, materialize(affinities.drop("place"), "affinities"))
@@ -100,7 +101,8 @@ class Recommender:
             .filter(F.col("times_seen") == 0)
         )
         scored = look_up(candidates, self.popularity, ["rank"]).withColumn("score", F.col("share") + F.col("affinity"))
-        return top_n_per_group(scored, ["ip"], [F.desc("score"), "rank"], n).select("ip", "place", "item", "rank", "score")
+        best = top_n_per_group(scored, ["ip"], [F.desc("score"), "rank"], n)
+        return best.select("ip", "place", "item", "rank", "score")
 
     def _popular_candidates(self, n: int) -> DataFrame:
         """For a visitor who has seen ``k`` items, the ``k + n`` most popular ones.

@@ -31,7 +31,8 @@ def screen_reports(reports: DataFrame) -> DataFrame:
     is_valid &= ~is_regional | (F.length("city") <= MAX_CITY_LENGTH)
     for name, needs in needed.items():
         is_valid &= ~needs | F.isnotnull(name)
-    distinct = rows.groupBy(schemas.REPORTS.names).count().withColumn("key", F.struct("report", "log_day", *_KEY_COLUMNS))
+    key = F.struct("report", "log_day", *_KEY_COLUMNS)
+    distinct = rows.groupBy(schemas.REPORTS.names).count().withColumn("key", key)
     distinct = with_group_totals(distinct, ["key"], F.count_if(is_valid).alias("versions"), spread_by="amount")
 
     # In two steps, so that no array is as long as a row has copies.

@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 
 def format_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first batch stage; gives the time, referer, bytes and address of each line that it stores."""
-    screened = materialize(screening.screen_access_lines(inputs.web_server_lines(spark, data_dir)).drop("line"), "lines")
+    lines = inputs.web_server_lines(spark, data_dir)
+    screened = materialize(screening.screen_access_lines(lines).drop("line"), "screened")
     log.info("%s", loading.store_formatted(screened, f"{scratch_folder(spark, 'format')}/formatted"))
     return screening.accepted(screened)
 

@@ -141,8 +141,9 @@ class FolderTopic:
         return self.spark.read.schema(schemas.TOPIC_MESSAGES).parquet(self.path)
 
     def _append(self, messages: DataFrame, write_id: str, batch_id: int) -> None:
+        task = F.xxhash64(F.lit(appends.writer_of(write_id)), F.spark_partition_id())
         position = {
-            "partition_no": F.shiftrightunsigned(F.xxhash64(F.lit(appends.writer_of(write_id)), F.spark_partition_id()), 1),
+            "partition_no": F.shiftrightunsigned(task, 1),
             "offset_no": F.monotonically_increasing_id() % _ROWS_PER_TASK + batch_id * _ROWS_PER_TASK,
             "arrived_at": F.current_timestamp(),
         }

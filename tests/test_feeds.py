@@ -211,9 +211,11 @@ def test_kafka_options_name_the_topic_and_the_starting_position(spark):
 def test_kafka_records_convert_to_and_from_messages(spark):
     # The second value is made up to be invalid UTF-8.
     headers = [[("other", b"x"), ("log_type", b"nginx")], [], None]
-    records = [(3, 9, arrival(0), *record) for record in zip(("省".encode(), b"a\xff", None), (b"k", b"", None), headers)]
+    values, keys = ("省".encode(), b"a\xff", None), (b"k", b"", None)
+    records = [(3, 9, arrival(0), *record) for record in zip(values, keys, headers)]
     schema = "partition int, offset long, timestamp timestamp, value binary, key binary"
-    read = topics.from_kafka_records(frame(spark, records, f"{schema}, headers array<struct<key: string, value: binary>>"))
+    schema += ", headers array<struct<key: string, value: binary>>"
+    read = topics.from_kafka_records(frame(spark, records, schema))
     assert read.dtypes == frame(spark, [], schemas.TOPIC_MESSAGES).dtypes
     assert [row[3:] for row in rows_of(read)] == [("省", "k", "nginx"), ("a�", "", None), (None, None, None)]
 

@@ -28,7 +28,8 @@ class Feed:
 
     def deliver(self, *events):
         add_file(self.folder, events, schemas.VISIT_EVENTS)
-        return self.spark.readStream.schema(schemas.VISIT_EVENTS).option("maxFilesPerTrigger", 1).parquet(str(self.folder))
+        one_file_at_a_time = self.spark.readStream.option("maxFilesPerTrigger", 1)
+        return one_file_at_a_time.schema(schemas.VISIT_EVENTS).parquet(str(self.folder))
 
     def process(self, metric, *events, sink=None):
         """Deliver one batch, start or resume the metric until it has caught up, and give the whole history."""
@@ -128,11 +129,12 @@ def test_visits_from_the_future_are_set_aside_and_windows_keep_coming(spark, fee
     feed.process(counts.ACTIVE_VISITORS, event(0, ip="a"), dated(START_MS + 60_000, ip="just in"), *ahead)
     history = feed.process(counts.ACTIVE_VISITORS, event(2, ip="b"), event(130))
     assert by_end(history, "online_count") == [(60, 2), (120, 1)]
-    assert bag(feed.run.set_aside(spark, "metric").read(schemas.VISIT_EVENTS)) == bag(frame(spark, ahead, schemas.VISIT_EVENTS))
+    set_aside = feed.run.set_aside(spark, "metric").read(schemas.VISIT_EVENTS)
+    assert bag(set_aside) == bag(frame(spark, ahead, schemas.VISIT_EVENTS))
     assert "3 visits dated after their arrival" in caplog.text
 
 
-@pytest.mark.parametrize("metric", [counts.PageViews(sizes=(1,)), counts.HotContent(minutes=1), monitoring.BurstAlerts(1)])
+@pytest.mark.parametrize("metric", [counts.PageViews((1,)), counts.HotContent(minutes=1), monitoring.BurstAlerts(1)])
 def test_a_visit_that_a_metric_does_not_count_still_closes_its_windows(feed, metric):
     assert by_end(feed.process(metric, event(0), event(600, cms_id=0, ip=""))) == [(60,)]
 
@@ -181,7 +183,8 @@ def test_feed_health_follows_arrivals_and_counts_silence_across_restarts(spark,
             (0, START_MS + 240_000, 1, 0, 0, 1, 0, 0, 3),
         ]
     )
-    assert rows_of(feed.run.set_aside(spark, "feed_health").read(schemas.VISITS).select("time_ms")) == [(START_MS * 1000,)]
+    set_aside = feed.run.set_aside(spark, "feed_health").read(schemas.VISITS)
+    assert rows_of(set_aside.select("time_ms")) == [(START_MS * 1000,)]
 
 
 def scattered_events():
@@ -258,7 +261,8 @@ def test_a_database_history_holds_local_times_and_ignores_a_replay(spark, databa
 
 def test_a_database_history_is_indexed_and_sets_aside_what_it_cannot_hold(spark, database, caplog):
     visits = [event(0, cms_type=cms_type) for cms_type in ("video", "video ", "x" * 256)] + [dated(2**62)]
-    rows, history = counts.HotContent(minutes=1).over(frame(spark, visits, schemas.VISIT_EVENTS)), DatabaseHistory(database, "hot")
+    rows = counts.HotContent(minutes=1).over(frame(spark, visits, schemas.VISIT_EVENTS))
+    history = DatabaseHistory(database, "hot")
     for write_id in ("a-1", "a-1", "b-1"):
         history.append(rows, write_id)
     assert bag(history.read(rows.schema, newest=1).select("cms_type")) == bag([("video",), ("video ",)] * 2)

@@ -210,7 +210,7 @@ class TestAnomalies:
     def test_a_small_region_is_missed_once_the_site_is_busy_enough(self, spark):
         history = [detail_row(cms_id=0, city="North")] * 499 + [detail_row(cms_id=0, city="Small")]
         minute = F.when(F.col("id") < 100, START_MS).otherwise(START_MS + 60_000).alias("time_ms")
-        visits = spark.range(50_100).select(minute, *(F.lit(v).alias(k) for k, v in {"cms_type": "", "cms_id": 0, "city": "North"}.items()))
+        visits = spark.range(50_100).select(minute).selectExpr("*", "'' AS cms_type", "0 AS cms_id", "'North' AS city")
         scores = AnomalyScores(NormalTraffic.learn(frame(spark, history, schemas.DETAIL))).over(visits)
         silent = scores.filter("subject = 'Small'").select("window_start", "hits", "is_alert")
         assert rows_of(silent) == [(START_MS + 60_000, 0, True)]
@@ -220,7 +220,8 @@ class TestAnomalies:
         minutes = grouped(visits, lambda row: row.time_ms // 60_000 * 60_000)
         ((largest, _),) = Counter(row.city for row in visits).most_common(1)
         floods = {minute for minute, rows in minutes.items() if len(rows) > 1000}
-        outage = {minute for minute, rows in minutes.items() if len(rows) > 200 and all(r.city != largest for r in rows)}
+        busy = {minute for minute, rows in minutes.items() if len(rows) > 200}
+        outage = {minute for minute in busy if all(row.city != largest for row in minutes[minute])}
 
         alerts = live_metrics.live_anomaly_scores(spark, str(datasets / "sf0.1")).filter("is_alert").collect()
         alerted = {row.window_start for row in alerts}

@@ -36,7 +36,8 @@ def requests_by_hand(data_dir):
             day = moment.astimezone(timezone(timedelta(hours=8))).strftime("%Y%m%d")
             ms = round(float(seconds) * 1000) if re.fullmatch(r"[0-9]{1,9}\.[0-9]{3}", seconds or "") else None
             origin = (row.log_file, row.line_no, row.log_type, day, int(moment.timestamp()) * 1000, ip)
-            yield *origin, method, target.split("?")[0], int(status), int(size.strip("-") or 0), referer, agent, upstream, ms
+            exchange = (method, target.split("?")[0], int(status), int(size.strip("-") or 0))
+            yield *origin, *exchange, referer, agent, upstream, ms
 
 
 def test_the_request_table_holds_every_well_formed_line(spark, datasets):
@@ -47,9 +48,9 @@ def test_the_request_table_holds_every_well_formed_line(spark, datasets):
 def test_a_line_must_fit_its_own_layout_as_a_whole(spark, tmp_path):
     short = '::1 - me [10/Mar/2024:13:30:00 -0030] "GET ?q HTTP/2" 099 -'
     long = f'{short} "" "a b" - "" "-" - - - 12.050'
-    misfits = [f"{long} ", long.replace(" me", "  me"), long.replace("10/Mar", "30/Feb"), long.replace("099", "99"), short]
+    misfits = [f"{long} ", long.replace(" me", "  me"), long.replace("10/Mar", "30/Feb"), long.replace("099", "99")]
     lines = [("tomcat", short), ("nginx", long), ("nginx", long[:-1]), ("tomcat", long), ("other", short)]
-    lines += [("nginx", line) for line in misfits]
+    lines += [("nginx", line) for line in [*misfits, short]]
     write_dataset(tmp_path, {"access_lines": [("a.log", number, *line) for number, line in enumerate(lines, 1)]})
     shared = ("20240310", START_MS, "::1", "GET", "", 99, 0)
     assert bag(batch_jobs.request_log_job(spark, str(tmp_path))) == bag(
@@ -117,7 +118,8 @@ def test_report_rows_are_loaded_once_per_key_and_the_others_say_why_not(spark, t
 
 
 def test_a_closed_day_holds_its_logs_and_every_other_day_its_old_and_landed_rows(spark, odd_dataset):
-    loaded, landed, old = (run_sql(odd_dataset, sql)[1] for sql in (BATCH_ETL_JOB, LAND_VISITS_BY_DAY, "FROM visit_detail"))
+    sources = (BATCH_ETL_JOB, LAND_VISITS_BY_DAY, "FROM visit_detail")
+    loaded, landed, old = (run_sql(odd_dataset, sql)[1] for sql in sources)
     expected = [row for row in loaded if row[-1] == "20240310"] + [row for row in old + landed if row[-1] != "20240310"]
     assert bag(live_jobs.close_day_job(spark, str(odd_dataset), closing_ms=START_MS + 2_000_000)) == bag(expected)
 

@@ -10,7 +10,18 @@ import pytest
 from footfall.queries.catalog import QUERIES
 from footfall.queries.dashboards import DEFAULT_NOW_MS
 from tests.odd_dataset import BROKEN_JSON, write_dataset
-from tests.support import IP_RANGES, SITE, START_MS, bag, detail_row, event, json_message, messages, server_line, tab_line
+from tests.support import (
+    IP_RANGES,
+    SITE,
+    START_MS,
+    bag,
+    detail_row,
+    event,
+    json_message,
+    messages,
+    server_line,
+    tab_line,
+)
 
 DAY = 86_400
 
@@ -196,7 +207,8 @@ def test_members_with_equal_scores_are_listed_by_descending_text(run):
 
 def test_the_live_map_looks_regions_up_afresh_in_half_open_windows(run):
     visits = [event(0, ip="1.0.0.10"), event(299.999, 0, "1.0.0.10"), event(300, ip="::1"), event(300, ip="")]
-    expected = [(START_MS, START_MS + 300_000, "Town", 2, 1, 200), (START_MS + 300_000, START_MS + 600_000, "未知", 1, 1, 100)]
+    middle = START_MS + 300_000
+    expected = [(START_MS, middle, "Town", 2, 1, 200), (middle, middle + 300_000, "未知", 1, 1, 100)]
     assert run("stream_region_activity", visit_events=visits, ip_ranges=IP_RANGES) == bag(expected)
 
 
