@@ -139,7 +139,7 @@ def measure(text: bytes) -> dict[str, int]:
     """
     words = text.split()
     lines = Counter(line for line in text.split(b"\n") if line.strip())
-    duplicates = [(line, times - 1) for line, times in lines.items() if times > 1]
+    duplicates = [(b"".join(line.split()), times - 1) for line, times in lines.items() if times > 1]
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256).tolist()
     return {
         "n_words": len(words),
@@ -148,7 +148,7 @@ def measure(text: bytes) -> dict[str, int]:
         "n_dup_lines": sum(times for _, times in duplicates),
         "n_repeat_words": _repeat_words(words),
         "n_lines": lines.total(),
-        "dup_line_chars": sum(times * len(b"".join(line.split()).decode(errors="replace")) for line, times in duplicates),
+        "dup_line_chars": sum(times * len(line.decode(errors="replace")) for line, times in duplicates),
         "n_stutters": sum(map(bytes.__eq__, words, islice(words, 1, None))),
         "n_letters": sum(counts[_CAPITALS] + counts[_SMALL_LETTERS] + counts[_LEADING_BYTES]),
         "n_capitals": sum(counts[_CAPITALS]),

@@ -24,7 +24,7 @@ WITH split AS MATERIALIZED (
     FROM documents
 ), repeated AS (
     SELECT row_no, first_word
-    FROM (SELECT row_no, unnest(list_transform(range(1, len(words) - 6), lambda i: {first_word: i, words: words[i:i + 7]}),
+    FROM (SELECT row_no, unnest([{first_word: i, words: words[i:i + 7]} FOR i IN range(1, len(words) - 6)],
                                 max_depth := 2) FROM split)
     QUALIFY count(*) OVER (PARTITION BY row_no, words) > 1
 ), covered AS (

@@ -23,6 +23,7 @@ def prose(seed: int, words: int, syllables: Sequence[str] = ("ta", "ri", "mo", "
 def odd_documents() -> list[tuple]:
     """Nulls, empty and very long texts, copies, repeated rows and repeated ids."""
     shared = prose(1, 60)
+    awkward = "ΟΔΟΣ İstanbul e\u0301 省份，城市。 😀 \U00020000 \x00\x1c\x85\xa0\u2028 it's  <|endoftext|>\n\n "
     return [
         (1, None),
         (2, ""),
@@ -36,7 +37,7 @@ def odd_documents() -> list[tuple]:
         (None, shared),
         (None, prose(3, 30)),
         (None, None),
-        (-8, f"ΟΔΟΣ İstanbul e\u0301 省份，城市。 😀 \U00020000 \x00\x1c\x85\xa0\u2028 it's  <|endoftext|>\n\n {prose(4, 30)}"),
+        (-8, awkward + prose(4, 30)),
         (2**62, f"{prose(5, 30_000)} {shared}"),
         (10, "a" * 70_000),
         (11, "a" * 300),

@@ -15,9 +15,9 @@ from footfall.llm.encoders import Encoder, pack_ids, tokenizer_path
 from tests.llm.support import WORKING_NAMES, documents, odd_documents, prose
 from tests.support import bag, frame, rows_of, table_rows
 
-AWKWARD = [*"ab1'.\n\t\r\x1c\x85\xa0\u3000éΣİ省😀", " ", " ", "  ", "\n\n", "'s", "'ll", "the", "e\u0301", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=80).map("".join)
-PLAIN_TEXTS = st.lists(st.sampled_from(AWKWARD[:-1]), max_size=80).map("".join)
+AWKWARD = [*"ab1'.\n\t\r\x1c\x85\xa0\u3000éΣİ省😀", " ", " ", "  ", "\n\n", "'s", "'ll", "the", "e\u0301"]
+TEXTS = st.lists(st.sampled_from([*AWKWARD, "<|endoftext|>"]) | st.characters(codec="utf-8"), max_size=80).map("".join)
+PLAIN_TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=80).map("".join)
 
 
 @cache

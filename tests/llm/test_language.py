@@ -21,7 +21,8 @@ def mixture(**words):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(lang, prose(seed, 200, syllables)) for lang, syllables in SYLLABLES.items() for seed in range(9)]
-    return train_language_model(frame(spark, [*rows, (None, "unlabelled"), ("north", None), ("digits", "12")], LABELLED))
+    rows += [(None, "unlabelled"), ("north", None), ("digits", "12")]
+    return train_language_model(frame(spark, rows, LABELLED))
 
 
 def test_a_document_gets_the_languages_that_it_mixes_and_no_others(spark, model):

@@ -14,7 +14,8 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 
 def test_a_licence_is_known_in_any_layout_but_not_with_other_words(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
-    respelled = bsd.replace("HOLDER OR", "OWNER OR").replace(" and ", " & ").replace("\n2.", "\n *").replace("\n3.", "\n(c)")
+    respelled = bsd.replace("HOLDER OR", "OWNER OR").replace(" and ", " & ")
+    respelled = respelled.replace("\n2.", "\n *").replace("\n3.", "\n(c)")
     cases = [
         (f"The MIT Licence\r\n\r\nCopyright (c) 2031 A. Nobody\r\n© Nobody Ltd\r\n{mit}", "MIT", ["MIT"]),
         (textwrap.indent(textwrap.fill(mit.upper().replace("SUBLICENSE", "sub-licence"), 21), " * "), "MIT", ["MIT"]),
@@ -33,7 +34,8 @@ def test_a_licence_is_known_in_any_layout_but_not_with_other_words(spark):
 
 def test_odd_rows_and_an_odd_catalogue(spark):
     known = [("B", "One!"), ("A", "one"), ("A", "one"), ("Blank", "...\n"), ("Null", None), (None, "two words")]
-    result = scan_licences(documents(spark, odd_documents()), frame(spark, known, "licence string, text string")).collect()
+    catalogue = frame(spark, known, "licence string, text string")
+    result = scan_licences(documents(spark, odd_documents()), catalogue).collect()
     assert bag(row[:1] for row in result) == bag(row[:1] for row in odd_documents())
     assert [(row.doc_id, row.licence, row.licences) for row in result if row.licences] == [(4, "A", ["A", "B"])]
     digests = {row.doc_id: row.digest for row in result}

@@ -82,7 +82,8 @@ def test_ablations_match_running_the_policy_without_each_rule(spark):
     for policy in policies:
         for rule in quality.RULES:
             before, after, failing = kept(policy), kept(policy, rule), sum(rule in failed for failed, _ in failures)
-            expected.append((policy.version, rule, failing, len(before), len(after) - len(before), sum(after) - sum(before)))
+            regained = len(after) - len(before), sum(after) - sum(before)
+            expected.append((policy.version, rule, failing, len(before), *regained))
     assert bag(quality.ablations(ledger, policies)) == bag(expected)
 
 

@@ -44,7 +44,8 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark):
     flips = (sum(1 << bit for bit in chance.sample(range(3, 64, 4), chance.randrange(5))) for _ in range(500))
     values = {((centre ^ flip) + 2**63) % 2**64 - 2**63 for flip in flips}
     pairs = close_pairs(frame(spark, [(value,) for value in values], "fingerprint long"), radius=2, max_bucket=16)
-    assert set(rows_of(pairs)) == {(b, a) for a, b in combinations(sorted(values), 2) if ((a ^ b) % 2**64).bit_count() <= 2}
+    expected = {(b, a) for a, b in combinations(sorted(values), 2) if ((a ^ b) % 2**64).bit_count() <= 2}
+    assert set(rows_of(pairs)) == expected
 
 
 def test_odd_rows_and_a_drifting_text_match_all_pairs(spark):

@@ -43,6 +43,7 @@ def test_the_longest_fitting_rule_decides_odd_urls(spark):
 def test_blocks_spread_along_links_unless_an_alias_is_allowed(spark):
     blocked, allowed, untouched = ("block", "net/"), ("allow", "org/fr/"), ("allow", None)
     refresh = "<META content='0; URL=//b.net/' http-equiv=Refresh>"
+    no_alias = f"<!-- {refresh} --><script>'{refresh}'</script><link rel=icon href=//b.net/>"
     cases = [
         ("http://mirror.com/1", canonical("https://A.net/1#top"), blocked),
         ("http://mirror.com/dir/2", "<p>" * 100_000 + "<link href=../1 rel=canonical>", blocked),
@@ -53,13 +54,14 @@ def test_blocks_spread_along_links_unless_an_alias_is_allowed(spark):
         ("http://both.com/", canonical("http://d.net/") + canonical("http://d.org/fr/"), allowed),
         ("http://d.net/", None, ("block", None)),
         ("http://e.org/fr/", canonical("http://e.net/"), ("allow", None)),
-        ("http://quoted.com/", f"<!-- {refresh} --><script>'{refresh}'</script><link rel=icon href=//b.net/>", untouched),
+        ("http://quoted.com/", no_alias, untouched),
         ("http://self.com/", canonical("/"), untouched),
         (None, canonical("http://a.net/1"), untouched),
     ]
     hops = [(f"http://hop.com/{n + 1}", str(n)) for n in range(40)] + [("http://hop.com/0", "//f.net/"), (None, None)]
     pages = frame(spark, [(n, url, html) for n, (url, html, _) in enumerate(cases)], PAGES)
-    result = judge_pages(pages, frame(spark, queries.URL_RULES, RULES), frame(spark, hops, "url string, location string"))
+    redirects = frame(spark, hops, "url string, location string")
+    result = judge_pages(pages, frame(spark, queries.URL_RULES, RULES), redirects)
     assert rows_of(result.orderBy("page_id").select("verdict", "alias_rule")) == [outcome for *_, outcome in cases]
 
 
