@@ -50,7 +50,11 @@ class Dictionaries:
         # A word that came twice in a window would match itself rather than a dictionary.
         groups = (dict.fromkeys(words[start : start + window_words]) for start in range(0, len(words), window_words))
         windows = [b" ".join([_RUN_UP, *group, _RUN_OUT]) for group in groups]
-        return _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic)
+        toxic, ordinary = (_compressed_lengths(windows, dictionary) for dictionary in (self.toxic, self.ordinary))
+        # A dictionary can lure the compressor into a worse parse than it finds without one. That is no saving.
+        if len(ahead := np.flatnonzero(toxic < ordinary)):
+            ordinary[ahead] = np.minimum(ordinary[ahead], _compressed_lengths([windows[i] for i in ahead], b""))
+        return ordinary - toxic
 
 
 @dataclass(frozen=True)

@@ -43,6 +43,11 @@ def test_each_string_of_a_dictionary_shortens_a_window_on_its_own_side():
     assert (savings[:1000] > 0).all() and (savings[1000:2000] < 0).all() and (savings[2000:] == 0).all()
 
 
+def test_an_ordinary_string_that_breaks_up_a_repetition_is_no_toxic_saving():
+    dictionaries = Dictionaries(toxic=b" dump ", ordinary=b"ulsuls")
+    assert dictionaries.savings([b"sul" * times for times in range(2, 9)], window_words=1).max() <= 0
+
+
 def test_unseen_documents_are_told_apart_wherever_the_insults_stand(model):
     assert [model.judge(text_of(i))[0] >= 0.5 for i in range(400, 600)] == [i % 4 == 0 for i in range(400, 600)]
     assert model.judge(f"{prose(0, 600)} GRUFFWIT!")[1:] == (101, 1)
