@@ -3,7 +3,7 @@
 Nothing else in the library imports this package. Its operators take tables with a ``doc_id`` and a ``text`` (or
 pages, or embeddings) and follow the same conventions, unless their own docstring says otherwise:
 
-- a null text counts as an empty one, and every text is processed whole;
+- a null text counts as an empty one, bytes that are not UTF-8 count as U+FFFD, and every text is processed whole;
 - rows that are repeated in the input are repeated in the output, and an empty table gives an empty result;
 - an input column that has the name of an output column is replaced; no other input column has any effect.
 """

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def whole_text() -> Column:
-    """A document's text, empty if it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """A document's text, empty if it is null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def text_bytes() -> Column:

@@ -75,6 +75,12 @@ def test_odd_rows_are_packed_whole_and_alike_in_any_order(spark):
     assert bag(pieces) == bag(again)
 
 
+def test_bytes_that_are_not_utf8_are_packed_as_replacement_characters(spark):
+    # The corrupted text is made up for this test.
+    (piece,) = queries.pack_for_training(spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS string) AS text")).collect()
+    assert [(1, 0, piece.doc_tokens, bytes(piece.ids))] == list(pieces_by_hand([(1, "a\ufffd")], 4096))
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert rows_of(queries.pack_for_training(documents(spark, []))) == []
 
