@@ -3,7 +3,7 @@
 After Abbas et al., "SemDeDup" (2023). Equal vectors count as one. Each other vector goes to its nearest cell and to
 any cell whose border it almost touches, so that close pairs are rarely parted. A cell is compared in blocks of
 bounded size, one task for each pair of blocks. Such a task reports a count and one edge for each vector, not its
-pairs, so even a group that holds a third of all rows stays linear in what it writes.
+pairs. A huge group of near copies still takes all its cosines to count the links, but they are spread over tasks.
 """
 
 import math
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.operators.graphs import connected_components
@@ -124,7 +124,7 @@ def _assign(vectors: DataFrame, centroids: np.ndarray, threshold: float, reach:
     return vectors.select("node", "label", "dimensions", "embedding", "copies", cells("embedding").alias("cells"))
 
 
-def _tiles(vectors: DataFrame, block_size: int):
+def _tiles(vectors: DataFrame, block_size: int) -> GroupedData:
     """The vectors grouped by cell and by each pair, ``low`` and ``high``, of that cell's blocks."""
     members = vectors.withColumn("cell", F.explode("cells"))
     blocks = F.ceil(F.count("*") / block_size).alias("blocks")
