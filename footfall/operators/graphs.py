@@ -1,19 +1,22 @@
 """Graph algorithms over edge tables with ``source`` and ``target`` columns of any sortable type.
 
 Both iterate with joins and aggregations, keep only their latest round on shared storage, and bring nothing but a
-few totals back from the executors. Their joins are salted, so a hub's edges are spread over many tasks.
+few totals back from the executors. A hub's edges are spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.salting import SALT, SALTS_IN_USE, copy_per_salt, salts_in_use, with_group_totals, with_salt
+from footfall.operators.joins import look_up
+from footfall.operators.salting import with_group_totals
 from footfall.workspace import Rounds, cached, materialize
 
 _STEPS_PER_ROUND = 8
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01, shard_edges: int = 100_000
+) -> DataFrame:
     """Each ``node`` with its PageRank ``score``, within a relative error of ``tolerance``.
 
     ``edges`` needs a ``share`` that adds up to 1 per source. Nodes without edges out spread their score evenly.
@@ -22,21 +25,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     candidate ``x``, call ``x - damping * inflow(x)`` a node's implied base. The solution is monotone in the
     base, so if the implied bases of all nodes agree within ``tolerance``, then so do all scores with the true
     ones. Iteration ends on that proof rather than after a fixed number of steps.
+
+    The edges are partitioned once, those of a node in shards of about ``shard_edges``. Only scores move after that.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     spark = edges.sparkSession
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    flows = materialize(_salted_flows(edges, nodes, damping), "flows")
-    scores = flows.filter(F.isnull("weight")).select("id", SALTS_IN_USE, F.lit(1.0).alias("score"))
+    flows = materialize(_sharded_flows(edges, nodes, damping, shard_edges), "flows")
+    scores = flows.filter(F.isnull("weight")).select("id", "shards", F.lit(1.0).alias("score"))
+    # Without hubs, scores are joined where they were summed, which saves a shuffle in every step.
+    keys = ["id"] if flows.filter(F.col("shards") > 1).isEmpty() else ["id", "shard"]
     rounds, base = Rounds(spark, "scores"), 1 - damping
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with cached(flows.repartition(partitions, "id", SALT).sortWithinPartitions("id", SALT)) as flows:
+    with cached(flows.repartition(partitions, *keys).sortWithinPartitions(keys)) as flows:
         flows.count()
         while True:
             for _ in range(_STEPS_PER_ROUND):
-                scores = _spread_scores(scores, flows, base)
+                scores = _spread_scores(scores, flows, keys, base)
             scores = rounds.advance(scores)
             implied = F.col("before") - F.col("score") + base
             low, base, high, total = scores.agg(F.min(implied), F.avg(implied), F.max(implied), F.sum("before")).first()
@@ -44,26 +51,24 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
                 return nodes.join(scores, "id").select("node", (F.col("before") / (total or 1.0)).alias("score"))
 
 
-def _salted_flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The edges between node ids, which are cheaper to shuffle, and a loop without ``weight`` on every node.
-
-    A node's loop carries the salts that its edges use from one step to the next.
-    """
-    numbered = edges.join(nodes.toDF("source", "id"), "source").join(nodes.toDF("target", "to_id"), "target")
+def _sharded_flows(edges: DataFrame, nodes: DataFrame, damping: float, shard_edges: int) -> DataFrame:
+    """The edges between node ids, which are cheaper to shuffle, and a loop without ``weight`` on every node."""
+    numbered = look_up(edges, nodes.toDF("source", "id"), ["source"])
+    numbered = look_up(numbered, nodes.toDF("target", "to_id"), ["target"])
     weighted = numbered.select("id", "to_id", (F.col("share") * damping).alias("weight"))
-    loops = nodes.select("id", F.col("id").alias("to_id"))
-    in_use = with_salt(weighted.select("id", "to_id").union(loops), "to_id").groupBy("id").agg(salts_in_use())
-    return with_salt(weighted.unionByName(in_use.withColumn("to_id", F.col("id")), allowMissingColumns=True), "to_id")
+    flows = weighted.unionByName(nodes.select("id", F.col("id").alias("to_id")), allowMissingColumns=True)
+    flows = with_group_totals(flows, ["id"], F.ceil(F.count("*") / shard_edges).alias("shards"), spread_by="to_id")
+    return flows.withColumn("shard", F.pmod(F.xxhash64("to_id"), F.col("shards")))
 
 
-def _spread_scores(scores: DataFrame, flows: DataFrame, base: float) -> DataFrame:
-    """One step of the iteration: each node's new ``score`` beside the one ``before``, which its loop carries."""
-    departures = copy_per_salt(scores.select("id", "score", SALTS_IN_USE))
-    arrivals = departures.join(flows.hint("merge"), ["id", SALT], "left").groupBy(F.col("to_id").alias("id"))
+def _spread_scores(scores: DataFrame, flows: DataFrame, keys: list[str], base: float) -> DataFrame:
+    """One step: each node's new ``score``, beside its ``shards`` and its score ``before``, which its loop carries."""
+    departures = scores.select("id", "score", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+    arrivals = departures.join(flows.hint("merge"), keys, "left").groupBy(F.col("to_id").alias("id"))
     return arrivals.agg(
         (F.sum(F.col("score") * F.coalesce("weight", F.lit(0.0))) + base).alias("score"),
         F.max(F.when(F.isnull("weight"), F.col("score"))).alias("before"),
-        F.max(SALTS_IN_USE).alias(SALTS_IN_USE),
+        F.max(F.when(F.isnull("weight"), F.col("shards"))).alias("shards"),
     )
 
 

@@ -36,6 +36,12 @@ def test_page_rank_copes_with_a_hub_a_trap_and_a_dead_end(spark):
     assert dict(rows_of(scores)) == pytest.approx(solved_page_rank(edges, 0.5), rel=0.001)
 
 
+def test_page_rank_is_the_same_when_a_hubs_edges_are_split_into_shards(spark):
+    edges = [(0, node, 1 / 40) for node in range(1, 41)] + [(node, node // 2, 1.0) for node in range(1, 30)]
+    scores = page_rank(frame(spark, edges, "source long, target long, share double"), damping=0.3, shard_edges=5)
+    assert dict(rows_of(scores)) == pytest.approx(solved_page_rank(edges, 0.3), rel=0.01)
+
+
 def test_components_are_named_after_their_smallest_node_whatever_their_shape(spark):
     nodes = random.Random(4).sample(range(-500, 500), 262)
     chain, star, ring, pair = nodes[:200], nodes[200:240], nodes[240:260], nodes[260:]
