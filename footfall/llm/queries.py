@@ -7,7 +7,12 @@ from footfall.llm import bpe, embedding_dedup, language, licences, packing, qual
 from footfall.llm.encoders import ID_BYTES, tokenizer_path
 from footfall.llm.url_filter import ALLOW, BLOCK, judge_pages
 
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 REPEAT_BYTES = 50
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 2
@@ -21,8 +26,7 @@ TOXIC_SCORE = 0.5
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the rule that fits its url or else by those that fit its aliases."""
-    rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
-    return judge_pages(read_table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"))
+    return judge_pages(read_table(spark, data_dir, "pages"), url_rules(spark))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +106,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
 
 
+def url_rules(spark: SparkSession) -> DataFrame:
+    """The :data:`URL_RULES` as a table."""
+    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    return spark.range(1).select(F.inline(rules)).toDF("host", "path", "verdict")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The toxicity model, with a fifth of the labels held out so that it can be judged."""
     return toxicity.train_toxicity_model(docs, labels.filter(~_in_fold(0, of=5)))
