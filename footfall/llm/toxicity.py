@@ -90,7 +90,10 @@ def train_toxicity_model(
     Args:
         window_words: Keep windows under about 50 bytes. Longer ones get entropy coding, which blurs a single match.
     """
-    examples = _without_copies(_sample(docs, labels, max_documents, max_bytes))
+    verdicts = labels.filter(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
+    verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).join(docs, "doc_id", "semi")
+    verdicts = materialize(verdicts, "labels")
+    examples = _without_copies(_sample(docs, verdicts, max_documents, max_bytes))
     trainer, folds = _DictionaryTrainer(examples, dictionary_bytes), np.arange(len(examples)) % _FOLDS
     is_toxic = np.array([toxic for _, toxic in examples], float)
     # Thresholds are calibrated on savings from dictionaries that have not seen the document.
@@ -102,8 +105,11 @@ def train_toxicity_model(
         fits.append((*_fit_logistic(np.reshape(evidence, (-1, len(_evidence(0, 0)))), is_toxic), margin))
     # Of the margins that do about equally well, the middle one is furthest from both noise and misses.
     good = [fit for fit in fits if fit[0] <= min(fits)[0] + 1]
-    _, weights, margin = good[len(good) // 2]
-    return ToxicityModel(trainer.train(folds >= 0), window_words, margin, weights)
+    _, (intercept, *slopes), margin = good[len(good) // 2]
+    # The bounds even the classes out, which must not make toxic documents seem more common than they are.
+    labelled = dict(verdicts.groupBy("toxic").count().collect())
+    intercept += _log_odds(labelled.get(True, 0), sum(labelled.values())) - _log_odds(is_toxic.sum(), len(is_toxic))
+    return ToxicityModel(trainer.train(folds >= 0), window_words, margin, (intercept, *slopes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -213,6 +219,10 @@ def _evidence(toxic_windows: int, windows: int) -> list[float]:
     return [1.0, math.log1p(toxic_windows), 10 * math.sqrt(toxic_windows / (windows + 1))]
 
 
+def _log_odds(toxic: float, total: float) -> float:
+    return math.log((toxic + 1) / (total - toxic + 1))
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
@@ -229,10 +239,8 @@ def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, tu
     return float(np.logaddexp(0, (1 - 2 * is_toxic) * (evidence @ weights)).sum()), tuple(weights.tolist())
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> list[tuple[str, bool]]:
+def _sample(docs: DataFrame, verdicts: DataFrame, max_documents: int, max_bytes: int) -> list[tuple[str, bool]]:
     """Texts and their labels. Ids are chosen first, so no text is shuffled and none beyond the bounds is fetched."""
-    verdicts = labels.filter(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
-    verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).join(docs, "doc_id", "semi")
     ordinary, toxic = (
         verdicts.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_documents)
         for label in (False, True)

@@ -76,8 +76,15 @@ def test_held_out_labels_and_row_order_do_not_change_the_model(spark, corpus):
 
 
 def test_the_sample_keeps_to_both_of_its_bounds(corpus):
-    assert bag((toxic,) for _, toxic in toxicity._sample(*corpus, 5, 10**6)) == bag([(False,), (True,)] * 5)
-    assert 2000 < sum(len(text.encode()) for text, _ in toxicity._sample(*corpus, 1000, 2000)) <= 4000
+    labelled = corpus[0], corpus[0].selectExpr("doc_id", "doc_id % 4 = 0 AS toxic").filter("doc_id >= 100")
+    assert bag((toxic,) for _, toxic in toxicity._sample(*labelled, 5, 10**6)) == bag([(False,), (True,)] * 5)
+    assert 2000 < sum(len(text.encode()) for text, _ in toxicity._sample(*labelled, 1000, 2000)) <= 4000
+
+
+def test_labels_that_no_text_explains_give_their_own_share_as_the_score(spark):
+    docs = documents(spark, [(i, prose(i, 30)) for i in range(400)])
+    model = train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 10 = 0) AS toxic"), max_documents=30)
+    assert model.judge(prose(999, 30))[0] == pytest.approx(0.1, abs=0.02)
 
 
 def test_without_labels_nothing_is_toxic(spark):
