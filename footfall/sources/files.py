@@ -1,5 +1,8 @@
 """Questions about folders, and small changes to them, on whatever file system Spark is configured for."""
 
+from contextlib import suppress
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -73,9 +76,12 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Move a file to a path that is not taken, on the same file system."""
+    """Move a file to a path that is not taken, on the same file system. Another job may get there first."""
     (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
-    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+    with suppress(Py4JJavaError):
+        if file_system.mkdirs(target.getParent()) and file_system.rename(source, target):
+            return
+    if not file_system.exists(target):
         raise OSError(f"cannot move {path} to {new_path}")
 
 

@@ -70,8 +70,9 @@ class FolderHistory:
 class DatabaseHistory:
     """A database table of a window metric, with window bounds as local times.
 
-    Every row carries its ``write_id``, and a write replaces the rows with its own. Rows that the table cannot hold,
-    for a text too long or a time beyond the calendar, are counted and go to ``<table>_set_aside`` as JSON.
+    Every row carries its ``write_id``, a text column that a table made by hand needs too, and a write replaces the
+    rows with its own. Rows that the table cannot hold, for a text too long or a time beyond the calendar, are
+    counted and go to ``<table>_set_aside`` as JSON.
     """
 
     def __init__(self, database: Database, table: str, site: Site = DEFAULT_SITE):
