@@ -218,10 +218,9 @@ class TestAnomalies:
     def test_the_three_floods_and_the_outage_raise_alerts_and_hardly_another_minute_does(self, spark, datasets):
         visits = [row for row in table_rows(datasets / "sf0.1", "visit_events") if row.time_ms > 0]
         minutes = grouped(visits, lambda row: row.time_ms // 60_000 * 60_000)
-        ((largest, _),) = Counter(row.city for row in visits).most_common(1)
         floods = {minute for minute, rows in minutes.items() if len(rows) > 1000}
         busy = {minute for minute, rows in minutes.items() if len(rows) > 200}
-        outage = {minute for minute in busy if all(row.city != largest for row in minutes[minute])}
+        outage = set(range(min(busy), max(busy), 60_000)) - minutes.keys()
 
         alerts = live_metrics.live_anomaly_scores(spark, str(datasets / "sf0.1")).filter("is_alert").collect()
         alerted = {row.window_start for row in alerts}
