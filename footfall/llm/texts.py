@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_KEY = "struct<doc_id: long, text_hash: long>"
+
 
 def whole_text() -> Column:
     """A document's text, empty if it is null, and with U+FFFD for bytes that are not UTF-8."""
@@ -20,7 +22,8 @@ def text_bytes() -> Column:
 
 def row_key() -> Column:
     """What tells rows apart even if ids are null or repeated. Unlike a bare null, a null field of it joins."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # The cast gives it the type that it has when read from a table. Otherwise a join with one would shuffle anew.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(ROW_KEY)
 
 
 def boxed(rows: DataFrame, *without: str) -> Column:
