@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import zstandard
@@ -139,22 +140,24 @@ class _DictionaryTrainer:
     def __init__(self, examples: Sequence[tuple[list[bytes], bool]], max_bytes: int) -> None:
         numbers: dict[bytes, int] = {}
         numbered = ([numbers.setdefault(word, len(numbers)) for word in dict.fromkeys(words)] for words, _ in examples)
-        self._documents = [np.array(words, np.int64) for words in numbered]
+        self._documents = [np.array(words, np.int32) for words in numbered]
         self._is_toxic = np.array([toxic for _, toxic in examples], bool)
         self._n_words, self._max_strings = len(numbers), max_bytes // (MATCH_BYTES + 1)
 
-        spaced = [b" %s " % word for word in numbers]
-        owners = np.repeat(np.arange(len(spaced)), [len(word) for word in spaced])
-        starts = np.flatnonzero(owners[: 1 - MATCH_BYTES] == owners[MATCH_BYTES - 1 :])
-        strings = words_of(np.frombuffer(b"".join(spaced) + bytes(WORD_BYTES), np.uint8))[starts]
-        self._strings, self._string_at = np.unique(strings % np.uint64(256**MATCH_BYTES), return_inverse=True)
-        self._word_at = owners[starts]
+        owners = np.repeat(np.arange(len(numbers), dtype=np.int32), [len(word) + 2 for word in numbers])
+        within_word = owners[: 1 - MATCH_BYTES] == owners[MATCH_BYTES - 1 :]
+        spaced = np.frombuffer(b" %s " % b"  ".join(numbers) + bytes(WORD_BYTES), np.uint8)
+        numbers.clear()
+        strings = words_of(spaced)[: len(within_word)][within_word]
+        strings %= np.uint64(256**MATCH_BYTES)
+        self._strings = np.unique(strings)
+        self._string_at = np.searchsorted(self._strings, strings).astype(np.int32)
+        self._word_at = owners[: len(within_word)][within_word]
 
     def train(self, included: np.ndarray) -> Dictionaries:
         """Two dictionaries of like size, each from the ``included`` documents of its class against the other's."""
-        toxic, ordinary = (
-            [self._documents[i] for i in np.flatnonzero(included & (self._is_toxic == label))] for label in (True, False)
-        )
+        toxic = list(compress(self._documents, included & self._is_toxic))
+        ordinary = list(compress(self._documents, included & ~self._is_toxic))
         if not any(map(len, toxic)) or not any(map(len, ordinary)):
             return Dictionaries(b"", b"")
         # A toxic string accuses, so its evidence must outweigh the number of strings that were tried.
@@ -208,8 +211,8 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 @lru_cache(maxsize=2 * _FOLDS)
 def _prepared(dictionary: bytes) -> tuple[zstandard.ZstdCompressionDict, zstandard.ZstdCompressionParameters]:
     """At this window size the greedy strategy follows hash chains, which miss no string of a dictionary."""
-    tables = {"window_log": 14, "hash_log": 16, "chain_log": 16, "search_log": 6}
-    parameters = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_GREEDY, min_match=MATCH_BYTES, **tables)
+    search = {"min_match": MATCH_BYTES, "window_log": 14, "hash_log": 16, "chain_log": 16, "search_log": 6}
+    parameters = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_GREEDY, **search)
     prepared = zstandard.ZstdCompressionDict(_FILLER + dictionary + _FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=parameters)
     return prepared, parameters
