@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from footfall.llm.encoders import Encoder, encoder_of, pack_ids, share_tokenizer
 from footfall.llm.texts import boxed, byte_buffer, row_key, runs_of_bytes, text_bytes
 from footfall.operators.salting import SALT, SALTS_IN_USE, copy_per_salt, salts_in_use, with_salt
-from footfall.workspace import materialize, releasing_shuffles
+from footfall.workspace import Rounds, releasing_shuffles
 
 _GEARS = np.random.RandomState(0).randint(0, 1 << 32, 256, np.uint32)
 _WORD_END = re.compile(rb"[^\s]\s")
@@ -143,10 +143,11 @@ def _reused_chunks(docs: DataFrame, tokenizer: Broadcast, chunk_bytes: int) -> D
     digest = F.substring(F.unhex(F.sha2("chunk", 256)), 1, 16).alias("digest")
 
     shared = chunks.groupBy("chunk").agg(F.count("*").alias("uses"), salts_in_use()).filter(F.col("uses") > 1)
-    encoded = materialize(shared.select(digest, encode("chunk").alias("ids"), SALTS_IN_USE), "shared-chunks")
+    steps = Rounds(docs.sparkSession, "shared-chunks")
+    encoded = steps.advance(shared.select(digest, encode("chunk").alias("ids"), SALTS_IN_USE))
     uses = chunks.select("key", "number", digest, SALT).join(copy_per_salt(encoded), ["digest", SALT])
     known = F.map_from_entries(F.array_distinct(F.collect_list(F.struct("number", "ids"))))
-    return materialize(uses.groupBy("key").agg(known.alias("known")), "reused-chunks")
+    return steps.advance(uses.groupBy("key").agg(known.alias("known")))
 
 
 def _share_lossless(rows: DataFrame, tokenizer_file: str) -> Broadcast:
