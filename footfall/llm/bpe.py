@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.encoders import Encoder, encoder_of, pack_ids, share_tokenizer
-from footfall.llm.texts import boxed, byte_buffer, row_key, runs_of_bytes, text_bytes
+from footfall.llm.texts import boxed, row_key, runs_of_bytes, text_bytes
 from footfall.operators.salting import SALT, SALTS_IN_USE, copy_per_salt, salts_in_use, with_salt
 from footfall.workspace import Rounds, releasing_shuffles
 
@@ -25,7 +25,9 @@ _GEARS = np.random.RandomState(0).randint(0, 1 << 32, 256, np.uint32)
 _WORD_END = re.compile(rb"[^\s]\s")
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 512) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 512, round_trip: bool = False
+) -> DataFrame:
     """Each row with ``ids`` in place of its ``text``, and with how many of its ``n_chunks`` were ``n_reused``.
 
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or padding, stored as
@@ -33,6 +35,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 51
 
     A null or empty text has no ids. Ids may be null or repeated, repeated rows stay repeated, and an empty table
     stays empty. Other columns are kept, unless they have a result's name.
+
+    Args:
+        round_trip: Also give the ``text`` that the ids decode to. A separate :func:`decode_documents` gives the
+            same, but would take a second Python process in each task.
     """
     tokenizer = _share_lossless(docs, tokenizer_file)
     with releasing_shuffles(docs.sparkSession):
@@ -43,8 +49,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 51
     def compress(text: bytes) -> bytes:
         return zstandard.compress(text, level=1)
 
-    @F.udf("ids binary, n_chunks long, n_reused long", useArrow=True)
-    def assemble(compressed: bytes, known: dict[int, bytes] | None) -> tuple[bytes, int, int]:
+    @F.udf("ids binary, n_chunks long, n_reused long, text string", useArrow=True)
+    def assemble(compressed: bytes, known: dict[int, bytes] | None) -> tuple:
         encoder, known, ids = encoder_of(tokenizer.value), known or {}, []
         chunks = split_chunks(zstandard.decompress(compressed), chunk_bytes)
         for number, chunk in enumerate(chunks):
@@ -52,11 +58,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 51
                 append_repaired(ids, np.frombuffer(known[number], _id_type(encoder)).tolist(), encoder)
             else:
                 append_repaired(ids, encoder.encode(_text(chunk)), encoder)
-        return pack_ids(ids), len(chunks), len(known)
+        packed = pack_ids(ids)
+        return packed, len(chunks), len(known), encoder.decode(packed) if round_trip else None
 
     rest = boxed(docs, "text", "ids", "n_chunks", "n_reused")
     rows = docs.select(rest, row_key().alias("key"), compress(text_bytes()).alias("text")).join(reused, "key", "left")
-    return rows.select("row", assemble("text", "known").alias("encoded")).select("row.*", "encoded.*")
+    encoded = rows.select("row", assemble("text", "known").alias("encoded")).select("row.*", "encoded.*")
+    return encoded if round_trip else encoded.drop("text")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -65,14 +73,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Null ids give an empty text, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     tokenizer = _share_lossless(encoded, tokenizer_file)
-
-    @F.arrow_udf("string")
-    def decode(batch: pa.Array) -> pa.Array:
-        tokens = pa.array([*encoder_of(tokenizer.value).token_bytes, b""], pa.large_binary())
-        rows = (np.frombuffer(ids.as_py() or b"", "<u4") for ids in batch)
-        spelled = (byte_buffer(tokens.take(np.minimum(ids, len(tokens) - 1)))[0] for ids in rows)
-        return pa.array([_text(text.tobytes()) for text in spelled], pa.string())
-
+    decode = F.udf(lambda ids: encoder_of(tokenizer.value).decode(ids or b""), "string", useArrow=True)
     return encoded.withColumn("text", decode("ids"))
 
 
@@ -104,14 +105,14 @@ def append_repaired(ids: list[int], following: list[int], encoder: Encoder) -> N
     if not ids or not following:
         ids += following
         return
-    tokens = encoder.token_bytes
+    tokens, end = encoder.token_bytes, len(following)
     first, last = len(ids), 0
     while True:
         first = next((i for i in range(first - 1, 0, -1) if _between_words(ids, i, tokens)), 0)
-        last = next((i for i in range(last + 1, len(following)) if _between_words(following, i, tokens)), len(following))
+        last = next((i for i in range(last + 1, end) if _between_words(following, i, tokens)), end)
         window = ids[first:] + following[:last]
         again = encoder.encode(_text(b"".join(map(tokens.__getitem__, window))))
-        if (first == 0 or again[0] == window[0]) and (last == len(following) or again[-1] == window[-1]):
+        if (first == 0 or again[0] == window[0]) and (last == end or again[-1] == window[-1]):
             ids[first:] = again + following[last:]
             return
 

@@ -14,12 +14,15 @@ from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from footfall.llm.texts import byte_buffer
 from footfall.workspace import ship_package
 
 # How the two kinds split a text before merging, and the steps by which a tokenizer file is known to be of that kind.
@@ -108,6 +111,15 @@ class Encoder:
             return b"".join(map(self._packed_word, text.replace("\n", " ").split(" ")))
         return pack_ids(self.encode(text))
 
+    def decode(self, packed: bytes) -> str:
+        """The text that stored ids spell in a lossless vocabulary. Unknown ids are skipped."""
+        known = np.minimum(np.frombuffer(packed, "<u4"), len(self.token_bytes))
+        return byte_buffer(self._spellings.take(known))[0].tobytes().decode(errors="replace")
+
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        return pa.array([*self.token_bytes, b""], pa.large_binary())
+
     @cached_property
     def _packed_word(self) -> Callable[[str], bytes]:
         return _WordMemory(lambda word: pack_ids(self.encode(word))).__getitem__

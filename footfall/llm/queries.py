@@ -78,8 +78,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = tokenizer_path(ENCODING_TOKENIZER)
-    decoded = bpe.decode_documents(bpe.encode_documents(_texts(spark, data_dir), tokenizer), tokenizer)
+    decoded = bpe.encode_documents(_texts(spark, data_dir), tokenizer_path(ENCODING_TOKENIZER), round_trip=True)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
