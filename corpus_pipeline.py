@@ -2,12 +2,20 @@
 
 Filters run first, so that a toxic or broken document is never the copy that deduplication keeps. Each stage takes
 ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset's folder. All but the last return the columns of ``docs``.
+
+Every stage reads whole texts, accepts nulls in any column and gives no rows for an empty table. Further columns are
+carried along unchanged whatever their names, until packing drops them. A repeated row is judged like any other, so
+its copies stay or go together, except among the near copies, where ties go to the smaller id and only one stays.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import quality, queries, simhash, substring_dedup, toxicity
+from footfall.session import session_builder
 from footfall.workspace import Rounds, releasing_shuffles
 
 
@@ -54,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    args = parser.parse_args(argv)
+    run(session_builder("corpus pipeline").getOrCreate(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
