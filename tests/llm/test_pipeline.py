@@ -43,5 +43,6 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
 
 @pytest.mark.parametrize(("rows", "kept"), [([], set()), (odd_documents(), {6, 7, None, 2**62})], ids=["empty", "odd"])
 def test_the_pipeline_runs_without_labels_on_odd_and_empty_tables(spark, tmp_path, rows, kept):
-    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, []))
+    corpus_pipeline.main(["--data", write_corpus(tmp_path, rows, []), "--output", f"{tmp_path}/pieces"])
+    pieces = spark.read.parquet(f"{tmp_path}/pieces")
     assert {doc_id for (doc_id,) in rows_of(pieces.select("doc_id"))} == kept
