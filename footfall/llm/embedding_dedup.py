@@ -3,7 +3,11 @@
 After Abbas et al., "SemDeDup" (2023). Equal vectors count as one. Each other vector goes to its nearest cell and to
 any cell whose border it almost touches, so that close pairs are rarely parted. A cell is compared in blocks of
 bounded size, one task for each pair of blocks. Such a task reports a count and one edge for each vector, not its
-pairs. A huge group of near copies still takes all its cosines to count the links, but they are spread over tasks.
+pairs.
+
+A huge group of near copies gets one centroid, at its middle. The vectors within half the threshold's angle of a
+centroid are its core. By the triangle inequality they all link with each other, so those links are counted by an
+aggregation, and a core's blocks are compared only with the rest of the cell, its rim.
 """
 
 import math
@@ -11,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graphs import connected_components
@@ -22,6 +26,9 @@ _CELL = ["label", "dimensions", "cell"]
 _SAMPLES_PER_CELL = 32
 _KMEANS_STEPS = 10
 _PRODUCTS_AT_ONCE = 1 << 22
+_NO_CORE = -1
+# Keeps a core clear of the pairs that rounding could put on either side of the threshold.
+_CORE_CLEARANCE = 1e-9
 
 
 def near_duplicate_vectors(
@@ -60,10 +67,11 @@ def near_duplicate_vectors(
     numbered = vectors.withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")})
     vectors = materialize(numbered, "vectors")
 
-    members = _assign(vectors, _fit_cells(vectors, cell_size, max_sample_numbers), threshold, reach)
-    tiles = _tiles(materialize(members, "cells"), block_size)
+    centroids = _fit_cells(vectors, threshold, cell_size, max_sample_numbers)
+    members = materialize(_assign(vectors, centroids, threshold, reach), "cells")
+    tiles = _tiles(members, block_size).groupBy(*_CELL, "low", "high")
     found = tiles.applyInArrow(lambda tile: _compare(tile, threshold), "source long, target long, n_links long")
-    found = materialize(found, "links")
+    found = materialize(found.unionByName(_core_links(members)), "links")
 
     links = found.groupBy(F.col("source").alias("node")).agg(F.sum("n_links").alias("n_links"))
     vectors = vectors.drop("embedding").join(links, "node", "left").join(connected_components(found), "node", "left")
@@ -76,10 +84,16 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
 
 
-def spherical_kmeans(points: np.ndarray, n_cells: int) -> np.ndarray:
-    """Unit centroids of unit ``points`` that are in random order. Cells that end up empty are dropped."""
+def spherical_kmeans(points: np.ndarray, n_cells: int, merge_at: float) -> np.ndarray:
+    """Unit centroids of unit ``points`` that are in random order. Cells that end up empty are dropped.
+
+    So is a centroid whose cosine with an earlier one reaches ``merge_at``. Their border would run through a group
+    of near copies, all of which would then be compared in both cells.
+    """
     centroids = points[:n_cells]
     for _ in range(_KMEANS_STEPS):
+        first_alike = [(part @ centroids.T >= merge_at).argmax(1) for part in _slices(centroids, len(centroids))]
+        centroids = centroids[np.concatenate(first_alike) == np.arange(len(centroids))]
         nearest = np.concatenate([(part @ centroids.T).argmax(1) for part in _slices(points, len(centroids))])
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, points)
@@ -93,7 +107,7 @@ def _is_usable() -> Column:
     return F.coalesce(usable, F.lit(False))
 
 
-def _fit_cells(vectors: DataFrame, cell_size: int, max_sample_numbers: int) -> np.ndarray:
+def _fit_cells(vectors: DataFrame, threshold: float, cell_size: int, max_sample_numbers: int) -> np.ndarray:
     """Centroids that all labels share, with the length of the largest label's vectors."""
     largest = vectors.groupBy("label", "dimensions").count().orderBy(F.desc("count"), "dimensions").first()
     if largest is None:
@@ -104,43 +118,67 @@ def _fit_cells(vectors: DataFrame, cell_size: int, max_sample_numbers: int) -> n
     candidates = vectors.filter(F.col("dimensions") == largest.dimensions)
     drawn = candidates.filter(F.pmod("digest.half_1", F.lit(max(candidates.count() // (2 * wanted), 1))) == 0)
     sample = drawn.orderBy("digest.half_2").limit(wanted).select("embedding").toArrow()["embedding"]
-    return spherical_kmeans(_unit(_matrix(sample.combine_chunks(), largest.dimensions)), n_cells)
+    return spherical_kmeans(_unit(_matrix(sample.combine_chunks(), largest.dimensions)), n_cells, threshold)
 
 
 def _assign(vectors: DataFrame, centroids: np.ndarray, threshold: float, reach: float) -> DataFrame:
-    """Each vector with all its ``cells``. Of two linked vectors, one is within half their distance of any border."""
+    """Each vector with all its ``cells``, and the cell in whose ``core`` it lies, if any.
+
+    Of two linked vectors, one is within half their distance of any border between them.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
     margin = math.sqrt(2 - 2 * threshold) * min(reach / math.sqrt(centroids.shape[1]), 0.5)
+    core_cosine = math.sqrt((1 + threshold) / 2) + _CORE_CLEARANCE
 
-    @F.arrow_udf("array<int>")
-    def cells(embeddings: pa.Array) -> pa.Array:
-        centres, found = shared.value, []
+    @F.arrow_udf("cells array<int>, core int")
+    def place(embeddings: pa.Array) -> pa.Array:
+        centres, cells, cores = shared.value, [], []
         for points in _slices(_unit(_matrix(embeddings, centres.shape[1])), len(centres)):
             cosines = points @ centres.T
             apart = np.sqrt(np.maximum(2 - 2 * centres[cosines.argmax(1)] @ centres.T, 0))
-            found += map(np.flatnonzero, cosines.max(1, keepdims=True) - cosines <= margin * apart)
-        return pa.array(found, pa.list_(pa.int32()))
-
-    return vectors.select("node", "label", "dimensions", "embedding", "copies", cells("embedding").alias("cells"))
-
-
-def _tiles(vectors: DataFrame, block_size: int) -> GroupedData:
-    """The vectors grouped by cell and by each pair, ``low`` and ``high``, of that cell's blocks."""
-    members = vectors.withColumn("cell", F.explode("cells"))
-    blocks = F.ceil(F.count("*") / block_size).alias("blocks")
-    members = with_group_totals(members, _CELL, blocks, spread_by="node")
-    members = members.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            cells += map(np.flatnonzero, cosines.max(1, keepdims=True) - cosines <= margin * apart)
+            cores += np.where(cosines.max(1) >= core_cosine, cosines.argmax(1), _NO_CORE).tolist()
+        fields = [pa.array(cells, pa.list_(pa.int32())), pa.array(cores, pa.int32())]
+        return pa.StructArray.from_arrays(fields, ["cells", "core"])
+
+    # Folding a longer vector changes its angles.
+    core = F.when(F.col("dimensions") <= centroids.shape[1], F.col("place.core")).otherwise(_NO_CORE).alias("core")
+    placed = vectors.withColumn("place", place("embedding"))
+    return placed.select("node", "label", "dimensions", "embedding", "copies", "place.cells", core)
+
+
+def _core_links(vectors: DataFrame) -> DataFrame:
+    """For each vector in a core: how many rows of the core's other vectors it links, and the core's first node."""
+    cores = vectors.filter(F.col("core") != _NO_CORE)
+    totals = F.sum("copies").alias("rows"), F.min("node").alias("target")
+    cores = with_group_totals(cores, ["label", "dimensions", "core"], *totals, spread_by="node")
+    return cores.select(F.col("node").alias("source"), "target", (F.col("rows") - F.col("copies")).alias("n_links"))
+
+
+def _tiles(vectors: DataFrame, block_size: int) -> DataFrame:
+    """The vectors of each ``cell`` for each pair, ``low`` and ``high``, of its blocks. ``low`` is of the rim."""
+    members, in_core = vectors.withColumn("cell", F.explode("cells")), F.col("core") == F.col("cell")
+    sizes = {"rim_blocks": F.count_if(~in_core), "core_blocks": F.count_if(in_core)}
+    blocks = (F.ceil(size / block_size).alias(name) for name, size in sizes.items())
+    rim, core = map(F.col, sizes)
+    members = with_group_totals(members, _CELL, *blocks, spread_by="node").filter(rim > 0)
+    block = F.when(in_core, rim + F.pmod(F.hash("node"), core)).otherwise(F.pmod(F.hash("node"), rim))
+    others = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)
+    paired = members.withColumn("block", block).withColumn("other", F.explode(others))
     paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return paired.drop("blocks", "other").groupBy(*_CELL, "low", "high")
+    return paired.drop(*sizes, "other")
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each vector with links in this tile: how many rows it links, and the first node that they connect it to."""
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    """For each vector with links in this tile: how many rows it links, and the first node that they connect it to.
+
+    Links within a core are left out, also where two of its vectors meet in another cell's rim.
+    """
+    nodes, copies, blocks, cores = (tile[name].to_numpy() for name in ("node", "copies", "block", "core"))
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     points = _unit(_matrix(tile["embedding"].combine_chunks(), tile["dimensions"][0].as_py()))
     linked = points[left] @ points[right].T >= threshold
+    linked &= (cores[left, None] != cores[right]) | (cores[right] == _NO_CORE)
     if tile["low"][0] == tile["high"][0]:
         linked = np.triu(linked, 1)
     left, right, linked = left[linked.any(1)], right[linked.any(0)], linked[np.ix_(linked.any(1), linked.any(0))]

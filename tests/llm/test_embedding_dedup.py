@@ -3,23 +3,24 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import queries
-from footfall.llm.embedding_dedup import near_duplicate_vectors
+from footfall.llm import embedding_dedup, queries
+from footfall.llm.embedding_dedup import near_duplicate_vectors, spherical_kmeans
 from tests.llm.support import groups_of
 from tests.support import bag, frame, rows_of, table_rows
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
-def clustered(dimensions, centres, rows):
-    """Vectors whose cosines within a cluster lie around the threshold. A third of them are in one cluster."""
+def clustered(dimensions, centres, rows, radius=0.14):
+    """Vectors of which a third are in one cluster. By default, cosines within a cluster lie around the threshold."""
     chance = np.random.default_rng(0)
     middles = chance.normal(size=(centres, dimensions))
     middles /= np.linalg.norm(middles, axis=1, keepdims=True)
     owners = np.where(np.arange(rows) % 3 == 0, 0, chance.integers(centres, size=rows))
-    points = (middles[owners] + chance.normal(size=(rows, dimensions)) * 0.14 / math.sqrt(dimensions)).astype("f4")
+    points = (middles[owners] + chance.normal(size=(rows, dimensions)) * radius / math.sqrt(dimensions)).astype("f4")
     points[-20:], owners[-20:] = points[0], 0
     return [(i, point.tolist(), i % 2) for i, point in enumerate(points)]
 
@@ -32,8 +33,9 @@ def groups_by_hand(rows):
     return [(i, links, min(groups[i]), i == min(groups[i])) for i, links in zip(ids.tolist(), linked.sum(1).tolist())]
 
 
-def test_full_reach_finds_each_link_once_across_cells_and_blocks(spark):
-    rows = clustered(dimensions=8, centres=30, rows=500)
+@pytest.mark.parametrize(("dimensions", "radius"), [(8, 0.14), (3, 0.1)])
+def test_full_reach_finds_each_link_once_across_cells_cores_and_blocks(spark, dimensions, radius):
+    rows = clustered(dimensions, centres=30, rows=500, radius=radius)
     result = near_duplicate_vectors(frame(spark, rows, VECTORS), reach=math.inf, cell_size=20, block_size=40)
     assert bag(result) == bag(groups_by_hand(rows))
 
@@ -47,6 +49,23 @@ def test_the_default_reach_finds_nearly_all_links_and_no_false_ones(spark):
     assert found[in_small_group].sum() >= 0.99 * expected[in_small_group].sum() > 1000
 
 
+def test_a_group_of_near_copies_gets_one_centroid():
+    points = np.array([point for _, point, _ in clustered(dimensions=64, centres=900, rows=3000, radius=0.03)])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    centroids = spherical_kmeans(points, n_cells=90, merge_at=0.98)
+    assert (centroids @ points[0] > 0.9).sum() == 1 and len(centroids) > 50
+
+
+def test_a_group_of_near_copies_is_linked_in_full_without_pairing_its_blocks(spark, monkeypatch):
+    tiles, tiles_of = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *args: tiles.append(tiles_of(*args)) or tiles[0])
+    rows = clustered(dimensions=64, centres=900, rows=3000, radius=0.03)
+    result = near_duplicate_vectors(frame(spark, rows, VECTORS), cell_size=32, block_size=50)
+    assert bag(result) == bag(groups_by_hand(rows))
+    sent = np.array([row.embedding for row in tiles[0].select("embedding").collect()])
+    assert (sent @ rows[0][1] > 0.9).sum() < len(rows) / 2
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [(10 + i, vector, 1) for i, vector in enumerate(unusable * 2)]
