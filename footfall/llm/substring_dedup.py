@@ -6,12 +6,16 @@ The array is never built in one place. Suffixes are dealt into buckets so that e
 
 A passage that fills much of the corpus overloads no bucket. Its copies are settled by the task that reads them,
 and the windows of a very frequent anchor are dealt one by one, by their whole content.
+
+Suffixes travel in compressed blocks, one for each bucket that a task deals to. If a corpus has so many buckets that
+those blocks would be tiny, it is dealt in steps: first to a few wide buckets, then from each to its narrower ones.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +33,14 @@ from footfall.workspace import materialize, releasing_shuffles, ship_package
 MAX_HOT_ANCHORS = 1_000_000
 
 _ROW = ["doc_id", "text_hash"]
+_Block = tuple[int, bytes, bytes | None]
 _BLOCKS = "bucket long, header binary, body binary"
 _SPANS = "doc_id long, text_hash int, span long"
 _SPAN = np.dtype([("doc_id", "<i8"), ("text_hash", "<i4"), ("span", "<i8")])
 _CUT = "kept_bytes binary, removed_spans array<struct<start: long, end: long>>"
 
 _BYTES_AT_ONCE = 8 << 20
+_BLOCK_BYTES_AT_ONCE = 16 << 20
 _SEGMENTS_AT_ONCE = 30_000
 _HITS_OF_A_HOT_ANCHOR = 64
 
@@ -45,6 +51,7 @@ def cut_repeats(
     whole_characters: bool = False,
     passes: int = 2,
     bucket_bytes: int = 16 << 20,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_length`` bytes that a document with a smaller id holds too.
 
@@ -55,14 +62,20 @@ def cut_repeats(
     A null text is empty. Rows that share an id do not cut each other, and a row without an id neither cuts nor is
     cut. Repeated rows and empty tables stay what they are. Other columns are kept, unless they have a result's name.
 
+    ``docs`` should be a stored table: it is read several times, and a task that runs again must see its rows in the
+    same order.
+
     Args:
         whole_characters: Widen the spans so that what is kept is valid UTF-8.
         passes: The buckets are sorted in this many rounds. Each reads the texts once and frees its shuffle files,
             so more passes need less disk.
         bucket_bytes: About how much text one task sorts at a time. It does not affect the result.
+        fan_out: The most buckets that one step deals to. Each further step is one more shuffle, with the same result.
     """
-    if not WORD_BYTES <= min_length < MAX_WINDOW or passes < 1:
-        raise ValueError(f"min_length must lie in [{WORD_BYTES}, {MAX_WINDOW}) and passes must be positive")
+    if not WORD_BYTES <= min_length < MAX_WINDOW:
+        raise ValueError(f"min_length must lie in [{WORD_BYTES}, {MAX_WINDOW})")
+    if passes < 1 or fan_out < 2:
+        raise ValueError("passes must be at least 1 and fan_out at least 2")
     ship_package(docs.sparkSession)
     rows = docs.select(
         boxed(docs, "text", "kept_bytes", "removed_spans"),
@@ -70,7 +83,7 @@ def cut_repeats(
         F.hash(text_bytes()).alias("text_hash"),
         text_bytes().alias("text"),
     )
-    spans = _repeated_spans(rows.drop("row").filter(F.isnotnull("doc_id")), min_length, passes, bucket_bytes)
+    spans = _repeated_spans(rows.drop("row").filter(F.isnotnull("doc_id")), min_length, passes, bucket_bytes, fan_out)
     cut = F.udf(partial(_cut_out, whole_characters=whole_characters), _CUT, useArrow=True)
     return rows.join(spans, _ROW, "left").select("row", cut("text", "spans").alias("cut")).select("row.*", "cut.*")
 
@@ -86,7 +99,14 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     return cut.select(*((text if name.lower() == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
-def _repeated_spans(texts: DataFrame, window: int, passes: int, bucket_bytes: int) -> DataFrame:
+def bucket_steps(buckets: int, fan_out: int) -> list[int]:
+    """The number of buckets after each of the fewest steps that reach ``buckets``. Each divides the next."""
+    steps = next(steps for steps in count(1) if fan_out**steps >= buckets)
+    factor = next(factor for factor in count(1) if factor**steps >= buckets)
+    return [factor**step for step in range(1, steps + 1)]
+
+
+def _repeated_spans(texts: DataFrame, window: int, passes: int, bucket_bytes: int, fan_out: int) -> DataFrame:
     """For each row with repeats, their ``spans``: unsorted, overlapping, each as ``start << 32 | end``."""
     spark = texts.sparkSession
     per_bucket = bucket_bytes / (window + mean_windows(window))
@@ -96,7 +116,12 @@ def _repeated_spans(texts: DataFrame, window: int, passes: int, bucket_bytes: in
     found = []
     with releasing_shuffles(spark):
         for number in range(passes):
-            blocks = texts.mapInArrow(_Dealer(window, buckets, passes, number, hot_anchors).deal, _BLOCKS)
+            first, *later = (_Dealer(window, n, passes, number, hot_anchors) for n in bucket_steps(buckets, fan_out))
+            blocks = texts.mapInArrow(first.deal, _BLOCKS)
+            for dealer in later:
+                # A wide bucket need not stay in one task, so adaptive execution may split it.
+                blocks = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+                blocks = blocks.mapInArrow(dealer.relay, _BLOCKS)
             spans = blocks.groupBy("bucket").applyInArrow(lambda bucket: _sort_bucket(bucket, window), _SPANS)
             found.append(materialize(spans.groupBy(*_ROW).agg(F.collect_list("span").alias("spans")), "repeats"))
     return reduce(DataFrame.union, found).groupBy(*_ROW).agg(F.flatten(F.collect_list("spans")).alias("spans"))
@@ -134,22 +159,40 @@ class _Dealer:
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segments in _segments_of(batches, self.window):
-            if blocks := list(self._blocks(segments.where(segments.rows["anchor"] % self.passes == self.number))):
-                buckets, headers, bodies = zip(*blocks, strict=True)
-                yield pa.record_batch({"bucket": buckets, "header": headers, "body": pa.array(bodies, pa.binary())})
-
-    def _blocks(self, segments: Segments) -> Iterator[tuple[int, bytes, bytes | None]]:
-        repeats = segments.is_repeat()
-        hot = np.isin(segments.rows["anchor"], self.hot_anchors.value)
+            yield from _batched(self._blocks(segments.where(segments.rows["anchor"] % self.passes == self.number)))
+
+    def relay(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Deal the blocks of wider buckets again, unpacking a bounded amount at a time.
+
+        Nothing is settled here. Shuffled blocks come in any order, and a task that runs again must deal them alike.
+        """
+        for batch in batches:
+            yield from _batched(self._span_blocks(_settled_spans(batch)))
+            unsorted = batch.drop_null()
+            sizes = np.array([zstandard.frame_content_size(body.as_buffer()) for body in unsorted["body"]], np.int64)
+            for rows in runs_of(np.cumsum(sizes) // _BLOCK_BYTES_AT_ONCE):
+                segments = _unpacked(unsorted[rows], self.window)
+                hot = self._is_hot(segments)
+                yield from _batched(self._segment_blocks(segments.where(~hot), segments.where(hot)))
+
+    def _blocks(self, segments: Segments) -> Iterator[_Block]:
+        repeats, hot = segments.is_repeat(), self._is_hot(segments)
         whole, windows = segments.where(~repeats & ~hot), segments.where(~repeats & hot).single_windows()
         repeated_windows = windows.is_repeat()
         settled = np.concatenate([_spans(segments.where(repeats)), _spans(windows.where(repeated_windows))])
-        windows = windows.where(~repeated_windows)
+        yield from self._segment_blocks(whole, windows.where(~repeated_windows))
+        yield from self._span_blocks(settled)
+
+    def _is_hot(self, segments: Segments) -> np.ndarray:
+        return np.isin(segments.rows["anchor"], self.hot_anchors.value)
 
+    def _segment_blocks(self, whole: Segments, windows: Segments) -> Iterator[_Block]:
         compressor = zstandard.ZstdCompressor(level=1)
         for part, keys in ((whole, whole.rows["anchor"] // self.passes), (windows, windows.first_window_hashes())):
             for bucket, members in self._by_bucket(keys):
                 yield bucket, *part.take(members).pack(compressor)
+
+    def _span_blocks(self, settled: np.ndarray) -> Iterator[_Block]:
         for bucket, members in self._by_bucket(settled["doc_id"] ^ settled["span"] >> 32):
             yield bucket, settled.take(members).tobytes(), None
 
@@ -160,13 +203,25 @@ class _Dealer:
             yield int(buckets[order[run.start]]), order[run]
 
 
+def _batched(blocks: Iterable[_Block]) -> Iterator[pa.RecordBatch]:
+    if blocks := list(blocks):
+        buckets, headers, bodies = zip(*blocks, strict=True)
+        yield pa.record_batch({"bucket": buckets, "header": headers, "body": pa.array(bodies, pa.binary())})
+
+
+def _settled_spans(blocks: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks["header"].filter(blocks["body"].is_null()).to_pylist()), _SPAN)
+
+
+def _unpacked(blocks: pa.Table | pa.RecordBatch, window: int) -> Segments:
+    return Segments.unpack(window, blocks["header"].to_pylist(), blocks["body"].to_pylist())
+
+
 def _sort_bucket(blocks: pa.Table, window: int) -> pa.Table:
     """The repeated spans of one bucket. Whole segments are ranked first, so that copies are not expanded."""
-    settled, unsorted = blocks.filter(blocks["body"].is_null()), blocks.drop_null()
-    found = [np.frombuffer(b"".join(settled["header"].to_pylist()), _SPAN)]
-    if len(unsorted):
-        segments = Segments.unpack(window, unsorted["header"].to_pylist(), unsorted["body"].to_pylist())
-        segments = segments.with_shared_anchor()
+    found = [_settled_spans(blocks)]
+    if len(unsorted := blocks.drop_null()):
+        segments = _unpacked(unsorted, window).with_shared_anchor()
         anchors = segments.rows["anchor"]
         for run in runs_of(np.searchsorted(anchors, anchors) // _SEGMENTS_AT_ONCE):
             part = segments.take(np.arange(run.start, run.stop))

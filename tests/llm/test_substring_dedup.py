@@ -3,15 +3,17 @@
 import hashlib
 import random
 from bisect import bisect_left
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm import queries, substring_dedup
 from footfall.llm.segments import Segments
-from footfall.llm.substring_dedup import cut_repeats, remove_repeats
+from footfall.llm.substring_dedup import bucket_steps, cut_repeats, remove_repeats
 from footfall.llm.suffix_sort import rank_suffixes
 from tests.llm.support import WORKING_NAMES, documents, odd_documents, prose
 from tests.support import bag, table_rows
@@ -74,11 +76,42 @@ def test_odd_rows_match_plain_sets(spark):
     assert cut_rows(documents(spark, odd_documents())) == bag(cut_by_hand(odd_documents(), 50))
 
 
-@pytest.mark.parametrize(("length", "passes", "bucket_bytes"), [(50, 1, 4000), (20, 3, 1 << 20)])
-def test_a_passage_in_many_surroundings_is_cut_however_the_work_is_split(spark, length, passes, bucket_bytes):
+def test_odd_rows_match_plain_sets_when_dealt_in_steps(spark):
+    found = cut_rows(documents(spark, odd_documents()), bucket_bytes=50_000, fan_out=6)
+    assert found == bag(cut_by_hand(odd_documents(), 50))
+
+
+def test_a_later_step_deals_each_segment_alike_however_its_blocks_arrive():
+    def dealt(batches):
+        for block in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
+            segments = substring_dedup._unpacked(block, 50).rows
+            yield from ((block["bucket"][0].as_py(), row["doc_id"], row["start"]) for row in segments)
+
+    wide, narrow = (substring_dedup._Dealer(50, n, 1, 0, SimpleNamespace(value=[])) for n in bucket_steps(9, 3))
+    texts = [pa.record_batch({"doc_id": [i], "text_hash": [0], "text": [prose(i % 2, 99)]}) for i in range(6)]
+    blocks = list(wide.deal(texts))
+    together, apart = sorted(dealt(narrow.relay([pa.concat_batches(blocks)]))), sorted(dealt(narrow.relay(blocks)))
+    assert together == apart
+    assert sorted((bucket % 3, *segment) for bucket, *segment in together) == sorted(dealt(blocks))
+
+
+def test_buckets_are_reached_in_the_fewest_steps_within_the_fan_out():
+    steps = [bucket_steps(buckets, 10) for buckets in (1, 10, 11, 100, 101)]
+    assert steps == [[1], [10], [4, 16], [10, 100], [5, 25, 125]]
+
+
+@pytest.mark.parametrize(
+    ("length", "split"),
+    [
+        (50, {"passes": 1, "bucket_bytes": 4000}),
+        (50, {"passes": 1, "bucket_bytes": 4000, "fan_out": 5}),
+        (20, {"passes": 3, "bucket_bytes": 1 << 20}),
+    ],
+)
+def test_a_passage_in_many_surroundings_is_cut_however_the_work_is_split(spark, length, split):
     passage, chance = prose(0, 40), random.Random(1)
     rows = [(i, f"{prose(i, 9)} {passage[chance.randrange(99) :]} {prose(i % 7, 12)}") for i in range(300, 0, -1)]
-    found = cut_rows(documents(spark, rows).repartition(5), min_length=length, passes=passes, bucket_bytes=bucket_bytes)
+    found = cut_rows(documents(spark, rows).repartition(5), min_length=length, **split)
     assert found == bag(cut_by_hand(rows, length))
 
 
