@@ -2,7 +2,8 @@
 
 Documents are dealt by a hash into groups of a few megabytes, which mixes the sources and spreads any hot one. Each
 group is tokenised and packed in one task, so the corpus is shuffled once and its ids not at all. The result depends
-only on the rows, not on their order or on the cluster.
+only on the rows, not on their order or on the cluster. The exception is a row that is repeated, id and all, until it
+would fill a group: its copies are dealt by the partition that they come from, so that no task gets them all.
 """
 
 import heapq
@@ -13,7 +14,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.encoders import ID_BYTES, encoder_of, pack_ids, share_tokenizer
@@ -22,6 +23,8 @@ from footfall.llm.texts import whole_text
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _SEQUENCES_PER_GROUP = 1 << 32
+# The copies of any further row stay in one group, and are less than a thousandth of the corpus.
+_MAX_SPREAD_ROWS = 1000
 
 
 class _Piece(NamedTuple):
@@ -51,9 +54,8 @@ def pack_documents(
         raise ValueError("a sequence must hold at least one id")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).first()[0] or 1
     order = F.xxhash64("doc_id", "text")
-    dealt = texts.withColumn("group", F.pmod(order, F.lit(math.ceil(size / group_bytes)))).repartition("group")
+    dealt = texts.withColumn("group", _group(texts, order, group_bytes)).repartition("group")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder_of(tokenizer.value).encode_packed, pack_ids([end_id])
@@ -110,6 +112,20 @@ def difference(lengths: Sequence[int], n_windows: int) -> list[tuple[int, list[i
     return partitions[0][-1] if partitions else []
 
 
+def _group(texts: DataFrame, row_hash: Column, group_bytes: int) -> Column:
+    """Each row's group. One scan, which shuffles no text, weighs the corpus and its much repeated rows."""
+    sizes = texts.select(row_hash.alias("hash"), (F.octet_length("text").cast("long") + 1).alias("bytes"))
+    sizes = sizes.groupBy("hash").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("copies"))
+    hot = F.when((F.col("copies") > 1) & (F.col("bytes") > group_bytes), F.col("hash"))
+    sizes = sizes.withColumn("hash", hot).rollup("hash").agg(F.sum("bytes").alias("bytes"))
+    heaviest = sizes.orderBy(F.desc("bytes"), "hash").limit(_MAX_SPREAD_ROWS + 2).collect()
+    groups = math.ceil(heaviest[0].bytes / group_bytes) if heaviest else 1
+    if spread := [row.hash for row in heaviest if row.hash is not None]:
+        # Unlike a random salt, the partition's number is the same when a lost task runs again.
+        row_hash = F.when(row_hash.isin(spread), F.xxhash64(row_hash, F.spark_partition_id())).otherwise(row_hash)
+    return F.pmod(row_hash, F.lit(groups))
+
+
 def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[_Piece]:
     tokens = len(ids) // ID_BYTES
     for start in range(0, tokens, capacity):

@@ -75,6 +75,16 @@ def test_odd_rows_are_packed_whole_and_alike_in_any_order(spark):
     assert bag(pieces) == bag(again)
 
 
+def test_the_copies_of_a_much_repeated_row_are_all_packed_but_not_in_one_group(spark):
+    rows = [(None, prose(0, 30))] * 400 + [(i, prose(i, 30)) for i in range(1, 800)]
+    docs, path = documents(spark, rows).repartition(16), tokenizer_path(queries.PACKING_TOKENIZER)
+    pieces = pack_documents(docs, path, end_id=2, capacity=256, group_bytes=5000).collect()
+    assert bag((p.doc_id, p.start, p.doc_tokens, bytes(p.ids)) for p in pieces) == bag(pieces_by_hand(rows, 256))
+    assert max(sequence_lengths(pieces)) <= 256
+    groups = grouped([piece for piece in pieces if piece.doc_id is None], lambda piece: piece.sequence_id >> 32)
+    assert max(map(len, groups.values())) <= 100
+
+
 def test_bytes_that_are_not_utf8_are_packed_as_replacement_characters(spark):
     # The corrupted text is made up for this test.
     (piece,) = queries.pack_for_training(spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS string) AS text")).collect()
