@@ -24,6 +24,8 @@ from footfall.workspace import materialize
 _PRIOR_MOVES = 3
 # How many candidates are scored in full for each item that is to be recommended.
 _SHORTLIST = 4
+# A gateway may have seen the whole catalogue, so a visitor's popular candidates are made in arrays of this length.
+_RANKS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,10 @@ class Recommender:
         At least ``n`` of these are unseen, and any other item without affinity scores no higher. So the best
         items of the whole catalogue are found without pairing every visitor with every item.
         """
-        ranks = F.explode(F.sequence(F.lit(1), F.col("count") + n)).alias("rank")
-        return self.seen.groupBy("ip").count().select("ip", ranks)
+        visitors = self.seen.groupBy("ip").agg((F.count("*") + n).alias("last"))
+        runs = visitors.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_AT_ONCE))))
+        ranks = F.sequence("first", F.least(F.col("first") + _RANKS_AT_ONCE - 1, "last"))
+        return runs.select("ip", F.explode(ranks).alias("rank"))
 
 
 def _used_items(detail: DataFrame) -> DataFrame:

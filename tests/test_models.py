@@ -239,3 +239,12 @@ class TestAnomalies:
         counted = [row for row in result if row.hits and row.dimension != "site"]
         assert {(row.window_start, row.dimension, row.subject): row.hits for row in counted} == expected
         assert all(math.isfinite(row.score) and row.expected_hits > 0 for row in result)
+
+
+def test_a_visitor_who_has_seen_thousands_of_items_is_offered_the_next_most_popular(spark):
+    item = "named_struct('cms_type', 'video', 'cms_id', id) AS item"
+    popularity = spark.range(1, 5000).selectExpr(item, "id AS rank", "1 / id AS share")
+    seen = popularity.filter("rank <= 4094").selectExpr("'8.8.8.8' AS ip", "item")
+    model = Recommender(seen, popularity, popularity.selectExpr("item", "rank", "share AS affinity").limit(0))
+    offered = sorted((row.place, row.cms_id) for row in model.most_popular(4).collect())
+    assert offered == [(1, 4095), (2, 4096), (3, 4097), (4, 4098)]
