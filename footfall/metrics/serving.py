@@ -12,7 +12,7 @@ string  ``realtime:online:{end}``                   empty
 ======  ==========================================  ==================
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schemas
@@ -53,11 +53,16 @@ def online_entries(online: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def merge_entries(stored: DataFrame, written: DataFrame) -> DataFrame:
-    """Upsert by key and field. Writing to a key renews the expiry of all its entries, untouched ones too."""
+    """Upsert by key and field. Writing to a key renews the expiry of all its entries, untouched ones too.
+
+    The new expiry comes by a join, not a window, so that adaptive execution can split a key with many members.
+    """
     renewals = written.groupBy("store_key").agg(F.max("expires_ms").alias("_renewed_ms"))
-    kept = stored.join(written, ["store_key", "field_name"], "left_anti").join(renewals, "store_key", "left")
-    kept = kept.withColumn("expires_ms", F.coalesce("_renewed_ms", "expires_ms")).select(schemas.SERVING_ENTRIES.names)
-    return kept.unionByName(written.withColumn("expires_ms", F.max("expires_ms").over(Window.partitionBy("store_key"))))
+    entries = stored.join(written, ["store_key", "field_name"], "left_anti").unionByName(written)
+    # A join is split only if both sides come straight from a shuffle. Boxing the key makes the renewals do so.
+    entries, renewals = (side.withColumn("_key", F.struct("store_key")) for side in (entries, renewals))
+    renewed = entries.join(renewals.drop("store_key"), "_key", "left")
+    return renewed.withColumn("expires_ms", F.coalesce("_renewed_ms", "expires_ms"))[schemas.SERVING_ENTRIES.names]
 
 
 def live_entries(entries: DataFrame, now_ms: int) -> DataFrame:

@@ -58,8 +58,7 @@ class FolderServingStore:
     def read(self) -> DataFrame:
         """The live entries, with their ``expires_ms``."""
         generation = self._generation()
-        # A written key has few fields, so one shuffle by key serves both this step and the merge.
-        upserts = self._upserts(generation).read(_UPSERTS).repartition("store_key")
+        upserts = self._upserts(generation).read(_UPSERTS)
         latest = top_n_per_group(upserts, ["store_key", "field_name"], [F.desc("written_ns")], 1)
         written = latest.select(schemas.SERVING_ENTRIES.names)
         stored = files.read_parquet_or_empty(self._spark, self._snapshot(generation), schemas.SERVING_ENTRIES)

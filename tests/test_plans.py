@@ -14,6 +14,7 @@ from footfall.sources import files
 from footfall.sources.dataset import read_table
 from footfall.sources.day_tables import read_detail, write_days
 from footfall.sources.report_stores import FolderReportStore
+from footfall.sources.serving_stores import FolderServingStore
 from footfall.workspace import Rounds, materialize, shared_folder
 from tests.support import bag, detail_row, frame, physical_plan, rows_of, spoil_files
 
@@ -132,3 +133,28 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3), "numbers").inputFiles())
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """A session that treats a few kilobytes as a cluster treats hundreds of megabytes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    return session
+
+
+def test_the_members_of_a_huge_serving_key_are_renewed_by_several_tasks(small_partitions, tmp_path):
+    def members(first, amount):
+        fields = "'huge' AS store_key", "string(id) AS field_name", "'zset' AS kind", f"{amount}L AS amount"
+        return small_partitions.range(first, first + 20_000).selectExpr(*fields)
+
+    store = FolderServingStore(small_partitions, str(tmp_path), ttl_seconds=60, clock=lambda: 0)
+    store.load(members(0, 1).withColumn("expires_ms", F.lit(5).cast("long")))
+    store.upsert(members(10_000, 2), "first")
+    entries = rows_of(store.read().select("amount", "expires_ms", F.spark_partition_id(), "field_name"))
+    assert bag(entry[:2] for entry in entries) == bag([(1, 60_000)] * 10_000 + [(2, 60_000)] * 20_000)
+    tasks = [entry[2] for entry in entries]
+    assert max(map(tasks.count, set(tasks))) < len(entries) / 2
