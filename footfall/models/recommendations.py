@@ -7,15 +7,19 @@ so the work grows in step with the requests.
 A hub is linked to most items and used by most visitors, so following all its links for all of them would pair nearly
 everything. Each item therefore proposes candidates by its strongest links only. A visitor's best candidates are then
 scored by all links, the weak ones included.
+
+Candidates outnumber the items seen many times over, and few of them survive. So it is the items seen that are shuffled
+by visitor; the task that gets them makes the candidates, sums their affinities and keeps the best.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.journeys import item, link_weights
-from footfall.operators.joins import look_up
+from footfall.operators.joins import BROADCAST_LIMIT_BYTES, ROW_OVERHEAD_BYTES, likely_matches, look_up
 from footfall.operators.quality import is_content, is_identified
 from footfall.operators.ranking import number_rows, top_n_per_group
 from footfall.workspace import materialize
@@ -26,6 +30,15 @@ _PRIOR_MOVES = 3
 _SHORTLIST = 4
 # A gateway may have seen the whole catalogue, so a visitor's popular candidates are made in arrays of this length.
 _RANKS_AT_ONCE = 4096
+# For the same reason a visitor's candidates are split by rank, into one part for every so many items seen.
+_ITEMS_PER_PART = 4096
+# About as many candidates as a task can sum and sort in memory.
+_CANDIDATES_PER_TASK = 1_000_000
+# The room for the proposals that every executor holds, and what one of them takes in an array.
+_SHARED_PROPOSALS_BYTES = BROADCAST_LIMIT_BYTES // 2
+_PROPOSAL_BYTES = 40
+
+_PROPOSAL = ("rank", "share", "affinity")
 
 
 @dataclass(frozen=True)
@@ -69,18 +82,18 @@ class Recommender:
 
     def recommend(self, n: int = 5) -> DataFrame:
         """Each visitor's ``n`` unseen candidates with the highest ``score``, or all items that remain if fewer do."""
-        shortlist = materialize(self._best(self.affinities.filter("proposes"), _SHORTLIST * n), "shortlist")
-        weak_links = self.affinities.filter(~F.col("proposes")).select(F.col("item").alias("hub"), "rank", "affinity")
-        hubs = look_up(self.seen.toDF("ip", "hub"), weak_links.select("hub").distinct(), ["hub"])
-        pairs = look_up(hubs, shortlist.select("ip", "rank"), ["ip"])
-        rest = look_up(pairs, weak_links, ["hub", "rank"]).groupBy("ip", "rank").agg(F.sum("affinity").alias("rest"))
-        scored = shortlist.join(rest, ["ip", "rank"], "left").fillna({"rest": 0.0})
-        scored = scored.withColumn("score", F.col("score") + F.col("rest"))
-        return top_n_per_group(scored, ["ip"], [F.desc("score"), "rank"], n).select("ip", "place", "item.*", "score")
+        best = self._best(self.affinities.filter("proposes"), _SHORTLIST * n)
+        shortlists = best.groupBy("ip").agg(F.collect_list(F.struct("rank", "score")).alias("shortlist"))
+        shortlists = materialize(shortlists, "shortlists")
+        scored = shortlists.join(self._weak_affinities(shortlists), "ip", "left")
+        scored = scored.select("ip", "rest", F.inline("shortlist"))
+        score = F.col("score") + F.coalesce(F.try_element_at("rest", "rank"), F.lit(0.0))
+        scored = scored.select("ip", "rank", score.alias("score"))
+        return self._named(top_n_per_group(scored, ["ip"], [F.desc("score"), "rank"], n))
 
     def most_popular(self, n: int = 5) -> DataFrame:
         """The yardstick: each visitor's ``n`` unseen items with most visitors."""
-        return self._best(self.affinities.limit(0), n).select("ip", "place", "item.*", "score")
+        return self._named(self._best(self.affinities.limit(0), n))
 
     def hit_rates(self, recommended: DataFrame, later: DataFrame, n: int = 5) -> HitRates:
         """Judge ``recommended``, and the yardstick, by the ``later`` detail rows that the model has not seen."""
@@ -92,19 +105,76 @@ class Recommender:
         rates = dict(hits.groupBy("by_model").avg("hit").collect())
         return HitRates(model=rates.get(True, 0.0), most_popular=rates.get(False, 0.0))
 
+    @cached_property
+    def _visitors(self) -> DataFrame:
+        """How many ``items`` each visitor has seen, and into how many ``parts`` their candidates are split."""
+        visitors = self.seen.groupBy("ip").agg(F.count("*").alias("items"))
+        return materialize(visitors.withColumn("parts", F.ceil(F.col("items") / _ITEMS_PER_PART)), "visitors")
+
+    @cached_property
+    def _sources(self) -> DataFrame:
+        """The rank of each item that a visitor has seen, as a ``source`` of links, beside the visitor's ``parts``."""
+        busy = self._visitors.filter(F.col("parts") > 1).select("ip", "parts")
+        return materialize(look_up(self._by_source(self.seen), busy, ["ip"], "left").fillna({"parts": 1}), "sources")
+
+    def _by_source(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``item`` by its rank, as ``source``."""
+        return look_up(rows, self.popularity.select("item", F.col("rank").alias("source")), ["item"]).drop("item")
+
+    def _named(self, offers: DataFrame) -> DataFrame:
+        """Replace the ``rank`` by the item's type and id."""
+        named = look_up(materialize(offers, "offers"), self.popularity.select("rank", "item"), ["rank"])
+        return named.select("ip", "place", "item.*", "score")
+
     def _best(self, affinities: DataFrame, n: int) -> DataFrame:
-        """Each visitor's ``n`` unseen items with the highest ``score`` by popularity and these affinities."""
-        itself = self.popularity.select("item", "rank", F.lit(True).alias("is_seen"))
-        reached = look_up(self.seen, affinities.unionByName(itself, allowMissingColumns=True), ["item"])
-        candidates = (
-            reached.unionByName(self._popular_candidates(n), allowMissingColumns=True)
-            .groupBy("ip", "rank")
-            .agg(F.coalesce(F.sum("affinity"), F.lit(0.0)).alias("affinity"), F.count("is_seen").alias("times_seen"))
-            .filter(F.col("times_seen") == 0)
+        """Each visitor's ``n`` unseen ranks with the highest ``score`` by popularity and these affinities."""
+        score = F.max("share") + F.coalesce(F.sum("affinity"), F.lit(0.0))
+        scored = (
+            self._candidates(affinities, n)
+            .groupBy("ip", "part", "rank")
+            .agg(score.alias("score"), F.bool_or(F.isnull("share")).alias("is_seen"))
+            .filter(~F.col("is_seen"))
+        )
+        return top_n_per_group(scored.select("ip", "rank", "score"), ["ip"], [F.desc("score"), "rank"], n)
+
+    def _candidates(self, affinities: DataFrame, n: int) -> DataFrame:
+        """What is proposed to each visitor, their popular candidates and, without a ``share``, what they have seen.
+
+        The rows are partitioned by ``ip`` and ``part``. Most stem from popular items, whose proposals are broadcast
+        and joined after that shuffle. Only those of the remaining items, and of visitors in several parts, pass it.
+        """
+        shares = self.popularity.select("rank", "share")
+        links = look_up(self._by_source(affinities), shares, ["rank"])
+        proposals = links.groupBy("source").agg(F.collect_list(F.struct(*_PROPOSAL)).alias("proposals"))
+        proposals = materialize(proposals, "proposals")
+        longest = proposals.agg(F.max(F.size("proposals"))).first()[0] or 0
+        at_most = self._visitors.agg(F.sum(F.col("items") * (longest + 2) + n)).first()[0] or 0
+        tasks = max(at_most // _CANDIDATES_PER_TASK + 1, self.seen.sparkSession.sparkContext.defaultParallelism)
+
+        is_shared = F.col("source") <= _SHARED_PROPOSALS_BYTES // (ROW_OVERHEAD_BYTES + longest * _PROPOSAL_BYTES)
+        can_wait = is_shared & (F.col("parts") == 1)
+        seen = self._sources.withColumns({"rank": F.col("source"), "source": F.when(can_wait, F.col("source"))})
+        proposed = look_up(self._sources.filter(~can_wait), proposals, ["source"])
+        gathered = (
+            seen.unionByName(proposed.select("ip", "parts", F.inline("proposals")), allowMissingColumns=True)
+            .unionByName(look_up(self._popular_candidates(n), shares, ["rank"]), allowMissingColumns=True)
+            .select("ip", (F.col("rank") % F.col("parts")).alias("part"), "source", *_PROPOSAL)
+            .repartition(tasks, "ip", "part")
+            .join(F.broadcast(proposals.filter(is_shared)), "source", "left")
         )
-        scored = look_up(candidates, self.popularity, ["rank"]).withColumn("score", F.col("share") + F.col("affinity"))
-        best = top_n_per_group(scored, ["ip"], [F.desc("score"), "rank"], n)
-        return best.select("ip", "place", "item", "rank", "score")
+        itself = F.array(F.struct(*_PROPOSAL))
+        return gathered.select("ip", "part", F.inline(F.coalesce(F.concat(itself, "proposals"), itself)))
+
+    def _weak_affinities(self, shortlists: DataFrame) -> DataFrame:
+        """For each visitor, the ``rest`` that links which propose nothing add to a score, as a map by rank."""
+        links = self._by_source(self.affinities.filter(~F.col("proposes")))
+        links = materialize(links.select("source", "rank", "affinity"), "weak-links")
+        hubs = look_up(self._sources.select("ip", "source"), links.select("source").distinct(), ["source"])
+        pairs = look_up(hubs, shortlists.select("ip", F.col("shortlist.rank").alias("ranks")), ["ip"])
+        pairs = pairs.select("ip", "source", F.explode("ranks").alias("rank"))
+        pairs = materialize(likely_matches(pairs, links, ["source", "rank"]), "weak-pairs")
+        sums = look_up(pairs, links, ["source", "rank"]).groupBy("ip", "rank").agg(F.sum("affinity").alias("rest"))
+        return sums.groupBy("ip").agg(F.map_from_entries(F.collect_list(F.struct("rank", "rest"))).alias("rest"))
 
     def _popular_candidates(self, n: int) -> DataFrame:
         """For a visitor who has seen ``k`` items, the ``k + n`` most popular ones.
@@ -112,10 +182,10 @@ class Recommender:
         At least ``n`` of these are unseen, and any other item without affinity scores no higher. So the best
         items of the whole catalogue are found without pairing every visitor with every item.
         """
-        visitors = self.seen.groupBy("ip").agg((F.count("*") + n).alias("last"))
+        visitors = self._visitors.withColumn("last", F.col("items") + n)
         runs = visitors.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_AT_ONCE))))
         ranks = F.sequence("first", F.least(F.col("first") + _RANKS_AT_ONCE - 1, "last"))
-        return runs.select("ip", F.explode(ranks).alias("rank"))
+        return runs.select("ip", "parts", F.explode(ranks).alias("rank"))
 
 
 def _used_items(detail: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joining a large table to a lookup table when one key may hold much of the large one."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ ROW_OVERHEAD_BYTES = 64
 _HOT = 1000
 _SALTS = 64
 
+# With this many keys to a 64-bit word and four bits to a key, about one absent key in 200 passes for present.
+_KEYS_PER_WORD = 4
+
 
 def look_up(
     rows: DataFrame,
@@ -44,6 +48,26 @@ def look_up(
     return _join(salted, copies.hint("merge"), [*on, "_copy"], how, where).drop("_copy")
 
 
+def likely_matches(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """All ``rows`` whose key is in ``lookup`` and a few of the others, found without shuffling ``rows``.
+
+    This thins out the input of a join in which most rows find nothing. Only a Bloom filter of the keys is broadcast.
+    It keeps to the limit however large the lookup is, and then lets more of the others through.
+
+    Args:
+        on: The key columns, which have the same names and types on both sides.
+    """
+    words = max(1, min(lookup.count() // _KEYS_PER_WORD, limit_bytes // ROW_OVERHEAD_BYTES))
+    digest = F.xxhash64(*on)
+    word = F.shiftrightunsigned(digest, 24) % words
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
+    present = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(present), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], "semi")
+
+
 def measured_bytes(table: DataFrame) -> int:
     """About how much memory ``table`` would take as a hash table."""
     row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + ROW_OVERHEAD_BYTES

@@ -76,6 +76,22 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def add_file(folder: Path, rows: Iterable[Sequence], schema: StructType) -> None:
     """Make a finished Parquet file appear in a folder that a stream may be watching."""
     folder.mkdir(parents=True, exist_ok=True)

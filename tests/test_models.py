@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.models import recommendations
 from footfall.models.anomalies import AnomalyScores, NormalTraffic
 from footfall.models.forecast import forecast_hourly_views
 from footfall.models.recommendations import Recommender
@@ -19,8 +20,21 @@ from footfall.queries import audience, inputs, live_metrics
 from footfall.queries.audience_sql import CONTENT_TRANSITIONS
 from footfall.settings import CONTENT_TYPES
 from footfall.sources.dataset import read_table
+from footfall.workspace import materialize
 from tests.odd_dataset import write_dataset
-from tests.support import START_MS, bag, detail_row, event, frame, grouped, is_item_visit, rows_of, run_sql, table_rows
+from tests.support import (
+    START_MS,
+    bag,
+    detail_row,
+    event,
+    frame,
+    grouped,
+    is_item_visit,
+    rows_of,
+    run_sql,
+    shuffled_rows,
+    table_rows,
+)
 from tests.test_live_metrics import Feed
 
 CUTOFF = datetime(2024, 3, 4)
@@ -142,6 +156,42 @@ class TestRecommendations:
             offered = set(rows_of(offers.select("ip", "cms_type", "cms_id")))
             assert rate == pytest.approx(len({ip for ip, *_ in offered & taken}) / len({ip for ip, *_ in offered}))
 
+    def test_far_fewer_rows_are_shuffled_than_candidates_proposed(self, spark, monkeypatch):
+        def item(number):
+            return f"named_struct('cms_type', 'video', 'cms_id', {number}) AS item"
+
+        def counting(rows, purpose):
+            shuffled.append(shuffled_rows(rows))
+            return materialize(rows, purpose)
+
+        visitors, items_each, links_each, shuffled = 200, 10, 50, []
+        popularity = spark.range(1, 600).selectExpr(item("id"), "id AS rank", "1 / id AS share")
+        seen = spark.range(visitors * items_each).selectExpr("string(id DIV 10) AS ip", item("id % 10 + 1"))
+        links = spark.range(items_each * links_each).selectExpr(
+            item("id % 10 + 1"), "id + 100 AS rank", "id / 500 AS affinity", "true AS proposes"
+        )
+        monkeypatch.setattr(recommendations, "materialize", counting)
+        offers = counting(Recommender(seen, popularity, links).recommend(2), "result")
+        assert bag(offers.select("place", "cms_id")) == bag([(1, 599), (2, 598)] * visitors)
+        assert 0 < sum(shuffled) < visitors * items_each * links_each / 4
+
+    @pytest.mark.parametrize("room, size", [("_SHARED_PROPOSALS_BYTES", 1000), ("_ITEMS_PER_PART", 4)])
+    def test_a_catalogue_or_visitor_too_large_to_hold_changes_no_offer(self, spark, monkeypatch, room, size):
+        def offers():
+            rows = Recommender(model.seen, model.popularity, model.affinities).recommend().collect()
+            return {row[:4]: row.score for row in rows}
+
+        chance = random.Random(3)
+        requests = [
+            detail_row("video", chance.randint(1, 60), f"2024-03-01 10:{minute:02}:00", f"1.0.0.{length}")
+            for length in range(1, 30)
+            for minute in range(length)
+        ]
+        model = Recommender.fit(frame(spark, requests, schemas.DETAIL), proposals=3)
+        expected = offers()
+        monkeypatch.setattr(recommendations, room, size)
+        assert offers() == pytest.approx(expected) and len(expected) == 29 * 5
+
 
 class TestForecast:
     def test_every_type_and_hour_has_its_actual_views_and_a_forecast(self, spark, odd_dataset):

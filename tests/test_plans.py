@@ -7,7 +7,7 @@ from footfall import schemas
 from footfall.analytics import audits, reconciliation, visitors
 from footfall.metrics.counts import OnlineVisitors, PageViews
 from footfall.operators import cleaning, quality, reports
-from footfall.operators.joins import _hot_hashes, look_up
+from footfall.operators.joins import _hot_hashes, likely_matches, look_up
 from footfall.operators.ranking import number_rows
 from footfall.operators.salting import SALT, copy_per_salt, salts_in_use, with_group_totals, with_salt
 from footfall.sources import files
@@ -103,6 +103,14 @@ def test_only_hot_keys_of_a_large_lookup_are_copied(spark):
     assert "SortMergeJoin" in physical_plan(look_up(rows, spark.range(9).toDF("key"), ["key"], limit_bytes=0))
 
 
+@pytest.mark.parametrize("keys, limit, most_others", [(0, 10**6, 0), (1000, 10**6, 400), (1000, 4000, 4000)])
+def test_thinning_out_a_join_loses_no_match_however_small_the_filter(spark, keys, limit, most_others):
+    rows = spark.range(20_000).selectExpr("id DIV 100 AS a", "id % 100 AS b", "id")
+    lookup = rows.filter(F.col("id") < keys).drop("id")
+    kept = sorted(row.id for row in likely_matches(rows, lookup, ["a", "b"], limit).collect())
+    assert kept[:keys] == list(range(keys)) and len(kept) <= keys + most_others
+
+
 def test_a_hubs_rows_are_spread_over_tasks_and_a_lone_row_is_not_copied(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
