bpe_round_trip: find shared chunks by digest

Symptom: Encoding 0.51 GB of documents wrote and read 1,343 MB of shuffle, 2.64 times the input.
Evidence: Grouping every chunk by its text, only to learn which ones recur, shuffled 594 MB on top of the 382 MB of compressed texts; the ids of the shared chunks then crossed three shuffles (296 MB).
Fix: Count 16-byte digests instead, and encode each shared chunk once in the first document that holds it, read from the text shuffle that the final join needs anyway. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1389 -> 1028 s, shuffle 1.62 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.84 GB, longest task 72 -> 39 s, peak JVM execution memory of a task 109 -> 102 MB; at 6 GB of input CPU 10864 -> 6675 s, shuffle 16.32 -> 8.47 GB, spill 0.00 -> 0.00 GB, read 19.58 -> 18.40 GB, longest task 118 -> 56 s, peak JVM execution memory of a task 285 -> 243 MB; with hot keys, at 0.6 GB of input CPU 998 -> 570 s, shuffle 0.49 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.72 GB, longest task 53 -> 20 s, peak JVM execution memory of a task 71 -> 103 MB.

@@ -1,10 +1,12 @@
 """Byte-level BPE encoding that reuses the work on text which documents share, and its decoding.
 
 A rolling hash cuts texts into chunks at places that depend only on the nearby bytes, so a passage gives the same
-chunks wherever it occurs. Chunks that occur more than once in the corpus are encoded once and joined to their
-documents. Cuts may fall inside words, so each join is then re-encoded until it agrees with both sides.
+chunks wherever it occurs. Chunks that occur more than once in the corpus are found by their digests, encoded once in
+the first document that holds them, and joined to their documents. Cuts may fall inside words, so each join is then
+re-encoded until it agrees with both sides.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator
 from itertools import pairwise
@@ -24,6 +26,9 @@ from footfall.workspace import Rounds, releasing_shuffles
 _GEARS = np.random.RandomState(0).randint(0, 1 << 32, 256, np.uint32)
 _WORD_END = re.compile(rb"[^\s]\s")
 
+# A chunk's ids are copied to one more task for every so many of its uses, until all salts are taken.
+_USES_PER_COPY = 64
+
 
 def encode_documents(
     docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 512, round_trip: bool = False
@@ -42,7 +47,7 @@ def encode_documents(
     """
     tokenizer = _share_lossless(docs, tokenizer_file)
     with releasing_shuffles(docs.sparkSession):
-        reused = _reused_chunks(docs, tokenizer, chunk_bytes)
+        uses = _recurring_chunks(docs, chunk_bytes)
 
     # Texts are shuffled once, to meet their chunks. Compressed like this they take a third less disk.
     @F.udf("binary", useArrow=True)
@@ -62,7 +67,8 @@ def encode_documents(
         return packed, len(chunks), len(known), encoder.decode(packed) if round_trip else None
 
     rest = boxed(docs, "text", "ids", "n_chunks", "n_reused")
-    rows = docs.select(rest, row_key().alias("key"), compress(text_bytes()).alias("text")).join(reused, "key", "left")
+    rows = docs.select(rest, row_key().alias("key"), compress(text_bytes()).alias("text"))
+    rows = rows.join(_reused_chunks(rows, uses, tokenizer, chunk_bytes), "key", "left")
     encoded = rows.select("row", assemble("text", "known").alias("encoded")).select("row.*", "encoded.*")
     return encoded if round_trip else encoded.drop("text")
 
@@ -125,30 +131,54 @@ def _between_words(ids: list[int], position: int, tokens: list[bytes]) -> bool:
     return not _text(before)[-1].isspace()
 
 
-def _reused_chunks(docs: DataFrame, tokenizer: Broadcast, chunk_bytes: int) -> DataFrame:
-    """By ``key``, the rows that have chunks which recur, with the ids of those by their number as ``known``."""
+def _recurring_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Each use of a chunk that recurs: the row's ``key``, the chunk's ``number`` there, its ``digest`` and a salt."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in runs_of_bytes(batch["text"], 4 << 20)):
-            pieces = [split_chunks(text, chunk_bytes) for text in part["text"].to_pylist()]
-            yield pa.record_batch({"key": part["key"], "chunks": pa.array(pieces, pa.list_(pa.binary()))})
-
-    @F.udf("binary", useArrow=True)
-    def encode(chunk: bytes) -> bytes:
-        encoder = encoder_of(tokenizer.value)
-        return np.array(encoder.encode(_text(chunk)), _id_type(encoder)).tobytes()
+        for part in _small_batches(batches):
+            digests = [list(map(_digest, split_chunks(text, chunk_bytes))) for text in part["text"].to_pylist()]
+            yield pa.record_batch({"key": part["key"], "digests": pa.array(digests, pa.list_(pa.binary()))})
 
     texts = docs.select(row_key().alias("key"), text_bytes().alias("text"))
-    chunks = texts.mapInArrow(cut, "key struct<doc_id: long, text_hash: long>, chunks array<binary>")
-    chunks = with_salt(chunks.select("key", F.posexplode("chunks").alias("number", "chunk")), "key")
-    digest = F.substring(F.unhex(F.sha2("chunk", 256)), 1, 16).alias("digest")
-
-    shared = chunks.groupBy("chunk").agg(F.count("*").alias("uses"), salts_in_use()).filter(F.col("uses") > 1)
-    steps = Rounds(docs.sparkSession, "shared-chunks")
-    encoded = steps.advance(shared.select(digest, encode("chunk").alias("ids"), SALTS_IN_USE))
-    uses = chunks.select("key", "number", digest, SALT).join(copy_per_salt(encoded), ["digest", SALT])
+    chunks = texts.mapInArrow(cut, "key struct<doc_id: long, text_hash: long>, digests array<binary>")
+    chunks = with_salt(chunks.select("key", F.posexplode("digests").alias("number", "digest")), "key")
+
+    shared = chunks.groupBy("digest").agg(F.count("*").alias("uses"), salts_in_use()).filter(F.col("uses") > 1)
+    uses = chunks.join(copy_per_salt(shared), ["digest", SALT])
+    fewer_salts = (F.col(SALT) % F.ceil(F.col("uses") / _USES_PER_COPY)).cast("int")
+    return Rounds(docs.sparkSession, "shared-chunks").advance(uses.withColumn(SALT, fewer_salts).drop("uses"))
+
+
+def _reused_chunks(rows: DataFrame, uses: DataFrame, tokenizer: Broadcast, chunk_bytes: int) -> DataFrame:
+    """By ``key``, the rows that have chunks which recur, with the ids of those by their number as ``known``.
+
+    ``rows`` hold compressed texts. They are joined with all their columns, as the caller joins them, so that both
+    joins read the same shuffle.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _small_batches(batches):
+            encoder, encoded = encoder_of(tokenizer.value), []
+            for compressed, wanted in zip(part["text"].to_pylist(), part["wanted"].to_pylist(), strict=True):
+                chunks = split_chunks(zstandard.decompress(compressed), chunk_bytes)
+                for chunk in wanted:
+                    ids = np.array(encoder.encode(_text(chunks[chunk["number"]])), _id_type(encoder))
+                    encoded.append({"digest": chunk["digest"], "ids": ids.tobytes(), SALTS_IN_USE: chunk[SALTS_IN_USE]})
+            yield pa.RecordBatch.from_pylist(encoded)
+
+    firsts = uses.groupBy("digest").agg(F.min(F.struct("key", "number")).alias("first"), salts_in_use())
+    wanted = F.collect_list(F.struct("first.number", "digest", SALTS_IN_USE)).alias("wanted")
+    holders = rows.join(firsts.groupBy(F.col("first.key").alias("key")).agg(wanted), "key").dropDuplicates(["key"])
+    encoded = holders.mapInArrow(encode, f"digest binary, ids binary, {SALTS_IN_USE} long")
+
+    # A use grows by its chunk's ids in the join, so these partitions must not be merged for looking small.
+    spread = uses.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "digest", SALT)
     known = F.map_from_entries(F.array_distinct(F.collect_list(F.struct("number", "ids"))))
-    return steps.advance(uses.groupBy("key").agg(known.alias("known")))
+    return spread.join(copy_per_salt(encoded), ["digest", SALT]).groupBy("key").agg(known.alias("known"))
+
+
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in runs_of_bytes(batch["text"], 4 << 20))
 
 
 def _share_lossless(rows: DataFrame, tokenizer_file: str) -> Broadcast:
@@ -158,6 +188,10 @@ def _share_lossless(rows: DataFrame, tokenizer_file: str) -> Broadcast:
     return tokenizer
 
 
+def _digest(chunk: bytes) -> bytes:
+    return hashlib.sha256(chunk).digest()[:16]
+
+
 def _id_type(encoder: Encoder) -> str:
     return "<u2" if len(encoder.token_bytes) <= 1 << 16 else "<u4"
 

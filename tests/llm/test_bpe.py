@@ -1,6 +1,8 @@
 """Encoding and decoding against the ``tokenizers`` library."""
 
 import hashlib
+import string
+from collections import Counter
 from functools import cache
 from pathlib import Path
 
@@ -12,8 +14,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from footfall.llm import queries
 from footfall.llm.bpe import append_repaired, decode_documents, encode_documents, split_chunks
 from footfall.llm.encoders import Encoder, pack_ids, tokenizer_path
+from footfall.workspace import Rounds
 from tests.llm.support import WORKING_NAMES, documents, odd_documents, prose
-from tests.support import bag, frame, rows_of, table_rows
+from tests.support import bag, frame, rows_of, shuffled_bytes, table_rows
 
 AWKWARD = [*"ab1'.\n\t\r\x1c\x85\xa0\u3000éΣİ省😀", " ", " ", "  ", "\n\n", "'s", "'ll", "the", "e\u0301"]
 TEXTS = st.lists(st.sampled_from([*AWKWARD, "<|endoftext|>"]) | st.characters(codec="utf-8"), max_size=80).map("".join)
@@ -87,6 +90,44 @@ def test_odd_rows_are_encoded_exactly_and_decode_to_themselves(spark):
     assert reuse[4] == (0, 1) and reuse[6][0] == reuse[6][1] > 5
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session that joins small tables as it would join large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.parametrize("has_repeats", [True, False])
+def test_exactly_the_chunks_that_recur_are_reused(without_broadcasts, has_repeats):
+    path, (_, tokenizer) = tokenizer_path(queries.ENCODING_TOKENIZER), both(queries.ENCODING_TOKENIZER)
+    common_passage = [(100 + n, f"{prose(100 + n, 5)} {prose(6, 40)}") for n in range(300)]
+    docs = [*odd_documents(), *common_passage, *[(None, prose(7, 30))] * 200] if has_repeats else odd_documents()[:5]
+    chunks = {text: split_chunks((text or "").encode(), 32) for _, text in docs}
+    uses = Counter(chunk for _, text in docs for chunk in chunks[text])
+    expected = [
+        (doc_id, pack_ids(library_ids(tokenizer, text)), len(chunks[text]), sum(uses[c] > 1 for c in chunks[text]))
+        for doc_id, text in docs
+    ]
+    rows = encode_documents(documents(without_broadcasts, docs), path, chunk_bytes=32).collect()
+    assert bag((row.doc_id, bytes(row.ids), row.n_chunks, row.n_reused) for row in rows) == bag(expected)
+
+
+def test_the_text_of_a_corpus_is_written_to_only_one_shuffle(without_broadcasts, monkeypatch, tmp_path):
+    docs = [(n, f"{prose(n, 3000, string.ascii_letters)} {prose(0, 300)}") for n in range(60)]
+    documents(without_broadcasts, docs).write.parquet(f"{tmp_path}/docs")
+    steps, advance = [], Rounds.advance
+
+    def measured(rounds, rows):
+        steps.append(shuffled_bytes(rows))
+        return advance(rounds, rows)
+
+    monkeypatch.setattr(Rounds, "advance", measured)
+    stored = without_broadcasts.read.parquet(f"{tmp_path}/docs")
+    steps.append(shuffled_bytes(encode_documents(stored, tokenizer_path(queries.ENCODING_TOKENIZER))))
+    assert sum(steps) < 1.2 * sum(len(text) for _, text in docs)
+
+
 def test_decoding_replaces_broken_characters_and_skips_unknown_ids(spark):
     path, (_, tokenizer) = tokenizer_path(queries.ENCODING_TOKENIZER), both(queries.ENCODING_TOKENIZER)
     ids = [*library_ids(tokenizer, "省😀")[1:-1], 50256, 60_000, *range(90, 190), 64]

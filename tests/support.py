@@ -78,13 +78,21 @@ def physical_plan(result: DataFrame) -> str:
 
 def shuffled_rows(rows: DataFrame) -> int:
     """Run a query and count the rows that all its shuffles wrote."""
+    return _plan_total(rows, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Run a query and count the bytes that all its shuffles wrote."""
+    return _plan_total(rows, "shuffleBytesWritten")
+
+
+def _plan_total(rows: DataFrame, metric: str) -> int:
     def below(node) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        written, children = node.metrics().get(metric), node.children()
         own = written.get().value() if written.isDefined() else 0
         return own + sum(below(children.apply(n)) for n in range(children.size()))
 
