@@ -26,20 +26,17 @@ def visitor_days(detail: DataFrame) -> DataFrame:
 def profiles(summaries: DataFrame) -> DataFrame:
     """Each visitor's first and last visit, totals, last region and most visited item, from :func:`visitor_days`.
 
-    Ties go to the smaller region, type and id. Both steps aggregate before they shuffle.
+    Ties go to the smaller region, type and id. Only hits are shuffled per item; all else is totalled straight by
+    visitor. Every step aggregates before it shuffles, so a very busy address is spread over many tasks.
     """
-    totals = [*_span("first", "last"), F.sum("hits").alias("hits"), F.sum("traffics").alias("traffics")]
-    dates = F.collect_set(F.floor(F.col("first") / DAY_SECONDS)).alias("dates")
-    items = summaries.groupBy("ip", *_ITEM).agg(*totals, dates).select("*", F.posexplode("dates").alias("nth", "date"))
-    is_once = F.col("nth") == 0
-    top = F.min(F.when(F.isnotnull("cms_id"), F.struct(-F.col("hits"), *_ITEM))).alias("top")
-    visitors = items.groupBy("ip").agg(
+    totals = summaries.groupBy("ip").agg(
         *_span("first", "last"),
-        F.size(F.collect_set("date")).cast("long").alias("active_days"),
-        *(F.sum(F.when(is_once, F.col(name))).alias(name) for name in ("hits", "traffics")),
-        F.count_if(is_once & F.isnotnull("cms_id")).alias("item_count"),
-        top,
+        F.size(F.collect_set(F.floor(F.col("first") / DAY_SECONDS))).cast("long").alias("active_days"),
+        *(F.sum(name).alias(name) for name in ("hits", "traffics")),
     )
+    items = summaries.filter(F.isnotnull("cms_id")).groupBy("ip", *_ITEM).agg(F.sum("hits").alias("hits"))
+    top = F.min(F.struct(-F.col("hits"), *_ITEM)).alias("top")
+    visitors = totals.join(items.groupBy("ip").agg(F.count("*").alias("item_count"), top), "ip", "left")
     return visitors.select(
         "ip",
         *(from_local_seconds(F.col(name)).cast("string").alias(f"{name}_seen") for name in ("first", "last")),
@@ -47,12 +44,12 @@ def profiles(summaries: DataFrame) -> DataFrame:
         "hits",
         "traffics",
         F.col("city").alias("last_city"),
-        "item_count",
+        F.coalesce("item_count", F.lit(0)).alias("item_count"),
         F.coalesce("top.cms_type", F.lit("")).alias("top_type"),
         F.coalesce("top.cms_id", F.lit(0)).alias("top_id"),
     )
 
 
 def _span(first: str, last: str) -> list[Column]:
-    latest_city = F.min(F.struct(-F.col(last), "city"))["city"]
-    return [F.min(first).alias("first"), F.max(last).alias("last"), latest_city.alias("city")]
+    latest = F.min(F.struct((-F.col(last)).alias("negated"), "city"))
+    return [F.min(first).alias("first"), (-latest["negated"]).alias("last"), latest["city"].alias("city")]

@@ -8,12 +8,14 @@ import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+from footfall import schemas
+from footfall.analytics.profiles import profiles
 from footfall.plans import derived_tables
 from footfall.queries import audits, batch_jobs, inputs, live_jobs
 from footfall.queries.batch_jobs_sql import BATCH_ETL_JOB
 from footfall.queries.live_jobs_sql import LAND_VISITS_BY_DAY
 from tests.odd_dataset import write_dataset
-from tests.support import START_MS, bag, grouped, is_item_visit, run_sql, table_rows
+from tests.support import START_MS, bag, detail_row, frame, grouped, is_item_visit, physical_plan, run_sql, table_rows
 
 COMMON = r'(W) W W \[([^"]+)\] "(W) (W) W" (\d{3}) (\d{1,18}|-)'
 LAYOUTS = {"tomcat": COMMON, "nginx": COMMON + r' "[^"]*" "([^"]*)" W "([^"]*)" "[^"]*" (W) W W (W)'}
@@ -94,6 +96,29 @@ def test_profiles_do_not_depend_on_how_days_are_folded_in(spark, odd_dataset, tm
     assert bag(derived_tables.read_profiles(spark, str(tmp_path))) == expected
 
 
+def test_profiles_keep_repeated_rows_and_visitors_without_an_item(spark, tmp_path):
+    early, late = "2024-03-09 08:00:00", "2024-03-10 22:00:00"
+    rows = [
+        *[detail_row("video", 2, early, "a")] * 2,
+        detail_row("code", 9, early, "a", traffic=None),
+        detail_row("code", 9, late, "a", city="South"),
+        (*detail_row(None, 3, late, "a", city="East")[:-1], "20240301"),
+        detail_row("video", None, late, "b", city=None),
+        detail_row("", 0, late, "b", city=None),
+        detail_row(ip=None),
+        detail_row(ip=""),
+    ]
+    write_dataset(tmp_path, {"visit_detail": rows})
+    expected = [("a", early, late, 2, 5, 400, "East", 2, "code", 9), ("b", late, late, 1, 2, 200, "未知", 0, "", 0)]
+    assert bag(batch_jobs.visitor_profile_job(spark, str(tmp_path))) == bag(expected)
+
+
+def test_profiles_shuffle_nothing_but_hits_per_item(spark):
+    summaries = frame(spark, [("a", "video", 1, 0, 0, "North", 1, 100, "20240310")], schemas.VISITOR_DAYS)
+    per_item = re.findall(r"keys=\[[^\]]*cms_id[^\]]*\], functions=\[([^\]]*)\]", physical_plan(profiles(summaries)))
+    assert {re.sub(r"#\d+L?", "", functions) for functions in per_item} == {"partial_sum(hits)", "sum(hits)"}
+
+
 def test_report_rows_are_loaded_once_per_key_and_the_others_say_why_not(spark, tmp_path):
     day, city = "2024-03-10", "省" * 50
     unchanged = [
