@@ -21,6 +21,7 @@ from footfall.sources.serving_stores import FolderServingStore
 from footfall.sources.text import read_lines
 from footfall.sources.topics import FolderTopic
 from footfall.streaming.lateness import start_lateness_audit
+from footfall.workspace import materialize
 
 COMMANDS = Commands()
 
@@ -95,7 +96,8 @@ def live_chain(spark: SparkSession, args: Namespace) -> None:
 def recompute_metrics(spark: SparkSession, args: Namespace) -> None:
     """Recompute the served metrics from stored messages, so that visits which came too late count after all."""
     site, store = options.site(args), options.serving_store(spark, args.store)
-    visits = decode_visits(FolderTopic(spark, args.messages).read(), site)
+    decoded = decode_visits(FolderTopic(spark, args.messages).read(), site)
+    visits = materialize(decoded.select("time_ms", "cms_type", "cms_id", "ip"), "visits")
     live.recompute_metrics(visits, live.served_outputs(args.top), store, f"recomputed-{wall_clock_ms()}", site)
 
 

serving_upsert: copy visits into windows after the shuffle

Symptom: Recomputing the served metrics from 800,000 visits (0.02 GB) wrote and read 183 MB of shuffle.
Evidence: Each row of minute, item and visitor was copied into up to eleven windows and only then shuffled (4.0 million rows, 94 MB); another 25 MB mostly regrouped counts that were already final.
Fix: On a table, count each tally by its own keys, and deal its minutes by key and slice of time before they are copied into overlapping windows. Streams keep their one shared aggregation. As visits are now read once per tally, recompute-metrics stores them after decoding.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1027 -> 672 s, shuffle 1.93 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 587 -> 570 MB; at 6 GB of input CPU 4510 -> 1693 s, shuffle 7.67 -> 3.21 GB, spill 3.26 -> 0.00 GB, read 1.72 -> 2.03 GB, longest task 178 -> 80 s, peak JVM execution memory of a task 2073 -> 1980 MB; with hot keys, at 1 GB of input CPU 993 -> 710 s, shuffle 1.91 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.36 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 587 -> 503 MB.

@@ -6,6 +6,7 @@ of the topic, one shuffle and one state store; see :class:`SharedCounts`.
 
 from abc import abstractmethod
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,16 @@ from footfall.metrics.windows import (
     period_start,
     total_hits,
     window_starts,
+    with_windows,
 )
 from footfall.operators.quality import is_content, is_identified
 from footfall.operators.ranking import top_n_per_group
 
 _ITEM = ("cms_type", "cms_id")
 
+# Overlapping windows of a table are counted in slices of time, each so many windows long.
+_SLICE_WINDOWS = 12
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -51,15 +56,19 @@ class Tally:
         """Whether a visit is of the kind that is counted."""
         return is_content() if self.per_item else is_identified()
 
-    def keys(self) -> list[Column]:
-        """What a visit is counted under in each of its windows, or null. Columns that do not apply are null."""
-        subject = [
+    def subject(self) -> list[Column]:
+        """What a visit is counted under, whatever the window. Columns that do not apply are null."""
+        return [
             F.lit(self.label).alias("tally"),
             (F.col("cms_type") if self.per_item else F.lit(None).cast("string")).alias("cms_type"),
             (F.col("cms_id") if self.per_item else F.lit(None).cast("long")).alias("cms_id"),
             (visitor() if self.with_visitors else F.lit(None).cast("string")).alias("visitor"),
         ]
 
+    def keys(self) -> list[Column]:
+        """What a visit is counted under in each of its windows, or null."""
+        subject = self.subject()
+
         def key(start: Column) -> Column:
             bounds = [start.alias("window_start"), minutes_after(start, self.minutes).alias("window_end")]
             return F.when(self.counts_visit() & start.isNotNull(), F.struct(*bounds, *subject))
@@ -190,3 +199,48 @@ class SharedCounts(CountedMetric):
     @property
     def tallies(self) -> tuple[Tally, ...]:
         return tuple(tally for metric in self.metrics for tally in metric.tallies)
+
+    def over(self, visits: DataFrame) -> DataFrame:
+        """The condensed rows of all tallies. ``visits`` are read once for each, so give it a stored table.
+
+        Unlike a topic, a table is cheap to read again, and a tally by itself shuffles only the keys that it needs.
+        """
+        parts = [_OneTally(tally).over(visits) for tally in dict.fromkeys(self.tallies)]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return rows.fillna({"visitors": 0}) if "visitors" in rows.columns else rows
+
+
+@dataclass(frozen=True)
+class _OneTally(CountedMetric):
+    """The condensed rows of a single tally."""
+
+    tally: Tally
+
+    @property
+    def tallies(self) -> tuple[Tally, ...]:
+        return (self.tally,)
+
+    def over(self, visits: DataFrame) -> DataFrame:
+        counted = self.prepare(visits).filter(self.tally.counts_visit())
+        if self.tally.slide >= self.tally.minutes:
+            return self.condense(self.accumulate(counted))
+        return self.condense(self._accumulate_by_slice(self.reduce(counted)))
+
+    def _accumulate_by_slice(self, reduced: DataFrame) -> DataFrame:
+        """As :meth:`accumulate`, but rows are copied into their windows after the shuffle instead of before it.
+
+        A task gets an item's or visitor's rows for the windows that start in one slice: one a minute, however busy.
+        """
+        tally, length_ms = self.tally, self.tally.minutes * MINUTE_MS
+
+        def slice_of(time_ms: Column) -> Column:
+            return F.call_function("div", time_ms, F.lit(_SLICE_WINDOWS * length_ms))
+
+        slices = F.sequence(slice_of(F.col("time_ms") - length_ms + MINUTE_MS), slice_of(F.col("time_ms")))
+        sliced = reduced.select("time_ms", "hits", *tally.subject(), F.explode(slices).alias("slice"))
+        # A stated number of partitions keeps Spark from merging them for looking small, just before they grow.
+        partitions = int(reduced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = sliced.repartition(partitions, "slice", *_ITEM * tally.per_item, *["visitor"] * tally.with_visitors)
+        windows = with_windows(dealt, tally.minutes, tally.slide)
+        own = windows.filter(slice_of(F.col("window_start")) == F.col("slice"))
+        return by_window(own, "slice", "tally", *_ITEM, "visitor").agg(total_hits())

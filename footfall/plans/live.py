@@ -155,6 +155,9 @@ def start_feed_health(visits: DataFrame, health: FolderHistory, run: StreamRun)
 def recompute_metrics(
     visits: DataFrame, outputs: Sequence[Output], store: ServingStore, write_id: str, site: Site = DEFAULT_SITE
 ) -> None:
-    """Compute counted metrics from a table of visits and merge them into the store, to correct it for late visits."""
+    """Compute counted metrics from a table of visits and merge them into the store, to correct it for late visits.
+
+    ``visits`` are read several times, so store them first if they are costly to compute.
+    """
     closed = materialize(SharedCounts(tuple(output.metric for output in outputs)).over(visits), "counts")
     Targets(store).write(outputs, closed, write_id, site)

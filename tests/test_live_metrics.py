@@ -15,7 +15,7 @@ from footfall.streaming.lateness import start_lateness_audit
 from footfall.streaming.metrics import metric_schema, start_metric
 from footfall.streaming.progress import logged_progress
 from footfall.streaming.runs import Mode, StreamGroup, StreamRun
-from tests.support import START_MS, add_file, bag, event, frame, rows_of, spoil_files
+from tests.support import START_MS, add_file, bag, event, frame, rows_of, shuffled_rows, spoil_files
 
 
 class Feed:
@@ -201,6 +201,23 @@ def test_metrics_that_share_an_aggregation_give_the_rows_that_they_give_alone(sp
         assert bag(metric.finish(closed)) == bag(metric.over(visits)) != bag([])
 
 
+def test_odd_and_repeated_visits_count_on_a_table_as_in_the_shared_aggregation(spark):
+    kinds = [event(0, cms_id, ip, kind) for cms_id in (None, 0, 1) for ip in ("a", "", None) for kind in ("code", None)]
+    times = [(*event(0)[:-1], time_ms) for time_ms in (None, -1, 0, 1, 2**63 - 60_000, 2**63 - 1)]
+    all_day = [event(second) for second in range(0, 86_400, 110)]
+    visits = frame(spark, [*kinds, *times] * 2 + all_day, schemas.VISIT_EVENTS)
+    metrics = (counts.PageViews(), counts.ContentHits(8, 7), counts.HotContent(), counts.OnlineVisitors())
+    shared = counts.SharedCounts(metrics)
+    assert bag(shared.over(visits)) == bag(shared.condense(shared.accumulate(shared.prepare(visits)))) != bag([])
+    assert shared.over(visits.limit(0)).isEmpty()
+
+
+def test_a_tables_visits_are_copied_into_overlapping_windows_only_after_the_shuffle(spark):
+    events = [event(600 + n % 120, n + 1, f"visitor-{n}") for n in range(1000)]
+    shared = counts.SharedCounts((counts.HotContent(), counts.OnlineVisitors()))
+    assert shuffled_rows(shared.over(frame(spark, events, schemas.VISIT_EVENTS))) < 5 * len(events)
+
+
 @pytest.mark.parametrize(
     "metric",
     [
