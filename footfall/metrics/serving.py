serving_upsert: merge ordinary store keys in one shuffle

Symptom: Merging 560,000 written entries into 100,000 stored ones took about half of the job's 90 MB of shuffle.
Evidence: The latest upserts were worked out three times, once for each of their uses in two joins, and then every entry was shuffled again to get its expiry. Only keys with very many members need those joins.
Fix: Reading the folder store first counts entries per key. The huge keys, at most 1,000, keep the joins that can be split; all others are replaced and renewed in one window by key. A store without upserts is read as it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1027 -> 672 s, shuffle 1.93 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 587 -> 570 MB; at 6 GB of input CPU 4510 -> 1693 s, shuffle 7.67 -> 3.21 GB, spill 3.26 -> 0.00 GB, read 1.72 -> 2.03 GB, longest task 178 -> 80 s, peak JVM execution memory of a task 2073 -> 1980 MB; with hot keys, at 1 GB of input CPU 993 -> 710 s, shuffle 1.91 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.36 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 587 -> 503 MB.

@@ -12,7 +12,7 @@ string  ``realtime:online:{end}``                   empty
 ======  ==========================================  ==================
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall import schemas
@@ -52,17 +52,16 @@ def online_entries(online: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return _entries(online, STRING, _key(ONLINE_PREFIX, _end_label(site)), F.lit(""), "online_count")
 
 
-def merge_entries(stored: DataFrame, written: DataFrame) -> DataFrame:
+def merge_entries(stored: DataFrame, written: DataFrame, is_huge: Column | None = None) -> DataFrame:
     """Upsert by key and field. Writing to a key renews the expiry of all its entries, untouched ones too.
 
-    The new expiry comes by a join, not a window, so that adaptive execution can split a key with many members.
+    Args:
+        is_huge: Tells by ``store_key`` which keys may have too many entries for one task. Those are merged by joins
+            that can be split, and all others in a single shuffle. By default any key may be huge.
     """
-    renewals = written.groupBy("store_key").agg(F.max("expires_ms").alias("_renewed_ms"))
-    entries = stored.join(written, ["store_key", "field_name"], "left_anti").unionByName(written)
-    # A join is split only if both sides come straight from a shuffle. Boxing the key makes the renewals do so.
-    entries, renewals = (side.withColumn("_key", F.struct("store_key")) for side in (entries, renewals))
-    renewed = entries.join(renewals.drop("store_key"), "_key", "left")
-    return renewed.withColumn("expires_ms", F.coalesce("_renewed_ms", "expires_ms"))[schemas.SERVING_ENTRIES.names]
+    is_huge = F.lit(True) if is_huge is None else is_huge
+    ordinary = _merge_whole_keys(stored.filter(~is_huge), written.filter(~is_huge))
+    return ordinary.unionByName(_merge_huge_keys(stored.filter(is_huge), written.filter(is_huge)))
 
 
 def live_entries(entries: DataFrame, now_ms: int) -> DataFrame:
@@ -118,6 +117,33 @@ def top_members(entries: DataFrame, now_ms: int, limit: int = 10) -> DataFrame:
     return ranked.select("store_key", "place", "field_name", "amount")
 
 
+def _merge_whole_keys(stored: DataFrame, written: DataFrame) -> DataFrame:
+    entries = stored.withColumn("_is_written", F.lit(False)).unionByName(written.withColumn("_is_written", F.lit(True)))
+    is_written, key = F.col("_is_written"), Window.partitionBy("store_key").orderBy("field_name")
+    same_key = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_field = key.rangeBetween(Window.currentRow, Window.currentRow)
+    marked = entries.select(
+        "*",
+        F.max(F.when(is_written, F.col("expires_ms"))).over(same_key).alias("_renewed_ms"),
+        F.max(is_written).over(same_field).alias("_has_write"),
+    )
+    is_replaced = ~is_written & F.col("_has_write") & F.isnotnull("store_key") & F.isnotnull("field_name")
+    return _renewed(marked.filter(~is_replaced))
+
+
+def _merge_huge_keys(stored: DataFrame, written: DataFrame) -> DataFrame:
+    """The new expiry comes by a join, not a window, so that adaptive execution can split a key with many members."""
+    renewals = written.groupBy("store_key").agg(F.max("expires_ms").alias("_renewed_ms"))
+    entries = stored.join(written, ["store_key", "field_name"], "left_anti").unionByName(written)
+    # A join is split only if both sides come straight from a shuffle. Boxing the key makes the renewals do so.
+    entries, renewals = (side.withColumn("_key", F.struct("store_key")) for side in (entries, renewals))
+    return _renewed(entries.join(renewals.drop("store_key"), "_key", "left"))
+
+
+def _renewed(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("expires_ms", F.coalesce("_renewed_ms", "expires_ms"))[schemas.SERVING_ENTRIES.names]
+
+
 def _end_label(site: Site) -> Column:
     to_the_minute = F.substring_index(local_time_text(F.col("window_end"), site.time_zone), ":", 2)
     return F.coalesce(F.replace(to_the_minute, F.lit(" "), F.lit("_")), F.col("window_end").cast("string"))

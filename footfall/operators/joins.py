@@ -68,6 +68,11 @@ def likely_matches(
     return rows.join(F.broadcast(present), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], "semi")
 
 
+def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key holds much of ``rows``. A job is run to find those keys, of which there are at most 1,000."""
+    return F.xxhash64(*keys).isin(_hot_hashes(rows, keys))
+
+
 def measured_bytes(table: DataFrame) -> int:
     """About how much memory ``table`` would take as a hash table."""
     row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + ROW_OVERHEAD_BYTES

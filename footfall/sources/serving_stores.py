@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from footfall import schemas
 from footfall.functions.times import SECOND_MS, wall_clock_ms
 from footfall.metrics import serving
+from footfall.operators.joins import is_hot_key
 from footfall.operators.ranking import top_n_per_group
 from footfall.sources import files
 from footfall.sources.history_tables import FolderHistory
@@ -62,7 +63,10 @@ class FolderServingStore:
         latest = top_n_per_group(upserts, ["store_key", "field_name"], [F.desc("written_ns")], 1)
         written = latest.select(schemas.SERVING_ENTRIES.names)
         stored = files.read_parquet_or_empty(self._spark, self._snapshot(generation), schemas.SERVING_ENTRIES)
-        return serving.live_entries(serving.merge_entries(stored, written), self._clock())
+        if not upserts.inputFiles():
+            return serving.live_entries(stored, self._clock())
+        is_huge = is_hot_key(stored.select("store_key").union(upserts.select("store_key")), ["store_key"])
+        return serving.live_entries(serving.merge_entries(stored, written, is_huge), self._clock())
 
     def load(self, entries: DataFrame) -> None:
         """Make ``entries`` the whole content. Readers see the old content until the new one is complete."""

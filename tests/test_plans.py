@@ -16,7 +16,7 @@ from footfall.sources.day_tables import read_detail, write_days
 from footfall.sources.report_stores import FolderReportStore
 from footfall.sources.serving_stores import FolderServingStore
 from footfall.workspace import Rounds, materialize, shared_folder
-from tests.support import bag, detail_row, frame, physical_plan, rows_of, spoil_files
+from tests.support import bag, detail_row, frame, physical_plan, rows_of, shuffled_rows, spoil_files
 
 
 @pytest.fixture
@@ -166,3 +166,13 @@ def test_the_members_of_a_huge_serving_key_are_renewed_by_several_tasks(small_pa
     assert bag(entry[:2] for entry in entries) == bag([(1, 60_000)] * 10_000 + [(2, 60_000)] * 20_000)
     tasks = [entry[2] for entry in entries]
     assert max(map(tasks.count, set(tasks))) < len(entries) / 2
+
+
+def test_ordinary_serving_keys_are_merged_in_one_shuffle_and_compacted_ones_in_none(small_partitions, tmp_path):
+    fields = "string(id) AS store_key", "'' AS field_name", "'string' AS kind", "id AS amount"
+    store = FolderServingStore(small_partitions, str(tmp_path), clock=lambda: 0)
+    store.load(small_partitions.range(100).selectExpr(*fields, "5L AS expires_ms"))
+    store.upsert(small_partitions.range(50, 1050).selectExpr(*fields), "first")
+    assert shuffled_rows(store.read()) <= 100 + 2 * 1000
+    store.compact()
+    assert shuffled_rows(store.read()) == 0

@@ -4,6 +4,7 @@ import json
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import Site, schemas
 from footfall.metrics import serving
@@ -56,6 +57,19 @@ def test_compaction_keeps_the_live_entries_and_later_writes_apply_on_top(spark,
     assert bag(store.read()) == bag([stored[1], ("k", "uv", "hash", 3, 10_005), ("k", "pv", "hash", 9, 10_005)])
 
 
+@pytest.mark.parametrize("huge_keys", ["false", "true", "store_key <=> 'k'"])
+def test_nulls_and_repeated_entries_are_merged_alike_in_ordinary_and_huge_keys(spark, huge_keys):
+    kept = [("k", "2", "zset", 2), ("k", "2", "zset", 2), ("k", None, "zset", 3), (None, "1", "zset", 4)]
+    new = [("k", "1", None, None), ("k", None, "zset", 6), (None, "1", "zset", 7)]
+    unchanged = [("other", "", "string", 8, None)] * 2 + [("lasting", "a", "hash", 9, 5)]
+    stored = [("k", "1", "zset", 1, 5)] * 2 + [(*entry, 99) for entry in kept] + unchanged
+    written = [*((*entry, 20) for entry in new), ("k", "3", "zset", 5, 10), ("lasting", "b", "hash", 9, None)]
+    sides = (frame(spark, rows, schemas.SERVING_ENTRIES) for rows in (stored, written))
+
+    renewed = [(*entry, 20) for entry in (*kept, *new, ("k", "3", "zset", 5))]
+    assert bag(serving.merge_entries(*sides, F.expr(huge_keys))) == bag([*renewed, *unchanged, written[-1]])
+
+
 def test_a_compaction_that_was_cut_short_is_ignored(spark, store, tmp_path):
     store.upsert(frame(spark, [("k", "", "string", 1)], ENTRIES), "first")
     (tmp_path / "1" / "snapshot").mkdir(parents=True)
